@@ -1,0 +1,38 @@
+"""A keyed table that a stream updates at a cost proportional to what has changed."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from trackloom.sources.tables import Table
+
+# Appends that may pile up before they are folded into the table.
+MAX_PENDING_APPENDS = 16
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """Changed rows are appended, and ``resolve`` picks each key's winning row when it is read.
+
+    The winner depends only on the rows, not on when or how often they were written. So a
+    micro-batch that is replayed after a stop changes nothing, and a late row cannot revert a key.
+    """
+
+    table: Table
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Record changed rows, and return them as read back from storage."""
+        written = self.table.append(changes)
+        if len(self.table.current_folders()) > MAX_PENDING_APPENDS:
+            self.compact()
+        return written
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self.resolve(self.table.read_or_empty())
+
+    def compact(self) -> None:
+        """Rewrite the table without the rows that have lost."""
+        self.table.replace(self.read())
