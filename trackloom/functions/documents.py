@@ -17,8 +17,7 @@ def parse_document(text: Column | str, data_type: str) -> Column:
     filters through a generator, where it would copy a plain expression into each of them and parse
     the text once more for every copy.
     """
-    parsed = F.array(_parse_envelope(text, f"document {data_type}, closed BOOLEAN"))
-    return F.explode_outer(F.filter(parsed, lambda envelope: envelope["closed"])["document"])
+    return _content_if_closed(_parse_envelope(text, f"document {data_type}, closed BOOLEAN"))
 
 
 def parse_variant(text: Column | str) -> Column:
@@ -27,7 +26,7 @@ def parse_variant(text: Column | str) -> Column:
     Like ``parse_document`` this is a one-row generator.
     """
     envelope = F.try_parse_json(_envelope(text))
-    return F.explode(F.array(F.try_variant_get(envelope, "$.document", "variant")))
+    return _content_if_closed(envelope.try_cast("STRUCT<document: VARIANT, closed: BOOLEAN>"))
 
 
 def is_well_formed(text: Column | str) -> Column:
@@ -35,6 +34,11 @@ def is_well_formed(text: Column | str) -> Column:
     return _parse_envelope(text, "closed BOOLEAN")["closed"].isNotNull()
 
 
+def _content_if_closed(envelope: Column) -> Column:
+    closed = F.filter(F.array(envelope), lambda parsed: parsed["closed"])
+    return F.explode_outer(closed["document"])
+
+
 def _parse_envelope(text: Column | str, schema: str) -> Column:
     return F.from_json(_envelope(text), schema, _STANDARD_JSON)
 

@@ -54,13 +54,13 @@ def page_items(pages: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("items").alias("item_index", "raw_json"))
         .drop("items")
     )
-    reason = F.when(~F.col("readable"), "unreadable_page").when(
-        F.col("item_index").isNotNull(), F.col("reject_reason")
-    )
+    is_item = F.col("item_index").isNotNull()
+    reason = F.when(~F.col("readable"), "unreadable_page").when(is_item, F.col("reject_reason"))
+    json_null = F.when(is_item, "null")
     columns = {
         "position": F.col("page_offset") + F.col("item_index"),
         "reject_reason": reason,
-        "raw_text": F.when(reason.isNotNull(), F.coalesce("body", "raw_json")),
+        "raw_text": F.when(reason.isNotNull(), F.coalesce("body", "raw_json", json_null)),
     }
     return flatten_items(exploded).withColumns(columns).drop("body", "raw_json")
 

@@ -21,6 +21,9 @@ SCORES = (
     "valence",
 )
 
+# Spark's default solver fails if there are fewer distinct points than clusters.
+_K_MEANS = {"solver": "row", "maxIter": 50, "tol": 0.005, "predictionCol": "cluster"}
+
 
 def assign_clusters(features: DataFrame, clusters: int = 8, starts: int = 3) -> DataFrame:
     """The tracks that have all scores, each with its k-means ``cluster``.
@@ -33,10 +36,7 @@ def assign_clusters(features: DataFrame, clusters: int = 8, starts: int = 3) ->
     point = array_to_vector(F.array(*SCORES)).alias("features")
     points = tracks.select(point).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        learners = [
-            KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3, predictionCol="cluster")
-            for seed in range(starts)
-        ]
+        learners = [KMeans(k=clusters, seed=seed, **_K_MEANS) for seed in range(starts)]
         fits = (partial(learner.fit, points) for learner in learners)
         models = run_together(features.sparkSession, *fits)
     finally:

@@ -48,7 +48,9 @@ def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
     if landed_format(spark, location) == "parquet":
         return Table(spark, location, schemas.SNAPSHOTS).read()
     whole_files = spark.read.text(location, wholetext=True)
-    return whole_files.select("_metadata.file_name", F.col("value").alias("body"))
+    # Spark gives the name as in a URI, where a plus sign stands for itself.
+    file_name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
+    return whole_files.select(file_name.alias("file_name"), F.col("value").alias("body"))
 
 
 def read_feature_checkpoints(spark: SparkSession, location: str) -> DataFrame:

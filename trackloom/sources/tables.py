@@ -22,6 +22,11 @@ from trackloom.sources.formats import PARQUET, FileFormat
 _FULL, _ADDED = "full", "added"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then drops joins against it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at ``location``. A plain file or folder of files can be read too, but not written."""
@@ -57,9 +62,7 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """As ``read``, but a table that has not been written yet has no rows."""
-        if self.exists():
-            return self.read()
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back from storage."""
