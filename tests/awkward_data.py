@@ -19,8 +19,8 @@ TEXTS = [
     " Alpha ",
     "#1 VELMO",
     "Café",
-    "Café",
-    "～ wide",
+    "Cafe\u0301",
+    "\uff5e wide",
     "\U0001f3b5" * 41,
     'say "hi", 100%_\\',
     "two\nlines\r\nand\ra\ttab",
@@ -96,7 +96,7 @@ def _entries(pick):
         for _ in range(400)
     ]
     chain_of_copies = [
-        entry(f"copy {n}", f"c{track}") for n in range(6) for track in range(n // 2 * 3, n // 2 * 3 + 9)
+        entry(f"copy {n}", f"c{n // 2 * 3 + place}") for n in range(6) for place in range(9)
     ]
     return rows + rows[:40] + chain_of_copies
 
@@ -156,9 +156,10 @@ def _items(pick, count):
 
 
 def _manifest_lines():
-    lines = ["", "# whole", "  # 7", " whole\t\r", "whole", "WHOLE", "holed # remark", "　"]
-    lines += ["007", "holed", "emptied", "overlapping", "no total", "late start", "broken"]
-    lines += ["never fetched", "final", "bare", "partial", "short", "long", "no pages", "cut"]
+    lines = ["", "# whole", "  # 7", "\u00a0whole\t\r", "whole", "WHOLE", "holed # remark"]
+    lines += ["\u3000", "007", "holed", "emptied", "overlapping", "no total", "late start"]
+    lines += ["broken", "never fetched"]
+    lines += ["final", "bare", "partial", "short", "long", "no pages", "cut"]
     return [{"line_no": 2 * n, "line_text": text} for n, text in enumerate(lines)]
 
 
@@ -189,8 +190,8 @@ def _pages(pick):
         page(n, playlist, offset, _items(pick, count), total, fetched_at)
         for n, (playlist, offset, count, total, fetched_at) in enumerate(landed)
     ]
-    unreadable = [None, *BROKEN_JSON, '[{"items":[]}]', '{"items":{}}', '{"items":null,"total":900}']
-    for body in unreadable:
+    other_shapes = ['[{"items":[]}]', '{"items":{}}', '{"items":null,"total":900}']
+    for body in [None, *BROKEN_JSON, *other_shapes]:
         for playlist, offset in (("broken", 0), ("holed", 100), ("whole", 0)):
             pages.append(raw_page(len(pages), playlist, offset, body, LATER))
     return pages
@@ -232,10 +233,11 @@ def _batches(pick):
     def answer():
         return pick([None, {}, {"id": "another", **_measures(pick)}, _measures(pick)])
 
+    asked = [None, "no entries", "unknown", *TRACK_IDS[5:15]]
     return [
         batch(
             n,
-            [pick([None, "no entries", "unknown", *TRACK_IDS[5:15]]) for _ in range(pick([0, 8, 8]))],
+            [pick(asked) for _ in range(pick([0, 8, 8]))],
             pick([None] + [[answer() for _ in range(pick([3, 8, 8, 9]))]] * 4),
             pick([FETCHED, LATER]),
             pick([None, 200, 200, 429]),

@@ -108,9 +108,10 @@ def stop_before_writing(table_name, after_writes=0):
             raise RuntimeError("stopped by the test")
         return write(table, *arguments)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_write", interrupted)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def run_plain_sql(data_dir, statement):

@@ -39,7 +39,8 @@ def beside_exact(estimated, data_folder, statement):
 
 
 def test_library_growth(spark, data_folder):
-    for got, exact in beside_exact(approx_library_growth(spark, data_folder), data_folder, EXACT_GROWTH):
+    estimated = approx_library_growth(spark, data_folder)
+    for got, exact in beside_exact(estimated, data_folder, EXACT_GROWTH):
         assert got[:2] == exact[:2]
         assert got[2:] == pytest.approx(exact[2:], rel=0.03)
 

@@ -1,5 +1,6 @@
 """Column expressions at their edges."""
 
+import json
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -11,12 +12,20 @@ from trackloom.functions.documents import is_well_formed, parse_document, parse_
 
 
 @pytest.fixture
-def check(spark):
-    """Assert that an expression of the column ``x`` maps each input to the given output."""
+def evaluate(spark):
+    """Map each input to what an expression of the column ``x`` makes of it."""
 
+    def run(expression, data_type, inputs):
+        values = F.explode(F.lit(list(inputs)).cast(f"array<{data_type}>")).alias("x")
+        return dict(spark.range(1).select(values).select("x", expression).collect())
+
+    return run
+
+
+@pytest.fixture
+def check(evaluate):
     def run(expression, data_type, expected):
-        inputs = F.explode(F.lit(list(expected)).cast(f"array<{data_type}>")).alias("x")
-        assert dict(spark.range(1).select(inputs).select("x", expression).collect()) == expected
+        assert evaluate(expression, data_type, expected) == expected
 
     return run
 
@@ -66,13 +75,14 @@ def test_ids_that_are_uris_stay_as_they_are(check):
 
 
 def test_stripping_covers_unicode_white_space(check):
-    expected = {"\t a b\r\n　": "a b", "​a": "​a", " \n": ""}
+    expected = {"\t\u00a0a b\r\n\u3000": "a b", "\u200ba": "\u200ba", " \n": ""}
     check(text.strip_white_space("x"), "string", expected)
 
 
 def test_shortening_counts_code_points(check):
     note = "\U0001f3b5"
-    check(text.shorten("x", 2), "string", {note * 2: note * 2, note * 3: note * 2 + "...", None: None})
+    expected = {note * 2: note * 2, note * 3: note * 2 + "...", None: None}
+    check(text.shorten("x", 2), "string", expected)
 
 
 @pytest.mark.parametrize(
@@ -106,6 +116,25 @@ def test_malformed_json_is_never_partly_read(check):
     check(parse_variant("x"), "string", nothing)
 
 
+def test_cut_and_damaged_json_is_read_exactly_if_it_is_well_formed(evaluate):
+    # The document is made up, and then damaged on purpose at every place in turn.
+    whole = '{"a":1,"b":{"c":false,"d":[{"e":"x"},null],"f":{"g":2.5}},"h":"y","i":[true]}'
+    places = range(len(whole))
+    texts = [whole[:n] for n in places] + [whole[:n] + whole[n + 1 :] for n in places]
+    texts += [whole[:n] + stray + whole[n:] for n in places for stray in '{}[],:"x']
+
+    def is_json(candidate):
+        try:
+            return bool(json.loads(candidate))
+        except ValueError:
+            return False
+
+    shape = "STRUCT<a: INT, b: STRUCT<c: BOOLEAN, d: ARRAY<STRING>, f: MAP<STRING, STRING>>>"
+    for parsed in (parse_document("x", shape), parse_variant("x")):
+        values = evaluate(parsed, "string", texts)
+        assert [t for t in texts if values[t] is not None] == list(filter(is_json, texts))
+
+
 def test_a_field_of_the_wrong_type_loses_only_itself(check):
     parsed = parse_document("x", "STRUCT<a: INT, b: INT>")
     check(parsed, "string", {'{"a": {"c": [1]}, "b": 2}': (None, 2), '{"a":"1","b":2}': (None, 2)})

@@ -44,7 +44,8 @@ def test_load_keeps_repeats_and_reports_what_it_left_out(
 ):
     monkeypatch.setattr("trackloom.ingest.manifest.MAX_BROADCAST_PLAYLISTS", broadcast_limit)
     loaded = load.load_playlists(spark, manifest, pages, output, fetched_at=LATER)
-    assert tuples(loaded.entries, "playlist_source", "position", "id", "explicit", "fetched_at") == [
+    columns = ["playlist_source", "position", "id", "explicit", "fetched_at"]
+    assert tuples(loaded.entries, *columns) == [
         ("007", 0, "a", False, LATER),
         ("007", 2, "a", False, LATER),
     ]
@@ -139,7 +140,8 @@ def test_reload_replaces_only_whole_playlists_and_is_repeatable(spark, pages, tm
     first = refresh.reload_playlists(spark, write_table(tmp_path, "tracks", stored), pages, output)
     again = refresh.reload_playlists(spark, f"{output}/entries", pages, output)
 
-    expected = [("007", "a"), ("007", "a"), ("holed", "old"), ("unlisted", "c"), ("untouched", "old")]
+    expected = [("007", "a"), ("007", "a"), ("holed", "old")]
+    expected += [("unlisted", "c"), ("untouched", "old")]
     assert tuples(first.entries, "playlist_source", "id") == expected
     assert tuples(again.entries, "playlist_source", "id") == expected
     assert tuples(first.changes) == [

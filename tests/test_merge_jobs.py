@@ -93,7 +93,8 @@ def test_resumed_delivery_sends_the_rest_and_then_nothing(spark, entries, tmp_pa
 
     resumed = merge.resume_merge_delivery(spark, entries, progress, output, name="M", part_size=250)
     assert delivered_uris(spark, output) == URIS[380:]
-    assert tuples(resumed.batches.drop("uris")) == [(2, 0, 130, 100), (2, 1, 230, 20), (3, 0, 0, 20)]
+    batches = tuples(resumed.batches, "part_no", "batch_no", "first_pos", "track_count")
+    assert batches == [(2, 0, 130, 100), (2, 1, 230, 20), (3, 0, 0, 20)]
     assert tuples(resumed.progress.drop("error", "saved_at")) == [
         (1, "target-1", 250, True),
         (2, "target-2", 250, True),
@@ -134,7 +135,8 @@ def test_each_owner_gets_a_library_and_unowned_playlists_are_reported(spark, tmp
         ("ann", "y", "A", 1, 1, 1),
         ("bo", "x", "A", 1, 1, 1),
     ]
-    assert tuples(merged.unowned_playlists) == [("p4", 1, "no_owner"), ("p5", 1, "unknown_playlist")]
+    unowned = tuples(merged.unowned_playlists)
+    assert unowned == [("p4", 1, "no_owner"), ("p5", 1, "unknown_playlist")]
 
 
 @pytest.fixture
@@ -168,7 +170,8 @@ def test_full_run_restarts_after_every_stage(spark, full_run, tmp_path, output):
             full_run(feature_batches=batches, go_ahead=True)
         assert Path(output, "dry_run").exists() or not Path(output, "merge").exists()
 
-    assert full_run(feature_batches=batches, go_ahead=True) == [("a", 1, False, 1), ("b", 2, True, 2)]
+    tracks = full_run(feature_batches=batches, go_ahead=True)
+    assert tracks == [("a", 1, False, 1), ("b", 2, True, 2)]
     assert delivered_uris(spark, f"{output}/merge") == ["music:track:a", "music:track:b"]
     assert tuples(Table(spark, f"{output}/features").read(), "track_id") == [("b",)]
     assert len(list(Path(output, "load", "entries").iterdir())) == 1

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import entry, run_plain_sql, tuples, write_table
+from tests.support import assert_same_table, entry, run_plain_sql, tuples, write_table
 from trackloom.models import estimates, favorites, moods
 from trackloom.plans import training
 from trackloom.sources.folder import read_table, table_path
@@ -100,7 +100,8 @@ def test_favorite_scores_equal_a_logistic_regression_on_train_rows(spark, sample
     area = (expected[is_test & labels][:, None] > expected[is_test & ~labels]).mean()
     assert learned.quality.first().area_under_roc == pytest.approx(area, abs=1e-3)
     reloaded = training.load_favorite_model(spark, output)
-    rescored = read_table(spark, sample_folder, "audio_features").select("track_id", reloaded.score())
+    features = read_table(spark, sample_folder, "audio_features")
+    rescored = features.select("track_id", reloaded.score())
     assert tracks.score.to_dict().items() <= dict(rescored.collect()).items()
 
 
@@ -124,7 +125,8 @@ def test_estimates_cover_the_missing_and_held_out_tracks_within_range(spark, dat
     expected = [(track_id, "missing") for track_id in stored - measured]
     expected += [(track_id, "test") for track_id in measured if track_id[0].isdigit()]
     assert sorted((row.id, row.split) for row in estimated) == sorted(expected)
-    assert all(0 <= row.energy <= 1 and 0 <= row.valence <= 1 and row.tempo >= 0 for row in estimated)
+    for row in estimated:
+        assert 0 <= row.energy <= 1 and 0 <= row.valence <= 1 and row.tempo >= 0
 
 
 def test_estimates_beat_artist_means_without_seeing_test_tracks(spark, sample_folder, tmp_path):
@@ -141,5 +143,4 @@ def test_estimates_beat_artist_means_without_seeing_test_tracks(spark, sample_fo
     ]
     features = write_table(tmp_path, "audio_features", blanked)
     blind = training.estimate_missing_features(spark, entries, features, genres, f"{tmp_path}/b")
-    both = [run.estimates.orderBy("id").select(*estimates.TARGETS).collect() for run in (honest, blind)]
-    assert np.allclose(*both)
+    assert_same_table(blind.estimates.toArrow(), honest.estimates.toArrow())

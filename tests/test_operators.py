@@ -48,7 +48,7 @@ def least_reachable(edges):
 
 
 def test_ordinals_follow_code_points_with_nulls_last(stored, rng):
-    names = [None, "", "B", "a", "～", "\U0001f3b5"]
+    names = [None, "", "B", "a", "\uff5e", "\U0001f3b5"]
     rows = [(rng.choice(names), n) for n in range(2_000)]
     numbered = with_ordinal(stored(rows, "name STRING, n INT"), ascending("name", "n"))
     in_order = sorted(rows, key=lambda row: (row[0] is None, row[0], row[1]))
@@ -68,7 +68,8 @@ def test_ordinals_restart_per_key_also_when_a_key_spans_ranges(stored, rng):
 
 
 def test_quantiles_are_exact(stored, rng):
-    values = {"hot": [round(rng.gauss(0, 9), 1) for _ in range(3_001)], "two": [1.0, 4.0], "one": [5.0]}
+    many = [round(rng.gauss(0, 9), 1) for _ in range(3_001)]
+    values = {"hot": many, "two": [1.0, 4.0], "one": [5.0]}
     rows = [(key, value) for key in values for value in [*values[key], None]]
     counts = value_counts(stored(rows, "key STRING, x DOUBLE"), "x", ["key"])
     wanted = {"least": 0.0, "low": 0.3333, "median": 0.5, "greatest": 1.0}
@@ -115,9 +116,9 @@ def test_first_gap_matches_walking_the_positions(stored, rng):
 
 def test_lists_are_whole_and_sorted_across_pieces(stored, rng):
     words = ["", "a", "ab", "abc", "abd", "b", "B,", "\U0001f3b5"]
-    rows = [("many", rng.choice(words), rng.randint(1, 3)) for _ in range(200)] + [("none", None, 1)]
-    table = stored(rows, "key STRING, word STRING, n INT")
-    repeated = sorted(word for key, word, n in rows[:-1] for _ in range(n))
+    rows = [("many", rng.choice(words), rng.randint(1, 3)) for _ in range(200)]
+    table = stored([*rows, ("none", None, 1)], "key STRING, word STRING, n INT")
+    repeated = sorted(word for _, word, n in rows for _ in range(n))
     assert tuples(sorted_list_per_key(table, ["key"], "word", piece_length=2, copies="n")) == [
         ("many", ",".join(repeated)),
         ("none", ""),
@@ -191,6 +192,7 @@ def members_of(stored):
 @pytest.mark.parametrize("threshold", [HALF, Threshold(Fraction(4, 5), 2)])
 def test_similar_sets_match_comparing_all_pairs(members_of, rng, threshold, monkeypatch):
     monkeypatch.setattr(prefix_filter, "_TOKENS_PER_PIECE", 7)
+    monkeypatch.setattr(similarity, "AFFORDABLE_MEETINGS", 0)
     sets = random_sets(rng)
     expected = all_similar_pairs(sets, threshold)
     members = members_of(sets)
@@ -210,7 +212,7 @@ def test_twins_that_are_unlike_each_other_are_grouped_only_through_a_third(membe
     assert tuples(groups) == [("a", "a"), ("b", "a"), ("core", "a")]
 
 
-def test_a_crowd_of_near_copies_is_grouped_without_comparing_all_pairs(members_of, rng, monkeypatch):
+def test_near_copies_are_grouped_without_comparing_all_pairs(members_of, rng, monkeypatch):
     sets = {f"s{n:04d}": set(rng.sample(range(40), 34)) for n in range(1_500)}
     compared = []
 

@@ -32,8 +32,8 @@ def expected_rows(data_dir, name):
 
 def test_each_report_section_equals_the_query_of_its_name(spark, awkward_folder, output, caplog):
     with caplog.at_level(logging.INFO, "trackloom"):
-        index = analyze_library(spark, table_path(awkward_folder, "tracks"), output)
-    for (section,) in tuples(index, "section"):
+        report = analyze_library(spark, table_path(awkward_folder, "tracks"), output)
+    for section in report._fields:
         written = Table(spark, f"{output}/{section}").read()
         assert_same_table(written.toArrow(), run_plain_sql(awkward_folder, plain_sql(section)))
     (total,) = (row for row in expected_rows(awkward_folder, "source_summary") if row["is_total"])
@@ -55,7 +55,8 @@ def test_json_exports_keep_text_nulls_and_times(spark, awkward_folder, empty_fol
     assert json_records(spark, f"{output}/deduplicated_tracks") == []
 
 
-CSV_TEXT = st.text(st.sampled_from(',"\\\r\n\t #a\0﻿ ') | st.characters(codec="utf-8"))
+CSV_SYNTAX = st.sampled_from(',"\\\r\n\t #a\0\ufeff\u2028')
+CSV_TEXT = st.text(CSV_SYNTAX | st.characters(codec="utf-8"))
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -73,7 +74,8 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
 
 def test_catalog_links_every_entry_under_its_own_row_id(spark, awkward_folder, output):
     catalog = exports.normalize_catalog(spark, table_path(awkward_folder, "tracks"), output)
-    entries = tuples(read_table(spark, awkward_folder, "tracks"), "playlist_source", "id", "added_at")
+    stored = read_table(spark, awkward_folder, "tracks")
+    entries = tuples(stored, "playlist_source", "id", "added_at")
     assert tuples(catalog.playlist_tracks.drop("row_id")) == entries
     assert len(set(tuples(catalog.playlist_tracks, "row_id"))) == len(entries)
 
@@ -91,14 +93,16 @@ def test_the_parts_of_the_document_form_one_json_value(spark, data_folder, outpu
         for t in expected_rows(data_folder, "merged_tracks")
     }
     assert sum(source["entries"] for source in sources) == document["metadata"]["total_entries"]
-    assert [document["musical_dna"]["audio_features"]] == expected_rows(data_folder, "feature_profile")
+    (sound,) = expected_rows(data_folder, "feature_profile")
+    assert document["musical_dna"]["audio_features"] == sound
 
     weights = document["weight_analysis"]
     (pair,) = expected_rows(data_folder, "pair_sizes")
     assert document["metadata"]["cross_playlist_overlap"] == pair["in_both"]
     assert sum(weights["distribution"].values()) == pair["p1_unique"]
-    heaviest = (t["playlist1_weight"] for t in expected_rows(data_folder, "weights_with_membership"))
-    assert [t["playlist1_weight"] for t in weights["top_50"]] == sorted(heaviest, reverse=True)[:50]
+    weighted = expected_rows(data_folder, "weights_with_membership")
+    heaviest = sorted((t["playlist1_weight"] for t in weighted), reverse=True)[:50]
+    assert [t["playlist1_weight"] for t in weights["top_50"]] == heaviest
     assert weights["weighting_ended"] == {
         row["playlist_source"]: row["cutoff_month"] and row["cutoff_month"].isoformat()
         for row in expected_rows(data_folder, "duplication_cutoff")

@@ -45,8 +45,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
 def test_files_of_a_write_that_was_never_committed_do_not_count(spark, table):
     table.replace(spark.range(1))
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.location}/v00000002-full")
+    no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(5).write.options(**no_marker).parquet(f"{table.location}/v00000002-full")
     assert tuples(table.read()) == [(0,)]
 
 
@@ -76,7 +76,7 @@ def test_a_cluster_must_name_its_shared_folder(master):
 
 def test_manifest_is_read_from_a_text_file(spark, tmp_path):
     manifest = tmp_path / "playlists.txt"
-    manifest.write_bytes("﻿007\r\n# old\n\n b".encode())
+    manifest.write_bytes("\ufeff007\r\n# old\n\n b".encode())
     lines = readers.read_manifest(spark, str(manifest))
     assert tuples(lines) == [(1, "007"), (2, "# old"), (3, ""), (4, " b")]
 
@@ -84,7 +84,10 @@ def test_manifest_is_read_from_a_text_file(spark, tmp_path):
 def test_page_bodies_may_be_nested_json_or_text(spark, tmp_path):
     body = {"items": [item("t1")]}
     landed = {"playlist_id": "007", "page_offset": 0, "fetched_at": "2026-01-01T10:00:00"}
-    records = [{**landed, "page_id": 1, "body": body}, {**landed, "page_id": 2, "body": json.dumps(body)}]
+    records = [
+        {**landed, "page_id": 1, "body": body},
+        {**landed, "page_id": 2, "body": json.dumps(body)},
+    ]
     (tmp_path / "pages.json").write_text("\n".join(map(json.dumps, records)))
     pages = readers.read_records(spark, str(tmp_path), schemas.PAGES).collect()
     assert [(p.playlist_id, p.fetched_at, json.loads(p.body)) for p in pages] == [
@@ -92,6 +95,17 @@ def test_page_bodies_may_be_nested_json_or_text(spark, tmp_path):
     ] * 2
 
 
+def test_pages_may_be_one_file_per_response(spark, tmp_path):
+    body = json.dumps({"items": [item("t1")]}, indent=2)
+    folder = tmp_path / "playlist_id=007" / "page_offset=100"
+    folder.mkdir(parents=True)
+    (folder / "first.json").write_text(body)
+    (folder / "retry.json").write_text(body)
+    pages = readers.read_pages(spark, str(tmp_path))
+    assert tuples(pages, "playlist_id", "page_offset", "body") == [("007", 100, body)] * 2
+    assert len(set(tuples(pages, "page_id"))) == 2
+
+
 def test_snapshots_are_read_as_whole_files(spark, tmp_path):
     body = json.dumps({"tracks": [item("t1")]}, indent=2)
     (tmp_path / "playlist_a b+é.json").write_text(body)

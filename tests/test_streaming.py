@@ -33,11 +33,12 @@ def test_arrival_order_and_restarts_change_nothing(
     run = partial(stream, spark, str(landing), output, files_per_batch=1)
     if stream is features.stream_feature_upsert:
         run = partial(run, starting_features=table_path(awkward_folder, "audio_features"))
-    monkeypatch.setattr(live_table, "MAX_PENDING_APPENDS", 1)
+    monkeypatch.setattr(live_table, "APPENDS_PER_CHECK", 1)
+    monkeypatch.setattr(live_table, "MAX_APPENDS", 1)
 
     for n in range(3):
         write_table(landing, source, rows[n::4], f"file-{n}")
-    # The third write is a compaction: its micro-batch is in the table, but will be replayed.
+    # In a live table the third write is a compaction, so a stored micro-batch will be replayed.
     with stop_before_writing(kept_table, after_writes=2):
         run()
     write_table(landing, source, rows[3::4], "late-file")

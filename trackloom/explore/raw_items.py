@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions.documents import is_well_formed, parse_document, parse_variant
+from trackloom.operators.spread import on_all_cores
 
 _CREDITS = "STRUCT<track: STRUCT<id: STRING, artists: ARRAY<STRUCT<id: STRING, name: STRING>>>>"
 _ALBUM = "STRUCT<track: STRUCT<id: STRING, album: STRUCT<id: STRING, total_tracks: INT>>>"
@@ -35,7 +36,7 @@ def json_project(raw_items: DataFrame, fields: Mapping[str, JsonField]) -> DataF
 
 
 def json_key_sets(raw_items: DataFrame, paths: Sequence[str]) -> DataFrame:
-    """Per path, the different sets of keys that objects have there, and how many items have each."""
+    """Per path, the sets of keys that objects have there, and how many items have each set."""
 
     def keys_at(path: str) -> Column:
         keys = F.coalesce(
@@ -95,6 +96,5 @@ def _parsed(raw_items: DataFrame) -> DataFrame:
     A variant cannot hold an object that repeats a key. Such an item is kept as text instead.
     """
     irregular = F.when(F.col("item").isNull() & is_well_formed("raw_json"), F.col("raw_json"))
-    return raw_items.withColumn("item", parse_variant("raw_json")).withColumn(
-        "irregular_item", irregular
-    )
+    parsed = on_all_cores(raw_items).withColumn("item", parse_variant("raw_json"))
+    return parsed.withColumn("irregular_item", irregular)

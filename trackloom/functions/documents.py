@@ -4,10 +4,16 @@ Spark's parsers stop at the end of the first value and ignore whatever follows.
 parsed inside an envelope whose closing field is reached only if the text was exactly one value.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "stumbled_on",
+}
 
 
 def parse_document(text: Column | str, data_type: str) -> Column:
@@ -17,7 +23,14 @@ def parse_document(text: Column | str, data_type: str) -> Column:
     filters through a generator, where it would copy a plain expression into each of them and parse
     the text once more for every copy.
     """
-    return _content_if_closed(_parse_envelope(text, f"document {data_type}, closed BOOLEAN"))
+
+    def is_sound(envelope: Column) -> Column:
+        # The parser carries on after an error. That is right for a field of the wrong type, but
+        # not for broken syntax, so a text on which it stumbled gets a second look.
+        return envelope["closed"] & (envelope["stumbled_on"].isNull() | is_well_formed(text))
+
+    schema = f"document {data_type}, closed BOOLEAN, stumbled_on STRING"
+    return _unwrap(F.from_json(_envelope(text), schema, _OPTIONS), is_sound)
 
 
 def parse_variant(text: Column | str) -> Column:
@@ -25,23 +38,19 @@ def parse_variant(text: Column | str) -> Column:
 
     Like ``parse_document`` this is a one-row generator.
     """
-    envelope = F.try_parse_json(_envelope(text))
-    return _content_if_closed(envelope.try_cast("STRUCT<document: VARIANT, closed: BOOLEAN>"))
+    envelope_type = "STRUCT<document: VARIANT, closed: BOOLEAN>"
+    parsed = F.try_parse_json(_envelope(text)).try_cast(envelope_type)
+    return _unwrap(parsed, lambda envelope: envelope["closed"])
 
 
 def is_well_formed(text: Column | str) -> Column:
     """Whether the text is exactly one JSON value."""
-    return _parse_envelope(text, "closed BOOLEAN")["closed"].isNotNull()
-
-
-def _content_if_closed(envelope: Column) -> Column:
-    closed = F.filter(F.array(envelope), lambda parsed: parsed["closed"])
-    return F.explode_outer(closed["document"])
-
-
-def _parse_envelope(text: Column | str, schema: str) -> Column:
-    return F.from_json(_envelope(text), schema, _STANDARD_JSON)
+    return F.from_json(_envelope(text), "closed BOOLEAN", _OPTIONS)["closed"].isNotNull()
 
 
 def _envelope(text: Column | str) -> Column:
     return F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
+
+
+def _unwrap(envelope: Column, is_sound: Callable[[Column], Column]) -> Column:
+    return F.explode_outer(F.filter(F.array(envelope), is_sound)["document"])

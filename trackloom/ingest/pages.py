@@ -16,6 +16,7 @@ from trackloom.ingest.items import flatten_items, valid_items
 from trackloom.operators.gaps import first_gap
 from trackloom.operators.ranking import first_per_key
 from trackloom.operators.skew import salted_join
+from trackloom.operators.spread import on_all_cores, spread_by
 from trackloom.sources.schemas import ITEM_COLUMNS
 from trackloom.sources.scratch import materialize
 
@@ -34,7 +35,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         "item_count": F.array_size(items),
         "items": items,
     }
-    return pages.withColumn("page", parse_document("body", _PAGE)).withColumns(columns).drop("page")
+    parsed = on_all_cores(pages).withColumn("page", parse_document("body", _PAGE))
+    return parsed.withColumns(columns).drop("page")
 
 
 def stored_headers(pages: DataFrame) -> DataFrame:
@@ -163,10 +165,9 @@ def missing_pages(headers: DataFrame, listed: DataFrame) -> DataFrame:
     stretches = F.sequence(F.lit(0), floor_div(last_position, stretch_length))
     reason = F.when(F.array_contains("tried", offset), "unreadable").otherwise("absent")
     lacking = F.array_except(needed, F.coalesce("fetched", F.array()))
+    playlists = listed.join(stated_totals(headers), "playlist_id", "left")
     return (
-        listed.join(stated_totals(headers), "playlist_id", "left")
-        .withColumn("stretch", F.explode(stretches))
-        .repartition("playlist_id", "stretch")
+        spread_by(playlists.withColumn("stretch", F.explode(stretches)), "playlist_id", "stretch")
         .join(landed, ["playlist_id", "stretch"], "left")
         .withColumn("page_offset", F.explode(lacking))
         .select("playlist_id", "page_offset", "total", reason.alias("reason"))

@@ -7,6 +7,7 @@ WITH totals AS (
     UNION SELECT playlist_id, position + 1 FROM landed_items)
     EXCEPT SELECT playlist_id, position FROM landed_items
 )
-SELECT playlist_id, total, min(position) AS next_offset, min(position) >= coalesce(total, 0) AS whole
+SELECT playlist_id, total, min(position) AS next_offset,
+    min(position) >= coalesce(total, 0) AS whole
 FROM totals JOIN open_positions USING (playlist_id)
 GROUP BY playlist_id, total

@@ -6,7 +6,7 @@ entry of its key. Ties go to the least values.
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions.dates import newest_first
@@ -63,23 +63,29 @@ def catalog_duplicates(entries: DataFrame) -> DataFrame:
 
 
 def metadata_drift(entries: DataFrame) -> DataFrame:
-    """The track ids whose entries disagree, and on which columns. Null is a value of its own."""
-    drifted = [
-        F.when(
-            (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1), column
-        )
-        for column in TRACK_METADATA
-    ]
+    """The track ids whose entries disagree, and on which columns. Null is a value of its own.
+
+    Few ids drift. They are picked out by a 64-bit fingerprint of each entry's metadata, so that
+    only their entries are compared column by column.
+    """
+    # The hash passes over nulls, so their places are hashed too.
+    fingerprint = F.xxhash64(*TRACK_METADATA, *map(F.isnull, TRACK_METADATA))
+    ids = entries.groupBy("id").agg((F.min(fingerprint) != F.max(fingerprint)).alias("drifts"))
+    drifting = salted_join(entries.select("id", *TRACK_METADATA), ids.where("drifts"), ["id"])
+
+    def if_drifted(column: str) -> Column:
+        is_partly_null = F.count(column).between(1, F.count("*") - 1)
+        return F.when((F.min(column) != F.max(column)) | is_partly_null, column)
+
     return (
-        entries.groupBy("id", *TRACK_METADATA)
+        drifting.groupBy("id", *TRACK_METADATA)
         .count()
         .groupBy("id")
         .agg(
             F.count("*").alias("variants"),
             F.sum("count").alias("entries"),
-            F.concat_ws(",", *drifted).alias("drifted_columns"),
+            F.concat_ws(",", *map(if_drifted, TRACK_METADATA)).alias("drifted_columns"),
         )
-        .where("variants > 1")
     )
 
 

@@ -1,23 +1,26 @@
 """Estimated features for tracks whose features the service does not deliver.
 
-An estimate starts at the overall mean and is refined by genre, then artist, then album. Each level
-adds its group's mean residual, shrunk towards zero the fewer tracks back it (empirical Bayes). How
-much to shrink is learned too, from how much groups differ compared with the tracks within them.
+An estimate starts at the overall mean and moves towards the mean of the track's genre, then of its
+artist, then of its album: the further, the more tracks back that mean (empirical Bayes). How many
+it takes is learned too, from how much a level's groups differ compared with the tracks in them.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from trackloom.functions.numbers import total
 from trackloom.functions.text import strip_white_space
 from trackloom.models.holdout import is_held_out
-from trackloom.operators.nesting import row_as_struct
 from trackloom.operators.skew import salted_join
 from trackloom.sources.scratch import materialize
 
-# Each estimated measure with its greatest value, and the guess if no track has it at all.
-TARGETS = {"energy": (1.0, 0.5), "valence": (1.0, 0.5), "tempo": (float("inf"), 120.0)}
+# The estimated measures, each with the guess to use if no track has it at all.
+TARGETS = {"energy": 0.5, "valence": 0.5, "tempo": 120.0}
 
-_LEVELS = ("genre", "artist_id", "album_id")
+# Level 0 is the whole library, and each of these columns divides the level before it.
+_HIERARCHY = ("genre", "artist_id", "album_id")
 
 
 def described_tracks(
@@ -37,79 +40,94 @@ def described_tracks(
 
 
 def estimate_features(tracks: DataFrame) -> DataFrame:
-    """Estimates for the stored ``described_tracks`` outside the train split, beside the truth.
-
-    Only the measures of the train split are learned from.
-    """
+    """Estimates for stored ``described_tracks`` outside the train split, learned from it alone."""
+    levels = range(len(_HIERARCHY) + 1)
     is_train = F.col("split") == "train"
-    overall = tracks.where(is_train).agg(*(F.avg(name).alias(name) for name in TARGETS)).first()
-    estimated = tracks.withColumns(
-        {
-            f"estimated_{name}": F.coalesce(F.lit(overall[name]), F.lit(fallback))
-            for name, (_, fallback) in TARGETS.items()
-        }
+    groups = materialize(
+        tracks.where(is_train)
+        .select(F.posexplode(F.array(*map(_group_at, levels))).alias("level", "group"), *TARGETS)
+        .groupBy("level", "group")
+        .agg(*(_moments(measure).alias(f"{measure}_seen") for measure in TARGETS)),
+        "feature-groups",
     )
-    for level in _LEVELS:
-        estimated = _refine(estimated, level)
-        if level != _LEVELS[-1]:
-            estimated = materialize(estimated, "estimates")
-
-    in_range = [
-        F.greatest(F.least(f"estimated_{name}", F.lit(greatest)), F.lit(0.0)).alias(name)
-        for name, (greatest, _) in TARGETS.items()
-    ]
-    truth = [F.col(name).alias(f"true_{name}") for name in TARGETS]
-    return estimated.where(~is_train).select("id", "split", *in_range, *truth)
-
-
-def holdout_errors(estimates: DataFrame) -> DataFrame:
+    fits = groups.groupBy("level").agg(*(_fit(measure).alias(measure) for measure in TARGETS))
+    fits = {row.level: row for row in fits.collect()}
+
+    wanted = tracks.where(~is_train).select("id", "split", *_HIERARCHY)
+    estimates = wanted.withColumns({measure: F.lit(guess) for measure, guess in TARGETS.items()})
+    if not fits:
+        return estimates.select("id", "split", *TARGETS)
+    estimates = estimates.withColumns(
+        {measure: F.coalesce(F.lit(fits[0][measure].mean), measure) for measure in TARGETS}
+    )
+    for level in levels[1:]:
+        located = salted_join(
+            estimates.withColumn("group", _group_at(level)),
+            groups.where(F.col("level") == level),
+            ["group"],
+            "left",
+            census=wanted.withColumn("group", _group_at(level)),
+        )
+        estimates = located.select(
+            *wanted.columns,
+            *(_moved(name, _inertia(fits[level - 1][name], fits[level][name])) for name in TARGETS),
+        )
+    return estimates.select("id", "split", *TARGETS)
+
+
+def holdout_errors(estimates: DataFrame, features: DataFrame) -> DataFrame:
     """One row: the root mean squared error of each measure on the test split."""
-    return estimates.where(F.col("split") == "test").agg(
+    tested = estimates.where(F.col("split") == "test")
+    return tested.join(features, F.col("id") == F.col("track_id")).agg(
         F.count("*").alias("test_tracks"),
         *(
-            F.sqrt(F.avg((F.col(name) - F.col(f"true_{name}")) ** 2)).alias(f"{name}_rmse")
-            for name in TARGETS
+            F.sqrt(F.avg((tested[measure] - features[measure]) ** 2)).alias(f"{measure}_rmse")
+            for measure in TARGETS
         ),
     )
 
 
-def _refine(tracks: DataFrame, level: str) -> DataFrame:
-    """Move the estimates by what the train tracks of the same group have in common."""
-    known = tracks.where((F.col("split") == "train") & F.col(level).isNotNull())
-    groups = known.groupBy(level).agg(*(_residual_moments(name).alias(name) for name in TARGETS))
-    doubt = row_as_struct(groups.agg(*(_doubt(F.col(name)).alias(name) for name in TARGETS)))
-    shifts = [
-        (F.col(name)["sum"] / (F.nullifzero(F.col(name)["n"]) + doubt[name])).alias(name)
-        for name in TARGETS
-    ]
-    shifted = salted_join(
-        tracks, groups.select(level, F.struct(*shifts).alias("shift")), [level], "left"
+def _group_at(level: int) -> Column:
+    """A key for a track's group. Tracks that lack the level's value form a group of their own."""
+    return F.xxhash64(F.lit(level), *_HIERARCHY[:level])
+
+
+def _moments(measure: str) -> Column:
+    value = F.col(measure)
+    return F.struct(
+        F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")
     )
-    return shifted.withColumns(
-        {
-            f"estimated_{name}": F.col(f"estimated_{name}") + F.zeroifnull(F.col("shift")[name])
-            for name in TARGETS
-        }
-    ).drop("shift")
 
 
-def _residual_moments(measure: str) -> Column:
-    residual = F.col(measure) - F.col(f"estimated_{measure}")
+def _fit(measure: str) -> Column:
+    """Aggregate over a level's groups: how much squared error their means leave."""
+    seen = F.col(f"{measure}_seen")
     return F.struct(
-        F.count(residual).alias("n"),
-        F.sum(residual).alias("sum"),
-        F.sum(residual * residual).alias("squares"),
+        F.sum(seen["n"]).alias("tracks"),
+        F.count_if(seen["n"] > 0).alias("groups"),
+        F.try_divide(F.sum(seen["sum"]), F.sum(seen["n"])).alias("mean"),
+        total(seen["squares"] - F.try_divide(seen["sum"] * seen["sum"], seen["n"])).alias("error"),
     )
 
 
-def _doubt(moments: Column) -> Column:
-    """Aggregate over groups: the variance within them divided by the variance between them.
+def _inertia(coarse: Row, fine: Row) -> float:
+    """How many tracks a group of the finer level needs to move an estimate half the way.
 
-    It is the number of tracks at which a group's own mean is half believed. It is null, so that
-    the level has no effect, unless groups differ by more than chance.
+    That is the variance within its groups over the variance between them, by analysis of variance.
+    It is infinite if the groups cannot be shown to differ by more than chance.
     """
-    n = F.nullifzero(moments["n"])
-    explained = F.sum(moments["sum"] * moments["sum"] / n)
-    within = F.try_divide(F.greatest(F.sum(moments["squares"]) - explained, F.lit(0)), F.sum(n - 1))
-    between = (explained - F.count(n) * within) / F.sum(n)
-    return F.when(between > 0, within / between)
+    if not coarse.groups < fine.groups < fine.tracks:
+        return math.inf
+    within = max(fine.error, 0) / (fine.tracks - fine.groups)
+    gain_per_group = (coarse.error - fine.error) / (fine.groups - coarse.groups)
+    between = (gain_per_group - within) * fine.groups / fine.tracks
+    return within / between if between > 0 else math.inf
+
+
+def _moved(measure: str, inertia: float) -> Column:
+    """The estimate after its group's pull: a mix of means, and so within the measure's range."""
+    estimate, seen = F.col(measure), F.col(f"{measure}_seen")
+    if inertia == math.inf:
+        return estimate
+    mixed = F.try_divide(seen["sum"] + inertia * estimate, seen["n"] + inertia)
+    return F.coalesce(mixed, estimate).alias(measure)

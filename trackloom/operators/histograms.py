@@ -20,17 +20,19 @@ def histogram(
     give no rows.
     """
     least, greatest = map(F.lit, bounds) if bounds else _observed_bounds(df, value)
-    span = greatest - least
+    span, last_bin = greatest - least, F.lit(bins - 1)
     measured = F.col(value).cast("double")
-    binned = df.where(measured.between(*bounds) if bounds else measured.isNotNull()).select(
-        F.least(F.floor((measured - least) * bins / span), F.lit(bins - 1)).alias("bin"),
-        (F.col(weight) if weight else F.lit(1)).alias("rows"),
-    )
+    nearest_bin = F.greatest(F.least(F.floor((measured - least) * bins / span), last_bin), F.lit(0))
+    # Rows in no bin count as zero. A filter would be pushed into the input, whose shuffles could
+    # then no longer be shared with other statistics of it.
+    counted = F.when(measured.between(least, greatest), F.col(weight) if weight else 1).otherwise(0)
     every_bin = df.sparkSession.range(bins, numPartitions=1).select("id", F.lit(0))
     return (
-        binned.union(every_bin.where(span.isNotNull()))
+        df.select(nearest_bin.alias("bin"), counted.alias("rows"))
+        .union(every_bin)
         .groupBy("bin")
         .agg(F.sum("rows").alias("track_count"))
+        .where(span.isNotNull())
         .select(
             F.col("bin").cast("int"),
             (least + F.col("bin") * span / bins).alias("lo"),

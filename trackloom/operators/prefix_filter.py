@@ -17,12 +17,9 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.numbers import ceil_div, total
 from trackloom.operators.skew import salted_join
+from trackloom.operators.spread import shuffle_partitions, spread_by
 from trackloom.sources.scratch import materialize
 
-# Sets of one size whose shared tokens have the same 128-bit fingerprint are *twins*: they relate to
-# every other set alike, so one of them stands for all.
-TWIN_KEY = ["size", "fingerprint_1", "fingerprint_2"]
-
 PAIR = ["a", "b", "a_size", "b_size"]
 
 # Sets of one token, or twins of one set, that a task pairs up with the others.
@@ -50,31 +47,41 @@ class Threshold(NamedTuple):
 
 
 class SetIndex(NamedTuple):
-    """The sets that have enough tokens in common with others to be similar to any."""
+    """The sets that have enough tokens in common with others to be similar to any.
+
+    Sets of one size whose shared tokens have the same 128-bit fingerprint are *twins*. They relate
+    to every other set alike, so the least of them, their *leader*, stands for all.
+    """
 
-    sets: DataFrame  # set_id and the twin key
-    leaders: DataFrame  # per twin key: the least set_id, its twin_count and shared_count
+    sets: DataFrame  # set_id, size, shared_count, leader, twin_count
     tokens: DataFrame  # the leaders' shared tokens, with their frequency and the prefix bounds
 
+    def leaders(self) -> DataFrame:
+        """The rows of ``sets`` that stand for their twins."""
+        return self.sets.where("set_id = leader")
+
     def prefixes(self) -> DataFrame:
-        """The tokens through which a set may meet a similar one."""
-        return self.tokens.where(F.col("frequency") <= F.col("long_end"))
+        """The rows of ``tokens`` through which a set may meet a similar one."""
+        return self.tokens.where("frequency <= long_end")
 
 
 def index_sets(members: DataFrame, threshold: Threshold) -> SetIndex:
     """Index a stored table of distinct ``(set_id, token)`` rows."""
     frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
-    shared = materialize(
-        salted_join(members, frequencies.where("frequency > 1"), ["token"]), "shared-tokens"
-    )
+    shared = salted_join(members, frequencies.where("frequency > 1"), ["token"])
+    shared = materialize(shared, "shared-tokens")
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
-    sets = materialize(_describe_sets(shared, sizes, threshold), "sets")
-    leaders = sets.groupBy(sets.drop("set_id").columns).agg(
-        F.min("set_id").alias("set_id"), F.count("*").alias("twin_count")
+    described = materialize(_describe_sets(shared, sizes, threshold), "described-sets")
+
+    twin_key = ["size", "fingerprint_1", "fingerprint_2"]
+    twins = described.groupBy(twin_key).agg(
+        F.min("set_id").alias("leader"), F.count("*").alias("twin_count")
+    )
+    sets = materialize(salted_join(described, twins, twin_key), "sets")
+    bounds = sets.where("set_id = leader").select(
+        "set_id", "size", "long_end", "long_tail", "short_end", "short_tail"
     )
-    bounds = leaders.select("set_id", "size", "long_end", "long_tail", "short_end", "short_tail")
-    tokens = materialize(salted_join(shared, bounds, ["set_id"]), "set-tokens")
-    return SetIndex(sets.select("set_id", *TWIN_KEY), leaders, tokens)
+    return SetIndex(sets, materialize(salted_join(shared, bounds, ["set_id"]), "set-tokens"))
 
 
 def _describe_sets(shared: DataFrame, sizes: DataFrame, threshold: Threshold) -> DataFrame:
@@ -111,19 +118,25 @@ def _describe_sets(shared: DataFrame, sizes: DataFrame, threshold: Threshold) ->
 
 
 def crowded_tokens(prefixes: DataFrame) -> DataFrame:
-    """The tokens in too many prefixes for one task, with their ``blocks`` and ``majority`` group."""
-    partitions = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The tokens in too many prefixes for one task.
+
+    Each has its number of ``sets``, the ``blocks`` to split them into, the ``majority`` group among
+    them, and the number of ``outsiders`` to that group.
+    """
+    sets = F.sum("count")
+    blocks = F.least(ceil_div(sets, SETS_PER_BLOCK), F.lit(4 * shuffle_partitions(prefixes)))
     crowds = (
         prefixes.where(F.col("frequency") > SETS_PER_BLOCK)
         .groupBy("token", "group_id")
         .count()
         .groupBy("token")
         .agg(
-            ceil_div(F.sum("count"), SETS_PER_BLOCK).alias("blocks"),
+            sets.alias("sets"),
+            blocks.alias("blocks"),
             F.max_by("group_id", "count").alias("majority"),
+            (sets - F.max("count")).alias("outsiders"),
         )
         .where("blocks > 1")
-        .withColumn("blocks", F.least("blocks", F.lit(4 * partitions)))
     )
     return materialize(crowds, "crowded-tokens")
 
@@ -131,22 +144,29 @@ def crowded_tokens(prefixes: DataFrame) -> DataFrame:
 def candidate_pairs(prefixes: DataFrame, crowds: DataFrame, threshold: Threshold) -> DataFrame:
     """All pairs of sets with different ``group_id`` that may be similar, the larger as ``a``.
 
-    ``in_both`` counts the tokens they share up to the frequency ``counted_to``. Sets in a token's
-    majority group are never matched with each other, so its size does not enter squared.
+    ``in_both`` counts the tokens they share up to the frequency ``counted_to``.
+
+    At a crowded token one side is dealt out over the blocks and the other is copied to each. Sets
+    of the majority group are neither copied nor matched with each other, so they cost only as much
+    as there are others to meet.
     """
-    placed = salted_join(prefixes, crowds, ["token"], "left")
     blocks = F.coalesce("blocks", F.lit(1))
+    dealt, copied = F.array(F.pmod(F.xxhash64("set_id"), blocks)), F.sequence(F.lit(0), blocks - 1)
     in_majority = F.col("group_id").eqNullSafe(F.col("majority"))
     partners = F.when(in_majority, F.lit([False])).otherwise(F.lit([False, True]))
-    larger = placed.select(
-        *_as_side("a", "long"),
-        F.pmod(F.xxhash64("set_id"), blocks).alias("block"),
-        F.explode(partners).alias("b_in_majority"),
+    meeting_place = ["token", "b_in_majority", "block"]
+
+    placed = salted_join(prefixes, crowds, ["token"], "left")
+    larger = (
+        placed.withColumn("b_in_majority", F.explode(partners))
+        .withColumn("block", F.explode(F.when(F.col("b_in_majority"), copied).otherwise(dealt)))
+        .select(*meeting_place, *_as_side("a", "long"))
     )
-    smaller = placed.where(F.col("frequency") <= F.col("short_end")).select(
-        *_as_side("b", "short"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        in_majority.alias("b_in_majority"),
+    smaller = (
+        placed.where("frequency <= short_end")
+        .withColumn("b_in_majority", in_majority)
+        .withColumn("block", F.explode(F.when(F.col("b_in_majority"), dealt).otherwise(copied)))
+        .select(*meeting_place, *_as_side("b", "short"))
     )
     # Whatever else the two share lies in the tail of the set whose prefix ends first.
     uncounted = F.least(
@@ -154,7 +174,8 @@ def candidate_pairs(prefixes: DataFrame, crowds: DataFrame, threshold: Threshold
         F.when(F.col("b_end") <= F.col("a_end"), F.col("b_tail")),
     )
     return (
-        larger.join(smaller, ["token", "block", "b_in_majority"])
+        spread_by(larger, *meeting_place)
+        .join(smaller, meeting_place)
         .where("a_group != b_group AND (a_size > b_size OR (a_size = b_size AND a > b))")
         .where(F.col("b_size") >= threshold.needed_with_any("a_size"))
         .groupBy(*PAIR, F.least("a_end", "b_end").alias("counted_to"), uncounted.alias("uncounted"))
@@ -166,7 +187,6 @@ def candidate_pairs(prefixes: DataFrame, crowds: DataFrame, threshold: Threshold
 
 def _as_side(side: str, prefix: str) -> list[Column]:
     names = {
-        "token": "token",
         "set_id": side,
         "group_id": f"{side}_group",
         "size": f"{side}_size",
@@ -181,6 +201,7 @@ def confirmed_pairs(candidates: DataFrame, tokens: DataFrame, threshold: Thresho
 
     The uncounted tokens of ``a`` are looked up in ``b``. Large sets are compared piece by piece.
     """
+    candidates = materialize(candidates, "candidates")
     pieces = ceil_div(F.col("a_size"), _TOKENS_PER_PIECE)
     tokens_of_a = tokens.withColumnsRenamed({"set_id": "a", "size": "a_size"}).select(
         "a", F.pmod(F.xxhash64("token"), pieces).alias("piece"), "token", "frequency"

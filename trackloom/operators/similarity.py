@@ -6,11 +6,11 @@ Both operators take a stored table of distinct ``(set_id, token)`` rows and read
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackloom.functions.numbers import ceil_div
+from trackloom.functions.numbers import ceil_div, total
 from trackloom.operators.components import connected_components
 from trackloom.operators.prefix_filter import (
+    PAIR,
     SETS_PER_BLOCK,
-    TWIN_KEY,
     SetIndex,
     Threshold,
     candidate_pairs,
@@ -19,18 +19,25 @@ from trackloom.operators.prefix_filter import (
     index_sets,
 )
 from trackloom.operators.skew import salted_join
+from trackloom.operators.spread import spread_by
 from trackloom.sources.scratch import materialize
 
-# How often the sets of a crowd are lined up in a new order to be compared with their neighbours.
+# Up to this many meetings of two sets at crowded tokens, going through them all is quickest.
+AFFORDABLE_MEETINGS = 10_000_000
+
+# Orders in which the sets of a crowd are lined up to be compared with their neighbours.
 _LINE_UPS = 4
 
+# What comparing a set with one neighbour in every line-up costs, in meetings per prefix token.
+_COMPARISON_COST = 100
+
 
 def similar_pairs(members: DataFrame, threshold: Threshold) -> DataFrame:
     """Every pair of similar sets ``a < b``, with ``a_size``, ``b_size`` and ``in_both``."""
     index = index_sets(members, threshold)
     prefixes = index.prefixes().withColumn("group_id", F.col("set_id"))
     candidates = candidate_pairs(prefixes, crowded_tokens(prefixes), threshold)
-    among_twins = index.leaders.where(_twins_are_similar(threshold)).select(
+    among_twins = index.leaders().where(_twins_are_similar(threshold)).select(
         "set_id", "set_id", "size", "size", "shared_count"
     )
     leader_pairs = confirmed_pairs(candidates, index.tokens, threshold).union(among_twins)
@@ -41,30 +48,30 @@ def similar_groups(members: DataFrame, threshold: Threshold) -> DataFrame:
     """Each ``set_id`` similar to another, and as ``group_id`` the least set that chains reach.
 
     A crowd of near copies has quadratically many pairs, but a few of them connect it. So crowds
-    are linked up first, and the full join then only looks for links between different groups.
+    are linked up through ever more neighbours, for as long as that is cheaper than the full join.
+    The full join then finds every remaining link between different groups.
     """
     index = index_sets(members, threshold)
 
     def links_among(candidates: DataFrame) -> DataFrame:
         return confirmed_pairs(candidates, index.tokens, threshold).select("a", "b")
 
+    groups = index.sets.select("set_id", "leader").limit(0)
     prefixes = index.prefixes().withColumn("group_id", F.col("set_id"))
-    crowds = crowded_tokens(prefixes)
-    if crowds.isEmpty():
-        links = links_among(candidate_pairs(prefixes, crowds, threshold))
-    else:
-        known = connected_components(links_among(_neighbours_in_crowds(prefixes, crowds)))
-        prefixes = materialize(_with_group(index.prefixes(), known), "grouped-prefixes")
-        candidates = candidate_pairs(prefixes, crowded_tokens(prefixes), threshold)
-        links = links_among(candidates).union(known)
-
-    components = connected_components(links).withColumnRenamed("node", "set_id")
-    linked_leaders = (
-        index.leaders.join(components, "set_id", "left")
+    crowds, reach = crowded_tokens(prefixes), 1
+    while _neighbours_are_cheaper(crowds, reach):
+        likely = _neighbours_in_crowds(prefixes, crowds, reach)
+        groups = connected_components(links_among(likely).union(groups))
+        prefixes = materialize(_with_group(index.prefixes(), groups), "grouped-prefixes")
+        crowds, reach = crowded_tokens(prefixes), 4 * reach
+
+    links = links_among(candidate_pairs(prefixes, crowds, threshold)).union(groups)
+    components = connected_components(links).withColumnRenamed("node", "leader")
+    return (
+        salted_join(index.sets, components, ["leader"], "left")
         .where(F.col("component").isNotNull() | _twins_are_similar(threshold))
-        .select(*TWIN_KEY, F.coalesce("component", "set_id").alias("group_id"))
+        .select("set_id", F.coalesce("component", "leader").alias("group_id"))
     )
-    return salted_join(index.sets, linked_leaders, TWIN_KEY).select("set_id", "group_id")
 
 
 def _twins_are_similar(threshold: Threshold) -> Column:
@@ -74,18 +81,13 @@ def _twins_are_similar(threshold: Threshold) -> Column:
 
 def _for_all_twins(leader_pairs: DataFrame, index: SetIndex) -> DataFrame:
     """Turn each pair of leaders into the pairs of their twins, a block of twins at a time."""
-    leaders = index.leaders.select(
-        *TWIN_KEY,
-        F.col("set_id").alias("leader"),
-        ceil_div(F.col("twin_count"), SETS_PER_BLOCK).alias("blocks"),
-    )
-    twins = salted_join(index.sets, leaders, TWIN_KEY).select(
-        "leader", F.pmod(F.xxhash64("set_id"), F.col("blocks")), "set_id"
-    )
-    blocks = leaders.select("leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    block_count = ceil_div(F.col("twin_count"), SETS_PER_BLOCK)
+    blocks = index.leaders().select("leader", F.explode(F.sequence(F.lit(0), block_count - 1)))
+    twins = index.sets.select("leader", F.pmod(F.xxhash64("set_id"), block_count), "set_id")
     pairs = (
         leader_pairs.join(blocks.toDF("a", "a_block"), "a")
         .join(blocks.toDF("b", "b_block"), "b")
+        .transform(spread_by, "a", "a_block")
         .join(twins.toDF("a", "a_block", "a_twin"), ["a", "a_block"])
         .join(twins.toDF("b", "b_block", "b_twin"), ["b", "b_block"])
         .where("a != b OR a_twin < b_twin")
@@ -100,30 +102,36 @@ def _for_all_twins(leader_pairs: DataFrame, index: SetIndex) -> DataFrame:
     )
 
 
-def _neighbours_in_crowds(prefixes: DataFrame, crowds: DataFrame) -> DataFrame:
-    """A few likely partners for each set that has a crowded token in its prefix.
+def _neighbours_are_cheaper(crowds: DataFrame, reach: int) -> bool:
+    sets, outsiders = F.col("sets").cast("double"), F.col("outsiders")
+    meetings, effort = crowds.agg(
+        total(sets * outsiders), total(sets + _COMPARISON_COST * outsiders)
+    ).first()
+    return meetings > max(AFFORDABLE_MEETINGS, reach * effort)
+
+
+def _neighbours_in_crowds(prefixes: DataFrame, crowds: DataFrame, reach: int) -> DataFrame:
+    """Likely partners from other groups for each set with a crowded token in its prefix.
 
     Each set queues at the crowded token with the least hash, as near copies of it tend to do, and
-    is paired with the set before it. A few such line-ups connect nearly all of a crowd.
+    is paired with the ``reach`` sets before it.
     """
     choices = [
-        F.min(F.struct(F.xxhash64(F.lit(seed), "token").alias("queue"), "blocks"))
-        for seed in range(_LINE_UPS)
+        F.min(F.struct(F.xxhash64(F.lit([reach, line_up]), "token").alias("queue"), "blocks"))
+        for line_up in range(_LINE_UPS)
     ]
-    place = F.xxhash64("queue", "set_id")
-    line = Window.partitionBy("queue", F.pmod(place, F.col("blocks"))).orderBy(place, "set_id")
+    place = F.xxhash64("queue", "a")
+    line = Window.partitionBy("queue", F.pmod(place, F.col("blocks"))).orderBy(place, "a")
     return (
         salted_join(prefixes, crowds, ["token"])
-        .groupBy("set_id", "size")
+        .groupBy("set_id", "size", "group_id")
         .agg(F.array(*choices).alias("choices"))
-        .select("set_id", "size", F.inline("choices"))
-        .select(
-            F.col("set_id").alias("a"),
-            F.lag("set_id").over(line).alias("b"),
-            F.col("size").alias("a_size"),
-            F.lag("size").over(line).alias("b_size"),
-        )
-        .dropna()
+        .select(F.struct("set_id", "size", "group_id").alias("a"), F.inline("choices"))
+        .withColumn("ahead", F.collect_list("a").over(line.rowsBetween(-reach, -1)))
+        .select("a", F.explode("ahead").alias("b"))
+        .where("a.group_id != b.group_id")
+        .select("a.set_id", "b.set_id", "a.size", "b.size")
+        .toDF(*PAIR)
         .distinct()
         .withColumns({"counted_to": F.lit(0), "in_both": F.lit(0)})
     )

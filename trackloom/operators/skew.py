@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.operators.spread import shuffle_partitions
+
 # Fewer rows than this are no burden even if a single task gets them all.
 MIN_ROWS_TO_SALT = 50_000
 
@@ -58,7 +60,7 @@ def _hot_keys(census: DataFrame, keys: list[str]) -> dict[int, int]:
     rows = census.count()
     if rows < MIN_ROWS_TO_SALT:
         return {}
-    partitions = int(census.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(census)
     fraction = min(1.0, _DRAWS_PER_PARTITION * partitions / rows)
     drawn = census.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
     hot = drawn.groupBy("key_hash").count().where(F.col("count") > _DRAWS_PER_PARTITION // 2)

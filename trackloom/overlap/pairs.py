@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.functions.ordering import least_row
 from trackloom.operators.skew import salted_join
 from trackloom.weights.favorites import LISTED_TRACK, weigh
 
@@ -73,5 +74,21 @@ def weights_with_membership(entries: DataFrame, first: str, second: str) -> Data
     )
 
 
+def cross_playlist_favorites(entries: DataFrame, first: str, second: str) -> DataFrame:
+    """The tracks that both playlists repeat, under their least name, with their weight in each."""
+    shown = least_row("name", "artist")
+    return (
+        in_either(entries, first, second)
+        .groupBy("id")
+        .agg(
+            shown["name"].alias("name"),
+            shown["artist"].alias("artist"),
+            entries_in(first).alias("playlist1_weight"),
+            entries_in(second).alias("playlist2_weight"),
+        )
+        .where("playlist1_weight > 1 AND playlist2_weight > 1")
+    )
+
+
 def _ids_of(entries: DataFrame, playlist: str) -> DataFrame:
     return entries.where(F.col("playlist_source") == playlist).select("id").distinct()

@@ -45,6 +45,12 @@ def weights_with_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.weights_with_membership(entries, FIRST_PLAYLIST, SECOND_PLAYLIST)
 
 
+def cross_playlist_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks that both of the two playlists repeat."""
+    entries = read_table(spark, data_dir, "tracks")
+    return pairs.cross_playlist_favorites(entries, FIRST_PLAYLIST, SECOND_PLAYLIST)
+
+
 def similar_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of playlists that share five tracks and half of their union."""
     return playlists.similar_playlists(read_table(spark, data_dir, "tracks"))

@@ -5,7 +5,8 @@ WITH reach AS (
     GROUP BY id, name, artist
 )
 SELECT playlist_count, count(*) AS track_count,
-    CASE playlist_count WHEN 1 THEN 'Only in one playlist' WHEN all_playlists THEN 'In ALL playlists'
+    CASE playlist_count WHEN 1 THEN 'Only in one playlist'
+        WHEN all_playlists THEN 'In ALL playlists'
         ELSE 'In ' || playlist_count || ' playlists' END AS description
 FROM reach
 WHERE all_playlists > 1

@@ -19,9 +19,10 @@ from trackloom.ingest.pages import (
 from trackloom.ingest.resume import resumed_entries, resumed_states
 from trackloom.ingest.snapshots import snapshot_headers, snapshot_items, snapshot_playlist_id
 from trackloom.library.summary import ingest_summary
+from trackloom.operators.skew import salted_join
 from trackloom.sources import schemas
 from trackloom.sources.formats import JSON_LINES
-from trackloom.sources.readers import read_manifest, read_records, read_snapshots
+from trackloom.sources.readers import read_manifest, read_pages, read_snapshots
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import OutputFolder, Table
 
@@ -68,7 +69,7 @@ def load_playlists(
         spark,
         lambda: folder.table("entries").replace(loaded),
         lambda: folder.table("quarantine").replace(
-            rejects(items).join(states, "playlist_id", "left_semi")
+            salted_join(rejects(items), states, ["playlist_id"], "left_semi")
         ),
     )
     summary = folder.export("summary", JSON_LINES).replace(ingest_summary(entries))
@@ -125,9 +126,9 @@ def resume_playlist_load(
 
 def quarantine_items(spark: SparkSession, pages: str, output: str) -> DataFrame:
     """Check all landed pages, and write each unreadable page and invalid item with its reason."""
-    return Table(spark, output).replace(rejects(page_items(read_records(spark, pages, schemas.PAGES))))
+    return Table(spark, output).replace(rejects(page_items(read_pages(spark, pages))))
 
 
 def _parse_listed_pages(spark: SparkSession, location: str, lines: DataFrame) -> DataFrame:
-    pages = skip_unlisted(read_records(spark, location, schemas.PAGES), lines)
+    pages = skip_unlisted(read_pages(spark, location), lines)
     return materialize(page_items(pages), "page-items")

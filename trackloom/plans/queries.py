@@ -76,7 +76,8 @@ def upsert_feature_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_library(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of the full library report."""
-    return report.analyze_library(spark, *_locations(spark, data_dir, "tracks"))
+    written = report.analyze_library(spark, *_locations(spark, data_dir, "tracks"))
+    return report.report_index(written)
 
 
 def dry_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from trackloom.ingest.items import raw_item_entries, typed_raw_items
 from trackloom.ingest.pages import page_headers, page_items, playlist_states, whole_playlist_entries
 from trackloom.ingest.refresh import append_report, replace_playlists, replacement_report
 from trackloom.sources import schemas
-from trackloom.sources.readers import read_entries, read_records
+from trackloom.sources.readers import read_entries, read_pages, read_records
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import OutputFolder, Table
 
@@ -60,7 +60,7 @@ def reload_playlists(
     """
     folder = OutputFolder(spark, output)
     stored = read_entries(spark, entries)
-    items = materialize(page_items(read_records(spark, pages, schemas.PAGES)), "page-items")
+    items = materialize(page_items(read_pages(spark, pages)), "page-items")
     states = materialize(playlist_states(page_headers(items)), "playlist-states")
     fresh = whole_playlist_entries(items, states).withColumn("fetched_at", time_stamp(fetched_at))
     fresh = materialize(fresh, "fresh-entries")

@@ -1,14 +1,13 @@
 """The full library report."""
 
 import logging
-from collections.abc import Callable
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.concurrency import run_together
-from trackloom.functions.numbers import total
 from trackloom.library.artists import artist_counts
 from trackloom.library.releases import release_years
 from trackloom.library.summary import library_stats, source_summary
@@ -21,39 +20,57 @@ from trackloom.weights.favorites import duplicated_tracks
 log = logging.getLogger(__name__)
 
 
-def analyze_library(spark: SparkSession, entries: str, output: str) -> DataFrame:
-    """Write the seven sections of the library report in full, and return an index of them.
+class LibraryReport(NamedTuple):
+    """The sections written by ``analyze_library``."""
 
-    The index gives each section's ``row_count`` and, as ``total``, the number that it is about:
-    duplicates, tracks or entries.
-    """
+    source_summary: DataFrame
+    library_stats: DataFrame
+    overlap_degree: DataFrame
+    shared_tracks: DataFrame
+    duplicated_tracks: DataFrame
+    artist_counts: DataFrame
+    release_years: DataFrame
+
+
+def analyze_library(spark: SparkSession, entries: str, output: str) -> LibraryReport:
+    """Write the seven sections of the library report in full, and state what a merge would save."""
     folder = OutputFolder(spark, output)
     library = read_entries(spark, entries)
     reach = materialize(track_reach(library), "track-reach")
+    sections = {
+        "source_summary": lambda: source_summary(library),
+        "library_stats": lambda: library_stats(library),
+        "overlap_degree": lambda: overlap_degree(reach, library),
+        "shared_tracks": lambda: shared_tracks(reach),
+        "duplicated_tracks": lambda: duplicated_tracks(reach),
+        "artist_counts": lambda: artist_counts(library),
+        "release_years": lambda: release_years(library),
+    }
+
+    def write(name: str) -> DataFrame:
+        return folder.table(name).replace(sections[name]())
 
-    def section(name: str, build: Callable[[], DataFrame], its_total: Column) -> DataFrame:
-        written = folder.table(name).replace(build())
-        return written.agg(
-            F.lit(name).alias("section"), F.count("*").alias("row_count"), its_total.alias("total")
-        )
-
-    all_duplicates = total(F.when(F.col("is_total"), F.col("duplicates")))
-    sections = [
-        ("source_summary", lambda: source_summary(library), all_duplicates),
-        ("library_stats", lambda: library_stats(library), total("unique_tracks")),
-        ("overlap_degree", lambda: overlap_degree(reach, library), total("track_count")),
-        ("shared_tracks", lambda: shared_tracks(reach), F.count_distinct("id")),
-        ("duplicated_tracks", lambda: duplicated_tracks(reach), total("weight")),
-        ("artist_counts", lambda: artist_counts(library), total("total_entries")),
-        ("release_years", lambda: release_years(library), total("track_count")),
-    ]
-    index = run_together(spark, *(partial(section, *definition) for definition in sections))
-
-    overall = folder.table("source_summary").read().where("is_total").first()
+    report = LibraryReport(*run_together(spark, *(partial(write, name) for name in sections)))
+    overall = report.source_summary.where("is_total").first()
     log.info(
         "%d unique tracks; merging removes %d duplicates (%.1f%%)",
         overall.unique_tracks,
         overall.duplicates,
         overall.dup_pct,
     )
-    return reduce(DataFrame.union, index)
+    return report
+
+
+def report_index(report: LibraryReport) -> DataFrame:
+    """Per section: its ``row_count``, and as ``total`` the duplicates, tracks or entries in it."""
+    totals = {
+        "source_summary": F.sum(F.when(F.col("is_total"), F.col("duplicates"))),
+        "library_stats": F.sum("unique_tracks"),
+        "overlap_degree": F.sum("track_count"),
+        "shared_tracks": F.count_distinct("id"),
+        "duplicated_tracks": F.sum("weight"),
+        "artist_counts": F.sum("total_entries"),
+        "release_years": F.sum("track_count"),
+    }
+    rows = (getattr(report, name).agg(F.lit(name), F.count("*"), totals[name]) for name in totals)
+    return reduce(DataFrame.union, rows).toDF("section", "row_count", "total").fillna(0)

@@ -84,13 +84,11 @@ def estimate_missing_features(
     Held-out tracks that do have features are estimated too, which gives the errors.
     """
     folder = OutputFolder(spark, output)
-    tracks = estimates.described_tracks(
-        read_entries(spark, entries),
-        read_features(spark, features),
-        read_records(spark, artist_genres, schemas.ARTIST_GENRES),
-    )
+    measured = read_features(spark, features)
+    genres = read_records(spark, artist_genres, schemas.ARTIST_GENRES)
+    tracks = estimates.described_tracks(read_entries(spark, entries), measured, genres)
     written = folder.table("estimates").replace(
         estimates.estimate_features(materialize(tracks, "described-tracks"))
     )
-    errors = folder.export("errors", JSON_LINES).replace(estimates.holdout_errors(written))
-    return Estimates(written, errors)
+    errors = estimates.holdout_errors(written, measured)
+    return Estimates(written, folder.export("errors", JSON_LINES).replace(errors))

@@ -15,6 +15,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files at or below the location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def child_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if there is no such folder."""
     file_system, path = _resolve(spark, location)
@@ -25,17 +31,17 @@ def child_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
 
 
 def first_data_file(spark: SparkSession, location: str) -> str | None:
-    """The name of one file at or below the location that Spark would read, if there is any."""
+    """The path of one file at or below the location that Spark would read, if there is any."""
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
         return None
     children = file_system.listStatusIterator(path)
     while children.hasNext():
         child = children.next()
-        name = child.getPath().getName()
-        if name.startswith(("_", ".")):
+        if child.getPath().getName().startswith(("_", ".")):
             continue
-        found = name if child.isFile() else first_data_file(spark, f"{location}/{name}")
+        child_path = child.getPath().toString()
+        found = child_path if child.isFile() else first_data_file(spark, child_path)
         if found:
             return found
     return None

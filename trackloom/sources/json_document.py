@@ -21,7 +21,9 @@ def document_records(header: DataFrame, arrays: Mapping[str, DataFrame]) -> Data
     """
     options = dict(JSON_LINES.options)
     no_element = F.lit(None).cast("string")
-    members = [F.struct(F.lit(name), no_element, F.to_json(name, options)) for name in header.columns]
+    members = [
+        F.struct(F.lit(name), no_element, F.to_json(name, options)) for name in header.columns
+    ]
     records = [header.select(F.inline(F.array(*members)))]
     for name, rows in arrays.items():
         records.append(rows.select(F.lit(name), rows.columns[0], F.to_json(F.struct("*"), options)))

@@ -4,7 +4,9 @@ Every input may be a Parquet table with the schema in ``schemas``. What a fetche
 in the form in which it was saved, as each reader describes. A missing location is an error.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.sources import files, schemas
@@ -43,6 +45,20 @@ def read_records(spark: SparkSession, location: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(location, mode="FAILFAST")
 
 
+def read_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Pages: records as in ``read_records``, or one JSON file per response.
+
+    Such files lie in folders ``playlist_id=<id>/page_offset=<offset>``, under any name, and are
+    dated by when they were last modified.
+    """
+    if not _holds_response_files(spark, location):
+        return read_records(spark, location, schemas.PAGES)
+    reader = spark.read.schema("body STRING, playlist_id STRING, page_offset BIGINT")
+    return reader.text(location, wholetext=True).withColumns(
+        {"page_id": _file_id(), "fetched_at": _file_time()}
+    )
+
+
 def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """Playlist checkpoints: one JSON file per playlist, named ``playlist_<id>.json``."""
     if landed_format(spark, location) == "parquet":
@@ -57,14 +73,9 @@ def read_feature_checkpoints(spark: SparkSession, location: str) -> DataFrame:
     """Feature checkpoints: one JSON file per run, dated by when the file was last modified."""
     if landed_format(spark, location) == "parquet":
         return Table(spark, location, schemas.FEATURE_CHECKPOINTS).read()
-    modified_in_utc = F.timestamp_add(
-        "MICROSECOND",
-        F.unix_micros("_metadata.file_modification_time"),
-        F.lit("1970-01-01").cast("timestamp_ntz"),
-    )
     return spark.read.text(location, wholetext=True).select(
-        F.xxhash64("_metadata.file_name").alias("checkpoint_id"),
-        modified_in_utc.alias("saved_at"),
+        _file_id().alias("checkpoint_id"),
+        _file_time().alias("saved_at"),
         F.col("value").alias("body"),
     )
 
@@ -93,3 +104,18 @@ def landed_format(spark: SparkSession, location: str) -> str | None:
     if location.endswith(".parquet") or (name and name.endswith(".parquet")):
         return "parquet"
     return "json" if name else None
+
+
+def _holds_response_files(spark: SparkSession, location: str) -> bool:
+    path = files.first_data_file(spark, location) or ""
+    return re.search(r"playlist_id=[^/]*/page_offset=\d+/[^/]*\.json$", path) is not None
+
+
+def _file_id() -> Column:
+    return F.xxhash64("_metadata.file_path")
+
+
+def _file_time() -> Column:
+    """When a file was last modified, in UTC."""
+    since_1970 = F.unix_micros("_metadata.file_modification_time")
+    return F.timestamp_add("MICROSECOND", since_1970, F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from trackloom.sources.files import size_in_bytes
 from trackloom.sources.tables import Table
 
-# Appends that may pile up before they are folded into the table.
-MAX_PENDING_APPENDS = 16
+# After how many appends compaction is considered, and how many make it due whatever their size.
+APPENDS_PER_CHECK = 16
+MAX_APPENDS = 1_024
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class LiveTable:
     def upsert(self, changes: DataFrame) -> DataFrame:
         """Record changed rows, and return them as read back from storage."""
         written = self.table.append(changes)
-        if len(self.table.current_folders()) > MAX_PENDING_APPENDS:
+        if self._is_worth_compacting():
             self.compact()
         return written
 
@@ -36,3 +38,12 @@ class LiveTable:
     def compact(self) -> None:
         """Rewrite the table without the rows that have lost."""
         self.table.replace(self.read())
+
+    def _is_worth_compacting(self) -> bool:
+        """Once appends are as large as the table, a rewrite costs at most twice what they did."""
+        base, *appends = self.table.current_folders()
+        if not appends or len(appends) % APPENDS_PER_CHECK:
+            return False
+        spark = self.table.spark
+        appended = sum(size_in_bytes(spark, folder) for folder in appends)
+        return len(appends) >= MAX_APPENDS or appended >= size_in_bytes(spark, base)

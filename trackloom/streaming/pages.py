@@ -35,11 +35,12 @@ def stream_load_pages(
     """
     folder = OutputFolder(spark, output)
 
-    def load(items: DataFrame) -> None:
-        _quarantine(folder).upsert(rejects(_items(folder).upsert(items)))
+    def load(new_pages: DataFrame) -> None:
+        stored_items = _items(folder).upsert(page_items(new_pages))
+        _quarantine(folder).upsert(rejects(stored_items))
 
     landed = stream_records(spark, pages, schemas.PAGES, files_per_batch)
-    run_stream(page_items(landed), load, output, poll_seconds)
+    run_stream(landed, load, output, poll_seconds)
     return streamed_entries(spark, output)
 
 

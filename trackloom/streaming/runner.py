@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 
 
 def run_stream(
-    stream: DataFrame, write: Callable[[DataFrame], object], output: str, poll_seconds: int | None
+    stream: DataFrame,
+    write: Callable[[DataFrame], object],
+    output: str,
+    poll_seconds: int | None,
+    mode: str = "update",
 ) -> None:
     """Pass each micro-batch to ``write``, which must be safe to repeat for the last one.
 
@@ -15,7 +19,7 @@ def run_stream(
     """
     writer = (
         stream.writeStream.foreachBatch(lambda batch, _: write(batch))
-        .outputMode("update")
+        .outputMode(mode)
         .option("checkpointLocation", f"{output}/checkpoint")
     )
     if poll_seconds is None:

@@ -1,7 +1,7 @@
 """Keeping weights and repeat rates current while entries stream in.
 
 The running counts live in Spark's state store, spread by key over the executors and saved with the
-stream's progress. Counts only grow, so of a key's written rows the greatest is the current one.
+stream's progress.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,15 +55,12 @@ def stream_monthly_duplication(
     """Count the entries that have not been counted yet, and return the repeat rate per month.
 
     A *placement* is a track in a playlist. Further entries of it in the same month are repeats.
+    The table ``months`` has one row per month, so each micro-batch simply replaces it.
     """
     landed = stream_records(spark, entries, schemas.ENTRIES, files_per_batch)
-    run_stream(_monthly_repeats(landed), _months(spark, output).upsert, output, poll_seconds)
-    return streamed_months(spark, output)
-
-
-def streamed_months(spark: SparkSession, output: str) -> DataFrame:
-    """The table that ``stream_monthly_duplication`` keeps in ``output``."""
-    return _months(spark, output).read()
+    months = OutputFolder(spark, output).table("months", _MONTHS)
+    run_stream(_monthly_repeats(landed), months.replace, output, poll_seconds, mode="complete")
+    return months.read_or_empty()
 
 
 def _monthly_repeats(entries: DataFrame) -> DataFrame:
@@ -86,10 +83,6 @@ def _monthly_repeats(entries: DataFrame) -> DataFrame:
 
 
 def _weights(spark: SparkSession, output: str) -> LiveTable:
+    """Weights only grow, so of a track's written rows the heaviest is the current one."""
     table = OutputFolder(spark, output).table("weights", _WEIGHTS)
     return LiveTable(table, lambda rows: first_per_key(rows, ["id"], [F.desc("weight")]))
-
-
-def _months(spark: SparkSession, output: str) -> LiveTable:
-    table = OutputFolder(spark, output).table("months", _MONTHS)
-    return LiveTable(table, lambda rows: first_per_key(rows, ["month"], [F.desc("entries")]))
