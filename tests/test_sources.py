@@ -95,6 +95,19 @@ def test_page_bodies_may_be_nested_json_or_text(spark, tmp_path):
     ] * 2
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+@pytest.mark.parametrize(("subfolder", "day"), [("2026/01", None), ("day=007", "007")])
+def test_records_are_found_in_subfolders(spark, tmp_path, file_format, subfolder, day):
+    spark.range(1).write.save(str(tmp_path / subfolder), file_format)
+    assert tuples(readers.read_records(spark, str(tmp_path), "id LONG, day STRING")) == [(0, day)]
+
+
+def test_a_table_with_versions_cannot_be_streamed(spark, table):
+    table.replace(spark.range(1))
+    with pytest.raises(ValueError, match="landing folder"):
+        readers.stream_records(spark, table.location, table.schema)
+
+
 def test_pages_may_be_one_file_per_response(spark, tmp_path):
     body = json.dumps({"items": [item("t1")]}, indent=2)
     folder = tmp_path / "playlist_id=007" / "page_offset=100"

@@ -33,21 +33,21 @@ def full_merge_run(
 
     The stages write to ``load``, ``features``, ``dry_run`` and ``merge`` under ``output``. Features
     are stored only if ``feature_batches`` is given, and the merge is written only with
-    ``go_ahead``. Finished stages are not run again, so the same call restarts a stopped run, or
-    carries out the merge once its dry run has been read.
+    ``go_ahead``. What has been loaded or delivered is kept, so the same call restarts a stopped
+    run, or carries out the merge once its dry run has been read.
     """
     folder = OutputFolder(spark, output)
 
-    entries = finished_load(spark, f"{output}/load")
+    entries = finished_load(spark, folder.path("load"))
     if entries is None:
-        entries = load_playlists(spark, manifest, pages, f"{output}/load").entries
+        entries = load_playlists(spark, manifest, pages, folder.path("load")).entries
 
     features = folder.table("features", schemas.FEATURES)
     if feature_batches and not features.exists():
         batches = read_records(spark, feature_batches, schemas.FEATURE_BATCHES)
         features.replace(features_for_entries(batches, entries))
 
-    merge_folder = OutputFolder(spark, f"{output}/merge")
+    merge_folder = OutputFolder(spark, folder.path("merge"))
     plan = current_plan(merge_folder, entries, name, run_date, part_size)
     report = plan_report(plan).withColumn("generated_at", time_stamp())
     folder.export("dry_run", JSON_LINES).replace(report)

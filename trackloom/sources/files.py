@@ -47,6 +47,17 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
+def listing_options(spark: SparkSession, location: str) -> dict[str, bool]:
+    """Reader options that find all files at or below the location.
+
+    By itself Spark passes over subfolders in silence, unless they are named ``column=value``.
+    """
+    file_system, path = _resolve(spark, location)
+    root = file_system.makeQualified(path).toString()
+    below_root = (first_data_file(spark, location) or "").removeprefix(root)
+    return {"recursiveFileLookup": "=" not in below_root}
+
+
 def make_transient_folder(spark: SparkSession, location: str) -> None:
     """Create a folder that does not exist yet, to be removed when the application ends."""
     file_system, path = _resolve(spark, location)

@@ -42,7 +42,8 @@ def read_records(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """
     if landed_format(spark, location) == "parquet":
         return Table(spark, location, schema).read()
-    return spark.read.schema(schema).json(location, mode="FAILFAST")
+    reader = spark.read.schema(schema).options(**files.listing_options(spark, location))
+    return reader.json(location, mode="FAILFAST")
 
 
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
@@ -63,20 +64,17 @@ def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
     """Playlist checkpoints: one JSON file per playlist, named ``playlist_<id>.json``."""
     if landed_format(spark, location) == "parquet":
         return Table(spark, location, schemas.SNAPSHOTS).read()
-    whole_files = spark.read.text(location, wholetext=True)
     # Spark gives the name as in a URI, where a plus sign stands for itself.
     file_name = F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B"))
-    return whole_files.select(file_name.alias("file_name"), F.col("value").alias("body"))
+    return _whole_files(spark, location).select(file_name.alias("file_name"), "body")
 
 
 def read_feature_checkpoints(spark: SparkSession, location: str) -> DataFrame:
     """Feature checkpoints: one JSON file per run, dated by when the file was last modified."""
     if landed_format(spark, location) == "parquet":
         return Table(spark, location, schemas.FEATURE_CHECKPOINTS).read()
-    return spark.read.text(location, wholetext=True).select(
-        _file_id().alias("checkpoint_id"),
-        _file_time().alias("saved_at"),
-        F.col("value").alias("body"),
+    return _whole_files(spark, location).select(
+        _file_id().alias("checkpoint_id"), _file_time().alias("saved_at"), "body"
     )
 
 
@@ -87,7 +85,10 @@ def stream_records(
     file_format = landed_format(spark, location)
     if file_format is None:
         raise FileNotFoundError(f"Nothing has landed at {location} yet, so its format is unknown")
-    reader = spark.readStream.format(file_format).schema(schema).option("mode", "FAILFAST")
+    if Table(spark, location).exists() or _holds_response_files(spark, location):
+        raise ValueError(f"A stream needs a landing folder of records, and {location} is none")
+    reader = spark.readStream.format(file_format).schema(schema)
+    reader = reader.options(mode="FAILFAST", **files.listing_options(spark, location))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, location):
@@ -111,6 +112,10 @@ def _holds_response_files(spark: SparkSession, location: str) -> bool:
     return re.search(r"playlist_id=[^/]*/page_offset=\d+/[^/]*\.json$", path) is not None
 
 
+def _whole_files(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema("body STRING").text(location, wholetext=True, recursiveFileLookup=True)
+
+
 def _file_id() -> Column:
     return F.xxhash64("_metadata.file_path")
 

@@ -11,6 +11,7 @@ Nothing is ever overwritten or removed. A job may therefore read the table it is
 readers keep the version they opened. A table takes one writer at a time.
 """
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -58,7 +59,8 @@ class Table:
             return self._read_folders(folders, self.schema)
         if self._versions() or not files.exists(self.spark, self.location):
             raise FileNotFoundError(f"There is no table at {self.location}")
-        return self._reader(self.schema).load(self.location)
+        listing = files.listing_options(self.spark, self.location)
+        return self._reader(self.schema).load(self.location, **listing)
 
     def read_or_empty(self) -> DataFrame:
         """As ``read``, but a table that has not been written yet has no rows."""
@@ -110,10 +112,14 @@ class OutputFolder:
     spark: SparkSession
     location: str
 
+    def path(self, name: str) -> str:
+        """The location of a subfolder."""
+        return posixpath.join(self.location, name)
+
     def table(self, name: str, schema: str | None = None) -> Table:
         """A Parquet table, for other jobs to read."""
-        return Table(self.spark, f"{self.location}/{name}", schema)
+        return Table(self.spark, self.path(name), schema)
 
     def export(self, name: str, file_format: FileFormat) -> Table:
         """A table in another format, for people and other tools to read."""
-        return Table(self.spark, f"{self.location}/{name}", file_format=file_format)
+        return Table(self.spark, self.path(name), file_format=file_format)
