@@ -84,7 +84,7 @@ def test_a_restart_keeps_to_its_plan_and_writes_no_batch_twice(
     merge.merge_library(spark, changed_entries, output, go_ahead=True)
     assert delivered_uris(spark, output) == URIS
     notes = Table(spark, f"{output}/progress").read()
-    assert set(tuples(notes, "target_no", "complete")) == {(1, True), (2, True), (3, True)}
+    assert tuples(notes, "target_no", "complete") == [(1, True), (2, True), (3, True)]
 
 
 def test_resumed_delivery_sends_the_rest_and_then_nothing(spark, entries, tmp_path, output):

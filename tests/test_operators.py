@@ -19,6 +19,7 @@ from trackloom.operators.lists import sorted_list_per_key
 from trackloom.operators.numbering import with_ordinal, with_ordinal_per_key
 from trackloom.operators.prefix_filter import Threshold
 from trackloom.operators.quantiles import exact_quantiles, value_counts
+from trackloom.operators.thinning import thin_repeats
 from trackloom.operators.upsert import upsert
 from trackloom.sources.scratch import materialize
 
@@ -141,6 +142,11 @@ def test_histogram_of_equal_values_is_one_wide(stored):
     assert tuples(found) == [(0, 3.5, 4.0, 0), (1, 4.0, 4.5, 2)]
 
 
+def test_thinning_keeps_every_distinct_row_and_few_copies(spark):
+    rows = spark.range(60_000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS x")
+    assert Counter(tuples(thin_repeats(rows))) == {(1,): 6, (2,): 6, (None,): 6}
+
+
 def test_upsert_replaces_rows_whole(stored):
     old = stored([("a", 1), ("b", 2)], "key STRING, x INT")
     new = stored([("b", None), ("c", 3)], "key STRING, x INT")

@@ -13,11 +13,6 @@ from trackloom.functions.text import contains_term
 from trackloom.operators.ranking import top_k
 
 
-def in_playlist(entries: DataFrame, playlist: str | None) -> DataFrame:
-    """The entries of one playlist, or all entries if the id is None or empty."""
-    return entries.where(F.col("playlist_source") == playlist) if playlist else entries
-
-
 def search_tracks(entries: DataFrame, term: str, k: int = 50) -> DataFrame:
     """The first ``k`` tracks, by artist and name, whose name or artist contains the term.
 

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackloom.entries import weigh
 from trackloom.functions.bands import band_label
 from trackloom.functions.numbers import percentage, round_half_up, total, weighted_mean
 from trackloom.functions.ordering import greatest_first
 from trackloom.operators.histograms import histogram
 from trackloom.operators.quantiles import exact_quantiles, value_counts
 from trackloom.sources.scratch import materialize
-from trackloom.weights.favorites import weigh
 
 # Each band's label and least tempo.
 TEMPO_BANDS = {

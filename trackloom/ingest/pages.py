@@ -23,7 +23,7 @@ from trackloom.sources.scratch import materialize
 _PAGE = "STRUCT<items: ARRAY<STRING>, total: BIGINT>"
 
 # Page offsets that are checked together when looking for missing ones.
-_PAGES_PER_STRETCH = 10_000
+_PAGES_PER_STRETCH = 1_000
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
--- uses: listed readable_pages
+-- uses: listed_playlists readable_pages
 WITH needed AS (
     SELECT playlist_id, unnest(range(0, greatest(max(total), 1), 100)) AS page_offset,
         max(total) AS total
-    FROM listed LEFT JOIN readable_pages USING (playlist_id)
+    FROM listed_playlists LEFT JOIN readable_pages USING (playlist_id)
     GROUP BY playlist_id
 )
 SELECT n.*,

@@ -1,4 +1,4 @@
--- uses: listed landed_playlists
+-- uses: listed_playlists landed_playlists
 SELECT playlist_id,
     CASE
         WHEN whole THEN 'whole'
@@ -7,4 +7,4 @@ SELECT playlist_id,
         ELSE 'unfetched'
     END AS state,
     total, coalesce(next_offset, 0) AS next_offset
-FROM listed LEFT JOIN landed_playlists USING (playlist_id)
+FROM listed_playlists LEFT JOIN landed_playlists USING (playlist_id)

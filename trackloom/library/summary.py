@@ -3,17 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.entries import entry_counts
 from trackloom.functions.durations import MS_PER_HOUR, MS_PER_MINUTE, clock_label, hours_label
 from trackloom.functions.numbers import percentage, rounded_mean, rounded_ratio, total
 from trackloom.operators.nesting import row_as_struct
 from trackloom.operators.quantiles import small_domain_median, value_counts
 
 
-def entry_counts() -> list[Column]:
-    """Aggregates: a group's ``entries`` and its ``unique_tracks``."""
-    return [F.count("*").alias("entries"), F.count_distinct("id").alias("unique_tracks")]
-
-
 def source_counts(entries: DataFrame) -> DataFrame:
     """Entries and distinct tracks per playlist."""
     return entries.groupBy("playlist_source").agg(*entry_counts())

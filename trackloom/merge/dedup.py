@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.entries import LISTED_TRACK, date_span, entries_in, weigh
 from trackloom.functions.dates import to_second_text
 from trackloom.functions.numbers import total
 from trackloom.functions.ordering import ascending, least_row
 from trackloom.operators.lists import sorted_list_per_key
 from trackloom.operators.ranking import first_per_key
 from trackloom.operators.skew import salted_join
-from trackloom.overlap.pairs import entries_in
 from trackloom.sources.schemas import ITEM_COLUMNS, TRACK_METADATA
 from trackloom.sources.scratch import materialize
-from trackloom.weights.favorites import LISTED_TRACK, weigh
 
 _PROVENANCE_METADATA = ("artist", "album", "release_date", "duration_ms", "popularity", "isrc")
 
@@ -36,7 +35,7 @@ def merged_tracks(entries: DataFrame, *within: str) -> DataFrame:
     return (
         entries.groupBy(*within, "id")
         .agg(
-            least_row("name", "artist").alias("least"), F.count("*").alias("weight"), *_date_span()
+            least_row("name", "artist").alias("least"), F.count("*").alias("weight"), *date_span()
         )
         .select(*within, "id", "least.name", "least.artist", "weight", "first_added", "last_added")
     )
@@ -49,7 +48,7 @@ def dedup_provenance(entries: DataFrame, first: str, second: str) -> DataFrame:
     """
     return entries.groupBy("id", "name").agg(
         *(F.min(column).alias(column) for column in _PROVENANCE_METADATA),
-        *_date_span(),
+        *date_span(),
         entries_in(first).alias("playlist1_count"),
         entries_in(second).alias("playlist2_count"),
         F.count("*").alias("total_weight"),
@@ -112,7 +111,3 @@ def dedup_preview(entries: DataFrame, first: str, second: str) -> DataFrame:
         .select("track.*", "*")
         .drop("track")
     )
-
-
-def _date_span() -> list[Column]:
-    return [F.min("added_at").alias("first_added"), F.max("added_at").alias("last_added")]

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.defaults import PART_SIZE
+from trackloom.entries import LISTED_TRACK
 from trackloom.functions.numbers import ceil_div
 from trackloom.functions.sketches import distinct_sketch
 from trackloom.merge.dedup import merged_tracks
 from trackloom.merge.parts import library_order, part_number
 from trackloom.operators.numbering import with_ordinal_per_key
 from trackloom.operators.skew import salted_join
-from trackloom.weights.favorites import LISTED_TRACK
 
 
 def merge_per_owner(

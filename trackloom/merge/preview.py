@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.entries import LISTED_TRACK, entries_in, in_playlists, weigh
 from trackloom.functions.numbers import percentage, rounded_ratio, total
 from trackloom.functions.ordering import greatest_first
 from trackloom.functions.text import shorten
@@ -10,8 +11,6 @@ from trackloom.merge.dedup import merged_tracks
 from trackloom.merge.parts import library_order
 from trackloom.operators.nesting import rows_as_array
 from trackloom.operators.ranking import top_k
-from trackloom.overlap.pairs import entries_in, in_either
-from trackloom.weights.favorites import LISTED_TRACK, weigh
 
 HEAVIEST_SHOWN = 10
 FIRST_SHOWN = 20
@@ -45,7 +44,7 @@ def dry_run(entries: DataFrame, first: str, second: str) -> DataFrame:
         raise ValueError("A dry run needs two different playlists")
     in_first, in_second = F.col("in_first"), F.col("in_second")
     tracks = (
-        in_either(entries, first, second)
+        in_playlists(entries, first, second)
         .groupBy(*LISTED_TRACK, "album")
         .agg(entries_in(first).alias("in_first"), entries_in(second).alias("in_second"))
         .groupBy("id")
@@ -87,7 +86,7 @@ def flatten_dry_run(report: DataFrame) -> DataFrame:
 
 def dry_run_report(entries: DataFrame, first: str, second: str) -> DataFrame:
     """The nested ``dry_run``, with the first playlist's heaviest and the first merged tracks."""
-    merged = merged_tracks(in_either(entries, first, second)).select(*LISTED_TRACK, "weight")
+    merged = merged_tracks(in_playlists(entries, first, second)).select(*LISTED_TRACK, "weight")
     return dry_run_sections(entries, first, second).withColumns(
         {
             "playlists": F.lit([first, second]),
@@ -114,7 +113,7 @@ def plan_report(plan: DataFrame) -> DataFrame:
 
 
 def _heaviest(entries: DataFrame, playlist: str) -> DataFrame:
-    weights = weigh(entries.where(F.col("playlist_source") == playlist), *LISTED_TRACK, "album")
+    weights = weigh(in_playlists(entries, playlist), *LISTED_TRACK, "album")
     order = greatest_first("weight", "name", "id", "artist", "album")
     return top_k(weights, order, HEAVIEST_SHOWN).drop("album")
 

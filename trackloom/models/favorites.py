@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackloom.entries import weigh
 from trackloom.functions.numbers import total
 from trackloom.models.holdout import is_held_out
-from trackloom.weights.favorites import weigh
 
 PREDICTORS = (
     "tempo",

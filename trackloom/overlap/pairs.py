@@ -1,21 +1,11 @@
 """One named playlist compared with another, or with each other one. Tracks match by id alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.entries import LISTED_TRACK, entries_in, in_playlists, weigh
 from trackloom.functions.ordering import least_row
 from trackloom.operators.skew import salted_join
-from trackloom.weights.favorites import LISTED_TRACK, weigh
-
-
-def entries_in(playlist: str) -> Column:
-    """Aggregate: how many of a group's entries are in the playlist."""
-    return F.count_if(F.col("playlist_source") == playlist)
-
-
-def in_either(entries: DataFrame, first: str, second: str) -> DataFrame:
-    """The entries of the two playlists."""
-    return entries.where(F.col("playlist_source").isin(first, second))
 
 
 def pair_membership(entries: DataFrame, first: str, second: str) -> DataFrame:
@@ -25,7 +15,7 @@ def pair_membership(entries: DataFrame, first: str, second: str) -> DataFrame:
         .when(entries_in(first) == 0, "only_p2")
         .otherwise("both")
     )
-    return in_either(entries, first, second).groupBy("id").agg(membership.alias("membership"))
+    return in_playlists(entries, first, second).groupBy("id").agg(membership.alias("membership"))
 
 
 def pair_sizes(entries: DataFrame, first: str, second: str) -> DataFrame:
@@ -65,7 +55,7 @@ def pair_overlap(entries: DataFrame, first: str) -> DataFrame:
 def weights_with_membership(entries: DataFrame, first: str, second: str) -> DataFrame:
     """The weighted tracks of ``first``, each with ``Yes`` or ``No`` for being in ``second``."""
     track = [*LISTED_TRACK, "album"]
-    weights = weigh(entries.where(F.col("playlist_source") == first), *track)
+    weights = weigh(in_playlists(entries, first), *track)
     second_ids = _ids_of(entries, second).withColumn("found", F.lit("Yes"))
     return salted_join(weights, second_ids, ["id"], "left", census=entries).select(
         *track,
@@ -78,7 +68,7 @@ def cross_playlist_favorites(entries: DataFrame, first: str, second: str) -> Dat
     """The tracks that both playlists repeat, under their least name, with their weight in each."""
     shown = least_row("name", "artist")
     return (
-        in_either(entries, first, second)
+        in_playlists(entries, first, second)
         .groupBy("id")
         .agg(
             shown["name"].alias("name"),
@@ -91,4 +81,4 @@ def cross_playlist_favorites(entries: DataFrame, first: str, second: str) -> Dat
 
 
 def _ids_of(entries: DataFrame, playlist: str) -> DataFrame:
-    return entries.where(F.col("playlist_source") == playlist).select("id").distinct()
+    return in_playlists(entries, playlist).select("id").distinct()

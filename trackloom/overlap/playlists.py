@@ -5,11 +5,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.entries import in_playlists, weigh
 from trackloom.operators.prefix_filter import Threshold
 from trackloom.operators.similarity import similar_groups, similar_pairs
 from trackloom.operators.skew import salted_join
 from trackloom.sources.scratch import materialize
-from trackloom.weights.favorites import weigh
 
 WORTH_MERGING = Threshold(min_jaccard=Fraction(1, 2), min_shared=5)
 
@@ -20,14 +20,14 @@ def similar_playlists(entries: DataFrame, threshold: Threshold = WORTH_MERGING)
     n copies of a playlist give n(n - 1)/2 rows; ``playlist_merge_groups`` gives them n.
     """
     pairs = similar_pairs(_members(entries).drop("weight"), threshold)
-    in_either = F.col("a_size") + F.col("b_size") - F.col("in_both")
+    in_playlists = F.col("a_size") + F.col("b_size") - F.col("in_both")
     return pairs.select(
         F.col("a").alias("playlist_a"),
         F.col("b").alias("playlist_b"),
         F.col("a_size").alias("a_unique"),
         F.col("b_size").alias("b_unique"),
         "in_both",
-        (F.col("in_both") / in_either).alias("jaccard"),
+        (F.col("in_both") / in_playlists).alias("jaccard"),
     )
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.entries import LISTED_TRACK
 from trackloom.functions.links import track_url
 from trackloom.functions.ordering import ascending
 from trackloom.operators.numbering import with_ordinal
-from trackloom.weights.favorites import LISTED_TRACK
 
 
 def track_reach(entries: DataFrame) -> DataFrame:

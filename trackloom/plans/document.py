@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.defaults import FIRST_PLAYLIST, SECOND_PLAYLIST
-from trackloom.explore.search import in_playlist
+from trackloom.entries import entries_in, in_playlists
 from trackloom.features.profile import feature_profile, mood_quadrants
 from trackloom.functions.dates import time_stamp
 from trackloom.functions.numbers import percentage
@@ -14,7 +14,7 @@ from trackloom.library.summary import combined_stats, playlist_comparison
 from trackloom.operators.nesting import row_as_struct, rows_as_array, rows_as_map
 from trackloom.operators.quantiles import small_domain_median, value_counts
 from trackloom.operators.ranking import top_k
-from trackloom.overlap.pairs import entries_in, in_either, pair_sizes, weights_with_membership
+from trackloom.overlap.pairs import pair_sizes, weights_with_membership
 from trackloom.sources.formats import TEXT
 from trackloom.sources.json_document import document_lines, document_records
 from trackloom.sources.readers import read_entries, read_features
@@ -71,13 +71,13 @@ def _metadata(library: DataFrame, first: str, second: str) -> Column:
 
 
 def _weight_analysis(library: DataFrame, first: str, second: str) -> Column:
-    bands = weight_bands(in_playlist(library, first), _WEIGHT_BANDS)
+    bands = weight_bands(in_playlists(library, first), _WEIGHT_BANDS)
     heaviest = top_k(
         weights_with_membership(library, first, second),
         greatest_first("playlist1_weight", "name", "id", "artist", "album"),
         50,
     ).withColumn("in_playlist2", F.col("in_playlist2") == "Yes")
-    cutoffs = duplication_cutoff(in_either(library, first, second))
+    cutoffs = duplication_cutoff(in_playlists(library, first, second))
     return F.struct(
         F.lit(first).alias("playlist"),
         rows_as_map(bands, "weight_bucket", "track_count").alias("distribution"),

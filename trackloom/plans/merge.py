@@ -123,14 +123,14 @@ def deliver(folder: OutputFolder, plan: DataFrame, notes: DataFrame | None = Non
         plan = folder.table("plan").replace(plan)
     batch_table = folder.table("batches", delivery.BATCHES)
     note_table = folder.table("progress", schemas.PROGRESS_NOTES)
-    all_notes = note_table.read_or_empty()
-    if notes is not None:
-        all_notes = all_notes.unionByName(notes)
-    earlier_batches = batch_table.read_or_empty()
+    own_notes, earlier_batches = note_table.read_or_empty(), batch_table.read_or_empty()
+    all_notes = own_notes if notes is None else own_notes.unionByName(notes)
     progress = delivery.part_progress(all_notes, earlier_batches)
+    # Steps are noted in order, so every part up to the last one noted here is finished.
+    finished_parts = own_notes.agg(F.max("target_no")).first()[0] or 0
 
     written = [earlier_batches.limit(0)]
-    for first_part in range(1, parts + 1, PARTS_PER_STEP):
+    for first_part in range(finished_parts + 1, parts + 1, PARTS_PER_STEP):
         in_step = F.col("part_no").between(first_part, first_part + PARTS_PER_STEP - 1)
         step, so_far = plan.where(in_step), progress.where(in_step)
         pending = delivery.pending_batches(step, so_far)

@@ -1,8 +1,8 @@
--- uses: listed flat_items parsed_snapshots landed_playlists
+-- uses: listed_playlists flat_items parsed_snapshots landed_playlists
 WITH sources AS (
     SELECT playlist_id, state IS NOT DISTINCT FROM 'complete' AS is_final,
         coalesce(resume_offset, 0) AS resume_offset
-    FROM listed LEFT JOIN parsed_snapshots USING (playlist_id)
+    FROM listed_playlists LEFT JOIN parsed_snapshots USING (playlist_id)
 ), supplied AS (
     SELECT i.*, is_final
     FROM flat_items i JOIN sources ON playlist_id = playlist_source

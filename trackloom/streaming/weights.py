@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trackloom.functions.dates import month_of
 from trackloom.merge.dedup import merged_tracks
 from trackloom.operators.ranking import first_per_key
+from trackloom.operators.thinning import thin_repeats
 from trackloom.sources import schemas
 from trackloom.sources.readers import stream_records
 from trackloom.sources.tables import OutputFolder
@@ -71,7 +72,7 @@ def _monthly_repeats(entries: DataFrame) -> DataFrame:
     entry_count, placements = F.count_if(~is_placement), F.count_if(is_placement)
     return (
         sightings.select("month", F.lit(False).alias("is_placement"))
-        .union(sightings.dropDuplicates().select("month", F.lit(True)))
+        .union(thin_repeats(sightings).dropDuplicates().select("month", F.lit(True)))
         .groupBy("month")
         .agg(
             entry_count.alias("entries"),

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.entries import weigh
 from trackloom.functions.bands import band_label
 from trackloom.operators.histograms import histogram
 from trackloom.operators.quantiles import small_domain_median, value_counts
-from trackloom.weights.favorites import weigh
 
 # Each band's label and least weight.
 WEIGHT_BANDS = {"1 (unique)": 1, "2-3": 2, "4-6": 4, "7-10": 7, "11-20": 11, "20+": 21}

@@ -1,11 +1,11 @@
-"""The weights of tracks, artists and albums. Wholly equal entries are real repeats."""
+"""The weights of tracks, artists and albums."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.explore.search import in_playlist
+from trackloom.entries import LISTED_TRACK, date_span, in_playlists, weigh
 from trackloom.functions.links import track_url
 from trackloom.functions.numbers import rounded_mean
 from trackloom.functions.ordering import greatest_first
@@ -13,30 +13,18 @@ from trackloom.operators.numbering import with_ordinal
 from trackloom.operators.ranking import top_k, top_k_per_key
 from trackloom.operators.skew import salted_join
 
-# A track as lists show it. An id that was renamed is listed once per name.
-LISTED_TRACK = ("id", "name", "artist")
-
-
-def weigh(entries: DataFrame, *keys: str) -> DataFrame:
-    """The ``weight`` of each combination of the keys."""
-    return entries.groupBy(*keys).agg(F.count("*").alias("weight"))
-
 
 def track_weights(
     entries: DataFrame,
     playlist: str | None = None,
     keys: Sequence[str] = (*LISTED_TRACK, "album"),
 ) -> DataFrame:
-    """How often each track was added, and when first and last, in one playlist or in all."""
-    return (
-        in_playlist(entries, playlist)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("weight"),
-            F.min("added_at").alias("first_added"),
-            F.max("added_at").alias("last_added"),
-        )
-    )
+    """How often each track was added, and when first and last.
+
+    With a ``playlist`` that is None or empty, all playlists count together.
+    """
+    counted = in_playlists(entries, playlist) if playlist else entries
+    return counted.groupBy(*keys).agg(F.count("*").alias("weight"), *date_span())
 
 
 def duplicated_tracks(weights: DataFrame) -> DataFrame:

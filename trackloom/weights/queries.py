@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackloom.entries import LISTED_TRACK, weigh
 from trackloom.sources.folder import read_table
 from trackloom.weights import distribution, favorites, timeline
 
@@ -13,7 +14,7 @@ def track_weights(spark: SparkSession, data_dir: str, playlist: str | None = Non
 
 def duplicated_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A numbered list of every repeated track, the heaviest first."""
-    weights = favorites.weigh(read_table(spark, data_dir, "tracks"), *favorites.LISTED_TRACK)
+    weights = weigh(read_table(spark, data_dir, "tracks"), *LISTED_TRACK)
     return favorites.duplicated_tracks(weights)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackloom.entries import entry_counts
 from trackloom.functions.dates import month_of
 from trackloom.functions.numbers import rounded_ratio
-from trackloom.library.summary import entry_counts
 from trackloom.weights.favorites import track_weights
 
 
