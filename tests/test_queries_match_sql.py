@@ -15,6 +15,14 @@ def test_query_matches_its_sql(spark, data_folder, name):
     assert_same_table(QUERIES[name](spark, data_folder).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["weight_histogram", "yearly_trend", "overlap_degree", "key_distribution"]
+)
+def test_short_reports_are_sorted_by_their_first_column(spark, sample_folder, name):
+    first_column = [row[0] for row in QUERIES[name](spark, sample_folder).collect()]
+    assert first_column == sorted(first_column)
+
+
 def test_only_estimates_and_the_document_have_no_sql():
     assert set(QUERIES) - set(SQL_FILES) == {
         "analysis_document",

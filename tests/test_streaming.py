@@ -1,13 +1,24 @@
 """Streams end with the batch result, however their input arrives and whenever they are stopped."""
 
+import json
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_table, run_plain_sql, stop_before_writing, write_table
+from tests.support import (
+    assert_same_table,
+    batch,
+    run_plain_sql,
+    stop_before_writing,
+    tuples,
+    write_table,
+)
 from trackloom.plain_sql import plain_sql
 from trackloom.sources.folder import table_path
 from trackloom.sources.tables import Table
@@ -56,3 +67,48 @@ def test_bad_pages_and_items_are_set_aside(spark, awkward_folder, output):
     quarantine = pages.streamed_quarantine(spark, output).drop("raw_text")
     expected = run_plain_sql(awkward_folder, plain_sql("quarantine_items"))
     assert_same_table(quarantine.toArrow(), expected)
+
+
+def test_a_watching_stream_picks_up_json_lines_as_they_land(spark, tmp_path, output):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def land(batch_id, tempo):
+        record = batch(batch_id, ["007"], [{"tempo": tempo}])
+        unfinished = tmp_path / "unfinished"
+        unfinished.write_text(json.dumps(record, default=datetime.isoformat))
+        unfinished.rename(landing / f"{batch_id}.json")
+
+    def wait_for(tempo):
+        deadline = time.monotonic() + 60
+        while tuples(features.streamed_features(spark, output), "tempo") != [(tempo,)]:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    land(1, 90.0)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(
+            features.stream_feature_upsert, spark, str(landing), output, poll_seconds=1
+        )
+        try:
+            wait_for(90.0)
+            land(2, 120.0)
+            wait_for(120.0)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            while not job.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.2)
+    assert tuples(job.result(), "track_id", "tempo") == [("007", 120.0)]
+
+
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, output, monkeypatch):
+    monkeypatch.setattr(live_table, "APPENDS_PER_CHECK", 2)
+    live = live_table.LiveTable(Table(spark, output, "id LONG"), lambda rows: rows.distinct())
+    folders = []
+    for rows in (100_000, 1, 1, 150_000, 1):
+        live.upsert(spark.range(rows))
+        folders.append(len(live.table.current_folders()))
+    assert folders == [1, 2, 3, 4, 1]
+    assert live.table.read().count() == 150_000

@@ -12,6 +12,11 @@ def in_playlists(entries: DataFrame, *playlists: str) -> DataFrame:
     return entries.where(F.col("playlist_source").isin(*playlists))
 
 
+def unique_ids(entries: DataFrame) -> DataFrame:
+    """Each track ``id`` once."""
+    return entries.select("id").distinct()
+
+
 def weigh(entries: DataFrame, *keys: str) -> DataFrame:
     """The ``weight`` of each combination of the keys. Wholly equal entries are real repeats."""
     return entries.groupBy(*keys).agg(F.count("*").alias("weight"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.defaults import BATCH_SIZE
+from trackloom.entries import unique_ids
 from trackloom.functions.numbers import ceil_div, floor_div
 from trackloom.operators.numbering import with_ordinal
 from trackloom.operators.skew import salted_join
@@ -47,5 +48,5 @@ def enrich_entries(entries: DataFrame, features: DataFrame) -> DataFrame:
 
 def _with_feature_id(entries: DataFrame, features: DataFrame) -> DataFrame:
     """An outer join, since Catalyst would move an anti join ahead of the ``distinct``."""
-    ids = entries.select("id").distinct()
+    ids = unique_ids(entries)
     return ids.join(features.select("track_id"), F.col("id") == F.col("track_id"), "left")

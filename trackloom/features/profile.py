@@ -78,7 +78,8 @@ def feature_profile(entries: DataFrame, features: DataFrame) -> DataFrame:
 def tempo_bands(features: DataFrame, bands: Mapping[str, float] = TEMPO_BANDS) -> DataFrame:
     """The number and share of tracks in each tempo band."""
     category = band_label(F.col("tempo"), bands).alias("tempo_category")
-    return _shares(features.where(F.col("tempo").isNotNull()), category)
+    slowest_first = F.array_position(F.lit(sorted(bands, key=bands.get)), F.col("tempo_category"))
+    return _shares(features.where(F.col("tempo").isNotNull()), category).orderBy(slowest_first)
 
 
 def tempo_histogram(features: DataFrame, bins: int = 40) -> DataFrame:
@@ -99,7 +100,7 @@ def mood_quadrants(features: DataFrame) -> DataFrame:
         features.where(F.col("energy").isNotNull() & F.col("valence").isNotNull()),
         quadrant.alias("mood_quadrant"),
         round_half_up(F.avg("tempo"), 1).alias("avg_bpm"),
-    )
+    ).orderBy(*greatest_first("track_count", "mood_quadrant"))
     return moods.select("mood_quadrant", "track_count", "percentage", "avg_bpm")
 
 
@@ -107,7 +108,7 @@ def key_distribution(features: DataFrame) -> DataFrame:
     """The number and share of tracks in each key. Only the twelve pitch classes have a name."""
     keys = _shares(features.where(F.col("key").isNotNull()), F.col("key"))
     key_name = F.get(F.lit(KEY_NAMES), F.col("key")).alias("key_name")
-    return keys.select("key", key_name, "track_count", "percentage")
+    return keys.select("key", key_name, "track_count", "percentage").orderBy("key")
 
 
 def _shares(features: DataFrame, category: Column, *aggregates: Column) -> DataFrame:

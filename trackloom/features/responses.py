@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.entries import unique_ids
 from trackloom.functions.documents import parse_document
 from trackloom.operators.ranking import first_per_key
 from trackloom.sources.schemas import MEASURE_FIELDS, MEASURES
@@ -39,7 +40,7 @@ def latest_answers(answers: DataFrame) -> DataFrame:
 
 def features_for_entries(batches: DataFrame, entries: DataFrame) -> DataFrame:
     """The newest answered features of the tracks that have entries."""
-    stored_ids = entries.select(F.col("id").alias("track_id")).distinct()
+    stored_ids = unique_ids(entries).toDF("track_id")
     newest = latest_answers(batch_answers(batches)).select(*FEATURE_COLUMNS)
     return newest.join(stored_ids, "track_id")
 

@@ -64,6 +64,7 @@ def artist_concentration(entries: DataFrame, k: int = 50) -> DataFrame:
         top_k(artists, greatest_first("track_count", "artist"), k)
         .join(shares, "track_count")
         .select("ordinal", "artist", "track_count", "cumulative_percent")
+        .orderBy("ordinal")
     )
 
 

@@ -18,7 +18,7 @@ def release_years(entries: DataFrame, bar_width: int = 30) -> DataFrame:
     )
     busiest = years.agg(F.max("track_count")).scalar()
     bar_len = floor_div(F.col("track_count") * bar_width, busiest)
-    return years.withColumn("bar_len", bar_len.cast("int"))
+    return years.withColumn("bar_len", bar_len.cast("int")).orderBy(F.desc("year"))
 
 
 def release_years_since(entries: DataFrame, first_year: int = 1990) -> DataFrame:
@@ -28,6 +28,7 @@ def release_years_since(entries: DataFrame, first_year: int = 1990) -> DataFrame
         .where(F.col("year") >= first_year)
         .groupBy("year")
         .agg(F.count_distinct("id").alias("tracks"))
+        .orderBy("year")
     )
 
 
@@ -42,6 +43,7 @@ def yearly_trend(entries: DataFrame) -> DataFrame:
             F.avg("popularity").alias("avg_pop"),
             (F.avg("duration_ms") / MS_PER_MINUTE).alias("avg_minutes"),
         )
+        .orderBy("year")
     )
 
 
@@ -56,6 +58,7 @@ def decade_profile(entries: DataFrame) -> DataFrame:
             rounded_mean("popularity", 2).alias("avg_popularity"),
             rounded_mean("duration_ms", 2, MS_PER_MINUTE).alias("avg_duration_min"),
         )
+        .orderBy("decade")
     )
 
 
@@ -84,6 +87,7 @@ def duration_by_decade(entries: DataFrame) -> DataFrame:
             *((ms / MS_PER_MINUTE).alias(name) for name, ms in in_ms.items()),
             total(F.when(~inside, F.col("occurrences"))).alias("outliers"),
         )
+        .orderBy("decade")
     )
 
 

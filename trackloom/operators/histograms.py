@@ -39,6 +39,7 @@ def histogram(
             (least + (F.col("bin") + 1) * span / bins).alias("hi"),
             "track_count",
         )
+        .orderBy("bin")
     )
 
 

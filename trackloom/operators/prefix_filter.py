@@ -104,7 +104,7 @@ def _describe_sets(shared: DataFrame, sizes: DataFrame, threshold: Threshold) ->
         bounds.append(F.max(F.when(in_prefix, F.col("frequency"))).alias(f"{prefix}_end"))
         bounds.append(total(F.when(~in_prefix, F.col("tokens"))).alias(f"{prefix}_tail"))
     return (
-        by_frequency.join(sizes, "set_id")
+        by_frequency.join(sizes.where(F.col("size") >= threshold.min_shared), "set_id")
         .withColumn("from_here_on", F.sum("tokens").over(commonest_first))
         .groupBy("set_id", "size")
         .agg(

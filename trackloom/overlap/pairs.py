@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.entries import LISTED_TRACK, entries_in, in_playlists, weigh
+from trackloom.entries import LISTED_TRACK, entries_in, in_playlists, unique_ids, weigh
 from trackloom.functions.ordering import least_row
 from trackloom.operators.skew import salted_join
 
@@ -81,4 +81,4 @@ def cross_playlist_favorites(entries: DataFrame, first: str, second: str) -> Dat
 
 
 def _ids_of(entries: DataFrame, playlist: str) -> DataFrame:
-    return in_playlists(entries, playlist).select("id").distinct()
+    return unique_ids(in_playlists(entries, playlist))

@@ -36,6 +36,7 @@ def overlap_degree(reach: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("track_count"))
         .where(playlists > 1)
         .withColumn("description", description)
+        .orderBy(count)
     )
 
 

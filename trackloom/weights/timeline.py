@@ -44,4 +44,5 @@ def weight_vs_first_added(entries: DataFrame) -> DataFrame:
             F.avg("weight").alias("avg_weight"),
             F.max("weight").alias("max_weight"),
         )
+        .orderBy("first_month")
     )
