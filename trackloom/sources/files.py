@@ -58,12 +58,25 @@ def listing_options(spark: SparkSession, location: str) -> dict[str, bool]:
     return {"recursiveFileLookup": "=" not in below_root}
 
 
-def make_transient_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that does not exist yet, to be removed when the application ends."""
+def uri_of(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and full path, which means the same on every machine."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def make_new_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder that does not exist yet, and return its URI."""
     file_system, path = _resolve(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
+    return uri_of(spark, location)
+
+
+def make_transient_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder that does not exist yet, to be removed when the application ends."""
+    make_new_folder(spark, location)
+    file_system, path = _resolve(spark, location)
     file_system.deleteOnExit(path)
 
 
