@@ -1,8 +1,9 @@
 """Estimated features for tracks whose features the service does not deliver.
 
-An estimate starts at the overall mean and moves towards the mean of the track's genre, then of its
-artist, then of its album: the further, the more tracks back that mean (empirical Bayes). How many
-it takes is learned too, from how much a level's groups differ compared with the tracks in them.
+An estimate starts at the overall mean, shifted by the mean effect of all the artist's genres. It
+then moves towards the mean of the artist's tracks and of the album's: the further, the more tracks
+back that mean (empirical Bayes). How many it takes is learned too, from how much a level's groups
+differ compared with the tracks in them.
 """
 
 import math
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.numbers import total
 from trackloom.functions.text import strip_white_space
+from trackloom.library.genres import genres_of_artists
 from trackloom.models.holdout import is_held_out
 from trackloom.operators.skew import salted_join
 from trackloom.sources.scratch import materialize
@@ -20,13 +22,18 @@ from trackloom.sources.scratch import materialize
 TARGETS = {"energy": 0.5, "valence": 0.5, "tempo": 120.0}
 
 # Level 0 is the whole library, and each of these columns divides the level before it.
-_HIERARCHY = ("genre", "artist_id", "album_id")
+_HIERARCHY = ("artist_id", "album_id")
+
+_GREATEST = {"energy": 1.0, "valence": 1.0, "tempo": math.inf}
+
+# How many artists a genre needs for half of their difference from the rest to be put down to it.
+_GENRE_INERTIA = 3
 
 
 def described_tracks(
     entries: DataFrame, features: DataFrame, artist_genres: DataFrame
 ) -> DataFrame:
-    """Each stored track with its genre, artist and album, its ``split`` and its true measures."""
+    """Each stored track with its artist, album, ``split``, true measures and genres' effects."""
     tracks = entries.groupBy("id").agg(
         F.min("artist_id").alias("artist_id"), F.min("album_id").alias("album_id")
     )
@@ -34,13 +41,49 @@ def described_tracks(
     measured = tracks.join(features, F.col("id") == F.col("track_id"), "left").select(
         *tracks.columns, split.otherwise("train").alias("split"), *TARGETS
     )
-    listed_first = F.lower(strip_white_space(F.get(F.array_compact("genres"), 0)))
-    genres = artist_genres.groupBy("artist_id").agg(F.min(listed_first).alias("genre"))
-    return salted_join(measured, genres, ["artist_id"], "left", census=entries)
+    measured = materialize(measured, "measured-tracks")
+    effects = _genre_effects(measured.where(F.col("split") == "train"), artist_genres)
+    described = salted_join(measured, effects, ["artist_id"], "left")
+    return described.fillna(0.0, [f"{measure}_by_genre" for measure in TARGETS])
 
 
 def estimate_features(tracks: DataFrame) -> DataFrame:
     """Estimates for stored ``described_tracks`` outside the train split, learned from it alone."""
+    by_genre = {measure: F.col(f"{measure}_by_genre") for measure in TARGETS}
+    unexplained = tracks.withColumns({name: F.col(name) - by_genre[name] for name in TARGETS})
+
+    def within_range(measure: str) -> Column:
+        estimate = F.col(measure) + by_genre[measure]
+        return F.least(F.greatest(estimate, F.lit(0.0)), F.lit(_GREATEST[measure])).alias(measure)
+
+    return _shrunken_means(unexplained).select("id", "split", *map(within_range, TARGETS))
+
+
+def _genre_effects(training: DataFrame, artist_genres: DataFrame) -> DataFrame:
+    """Per artist and measure, how far the artists of its genres lie from all artists on average."""
+    genres = (
+        genres_of_artists(artist_genres)
+        .withColumn("genre", F.lower(strip_white_space("genre")))
+        .distinct()
+    )
+    genres = materialize(genres, "artist-genres")
+    artists = training.groupBy("artist_id").agg(*(F.avg(name).alias(name) for name in TARGETS))
+    overall = artists.agg(*(F.avg(name).alias(name) for name in TARGETS)).first()
+
+    def effect(measure: str) -> Column:
+        excess = total(F.col(measure) - F.lit(overall[measure]))
+        return (excess / (F.count(measure) + _GENRE_INERTIA)).alias(measure)
+
+    per_genre = genres.join(artists, "artist_id").groupBy("genre").agg(*map(effect, TARGETS))
+    return (
+        salted_join(genres, per_genre, ["genre"])
+        .groupBy("artist_id")
+        .agg(*(F.avg(measure).alias(f"{measure}_by_genre") for measure in TARGETS))
+    )
+
+
+def _shrunken_means(tracks: DataFrame) -> DataFrame:
+    """The tracks outside the train split, their measures replaced by what their groups suggest."""
     levels = range(len(_HIERARCHY) + 1)
     is_train = F.col("split") == "train"
     groups = materialize(
@@ -53,10 +96,10 @@ def estimate_features(tracks: DataFrame) -> DataFrame:
     fits = groups.groupBy("level").agg(*(_fit(measure).alias(measure) for measure in TARGETS))
     fits = {row.level: row for row in fits.collect()}
 
-    wanted = tracks.where(~is_train).select("id", "split", *_HIERARCHY)
+    wanted = tracks.where(~is_train).drop(*TARGETS)
     estimates = wanted.withColumns({measure: F.lit(guess) for measure, guess in TARGETS.items()})
     if not fits:
-        return estimates.select("id", "split", *TARGETS)
+        return estimates
     estimates = estimates.withColumns(
         {measure: F.coalesce(F.lit(fits[0][measure].mean), measure) for measure in TARGETS}
     )
@@ -72,7 +115,7 @@ def estimate_features(tracks: DataFrame) -> DataFrame:
             *wanted.columns,
             *(_moved(name, _inertia(fits[level - 1][name], fits[level][name])) for name in TARGETS),
         )
-    return estimates.select("id", "split", *TARGETS)
+    return estimates
 
 
 def holdout_errors(estimates: DataFrame, features: DataFrame) -> DataFrame:
@@ -125,7 +168,7 @@ def _inertia(coarse: Row, fine: Row) -> float:
 
 
 def _moved(measure: str, inertia: float) -> Column:
-    """The estimate after its group's pull: a mix of means, and so within the measure's range."""
+    """The estimate after its group's pull."""
     estimate, seen = F.col(measure), F.col(f"{measure}_seen")
     if inertia == math.inf:
         return estimate

@@ -4,12 +4,13 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.entries import weigh
 from trackloom.functions.numbers import total
 from trackloom.models.holdout import is_held_out
+from trackloom.operators.numbering import with_running_total
 
 PREDICTORS = (
     "tempo",
@@ -23,9 +24,6 @@ PREDICTORS = (
     "valence",
 )
 
-# Scores that agree to this many decimals count as tied when ranking quality is measured.
-_SCORE_DECIMALS = 5
-
 
 class FavoriteModel(NamedTuple):
     """A logistic regression on the predictors."""
@@ -71,13 +69,14 @@ def holdout_quality(scored: DataFrame) -> DataFrame:
     """
     steps = (
         scored.where(F.col("split") == "test")
-        .groupBy(F.round("score", _SCORE_DECIMALS).alias("step"))
+        .groupBy("score")
         .agg(
             F.count_if("is_favorite").alias("favorites"),
             F.count_if(~F.col("is_favorite")).alias("others"),
         )
     )
-    beaten = F.sum("others").over(Window.orderBy("step")) - F.col("others") / 2
+    steps = with_running_total(steps, [], [F.col("score")], F.col("others"))
+    beaten = F.col("running_total") - F.col("others") / 2
     pairs = F.sum("favorites").cast("double") * F.sum("others")
     return steps.withColumn("beaten", beaten).agg(
         (total("favorites") + total("others")).alias("test_tracks"),
