@@ -218,6 +218,33 @@ def test_twins_that_are_unlike_each_other_are_grouped_only_through_a_third(membe
     assert tuples(groups) == [("a", "a"), ("b", "a"), ("core", "a")]
 
 
+def test_sets_whose_fingerprints_collide_are_not_taken_for_twins(members_of, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "_token_hash", lambda: F.lit(0))
+    sets = {
+        "a": set(range(6)), "b": set(range(6)), "x": set(range(10, 16)), "y": set(range(10, 16))
+    }
+    assert tuples(similarity.similar_pairs(members_of(sets), HALF)) == all_similar_pairs(sets, HALF)
+
+
+def test_a_set_with_thousands_of_candidates_is_confirmed_by_many_tasks(stored, rng):
+    sets = {"hub": set(range(30))} | {f"s{n}": set(rng.sample(range(45), 20)) for n in range(4_000)}
+    tokens = [(name, len(own), token, 2) for name, own in sets.items() for token in own]
+    tokens = stored(tokens, "set_id STRING, size LONG, token INT, frequency LONG")
+    candidates = stored(
+        [("hub", name, 30, 20, 0, 0) for name in sets if name != "hub"],
+        "a STRING, b STRING, a_size LONG, b_size LONG, counted_to LONG, in_both LONG",
+    )
+    tasks = prefix_filter.with_tokens_of_a(candidates, tokens).groupBy(
+        F.spark_partition_id()
+    ).count()
+    assert max(rows for _, rows in tasks.collect()) < 0.3 * 4_000 * 30
+    shared = {name: len(own & sets["hub"]) for name, own in sets.items() if name != "hub"}
+    confirmed = prefix_filter.confirmed_pairs(candidates, tokens, HALF)
+    assert dict(tuples(confirmed, "b", "in_both")) == {
+        b: n for b, n in shared.items() if 3 * n >= 50
+    }
+
+
 def test_near_copies_are_grouped_without_comparing_all_pairs(members_of, rng, monkeypatch):
     sets = {f"s{n:04d}": set(rng.sample(range(40), 34)) for n in range(1_500)}
     compared = []

@@ -49,8 +49,8 @@ class Threshold(NamedTuple):
 class SetIndex(NamedTuple):
     """The sets that have enough tokens in common with others to be similar to any.
 
-    Sets of one size whose shared tokens have the same 128-bit fingerprint are *twins*. They relate
-    to every other set alike, so the least of them, their *leader*, stands for all.
+    Sets of one size with the same shared tokens are *twins*. They relate to every other set alike,
+    so the least of them, their *leader*, stands for all.
     """
 
     sets: DataFrame  # set_id, size, shared_count, leader, twin_count
@@ -73,17 +73,39 @@ def index_sets(members: DataFrame, threshold: Threshold) -> SetIndex:
     sizes = members.groupBy("set_id").agg(F.count("*").alias("size"))
     described = materialize(_describe_sets(shared, sizes, threshold), "described-sets")
 
-    twin_key = ["size", "fingerprint_1", "fingerprint_2"]
-    twins = described.groupBy(twin_key).agg(
-        F.min("set_id").alias("leader"), F.count("*").alias("twin_count")
-    )
-    sets = materialize(salted_join(described, twins, twin_key), "sets")
+    sets = _with_leaders(described, shared)
     bounds = sets.where("set_id = leader").select(
         "set_id", "size", "long_end", "long_tail", "short_end", "short_tail"
     )
     return SetIndex(sets, materialize(salted_join(shared, bounds, ["set_id"]), "set-tokens"))
 
 
+def _with_leaders(described: DataFrame, shared: DataFrame) -> DataFrame:
+    """Twins are found by a fingerprint, and then each is compared with its leader token by token.
+
+    A set that turns out to differ is left on its own, which costs work but never a pair.
+    """
+    twin_key = ["size", "shared_count", "fingerprint"]
+    leaders = described.groupBy(twin_key).agg(F.min("set_id").alias("leader"))
+    proposed = salted_join(described, leaders, twin_key)
+    followers = proposed.where("set_id != leader").select("set_id", "leader")
+    of_leaders = shared.select(F.col("set_id").alias("leader"), "token")
+    differing = (
+        salted_join(shared, followers, ["set_id"])
+        .join(of_leaders, ["leader", "token"], "left_anti")
+        .select("set_id", F.col("set_id").alias("own_leader"))
+        .distinct()
+    )
+    led = proposed.join(differing, "set_id", "left")
+    led = materialize(led.withColumn("leader", F.coalesce("own_leader", "leader")), "led-sets")
+    sizes = led.groupBy("leader").agg(F.count("*").alias("twin_count"))
+    return materialize(salted_join(led, sizes, ["leader"]), "sets")
+
+
+def _token_hash() -> Column:
+    return F.xxhash64("token")
+
+
 def _describe_sets(shared: DataFrame, sizes: DataFrame, threshold: Threshold) -> DataFrame:
     """Per set its fingerprint, and for two prefixes the last frequency and the tail's length.
 
@@ -93,8 +115,7 @@ def _describe_sets(shared: DataFrame, sizes: DataFrame, threshold: Threshold) ->
     """
     by_frequency = shared.groupBy("set_id", "frequency").agg(
         F.count("*").alias("tokens"),
-        F.bit_xor(F.xxhash64(F.lit(1), "token")).alias("fingerprint_1"),
-        F.bit_xor(F.xxhash64(F.lit(2), "token")).alias("fingerprint_2"),
+        F.bit_xor(_token_hash()).alias("fingerprint"),
     )
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"))
     needs = {"long": threshold.needed_with_any("size"), "short": threshold.needed("size", "size")}
@@ -109,8 +130,7 @@ def _describe_sets(shared: DataFrame, sizes: DataFrame, threshold: Threshold) ->
         .groupBy("set_id", "size")
         .agg(
             F.sum("tokens").alias("shared_count"),
-            F.bit_xor("fingerprint_1").alias("fingerprint_1"),
-            F.bit_xor("fingerprint_2").alias("fingerprint_2"),
+            F.bit_xor("fingerprint").alias("fingerprint"),
             *bounds,
         )
         .where(F.col("long_end").isNotNull())
@@ -199,16 +219,11 @@ def _as_side(side: str, prefix: str) -> list[Column]:
 def confirmed_pairs(candidates: DataFrame, tokens: DataFrame, threshold: Threshold) -> DataFrame:
     """The candidates that are similar, with ``in_both`` completed to all the tokens they share.
 
-    The uncounted tokens of ``a`` are looked up in ``b``. Large sets are compared piece by piece.
+    The uncounted tokens of ``a`` are looked up in ``b``.
     """
     candidates = materialize(candidates, "candidates")
-    pieces = ceil_div(F.col("a_size"), _TOKENS_PER_PIECE)
-    tokens_of_a = tokens.withColumnsRenamed({"set_id": "a", "size": "a_size"}).select(
-        "a", F.pmod(F.xxhash64("token"), pieces).alias("piece"), "token", "frequency"
-    )
     further_matches = (
-        candidates.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        .join(tokens_of_a, ["a", "piece"])
+        with_tokens_of_a(candidates, tokens)
         .where(F.col("frequency") > F.col("counted_to"))
         .join(tokens.select(F.col("set_id").alias("b"), "token"), ["b", "token"], "left_semi")
     )
@@ -219,3 +234,28 @@ def confirmed_pairs(candidates: DataFrame, tokens: DataFrame, threshold: Thresho
         .agg(F.sum("in_both").alias("in_both"))
         .where(F.col("in_both") >= threshold.needed("a_size", "b_size"))
     )
+
+
+def with_tokens_of_a(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Each stored candidate with each token of its set ``a``.
+
+    A key of this join pairs one piece of a set's tokens with one block of its candidates, so
+    neither a huge set nor one that resembles very many others burdens a single task.
+    """
+    pieces = ceil_div(F.col("a_size"), _TOKENS_PER_PIECE)
+    blocks = candidates.groupBy("a").agg(ceil_div(F.count("*"), SETS_PER_BLOCK).alias("blocks"))
+    of_a = tokens.withColumnsRenamed({"set_id": "a", "size": "a_size"})
+    copied_tokens = salted_join(of_a, blocks, ["a"]).select(
+        "a",
+        F.pmod(F.xxhash64("token"), pieces).alias("piece"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        "token",
+        "frequency",
+    )
+    dealt_candidates = (
+        salted_join(candidates, blocks, ["a"])
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks")))
+    )
+    meeting_place = ["a", "piece", "block"]
+    return spread_by(dealt_candidates, *meeting_place).join(copied_tokens, meeting_place)

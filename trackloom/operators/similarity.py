@@ -82,12 +82,14 @@ def _twins_are_similar(threshold: Threshold) -> Column:
 def _for_all_twins(leader_pairs: DataFrame, index: SetIndex) -> DataFrame:
     """Turn each pair of leaders into the pairs of their twins, a block of twins at a time."""
     block_count = ceil_div(F.col("twin_count"), SETS_PER_BLOCK)
-    blocks = index.leaders().select("leader", F.explode(F.sequence(F.lit(0), block_count - 1)))
+    blocks = index.leaders().select("leader", block_count)
     twins = index.sets.select("leader", F.pmod(F.xxhash64("set_id"), block_count), "set_id")
     pairs = (
-        leader_pairs.join(blocks.toDF("a", "a_block"), "a")
-        .join(blocks.toDF("b", "b_block"), "b")
+        leader_pairs.join(blocks.toDF("a", "a_blocks"), "a")
+        .join(blocks.toDF("b", "b_blocks"), "b")
+        .withColumn("a_block", F.explode(F.sequence(F.lit(0), F.col("a_blocks") - 1)))
         .transform(spread_by, "a", "a_block")
+        .withColumn("b_block", F.explode(F.sequence(F.lit(0), F.col("b_blocks") - 1)))
         .join(twins.toDF("a", "a_block", "a_twin"), ["a", "a_block"])
         .join(twins.toDF("b", "b_block", "b_twin"), ["b", "b_block"])
         .where("a != b OR a_twin < b_twin")
