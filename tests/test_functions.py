@@ -106,6 +106,7 @@ def test_a_value_on_a_cut_is_in_the_higher_band(check):
 
 # Made-up texts that are deliberately not one JSON value.
 MALFORMED = ['{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1}{"a":2}', "{'a':1}", '{"a":1,"b":NaN}', ""]
+MALFORMED += ['{"a":1},"total":5', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1},']
 
 
 def test_malformed_json_is_never_partly_read(check):

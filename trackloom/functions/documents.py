@@ -1,7 +1,8 @@
 """Strict parsing of JSON text.
 
 Spark's parsers stop at the end of the first value and ignore whatever follows. Here the text is
-parsed inside an envelope whose closing field is reached only if the text was exactly one value.
+parsed inside an envelope, as the one element of an array. The envelope's closing field is reached,
+and the array has a single element, only if the text was exactly one value.
 """
 
 from collections.abc import Callable
@@ -27,9 +28,9 @@ def parse_document(text: Column | str, data_type: str) -> Column:
     def is_sound(envelope: Column) -> Column:
         # The parser carries on after an error. That is right for a field of the wrong type, but
         # not for broken syntax, so a text on which it stumbled gets a second look.
-        return envelope["closed"] & (envelope["stumbled_on"].isNull() | is_well_formed(text))
+        return _is_one_value(envelope) & (envelope["stumbled_on"].isNull() | is_well_formed(text))
 
-    schema = f"document {data_type}, closed BOOLEAN, stumbled_on STRING"
+    schema = f"document ARRAY<{data_type}>, closed BOOLEAN, stumbled_on STRING"
     return _unwrap(F.from_json(_envelope(text), schema, _OPTIONS), is_sound)
 
 
@@ -38,19 +39,24 @@ def parse_variant(text: Column | str) -> Column:
 
     Like ``parse_document`` this is a one-row generator.
     """
-    envelope_type = "STRUCT<document: VARIANT, closed: BOOLEAN>"
+    envelope_type = "STRUCT<document: ARRAY<VARIANT>, closed: BOOLEAN>"
     parsed = F.try_parse_json(_envelope(text)).try_cast(envelope_type)
-    return _unwrap(parsed, lambda envelope: envelope["closed"])
+    return _unwrap(parsed, _is_one_value)
 
 
 def is_well_formed(text: Column | str) -> Column:
     """Whether the text is exactly one JSON value."""
-    return F.from_json(_envelope(text), "closed BOOLEAN", _OPTIONS)["closed"].isNotNull()
+    envelope = F.from_json(_envelope(text), "document ARRAY<STRING>, closed BOOLEAN", _OPTIONS)
+    return F.exists(F.array(envelope), _is_one_value).eqNullSafe(True)
+
+
+def _is_one_value(envelope: Column) -> Column:
+    return envelope["closed"] & (F.size(envelope["document"]) == 1)
 
 
 def _envelope(text: Column | str) -> Column:
-    return F.concat(F.lit('{"document":'), text, F.lit(',"closed":true}'))
+    return F.concat(F.lit('{"document":['), text, F.lit('],"closed":true}'))
 
 
 def _unwrap(envelope: Column, is_sound: Callable[[Column], Column]) -> Column:
-    return F.explode_outer(F.filter(F.array(envelope), is_sound)["document"])
+    return F.explode_outer(F.flatten(F.filter(F.array(envelope), is_sound)["document"]))
