@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trackloom.sources.exports import Export
 from trackloom.sources.folder import TABLE_SCHEMAS, table_path
 from trackloom.sources.tables import Table
 
@@ -88,28 +89,31 @@ def write_data_folder(folder, tables):
     return str(folder)
 
 
-def written_text(spark, location):
-    """The part files of a table in a text format, concatenated in the order of their names."""
-    (folder,) = Table(spark, location).current_folders()
-    return b"".join(path.read_bytes() for path in sorted(Path(folder).glob("part-*"))).decode()
+def written_text(location):
+    """All part files below an export's location, concatenated in the order of their names."""
+    return b"".join(path.read_bytes() for path in sorted(Path(location).rglob("part-*"))).decode()
 
 
-def json_records(spark, location):
-    return [json.loads(line) for line in written_text(spark, location).split("\n") if line]
+def json_records(location):
+    return [json.loads(line) for line in written_text(location).split("\n") if line]
 
 
 @contextmanager
 def stop_before_writing(table_name, after_writes=0):
     """Stop the job in the block when it is about to write to the named table."""
-    write, writes = Table._write, count()
+    writes = count()
 
-    def interrupted(table, *arguments):
-        if Path(table.location).name == table_name and next(writes) >= after_writes:
-            raise RuntimeError("stopped by the test")
-        return write(table, *arguments)
+    def interrupting(write):
+        def interrupted(table, *arguments):
+            if Path(table.location).name == table_name and next(writes) >= after_writes:
+                raise RuntimeError("stopped by the test")
+            return write(table, *arguments)
+
+        return interrupted
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "_write", interrupted)
+        patch.setattr(Table, "_write", interrupting(Table._write))
+        patch.setattr(Export, "replace", interrupting(Export.replace))
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 

@@ -78,7 +78,12 @@ def test_sql_binds_parameters(spark):
 
 @pytest.mark.parametrize(
     "statement",
-    ["INSERT INTO tracks SELECT * FROM tracks", "DROP VIEW tracks", "SELECT 1; DELETE FROM tracks"],
+    [
+        "INSERT INTO tracks SELECT * FROM tracks",
+        "DROP VIEW tracks",
+        "SELECT 1; DELETE FROM tracks",
+        "EXPLAIN DROP VIEW tracks",
+    ],
 )
 def test_sql_cannot_change_a_table(spark, folder, statement):
     with pytest.raises(ParseException):
@@ -87,8 +92,19 @@ def test_sql_cannot_change_a_table(spark, folder, statement):
 
 def test_both_tables_are_described(spark, folder):
     columns = tuples(questions.describe_tables(spark, table_path(folder, "tracks")))
-    assert ("tracks", "added_at", "timestamp_ntz") in columns
-    assert ("audio_features", "tempo", "double") in columns
+    assert ("tracks", "added_at", 12, "timestamp_ntz", 4, 4) in columns
+    assert ("audio_features", "tempo", 12, "double", 0, 0) in columns
+
+
+def test_sql_accepts_statements_that_only_read(spark, folder):
+    def rows(statement):
+        return tuples(queries.adhoc_sql(spark, folder, statement))
+
+    assert ("added_at", "timestamp_ntz", None) in rows("DESCRIBE tracks")
+    assert len(rows("-- columns\ndesc table audio_features;")) == 15
+    assert rows("DESCRIBE QUERY SELECT id FROM tracks") == [("id", "string", None)]
+    assert "Scan parquet" in rows("EXPLAIN FORMATTED SELECT id FROM tracks")[0][0]
+    assert rows("SELECT ';-- kept'; -- it's done\n/* really */") == [(";-- kept",)]
 
 
 def test_the_command_line_passes_typed_options_to_a_job(spark, folder, output, capsys):

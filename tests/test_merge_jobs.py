@@ -43,17 +43,19 @@ def test_two_large_playlists_merge_into_two_parts(spark, tmp_path, output):
     report = merge.dry_run_report(spark, entries, "playlist_1", "playlist_2", f"{output}/report")
     counts = tuples(report, "total_entries", "unique_tracks", "duplicates_removed", "in_both")
     assert counts == [(19_514, 14_094, 5_420, 75)]
+    description = "Merged playlist created on 2026-05-04"
     assert tuples(merge.merge_library(spark, entries, output, run_date=date(2026, 5, 4)).parts) == [
-        (1, "Master Library 2026-05-04 (Part 1)", 10_000, 100),
-        (2, "Master Library 2026-05-04 (Part 2)", 4_094, 41),
+        (1, "Master Library 2026-05-04 (Part 1)", 10_000, 100, description, False),
+        (2, "Master Library 2026-05-04 (Part 2)", 4_094, 41, description, False),
     ]
 
 
 def test_without_the_go_ahead_the_merge_is_only_announced(spark, entries, output, caplog):
     with caplog.at_level(logging.INFO, "trackloom"):
-        merged = merge.merge_library(spark, entries, output, name="100% Mix", part_size=520)
+        options = {"name": "100% Mix", "description": "All of it", "public": True}
+        merged = merge.merge_library(spark, entries, output, part_size=520, **options)
     assert "520 tracks in 1 part" in caplog.text
-    assert tuples(merged.parts) == [(1, "100% Mix", 520, 6)]
+    assert tuples(merged.parts) == [(1, "100% Mix", 520, 6, "All of it", True)]
     assert not Path(output).exists()
 
 
@@ -87,6 +89,17 @@ def test_a_restart_keeps_to_its_plan_and_writes_no_batch_twice(
     assert tuples(notes, "target_no", "complete") == [(1, True), (2, True), (3, True)]
 
 
+def test_a_finished_merge_is_not_passed_off_for_another(spark, entries, tmp_path, output):
+    for _ in range(2):
+        merge.merge_library(spark, entries, output, name="First", go_ahead=True)
+    assert delivered_uris(spark, output) == URIS
+    other_entries = write_table(tmp_path / "other", "tracks", [entry("a", "new")])
+    with pytest.raises(FileExistsError, match="other inputs;"):
+        merge.merge_library(spark, other_entries, output, name="First")
+    with pytest.raises(FileExistsError, match="other name;"):
+        merge.merge_library(spark, entries, output, name="Second")
+
+
 def test_resumed_delivery_sends_the_rest_and_then_nothing(spark, entries, tmp_path, output):
     notes = [note(1, 250, True), note(1, 100), note(2, 130), note(2, 30), note(9, 1)]
     progress = write_table(tmp_path, "write_progress", notes)
@@ -108,7 +121,7 @@ def test_resumed_delivery_sends_the_rest_and_then_nothing(spark, entries, tmp_pa
 
 def test_dry_run_report_is_saved_with_its_sample_tracks(spark, entries, output):
     merge.dry_run_report(spark, entries, "a", "b", output)
-    (report,) = json_records(spark, output)
+    (report,) = json_records(output)
     assert {"before", "after", "impact", "overlap", "weight_stats", "generated_at"} < set(report)
     assert report["impact"] == {"duplicates_removed": 520, "reduction_pct": 50.0}
     assert [track["id"] for track in report["top_weighted"]] == IDS[:10]
@@ -156,11 +169,20 @@ def full_run(spark, tmp_path, output):
 def test_full_run_stops_at_its_dry_run_unless_told_to_go_ahead(spark, full_run, output):
     assert full_run() == [("a", 1, False, 1), ("b", 2, False, 2)]
     assert {path.name for path in Path(output).iterdir()} == {"load", "dry_run"}
-    (report,) = json_records(spark, f"{output}/dry_run")
+    (report,) = json_records(f"{output}/dry_run")
     assert report["after"] == {"unique_tracks": 2, "parts": 1}
     assert report["impact"] == {"duplicates_removed": 1, "reduction_pct": 33.3}
 
 
+def test_full_run_takes_new_pages_until_its_merge_is_finished(spark, full_run, tmp_path):
+    full_run()
+    write_table(tmp_path, "playlist_pages", [page(2, "p", 0, [item("c")], total=1)])
+    assert full_run(go_ahead=True) == [("c", 1, False, 1)]
+    write_table(tmp_path, "playlist_pages", [])
+    with pytest.raises(FileExistsError, match="other inputs"):
+        full_run(go_ahead=True)
+
+
 def test_full_run_restarts_after_every_stage(spark, full_run, tmp_path, output):
     answers = [batch(1, ["b", "not loaded"], [{"tempo": 90.0}, {"tempo": 80.0}])]
     batches = write_table(tmp_path, "feature_batches", answers)

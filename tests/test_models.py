@@ -24,6 +24,39 @@ ARTIST_MEAN_ERROR = """
     SELECT sqrt(avg((guess - truth) ** 2)) FROM guessed WHERE is_test
 """
 
+HELD_OUT_AND_TRAINING = """
+    WITH held_out AS (
+        SELECT playlist_source, id
+        FROM tracks
+        GROUP BY playlist_source, id
+        QUALIFY count(*) OVER (PARTITION BY playlist_source) >= 5 AND min(added_at) IS NOT NULL
+            AND row_number() OVER (
+                PARTITION BY playlist_source ORDER BY min(added_at) DESC NULLS LAST, id DESC
+            ) = 1
+    ), training AS (SELECT * FROM tracks ANTI JOIN held_out USING (playlist_source, id))
+"""
+
+SAME_ALBUM_HITS = f"""
+    {HELD_OUT_AND_TRAINING}, catalog AS (
+        SELECT id, min(album_id) AS album, count(DISTINCT playlist_source) AS playlists
+        FROM training
+        GROUP BY id
+    ), albums AS (
+        SELECT playlist_source, catalog.album, count(*) AS entries
+        FROM training JOIN catalog USING (id)
+        GROUP BY ALL
+    ), suggested AS (
+        SELECT playlist_source, id
+        FROM (SELECT DISTINCT playlist_source FROM tracks) CROSS JOIN catalog
+        LEFT JOIN albums USING (playlist_source, album)
+        ANTI JOIN training USING (playlist_source, id)
+        QUALIFY row_number() OVER (
+            PARTITION BY playlist_source ORDER BY entries DESC NULLS LAST, playlists DESC, id
+        ) <= 10
+    )
+    SELECT count(*) FROM suggested JOIN held_out USING (playlist_source, id)
+"""
+
 
 def paths(data_dir, *names):
     return [table_path(data_dir, name) for name in names]
@@ -144,3 +177,51 @@ def test_estimates_beat_artist_means_without_seeing_test_tracks(spark, sample_fo
     features = write_table(tmp_path, "audio_features", blanked)
     blind = training.estimate_missing_features(spark, entries, features, genres, f"{tmp_path}/b")
     assert_same_table(blind.estimates.toArrow(), honest.estimates.toArrow())
+
+
+def test_a_genre_counts_wherever_it_stands_in_an_artists_list(spark, tmp_path, output):
+    sounds = {f"t{n}": ("loud", 0.9) if n % 2 else ("quiet", 0.1) for n in range(40)}
+    genres = [
+        {"artist_id": t, "genres": ["a common one", genre]} for t, (genre, _) in sounds.items()
+    ]
+    measured = [{"track_id": t, "energy": energy} for t, (_, energy) in sounds.items()]
+    estimated = training.estimate_missing_features(
+        spark,
+        write_table(tmp_path, "tracks", [entry("p", t, artist_id=t) for t in sounds]),
+        write_table(tmp_path, "audio_features", measured[2:]),
+        write_table(tmp_path, "artist_genres", genres),
+        output,
+    )
+    (_, quiet), (_, loud) = tuples(estimated.estimates, "id", "energy")
+    assert quiet < 0.4 and loud > 0.6
+
+
+def test_the_area_under_the_curve_tells_close_scores_apart(spark):
+    rows = [
+        ("test", favorite, 0.5 + step * 1e-9)
+        for favorite, step in zip([False, True] * 2, [0, 1, 1, 2])
+    ]
+    scored = spark.createDataFrame(rows, "split STRING, is_favorite BOOLEAN, score DOUBLE")
+    assert tuples(favorites.holdout_quality(scored)) == [(4, 2, 3.5 / 4)]
+
+
+def test_suggestions_are_new_tracks_and_keep_up_with_album_mates(spark, data_folder, output):
+    def pairs(table):
+        query = f"{HELD_OUT_AND_TRAINING} SELECT playlist_source, id FROM {table}"
+        return set(zip(*run_plain_sql(data_folder, query).to_pydict().values(), strict=True))
+
+    learned = training.recommend_tracks(spark, *paths(data_folder, "tracks"), output)
+    suggestions, held_out, trained = tuples(
+        learned.suggestions
+    ), pairs("held_out"), pairs("training")
+    known = {track for _, track in trained}
+    for playlist in {playlist for playlist, _ in trained}:
+        lacking = {track for track in known if (playlist, track) not in trained}
+        own = {track: rank for source, rank, track, _ in suggestions if source == playlist}
+        assert set(own) <= lacking and list(own.values()) == list(
+            range(1, min(len(lacking), 10) + 1)
+        )
+    hits = [(playlist, track) in held_out for playlist, _, track, _ in suggestions]
+    assert hits == [is_hit for *_, is_hit in suggestions]
+    assert learned.quality.first()[:2] == (len(held_out), sum(hits))
+    assert sum(hits) >= 0.8 * run_plain_sql(data_folder, SAME_ALBUM_HITS)[0][0].as_py() - 2

@@ -23,7 +23,7 @@ def test_short_reports_are_sorted_by_their_first_column(spark, sample_folder, na
     assert first_column == sorted(first_column)
 
 
-def test_only_estimates_and_the_document_have_no_sql():
+def test_only_estimates_and_json_of_open_layout_have_no_sql():
     assert set(QUERIES) - set(SQL_FILES) == {
         "analysis_document",
         "approx_feature_quantiles",
@@ -31,5 +31,7 @@ def test_only_estimates_and_the_document_have_no_sql():
         "approx_merge_sizes",
         "estimate_missing_features",
         "favorite_model",
+        "materialize_raw_features",
         "mood_clusters",
+        "recommend_tracks",
     }

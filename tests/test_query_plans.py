@@ -17,9 +17,12 @@ QUERIES = named_queries()
 BOUNDED_BROADCASTS = {
     "analysis_document": "one row per member of the document",
     "duration_by_decade": "one row per decade",
+    "duration_extremes": "the 40 listed tracks",
     "isrc_variants": "the top 20 codes",
+    "isrc_variant_values": "the top 20 codes",
     "mood_clusters": "one row per cluster",
     "load_playlists": "a manifest that was counted first",
+    "load_report": "a manifest that was counted first",
     "resume_playlist_load": "a manifest that was counted first",
     "full_merge_run": "a manifest that was counted first",
 }
@@ -92,3 +95,40 @@ def test_deduplication_drops_losing_rows_before_its_only_shuffle(run):
 def test_whole_tables_are_numbered_without_a_window(run, name):
     _, plans = run(name)
     assert operators(plans, "Window") == 0
+
+
+def executed_plans(spark, folder, name):
+    """The plan of every action that a query runs, including those it runs while it is built."""
+
+    def so_far():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    spark.range(1).collect()
+    last_before = so_far().last().executionId()
+    QUERIES[name](spark, folder).collect()
+    newest_first, plans = so_far().reverseIterator(), []
+    while (execution := newest_first.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription())
+    return plans
+
+
+def entry_scans(plans):
+    nodes = (node for plan in plans for node in plan.split("\n\n"))
+    return [node for node in nodes if "Scan parquet" in node and "/tracks.parquet" in node]
+
+
+@pytest.mark.parametrize("name", ["analyze_library", "export_analysis_json", "analysis_document"])
+def test_reports_share_three_scans_of_the_entries(spark, awkward_folder, as_on_a_cluster, name):
+    assert len(entry_scans(executed_plans(spark, awkward_folder, name))) == 3
+
+
+def test_comparing_two_playlists_never_scans_the_others(spark, awkward_folder, as_on_a_cluster):
+    scans = entry_scans(executed_plans(spark, awkward_folder, "weights_with_membership"))
+    assert scans and all("EqualTo(playlist_source,playlist_" in scan for scan in scans)
+
+
+def test_a_merge_scans_the_entries_once_and_writes_no_scratch_copy(spark, awkward_folder):
+    plans = executed_plans(spark, awkward_folder, "merge_library")
+    written = re.findall(r"Arguments: file:\S*?/trackloom-\w+/[\w-]+/?(\w*)", "".join(plans))
+    assert len(entry_scans(plans)) == 1 and set(written) == {"plan", "parts", "batches", "progress"}

@@ -44,15 +44,15 @@ def test_json_exports_keep_text_nulls_and_times(spark, awkward_folder, empty_fol
     written = exports.export_analysis_json(spark, table_path(awkward_folder, "tracks"), output)
     expected = run_plain_sql(awkward_folder, plain_sql("dedup_provenance"))
     assert_same_table(written.deduplicated_tracks.toArrow(), expected)
-    records = json_records(spark, f"{output}/deduplicated_tracks")
+    records = json_records(f"{output}/deduplicated_tracks")
     assert all(list(record) == expected.column_names for record in records)
-    (summary,) = json_records(spark, f"{output}/summary")
+    (summary,) = json_records(f"{output}/summary")
     assert [summary["basic_stats"]] == expected_rows(awkward_folder, "combined_stats")
     assert [summary["cross_playlist"]] == expected_rows(awkward_folder, "pair_sizes")
     assert summary["dry_run_report"]["overlap"]["in_both"] == summary["cross_playlist"]["in_both"]
 
     exports.export_analysis_json(spark, table_path(empty_folder, "tracks"), output)
-    assert json_records(spark, f"{output}/deduplicated_tracks") == []
+    assert json_records(f"{output}/deduplicated_tracks") == []
 
 
 CSV_SYNTAX = st.sampled_from(',"\\\r\n\t #a\0\ufeff\u2028')
@@ -68,7 +68,7 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
 
     read_back = exports.export_csv(spark, entries, output).select("id", "name", "isrc").collect()
     assert read_back == [(name + "x", name or None, isrc or None) for name, isrc in texts]
-    parsed = csv.DictReader(io.StringIO(written_text(spark, output), newline=""))
+    parsed = csv.DictReader(io.StringIO(written_text(output), newline=""))
     assert [(row["name"], row["isrc"]) for row in parsed] == texts
 
 
@@ -84,7 +84,7 @@ def test_catalog_links_every_entry_under_its_own_row_id(spark, awkward_folder, o
 def test_the_parts_of_the_document_form_one_json_value(spark, data_folder, output):
     inputs = (table_path(data_folder, name) for name in ("tracks", "audio_features"))
     values = publish_analysis_document(spark, *inputs, output)
-    document = json.loads(written_text(spark, output))
+    document = json.loads(written_text(output))
 
     tracks, sources = document["deduplicated_tracks"], document["sources"]
     assert values.count() == 3 + len(tracks) + len(sources)

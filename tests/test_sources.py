@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.support import item, tuples
 from trackloom.sources import readers, schemas
+from trackloom.sources.exports import Export
+from trackloom.sources.formats import JSON_LINES
 from trackloom.sources.scratch import materialize, scratch_path
 from trackloom.sources.tables import Table
 
@@ -57,6 +59,34 @@ def test_plain_files_are_read_but_never_written_over(spark, table):
     assert tuples(table.read()) == [(0,), (1,)]
 
 
+def test_a_change_retires_only_earlier_rows(spark, table):
+    table.replace(spark.range(4))
+    table.change(spark.range(2), spark.range(1), label="first")
+    table.append(spark.range(1, 2))
+    table.change(spark.range(3, 9), spark.range(0))
+    assert tuples(table.read()) == [(0,), (1,), (2,)]
+    assert table.has_write("first") and not table.has_write("id")
+
+
+def test_a_table_started_from_another_does_not_see_its_later_writes(spark, table, output):
+    table.replace(spark.range(1))
+    table.append(spark.range(1, 2))
+    branch = Table(spark, output, table.schema)
+    branch.start_from(table.location)
+    table.replace(spark.range(7, 8))
+    branch.change(spark.range(1), spark.range(2, 3))
+    assert (tuples(table.read()), tuples(branch.read())) == ([(7,)], [(1,), (2,)])
+
+
+def test_an_export_holds_only_its_latest_files_and_spares_other_folders(spark, table, output):
+    for rows in (5, 2, 3):
+        Export(spark, output, JSON_LINES).replace(spark.range(rows))
+    assert tuples(spark.read.json(output, recursiveFileLookup=True)) == [(0,), (1,), (2,)]
+    spark.range(1).write.parquet(table.location)
+    with pytest.raises(FileExistsError):
+        Export(spark, table.location, JSON_LINES).replace(spark.range(1))
+
+
 def test_a_missing_table_is_an_error(table):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -102,10 +132,10 @@ def test_records_are_found_in_subfolders(spark, tmp_path, file_format, subfolder
     assert tuples(readers.read_records(spark, str(tmp_path), "id LONG, day STRING")) == [(0, day)]
 
 
-def test_a_table_with_versions_cannot_be_streamed(spark, table):
+def test_a_table_with_versions_is_no_landing_folder(spark, table):
     table.replace(spark.range(1))
     with pytest.raises(ValueError, match="landing folder"):
-        readers.stream_records(spark, table.location, table.schema)
+        readers.stream_landed(spark, table.location, table.schema)
 
 
 def test_pages_may_be_one_file_per_response(spark, tmp_path):

@@ -14,19 +14,21 @@ import pytest
 from tests.support import (
     assert_same_table,
     batch,
+    entry,
     run_plain_sql,
     stop_before_writing,
     tuples,
     write_table,
 )
 from trackloom.plain_sql import plain_sql
+from trackloom.sources import readers, tables
 from trackloom.sources.folder import table_path
 from trackloom.sources.tables import Table
-from trackloom.streaming import features, live_table, pages, weights
+from trackloom.streaming import features, pages, weights
 
 # Each stream's input, and the table that it keeps.
 STREAMS = {
-    pages.stream_load_pages: ("playlist_pages", "items"),
+    pages.stream_load_pages: ("playlist_pages", "entries"),
     features.stream_feature_upsert: ("feature_batches", "features"),
     weights.stream_track_weights: ("tracks", "weights"),
     weights.stream_monthly_duplication: ("tracks", "months"),
@@ -44,15 +46,17 @@ def test_arrival_order_and_restarts_change_nothing(
     run = partial(stream, spark, str(landing), output, files_per_batch=1)
     if stream is features.stream_feature_upsert:
         run = partial(run, starting_features=table_path(awkward_folder, "audio_features"))
-    monkeypatch.setattr(live_table, "APPENDS_PER_CHECK", 1)
-    monkeypatch.setattr(live_table, "MAX_APPENDS", 1)
+    monkeypatch.setattr(tables, "WRITES_PER_CHECK", 1)
+    monkeypatch.setattr(tables, "MAX_WRITES", 1)
 
     for n in range(3):
         write_table(landing, source, rows[n::4], f"file-{n}")
-    # In a live table the third write is a compaction, so a stored micro-batch will be replayed.
+    # Among these writes are compactions, after which a stored micro-batch is replayed.
     with stop_before_writing(kept_table, after_writes=2):
         run()
     write_table(landing, source, rows[3::4], "late-file")
+    with stop_before_writing(kept_table, after_writes=1):
+        run()
     run()
 
     versions = set(Path(output, kept_table).iterdir())
@@ -64,12 +68,12 @@ def test_arrival_order_and_restarts_change_nothing(
 
 def test_bad_pages_and_items_are_set_aside(spark, awkward_folder, output):
     pages.stream_load_pages(spark, table_path(awkward_folder, "playlist_pages"), output)
-    quarantine = pages.streamed_quarantine(spark, output).drop("raw_text")
+    quarantine = Table(spark, f"{output}/quarantine").read().drop("raw_text", "file")
     expected = run_plain_sql(awkward_folder, plain_sql("quarantine_items"))
     assert_same_table(quarantine.toArrow(), expected)
 
 
-def test_a_watching_stream_picks_up_json_lines_as_they_land(spark, tmp_path, output):
+def test_a_watching_stream_starts_empty_and_picks_up_json_lines(spark, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()
 
@@ -81,16 +85,18 @@ def test_a_watching_stream_picks_up_json_lines_as_they_land(spark, tmp_path, out
 
     def wait_for(tempo):
         deadline = time.monotonic() + 60
-        while tuples(features.streamed_features(spark, output), "tempo") != [(tempo,)]:
+        stored = Table(spark, f"{output}/features", "track_id STRING, tempo DOUBLE")
+        while tuples(stored.read_or_empty(), "tempo") != [(tempo,)]:
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
-    land(1, 90.0)
     with ThreadPoolExecutor() as pool:
-        job = pool.submit(
-            features.stream_feature_upsert, spark, str(landing), output, poll_seconds=1
-        )
+        options = {"file_format": "json", "poll_seconds": 1}
+        job = pool.submit(features.stream_feature_upsert, spark, str(landing), output, **options)
         try:
+            while not (spark.streams.active or job.done()):
+                time.sleep(0.1)
+            land(1, 90.0)
             wait_for(90.0)
             land(2, 120.0)
             wait_for(120.0)
@@ -104,11 +110,25 @@ def test_a_watching_stream_picks_up_json_lines_as_they_land(spark, tmp_path, out
 
 
 def test_a_large_table_is_not_rewritten_for_small_changes(spark, output, monkeypatch):
-    monkeypatch.setattr(live_table, "APPENDS_PER_CHECK", 2)
-    live = live_table.LiveTable(Table(spark, output, "id LONG"), lambda rows: rows.distinct())
+    monkeypatch.setattr(tables, "WRITES_PER_CHECK", 2)
+    table = Table(spark, output, "id LONG")
     folders = []
     for rows in (100_000, 1, 1, 150_000, 1):
-        live.upsert(spark.range(rows))
-        folders.append(len(live.table.current_folders()))
+        table.change(spark.range(rows), spark.range(rows))
+        table.compact_if_due()
+        folders.append(len(table.current_folders()))
     assert folders == [1, 2, 3, 4, 1]
-    assert live.table.read().count() == 150_000
+    assert table.read().count() == 150_000
+
+
+def test_any_session_keeps_state_on_disk_and_splits_a_backlog(spark, tmp_path, output, monkeypatch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    monkeypatch.setattr(readers, "BATCH_BYTES_PER_CORE", 1)
+    for n in range(3):
+        write_table(tmp_path / "landing", "tracks", [entry("p", "a")], f"file-{n}")
+    counted = weights.stream_track_weights(spark, str(tmp_path / "landing"), output)
+
+    assert tuples(counted, "id", "weight") == [("a", 3)]
+    batches = list(Path(output, "checkpoints/weights/offsets").glob("[0-9]*"))
+    assert len(batches) == 3 and "RocksDBStateStoreProvider" in batches[0].read_text()
+    assert "RocksDB" not in spark.conf.get(provider)

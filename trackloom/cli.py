@@ -21,11 +21,15 @@ from trackloom.plans import (
     questions,
     refresh,
     report,
+    shared_library,
     training,
+    update,
+    upkeep,
 )
 from trackloom.session import session_builder
 from trackloom.sources.tables import Table
 from trackloom.streaming.features import stream_feature_upsert
+from trackloom.streaming.items import append_new_items
 from trackloom.streaming.pages import stream_load_pages
 from trackloom.streaming.weights import stream_monthly_duplication, stream_track_weights
 
@@ -43,13 +47,16 @@ def run_query(
 
 COMMANDS = {
     "run": full_run.full_merge_run,
+    "catch-up": shared_library.shared_library_run,
     "load": load.load_playlists,
     "resume-load": load.resume_playlist_load,
     "quarantine": load.quarantine_items,
     "import": refresh.import_entries,
     "append": refresh.append_entries,
     "reload": refresh.reload_playlists,
+    "remove-double-loads": refresh.remove_double_loads,
     "materialize": refresh.materialize_raw_items,
+    "materialize-features": features.materialize_raw_features,
     "sync-features": features.sync_audio_features,
     "upsert-checkpoints": features.upsert_feature_checkpoints,
     "analyze": report.analyze_library,
@@ -57,6 +64,7 @@ COMMANDS = {
     "unique-tracks": merge.save_unique_tracks,
     "merge": merge.merge_library,
     "resume-merge": merge.resume_merge_delivery,
+    "update-merge": update.update_merged_library,
     "merge-per-owner": merge.merge_per_owner,
     "export-json": exports.export_analysis_json,
     "export-csv": exports.export_csv,
@@ -65,7 +73,9 @@ COMMANDS = {
     "learn-moods": training.learn_mood_clusters,
     "learn-favorites": training.learn_favorites,
     "estimate-features": training.estimate_missing_features,
+    "recommend": training.recommend_tracks,
     "stream-pages": stream_load_pages,
+    "stream-items": append_new_items,
     "stream-features": stream_feature_upsert,
     "stream-weights": stream_track_weights,
     "stream-months": stream_monthly_duplication,
@@ -75,6 +85,8 @@ COMMANDS = {
     "lookup": questions.look_up_entries,
     "weights": questions.list_weights,
     "paths": questions.read_item_paths,
+    "compact": upkeep.compact_entries,
+    "superseded": upkeep.superseded_folders,
     "query": run_query,
 }
 

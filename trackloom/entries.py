@@ -17,9 +17,14 @@ def unique_ids(entries: DataFrame) -> DataFrame:
     return entries.select("id").distinct()
 
 
+def weight_of(entries: DataFrame) -> Column:
+    """How many entries a row stands for: its ``weight`` if they were counted already, or one."""
+    return F.col("weight") if "weight" in entries.columns else F.lit(1).cast("long")
+
+
 def weigh(entries: DataFrame, *keys: str) -> DataFrame:
     """The ``weight`` of each combination of the keys. Wholly equal entries are real repeats."""
-    return entries.groupBy(*keys).agg(F.count("*").alias("weight"))
+    return entries.groupBy(*keys).agg(F.sum(weight_of(entries)).alias("weight"))
 
 
 def entries_in(playlist: str) -> Column:

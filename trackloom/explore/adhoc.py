@@ -1,6 +1,9 @@
 """Free-form Spark SQL over the tables ``tracks`` and ``audio_features``."""
 
+import re
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # The statement to start from. The means are decimals, so that exact halves round up.
 POPULAR_ARTISTS_SQL = """
@@ -22,26 +25,47 @@ _OVER_BOTH_TABLES = """
     WITH tracks AS (SELECT * FROM {entries}), audio_features AS (SELECT * FROM {features})
 """
 
+_FILLER = r"(?:\s|--[^\n]*+|/\*.*?\*/)*+"
+_QUOTED_OR_COMMENT = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+_DESCRIBE_TABLE = rf"{_FILLER}DESC(?:RIBE)?\s+(?:TABLE\s+)?(`?\w+`?){_FILLER}"
+_ABOUT_A_QUERY = (
+    rf"{_FILLER}(?:EXPLAIN(?:\s+(?:EXTENDED|CODEGEN|COST|FORMATTED))?|DESC(?:RIBE)?(?:\s+QUERY)?)\b"
+)
+
 
 def run_sql(entries: DataFrame, features: DataFrame, query: str, **parameters: object) -> DataFrame:
-    """The result of a query, in which ``:name`` stands for the parameter of that name.
+    """The result of a query, or of ``DESCRIBE`` or ``EXPLAIN``. ``:name`` stands for a parameter.
 
-    The text is run inside parentheses, where the grammar admits only queries. A statement that
+    The query is run inside parentheses, where the grammar admits nothing else. A statement that
     would change a table is therefore a syntax error. No view is left behind in the session.
     """
-    body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    flags = re.IGNORECASE | re.DOTALL
+    text = re.sub(rf"({_QUOTED_OR_COMMENT})|;(?={_FILLER}\Z)", r"\1", query, flags=flags)
+    if table := re.fullmatch(_DESCRIBE_TABLE, text, flags):
+        text = f"DESCRIBE SELECT * FROM {table[1]}"
+    escaped = text.replace("{", "{{").replace("}", "}}")
+    command, body = re.fullmatch(rf"({_ABOUT_A_QUERY}|)(.*)", escaped, flags).groups()
+    statement = f"{command} {_OVER_BOTH_TABLES} (\n{body}\n)"
     return entries.sparkSession.sql(
-        f"{_OVER_BOTH_TABLES} (\n{body}\n)", parameters or None, entries=entries, features=features
+        statement, parameters or None, entries=entries, features=features
     )
 
 
 def describe_tables(entries: DataFrame, features: DataFrame) -> DataFrame:
-    """The columns that ``run_sql`` can use, with their types."""
+    """The columns that ``run_sql`` can use, with their types and nulls. One scan of each table."""
+    return _describe("tracks", entries).union(_describe("audio_features", features))
+
+
+def _describe(table_name: str, table: DataFrame) -> DataFrame:
     columns = [
-        (table_name, column, data_type)
-        for table_name, table in (("tracks", entries), ("audio_features", features))
-        for column, data_type in table.dtypes
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.lit(ordinal).alias("ordinal"),
+            F.lit(data_type).alias("column_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_count"),
+        )
+        for ordinal, (column, data_type) in enumerate(table.dtypes, 1)
     ]
-    return entries.sparkSession.createDataFrame(
-        columns, "table_name STRING, column_name STRING, data_type STRING"
-    )
+    counted = table.agg(F.array(*columns).alias("columns"))
+    return counted.select(F.lit(table_name).alias("table_name"), F.inline("columns"))

@@ -32,6 +32,13 @@ def adhoc_sql(
     )
 
 
+def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of tracks and audio_features, their types, and how well each is filled."""
+    return adhoc.describe_tables(
+        read_table(spark, data_dir, "tracks"), read_table(spark, data_dir, "audio_features")
+    )
+
+
 def search_tracks(spark: SparkSession, data_dir: str, term: str = "velmo") -> DataFrame:
     """The first 50 tracks whose title or artist contains a term."""
     return search.search_tracks(read_table(spark, data_dir, "tracks"), term)

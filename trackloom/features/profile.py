@@ -26,12 +26,12 @@ TEMPO_BANDS = {
 # The pitch classes 0 to 11.
 KEY_NAMES = ["C", "C#", "D", "D#", "E", "F", "F#", "G", "G#", "A", "A#", "B"]
 
-_MAIN_MEASURES = ("tempo", "energy", "danceability", "valence", "acousticness", "instrumentalness")
+MAIN_MEASURES = ("tempo", "energy", "danceability", "valence", "acousticness", "instrumentalness")
 
 
 def feature_summary(features: DataFrame) -> DataFrame:
     """One row: mean measures and the tempo range, each track counted once."""
-    averaged = (*_MAIN_MEASURES, "speechiness", "liveness")
+    averaged = (*MAIN_MEASURES, "speechiness", "liveness")
     return features.agg(
         *(F.avg(measure).alias(f"avg_{measure}") for measure in averaged),
         F.min("tempo").alias("min_tempo"),
@@ -43,7 +43,7 @@ def feature_summary(features: DataFrame) -> DataFrame:
 def feature_profile(entries: DataFrame, features: DataFrame) -> DataFrame:
     """One row: tempo, energy, mood and key, each track counted as often as it was added."""
     weighted = weigh(entries, "id").join(features, F.col("id") == F.col("track_id"))
-    tracks = materialize(weighted.select("weight", "key", "mode", *_MAIN_MEASURES), "sound")
+    tracks = materialize(weighted.select("weight", "key", "mode", *MAIN_MEASURES), "sound")
     median_tempo = exact_quantiles(value_counts(tracks, "tempo", weight="weight"), {"median": 0.5})
     keys = value_counts(tracks, "key", weight="weight")
     commonest_key = keys.orderBy(*greatest_first("occurrences", "value")).limit(1).select("value")
@@ -104,6 +104,27 @@ def mood_quadrants(features: DataFrame) -> DataFrame:
     return moods.select("mood_quadrant", "track_count", "percentage", "avg_bpm")
 
 
+def mood_map(features: DataFrame, bins: int = 20) -> DataFrame:
+    """Tracks and their mean tempo in every cell of a grid of energy by valence, empty ones too.
+
+    A value on an edge belongs to the lower bin, as 0.5 does in ``mood_quadrants``.
+    """
+
+    def bin_of(score: str) -> Column:
+        number = F.least(F.greatest(F.ceil(F.col(score) * bins), F.lit(1)), F.lit(bins))
+        return (number - 1).cast("int").alias(f"{score}_bin")
+
+    filled = (
+        features.where(F.col("energy").isNotNull() & F.col("valence").isNotNull())
+        .groupBy(bin_of("energy"), bin_of("valence"))
+        .agg(F.count("*").alias("track_count"), F.avg("tempo").alias("avg_bpm"))
+    )
+    grid = features.sparkSession.range(bins * bins, numPartitions=1).selectExpr(
+        f"int(id div {bins}) AS energy_bin", f"int(id % {bins}) AS valence_bin"
+    )
+    return grid.join(filled, grid.columns, "left").fillna({"track_count": 0}).orderBy(grid.columns)
+
+
 def key_distribution(features: DataFrame) -> DataFrame:
     """The number and share of tracks in each key. Only the twelve pitch classes have a name."""
     keys = _shares(features.where(F.col("key").isNotNull()), F.col("key"))

@@ -68,6 +68,11 @@ def mood_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.mood_quadrants(read_table(spark, data_dir, "audio_features"))
 
 
+def mood_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks and their mean tempo on a grid of 20 by 20 bins of energy and valence."""
+    return profile.mood_map(read_table(spark, data_dir, "audio_features"))
+
+
 def key_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of tracks in each musical key."""
     return profile.key_distribution(read_table(spark, data_dir, "audio_features"))

@@ -81,17 +81,28 @@ def checkpoint_offers(checkpoints: DataFrame) -> DataFrame:
         )
         .where(~F.col("readable") | F.col("feature").rlike(_NON_EMPTY_OBJECT))
         .withColumn("measures", F.from_json("feature", MEASURE_FIELDS))
-        .select("track_id", "measures.*", "fetched_at", "checkpoint_id", "readable")
+        .withColumnRenamed("feature", "raw_json")
+        .select("track_id", "raw_json", "measures.*", "fetched_at", "checkpoint_id", "readable")
     )
 
 
 def latest_offers(offers: DataFrame) -> DataFrame:
     """The newest of ``checkpoint_offers`` per track."""
-    newest = [F.desc("fetched_at"), F.desc("checkpoint_id")]
-    return first_per_key(offers.where("readable"), ["track_id"], newest).select(*FEATURE_COLUMNS)
+    return _newest_offers(offers).select(*FEATURE_COLUMNS)
+
+
+def raw_features(offers: DataFrame) -> DataFrame:
+    """``latest_offers`` with each answer's whole ``raw_json`` and the list of its ``raw_keys``."""
+    keys = F.array_join(F.sort_array(F.json_object_keys("raw_json")), ",").alias("raw_keys")
+    return _newest_offers(offers).select("track_id", "raw_json", keys, *MEASURES, "fetched_at")
 
 
 def unreadable_checkpoints(offers: DataFrame) -> DataFrame:
     """The checkpoints from which ``checkpoint_offers`` could read nothing."""
     unreadable = offers.where(~F.col("readable"))
     return unreadable.select("checkpoint_id", F.col("fetched_at").alias("saved_at"))
+
+
+def _newest_offers(offers: DataFrame) -> DataFrame:
+    newest = [F.desc("fetched_at"), F.desc("checkpoint_id")]
+    return first_per_key(offers.where("readable"), ["track_id"], newest)

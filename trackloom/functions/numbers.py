@@ -32,9 +32,10 @@ def percentage(part: Column, whole: Column, decimals: int = 1) -> Column:
     return rounded_ratio(part * 100, whole, decimals)
 
 
-def rounded_mean(column: str, decimals: int, unit: int = 1) -> Column:
+def rounded_mean(column: str, decimals: int, unit: int = 1, weight: Column | int = 1) -> Column:
     """Aggregate: the mean of an integer column in multiples of ``unit``, skipping nulls."""
-    return rounded_ratio(F.sum(column), F.count(column) * unit, decimals)
+    counted = F.when(F.col(column).isNotNull(), weight)
+    return rounded_ratio(F.sum(F.col(column) * weight), F.sum(counted) * unit, decimals)
 
 
 def weighted_mean(value: str, weight: str) -> Column:

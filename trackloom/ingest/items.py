@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions.dates import parse_service_time
-from trackloom.functions.documents import parse_document
+from trackloom.functions.documents import is_well_formed, parse_document
 from trackloom.sources.schemas import ITEM_COLUMNS
 
 _ITEM = """
@@ -65,10 +65,35 @@ def typed_raw_items(raw_items: DataFrame) -> DataFrame:
     return flat.select("row_id", "playlist_source", *ITEM_COLUMNS, "fetched_at", "raw_json")
 
 
+def flatten_raw_items(raw_items: DataFrame) -> DataFrame:
+    """``flatten_items`` for the archive, whose own ``id`` becomes ``row_id``."""
+    return flatten_items(raw_items.withColumnRenamed("id", "row_id"))
+
+
+def valid_entries(flat_raw_items: DataFrame) -> DataFrame:
+    """One entry per valid one of ``flatten_raw_items``. Repeats stay."""
+    return valid_items(flat_raw_items).select(*ITEM_COLUMNS, "playlist_source")
+
+
 def raw_item_entries(raw_items: DataFrame) -> DataFrame:
     """One entry per valid archived item. Repeats stay."""
-    flat = flatten_items(raw_items.select("playlist_source", "raw_json"))
-    return valid_items(flat).select(*ITEM_COLUMNS, "playlist_source")
+    return valid_entries(flatten_raw_items(raw_items))
+
+
+def raw_item_rejects(flat_raw_items: DataFrame) -> DataFrame:
+    """The damaged lines and invalid items among landed ``flatten_raw_items``, with their reason."""
+    reason = (
+        F.when(F.col("damaged_text").isNotNull(), "damaged_line")
+        .when(~is_well_formed("raw_json"), "malformed_item")
+        .otherwise(F.col("reject_reason"))
+    )
+    return flat_raw_items.where(F.col("reject_reason").isNotNull()).select(
+        "row_id",
+        "playlist_source",
+        reason.alias("reason"),
+        F.coalesce("damaged_text", "raw_json").alias("raw_text"),
+        F.col("damaged_file").alias("file"),
+    )
 
 
 def _omits_explicit() -> Column:

@@ -41,9 +41,12 @@ def skip_unlisted(landed: DataFrame, lines: DataFrame) -> DataFrame:
     """Save parsing by dropping unlisted playlists during the scan, if the manifest is short.
 
     With a long manifest all rows pass, since shuffling raw JSON would cost more than parsing it.
-    Callers therefore still have to pick the listed playlists from the parsed rows.
+    Callers therefore still have to pick the listed playlists from the parsed rows. Rows that do not
+    say which playlist they belong to always pass.
     """
     if lines.count() > MAX_BROADCAST_PLAYLISTS:
         return landed
-    hashes = lines.select(F.xxhash64(strip_white_space("line_text")).alias("listed"))
+    unknown = lines.sparkSession.range(1, numPartitions=1).select(F.lit(None))
+    ids = lines.select(strip_white_space("line_text").alias("playlist_id")).union(unknown)
+    hashes = ids.select(F.xxhash64("playlist_id").alias("listed"))
     return landed.join(F.broadcast(hashes), F.xxhash64("playlist_id") == F.col("listed"), "semi")

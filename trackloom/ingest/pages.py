@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.defaults import PAGE_SIZE
+from trackloom.entries import entry_counts
 from trackloom.functions.documents import parse_document
 from trackloom.functions.numbers import floor_div
 from trackloom.ingest.items import flatten_items, valid_items
@@ -73,14 +74,18 @@ def page_headers(items: DataFrame) -> DataFrame:
 
 
 def rejects(items: DataFrame) -> DataFrame:
-    """The unreadable pages, at index -1, and the invalid items among ``page_items``."""
+    """The unreadable pages, at index -1, and the invalid items among landed ``page_items``.
+
+    A damaged line is an unreadable page of which only the ``file`` and the text are known.
+    """
     return items.where(F.col("reject_reason").isNotNull()).select(
         "page_id",
         F.coalesce("item_index", F.lit(-1)).alias("item_index"),
         "playlist_id",
         "position",
         F.col("reject_reason").alias("reason"),
-        "raw_text",
+        F.coalesce("damaged_text", "raw_text").alias("raw_text"),
+        F.col("damaged_file").alias("file"),
     )
 
 
@@ -133,7 +138,7 @@ def fetch_state() -> Column:
 
 def playlist_states(headers: DataFrame, listed: DataFrame | None = None) -> DataFrame:
     """The ``state``, ``total`` and first unsupplied position of each listed or landed playlist."""
-    totals = stated_totals(headers)
+    totals = stated_totals(headers).where(F.col("playlist_id").isNotNull())
     if listed is not None:
         totals = listed.select("playlist_id").join(totals, "playlist_id", "left")
     return (
@@ -172,3 +177,14 @@ def missing_pages(headers: DataFrame, listed: DataFrame) -> DataFrame:
         .withColumn("page_offset", F.explode(lacking))
         .select("playlist_id", "page_offset", "total", reason.alias("reason"))
     )
+
+
+def load_report(states: DataFrame, entries: DataFrame, playlists: DataFrame) -> DataFrame:
+    """Each playlist of ``playlist_states`` under its name, with the entries and tracks it gave."""
+    counts = entries.groupBy(F.col("playlist_source").alias("playlist_id")).agg(*entry_counts())
+    return (
+        states.join(playlists.select("playlist_id", "name"), "playlist_id", "left")
+        .join(counts, "playlist_id", "left")
+        .select("playlist_id", "name", "state", "entries", "unique_tracks")
+        .fillna(0)
+    )

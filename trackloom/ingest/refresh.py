@@ -6,30 +6,28 @@ from pyspark.sql import functions as F
 from trackloom.operators.skew import salted_join
 
 
-def replace_playlists(stored: DataFrame, fresh: DataFrame, playlists: DataFrame) -> DataFrame:
-    """``stored`` with all rows of ``playlists`` swapped for the ``fresh`` ones, even for none."""
-    kept = salted_join(stored, playlists, ["playlist_source"], "left_anti")
-    return kept.unionByName(fresh.select(stored.columns)).select(stored.columns)
-
-
 def replacement_report(stored: DataFrame, fresh: DataFrame, playlists: DataFrame) -> DataFrame:
-    """What ``replace_playlists`` does to each playlist, and the track ids it gains and loses."""
-    was_reloaded = F.col("reloaded").isNotNull()
-    outcome = F.when(~was_reloaded, "kept").when(F.col("entries_before") > 0, "replaced")
-    entries = F.when(was_reloaded, F.col("fresh_entries")).otherwise(F.col("entries_before"))
-    return (
-        _compare(stored, fresh)
-        .join(playlists.withColumn("reloaded", F.lit(True)), "playlist_source", "full")
+    """What swapping the rows of ``playlists`` for the ``fresh`` ones does to each playlist.
+
+    Only the swapped playlists are compared track by track. The others are just counted.
+    """
+    swapped = salted_join(stored.select("playlist_source", "id"), playlists, ["playlist_source"])
+    reloaded = (
+        playlists.join(_compare(swapped, fresh), "playlist_source", "left")
         .fillna(0)
         .select(
             "playlist_source",
-            outcome.otherwise("added").alias("outcome"),
+            F.when(F.col("entries_before") > 0, "replaced").otherwise("added").alias("outcome"),
             "entries_before",
-            entries.alias("entries"),
+            F.col("fresh_entries").alias("entries"),
             F.col("only_fresh").alias("ids_added"),
-            F.when(was_reloaded, F.col("only_stored")).otherwise(0).alias("ids_removed"),
+            F.col("only_stored").alias("ids_removed"),
         )
     )
+    kept = stored.groupBy("playlist_source").count().join(playlists, "playlist_source", "left_anti")
+    return reloaded.union(
+        kept.select("playlist_source", F.lit("kept"), "count", "count", F.lit(0), F.lit(0))
+    )
 
 
 def append_report(stored: DataFrame, appended: DataFrame) -> DataFrame:

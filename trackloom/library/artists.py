@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trackloom.entries import weight_of
 from trackloom.functions.durations import MS_PER_MINUTE
 from trackloom.functions.links import artist_url
 from trackloom.functions.numbers import percentage, rounded_mean, total
@@ -90,7 +91,8 @@ def artist_gini(entries: DataFrame) -> DataFrame:
 
 def _artist_sizes(entries: DataFrame) -> DataFrame:
     return entries.groupBy("artist", "artist_id").agg(
-        F.count_distinct("id").alias("unique_tracks"), F.count("*").alias("total_entries")
+        F.count_distinct("id").alias("unique_tracks"),
+        F.sum(weight_of(entries)).alias("total_entries"),
     )
 
 

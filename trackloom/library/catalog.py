@@ -54,11 +54,9 @@ def stack_catalog(tracks: DataFrame, artists: DataFrame, albums: DataFrame) -> D
 
 def catalog_duplicates(entries: DataFrame) -> DataFrame:
     """The repeated tracks that have an artist, under their and their artist's current names."""
-    repeated = catalog_tracks(entries).where("entries > 1")
+    repeated = _latest(entries, "id", "name", "artist_id").where("entries > 1")
     names = catalog_artists(entries).select("id", "name").toDF("artist_id", "artist")
-    credited = salted_join(
-        repeated.select("id", "name", "artist_id", "entries"), names, ["artist_id"], census=entries
-    )
+    credited = salted_join(repeated, names, ["artist_id"], census=entries)
     return credited.select("id", "name", "artist", F.col("entries").alias("duplicate_count"))
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.durations import MS_PER_MINUTE
 from trackloom.functions.numbers import weighted_mean
+from trackloom.functions.ordering import least_row
 from trackloom.operators.histograms import histogram
+from trackloom.operators.ranking import top_k
 from trackloom.operators.quantiles import value_counts
 
 
@@ -31,3 +33,24 @@ def duration_histogram(entries: DataFrame, bins: int = 60, max_minutes: int = 10
 
 def _mean(counts: DataFrame) -> Column:
     return counts.agg(weighted_mean("value", "occurrences")).scalar()
+
+
+def duration_extremes(entries: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` shortest and the ``k`` longest tracks, each by its most extreme stated length."""
+    timed = entries.where(F.col("duration_ms") > 0)
+    spans = timed.groupBy("id").agg(
+        F.min("duration_ms").alias("shortest"), F.max("duration_ms").alias("longest")
+    )
+    shortest, longest = (
+        top_k(spans, [order, F.col("id")], k).select(F.lit(extreme), "ordinal", "id", extreme)
+        for extreme, order in (("shortest", F.asc("shortest")), ("longest", F.desc("longest")))
+    )
+    listed = shortest.union(longest).toDF("extreme", "ordinal", "id", "duration_ms")
+    # Names are looked up for the 2k listed tracks only, so they never cross a shuffle.
+    return (
+        timed.join(F.broadcast(listed), ["id", "duration_ms"])
+        .groupBy(listed.columns)
+        .agg(least_row("name", "artist").alias("least"))
+        .select("extreme", "ordinal", "id", "least.name", "least.artist", "duration_ms")
+        .orderBy(F.desc("extreme"), "ordinal")
+    )

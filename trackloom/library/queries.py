@@ -126,3 +126,8 @@ def catalog_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def metadata_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track ids whose metadata differs between entries."""
     return catalog.metadata_drift(read_table(spark, data_dir, "tracks"))
+
+
+def duration_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 shortest and the 20 longest tracks."""
+    return distributions.duration_extremes(read_table(spark, data_dir, "tracks"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackloom.entries import weight_of
 from trackloom.functions.dates import release_decade, release_year, stated_year
 from trackloom.functions.durations import MS_PER_MINUTE
 from trackloom.functions.numbers import floor_div, rounded_mean, total
@@ -49,14 +50,15 @@ def yearly_trend(entries: DataFrame) -> DataFrame:
 
 def decade_profile(entries: DataFrame) -> DataFrame:
     """Tracks and entries per release decade, with the entries' mean popularity and minutes."""
+    weight = weight_of(entries)
     return (
         _with_decade(entries)
         .groupBy("decade")
         .agg(
             F.count_distinct("id").alias("unique_tracks"),
-            F.count("*").alias("total_occurrences"),
-            rounded_mean("popularity", 2).alias("avg_popularity"),
-            rounded_mean("duration_ms", 2, MS_PER_MINUTE).alias("avg_duration_min"),
+            F.sum(weight).alias("total_occurrences"),
+            rounded_mean("popularity", 2, weight=weight).alias("avg_popularity"),
+            rounded_mean("duration_ms", 2, MS_PER_MINUTE, weight).alias("avg_duration_min"),
         )
         .orderBy("decade")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.entries import entry_counts
+from trackloom.entries import entry_counts, weight_of
 from trackloom.functions.durations import MS_PER_HOUR, MS_PER_MINUTE, clock_label, hours_label
 from trackloom.functions.numbers import percentage, rounded_mean, rounded_ratio, total
 from trackloom.operators.nesting import row_as_struct
@@ -17,22 +17,29 @@ def source_counts(entries: DataFrame) -> DataFrame:
 
 def ingest_summary(entries: DataFrame) -> DataFrame:
     """One row for a load: its non-empty playlists, and their entries and distinct tracks summed."""
-    return source_counts(entries).agg(
+    return load_totals(source_counts(entries))
+
+
+def load_totals(per_playlist: DataFrame) -> DataFrame:
+    """The ``ingest_summary`` of ``source_counts``."""
+    return per_playlist.agg(
         F.count("*").alias("playlists"),
         total("entries").alias("total_entries"),
         total("unique_tracks").alias("total_unique"),
     )
 
 
-def source_summary(entries: DataFrame) -> DataFrame:
+def source_summary(entries: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Entries, distinct tracks and duplicates per playlist, plus a row for the whole library.
 
-    The total row counts a track once however many playlists hold it, so it is no column sum.
+    The total row counts a track once however many playlists hold it, so it is no column sum. If
+    the ``source_counts`` are given, the entries may be counted ones without their playlist.
     """
-    per_playlist = source_counts(entries).withColumn("is_total", F.lit(False))
-    overall = entries.agg(*entry_counts()).withColumns(
-        {"playlist_source": F.lit("TOTAL"), "is_total": F.lit(True)}
-    )
+    counts = source_counts(entries) if counts is None else counts
+    per_playlist = counts.withColumn("is_total", F.lit(False))
+    overall = entries.agg(
+        total(weight_of(entries)).alias("entries"), F.count_distinct("id").alias("unique_tracks")
+    ).withColumns({"playlist_source": F.lit("TOTAL"), "is_total": F.lit(True)})
     duplicates = F.col("entries") - F.col("unique_tracks")
     return per_playlist.unionByName(overall).select(
         "playlist_source",
@@ -84,12 +91,12 @@ def quick_stats(entries: DataFrame) -> DataFrame:
 
 def combined_stats(entries: DataFrame) -> DataFrame:
     """Statistics of all playlists together, with artists and albums told apart by name."""
-    releases = row_as_struct(_release_span(entries))
+    releases, weight = row_as_struct(_release_span(entries)), weight_of(entries)
     return entries.agg(
-        F.count("*").alias("total_entries"),
+        total(weight).alias("total_entries"),
         *_variety("artist", "album"),
-        rounded_mean("popularity", 2).alias("avg_popularity"),
-        rounded_mean("duration_ms", 2, MS_PER_MINUTE).alias("avg_duration_min"),
+        rounded_mean("popularity", 2, weight=weight).alias("avg_popularity"),
+        rounded_mean("duration_ms", 2, MS_PER_MINUTE, weight).alias("avg_duration_min"),
     ).withColumns(
         {"oldest_track": releases["oldest_release"], "newest_track": releases["newest_release"]}
     )
@@ -128,13 +135,11 @@ def source_profile(entries: DataFrame) -> DataFrame:
 
 def playlist_comparison(entries: DataFrame) -> DataFrame:
     """The short form of ``source_profile``."""
-    return source_profile(entries).select(
-        "playlist_source",
-        F.col("total_entries").alias("entries"),
-        "unique_tracks",
-        "unique_artists",
-        "avg_popularity",
-        F.col("explicit_percentage").alias("explicit_pct"),
+    return entries.groupBy("playlist_source").agg(
+        *entry_counts(),
+        F.count_distinct("artist").alias("unique_artists"),
+        rounded_mean("popularity", 2).alias("avg_popularity"),
+        percentage(F.count_if("explicit"), F.count("*"), 2).alias("explicit_pct"),
     )
 
 

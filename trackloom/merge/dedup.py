@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.entries import LISTED_TRACK, date_span, entries_in, weigh
+from trackloom.entries import LISTED_TRACK, date_span, weigh
 from trackloom.functions.dates import to_second_text
 from trackloom.functions.numbers import total
 from trackloom.functions.ordering import ascending, least_row
@@ -41,18 +41,26 @@ def merged_tracks(entries: DataFrame, *within: str) -> DataFrame:
     )
 
 
+def track_variants(entries: DataFrame, first: str, second: str) -> DataFrame:
+    """One row per id and metadata: its ``weight``, date span and entries in two playlists.
+
+    This is enough for any report that does not tell the other playlists apart.
+    """
+    return _tally(_counted_singly(entries, first, second), ["id", *TRACK_METADATA])
+
+
 def dedup_provenance(entries: DataFrame, first: str, second: str) -> DataFrame:
     """One row per id and name, with its date span and its entries in two playlists and in all.
 
     Each metadata column is the least known value, so the columns may stem from different entries.
     """
-    return entries.groupBy("id", "name").agg(
-        *(F.min(column).alias(column) for column in _PROVENANCE_METADATA),
-        *date_span(),
-        entries_in(first).alias("playlist1_count"),
-        entries_in(second).alias("playlist2_count"),
-        F.count("*").alias("total_weight"),
-    )
+    return provenance_of_variants(_counted_singly(entries, first, second))
+
+
+def provenance_of_variants(variants: DataFrame) -> DataFrame:
+    """The ``dedup_provenance`` of ``track_variants``."""
+    least = (F.min(column).alias(column) for column in _PROVENANCE_METADATA)
+    return _tally(variants, ["id", "name"], *least).withColumnRenamed("weight", "total_weight")
 
 
 def dedup_audit(provenance: DataFrame) -> DataFrame:
@@ -111,3 +119,21 @@ def dedup_preview(entries: DataFrame, first: str, second: str) -> DataFrame:
         .select("track.*", "*")
         .drop("track")
     )
+
+
+def _counted_singly(entries: DataFrame, first: str, second: str) -> DataFrame:
+    return entries.withColumns(
+        {
+            "first_added": F.col("added_at"),
+            "last_added": F.col("added_at"),
+            "playlist1_count": F.col("playlist_source").eqNullSafe(first).cast("long"),
+            "playlist2_count": F.col("playlist_source").eqNullSafe(second).cast("long"),
+            "weight": F.lit(1),
+        }
+    )
+
+
+def _tally(counted: DataFrame, keys: list[str], *leading: Column) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("playlist1_count", "playlist2_count", "weight"))
+    span = F.min("first_added").alias("first_added"), F.max("last_added").alias("last_added")
+    return counted.groupBy(keys).agg(*leading, *span, *sums)

@@ -10,7 +10,8 @@ from trackloom.functions.links import track_uri
 from trackloom.functions.numbers import floor_div
 from trackloom.functions.ordering import ascending
 from trackloom.merge.dedup import merged_tracks
-from trackloom.operators.numbering import with_ordinal
+from trackloom.operators.numbering import Numbered, number_ranges, sorted_ranges
+from trackloom.sources.scratch import materialize
 
 
 def library_order() -> list[Column]:
@@ -23,29 +24,46 @@ def default_name(run_date: date) -> str:
     return f"Master Library {run_date:%Y-%m-%d}"
 
 
+def default_description(run_date: date) -> str:
+    """How a merged library's playlists are described unless they are given a description."""
+    return f"Merged playlist created on {run_date:%Y-%m-%d}"
+
+
 def part_number(part_size: int) -> Column:
     """The part, from 1, in which a track's ``ordinal`` falls."""
     return floor_div(F.col("ordinal") - 1, part_size) + 1
 
 
-def plan_merge(
-    entries: DataFrame, name: str, part_size: int = PART_SIZE, batch_size: int = BATCH_SIZE
+def sorted_library(entries: DataFrame) -> DataFrame:
+    """Each track once, with its weight, as ``sorted_ranges``. This is all that a plan stores."""
+    tracks = merged_tracks(entries).select("id", "name", "artist", "weight")
+    return sorted_ranges(tracks, library_order())
+
+
+def plan_merge(entries: DataFrame, name: str, part_size: int = PART_SIZE) -> DataFrame:
+    """The entries merged and ``cut_into_parts``."""
+    library = number_ranges(materialize(sorted_library(entries), "library"))
+    return cut_into_parts(library, name, part_size)
+
+
+def cut_into_parts(
+    library: Numbered, name: str, part_size: int = PART_SIZE, batch_size: int = BATCH_SIZE
 ) -> DataFrame:
     """One row per track: its place in the library, its part and batch, and its URI.
 
     Parts are called ``name``, followed by their number if there are several.
     """
-    tracks = merged_tracks(entries).select("id", "name", "artist", "weight")
-    numbered = with_ordinal(tracks, library_order())
-    several_parts = numbered.agg(F.count("*") > part_size).scalar()
     part_no = part_number(part_size)
-    part_name = F.when(several_parts, F.format_string("%s (Part %d)", F.lit(name), part_no))
+    numbered_name = F.format_string("%s (Part %d)", F.lit(name), part_no)
     pos_in_part = (F.col("ordinal") - 1) % part_size
-    return numbered.select(
-        *tracks.columns,
+    return library.rows.select(
+        "id",
+        "name",
+        "artist",
+        "weight",
         "ordinal",
         part_no.alias("part_no"),
-        part_name.otherwise(name).alias("part_name"),
+        (numbered_name if library.total > part_size else F.lit(name)).alias("part_name"),
         pos_in_part.cast("int").alias("pos_in_part"),
         floor_div(pos_in_part, batch_size).cast("int").alias("batch_no"),
         track_uri().alias("uri"),
@@ -57,3 +75,10 @@ def part_sizes(plan: DataFrame) -> DataFrame:
     return plan.groupBy("part_no", "part_name").agg(
         F.count("*").alias("track_count"), (F.max("batch_no") + 1).alias("batch_count")
     )
+
+
+def target_playlists(plan: DataFrame, description: str, public: bool = False) -> DataFrame:
+    """All that the sender needs to create the playlist of each part."""
+    return part_sizes(plan).withColumns(
+        {"description": F.lit(description), "is_public": F.lit(public)}
+    )

@@ -40,6 +40,11 @@ def merge_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts.part_sizes(_plan(spark, data_dir))
 
 
+def merge_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The playlists that the merge would create, each with its description and visibility."""
+    return parts.target_playlists(_plan(spark, data_dir), parts.default_description(QUERY_RUN_DATE))
+
+
 def merge_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that deliver the merged library, each with up to 100 URIs in order."""
     batches = delivery.plan_batches(_plan(spark, data_dir))
@@ -65,6 +70,11 @@ def isrc_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return recordings.isrc_variants(read_table(spark, data_dir, "tracks"))
 
 
+def isrc_variant_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles and albums of those 20 recordings, one row each."""
+    return recordings.isrc_variant_values(read_table(spark, data_dir, "tracks"))
+
+
 def recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All track ids that are the same recording as another."""
     return recordings.recording_groups(read_table(spark, data_dir, "tracks"))

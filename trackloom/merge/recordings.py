@@ -11,21 +11,22 @@ from trackloom.operators.skew import salted_join
 from trackloom.sources.scratch import materialize
 
 
+def isrc_variant_values(entries: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` recording codes with the most track ids, one row per title and album of each.
+
+    ``list`` says whether a ``value`` is one of the ``track_names`` or of the ``albums``. Unlike
+    ``isrc_variants``, this holds for a code with any number of them.
+    """
+    return _listed_values(entries, k).where(F.col("value").isNotNull()).distinct()
+
+
 def isrc_variants(entries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` recording codes with the most track ids, with all their titles and albums."""
-    coded = entries.where(F.col("isrc").isNotNull())
-    codes = coded.groupBy("isrc").agg(F.count_distinct("id").alias("id_count"))
-    top = top_k(codes.where("id_count > 1"), greatest_first("id_count", "isrc"), k)
-    listed = {"track_names": F.col("name"), "albums": F.col("album")}
-    texts = coded.join(F.broadcast(top), "isrc").withColumns(listed)
+    code = ["ordinal", "isrc", "id_count"]
     lists = sorted_list_per_key(
-        texts.unpivot(top.columns, list(listed), "list", "texts"),
-        [*top.columns, "list"],
-        "texts",
-        piece_length=2,
-        separator=" | ",
+        _listed_values(entries, k), [*code, "list"], "value", piece_length=2, separator=" | "
     )
-    return lists.groupBy(top.columns).pivot("list", list(listed)).agg(F.max("texts"))
+    return lists.groupBy(code).pivot("list", ["track_names", "albums"]).agg(F.max("value"))
 
 
 def recording_groups(entries: DataFrame) -> DataFrame:
@@ -49,3 +50,12 @@ def recording_groups(entries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("group_size"), F.sum("codes").alias("isrc_count"))
     )
     return salted_join(members, groups, ["group_id"]).select("id", *groups.columns)
+
+
+def _listed_values(entries: DataFrame, k: int) -> DataFrame:
+    coded = entries.where(F.col("isrc").isNotNull())
+    codes = coded.groupBy("isrc").agg(F.count_distinct("id").alias("id_count"))
+    top = top_k(codes.where("id_count > 1"), greatest_first("id_count", "isrc"), k)
+    listed = {"track_names": F.col("name"), "albums": F.col("album")}
+    texts = coded.join(F.broadcast(top), "isrc").withColumns(listed)
+    return texts.unpivot(top.columns, list(listed), "list", "value")

@@ -8,6 +8,7 @@ bounds anew on every evaluation.
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,17 +19,36 @@ from trackloom.sources.scratch import materialize
 _INDEX_MASK = (1 << 33) - 1
 
 
+class Numbered(NamedTuple):
+    """Rows with a leading ``ordinal``, how many there are, and how many ranges they lie in."""
+
+    rows: DataFrame
+    total: int
+    ranges: int
+
+
 def with_ordinal(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Number all rows from 1, without gaps, as a leading ``ordinal`` column. One shuffle."""
-    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_ranges(materialize(sorted_ranges(df, order), "ranges")).rows
+
+
+def sorted_ranges(df: DataFrame, order: Sequence[Column], first_range: int = 0) -> DataFrame:
+    """Add each row's ``_range`` of the sort order and its ``_index`` there, to be stored."""
     index = F.monotonically_increasing_id().bitwiseAND(_INDEX_MASK)
-    ranges = materialize(
-        sorted_rows.withColumns({"_range": F.spark_partition_id(), "_index": index}), "ranges"
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return sorted_rows.withColumns(
+        {"_range": F.spark_partition_id() + first_range, "_index": index}
     )
+
+
+def number_ranges(ranges: DataFrame) -> Numbered:
+    """Number stored ``sorted_ranges`` from 1, without gaps."""
     sizes = dict(ranges.groupBy("_range").count().collect())  # one row per shuffle partition
-    starts = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=1)
+    n_ranges = max(sizes, default=-1) + 1
+    starts = accumulate((sizes.get(no, 0) for no in range(n_ranges - 1)), initial=1)
     start_of_range = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
-    return ranges.select((start_of_range + F.col("_index")).alias("ordinal"), *df.columns)
+    rows = ranges.select((start_of_range + F.col("_index")).alias("ordinal"), "*")
+    return Numbered(rows.drop("_range", "_index"), sum(sizes.values()), n_ranges)
 
 
 def with_ordinal_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -35,6 +35,13 @@ def exact_quantiles(
 
 def small_domain_median(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The ``median`` of ``value_counts`` per key, for a measure with few distinct values."""
+    return small_domain_quantiles(counts, {"median": 0.5}, keys)
+
+
+def small_domain_quantiles(
+    counts: DataFrame, quantiles: Mapping[str, float], keys: Sequence[str] = ()
+) -> DataFrame:
+    """The named quantiles of ``value_counts`` per key, for a measure with few distinct values."""
     whole_key = Window.partitionBy(*keys)
     running = counts.withColumns(
         {
@@ -42,7 +49,7 @@ def small_domain_median(counts: DataFrame, keys: Sequence[str] = ()) -> DataFram
             "total": F.sum("occurrences").over(whole_key),
         }
     )
-    return running.groupBy(*keys).agg(_quantile(0.5).alias("median"))
+    return running.groupBy(*keys).agg(*(_quantile(p).alias(name) for name, p in quantiles.items()))
 
 
 def _quantile(p: float) -> Column:

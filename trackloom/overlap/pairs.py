@@ -55,9 +55,9 @@ def pair_overlap(entries: DataFrame, first: str) -> DataFrame:
 def weights_with_membership(entries: DataFrame, first: str, second: str) -> DataFrame:
     """The weighted tracks of ``first``, each with ``Yes`` or ``No`` for being in ``second``."""
     track = [*LISTED_TRACK, "album"]
-    weights = weigh(in_playlists(entries, first), *track)
+    weighted = in_playlists(entries, first)
     second_ids = _ids_of(entries, second).withColumn("found", F.lit("Yes"))
-    return salted_join(weights, second_ids, ["id"], "left", census=entries).select(
+    return salted_join(weigh(weighted, *track), second_ids, ["id"], "left", census=weighted).select(
         *track,
         F.col("weight").alias("playlist1_weight"),
         F.coalesce("found", F.lit("No")).alias("in_playlist2"),

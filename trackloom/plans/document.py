@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.defaults import FIRST_PLAYLIST, SECOND_PLAYLIST
-from trackloom.entries import entries_in, in_playlists
+from trackloom.entries import in_playlists
 from trackloom.features.profile import feature_profile, mood_quadrants
 from trackloom.functions.dates import time_stamp
-from trackloom.functions.numbers import percentage
+from trackloom.functions.numbers import percentage, total
 from trackloom.functions.ordering import greatest_first, least_row
 from trackloom.library.releases import decade_profile
 from trackloom.library.summary import combined_stats, playlist_comparison
@@ -15,11 +15,12 @@ from trackloom.operators.nesting import row_as_struct, rows_as_array, rows_as_ma
 from trackloom.operators.quantiles import small_domain_median, value_counts
 from trackloom.operators.ranking import top_k
 from trackloom.overlap.pairs import pair_sizes, weights_with_membership
+from trackloom.plans.exports import variants_and_pair
+from trackloom.sources.exports import Export
 from trackloom.sources.formats import TEXT
 from trackloom.sources.json_document import document_lines, document_records
 from trackloom.sources.readers import read_entries, read_features
 from trackloom.sources.scratch import materialize
-from trackloom.sources.tables import Table
 from trackloom.weights.distribution import weight_bands
 from trackloom.weights.timeline import duplication_cutoff
 
@@ -43,24 +44,25 @@ def publish_analysis_document(
     in parts: concatenate the part files in the order of their names.
     """
     library = read_entries(spark, entries)
-    header = combined_stats(library).select(
-        _metadata(library, first, second).alias("metadata"),
-        _weight_analysis(library, first, second).alias("weight_analysis"),
-        _musical_dna(library, read_features(spark, features)).alias("musical_dna"),
+    variants, pair = variants_and_pair(library, first, second)
+    header = combined_stats(variants).select(
+        _metadata(pair, first, second).alias("metadata"),
+        _weight_analysis(pair, first, second).alias("weight_analysis"),
+        _musical_dna(variants, read_features(spark, features)).alias("musical_dna"),
     )
     arrays = {
         "sources": playlist_comparison(library),
-        "deduplicated_tracks": _deduplicated_tracks(library, first, second),
+        "deduplicated_tracks": _deduplicated_tracks(variants),
     }
     records = materialize(document_records(header, arrays), "document")
     lines = document_lines(records, header.columns, list(arrays))
-    Table(spark, output, file_format=TEXT).replace(lines)
+    Export(spark, output, TEXT).replace(lines)
     return records
 
 
-def _metadata(library: DataFrame, first: str, second: str) -> Column:
+def _metadata(pair: DataFrame, first: str, second: str) -> Column:
     """Evaluated on the row of ``combined_stats``."""
-    overlap = pair_sizes(library, first, second).select("in_both").scalar()
+    overlap = pair_sizes(pair, first, second).select("in_both").scalar()
     return F.struct(
         time_stamp().alias("generated_at"),
         F.lit([first, second]).alias("compared_playlists"),
@@ -70,14 +72,14 @@ def _metadata(library: DataFrame, first: str, second: str) -> Column:
     )
 
 
-def _weight_analysis(library: DataFrame, first: str, second: str) -> Column:
-    bands = weight_bands(in_playlists(library, first), _WEIGHT_BANDS)
+def _weight_analysis(pair: DataFrame, first: str, second: str) -> Column:
+    bands = weight_bands(in_playlists(pair, first), _WEIGHT_BANDS)
     heaviest = top_k(
-        weights_with_membership(library, first, second),
+        weights_with_membership(pair, first, second),
         greatest_first("playlist1_weight", "name", "id", "artist", "album"),
         50,
     ).withColumn("in_playlist2", F.col("in_playlist2") == "Yes")
-    cutoffs = duplication_cutoff(in_playlists(library, first, second))
+    cutoffs = duplication_cutoff(pair)
     return F.struct(
         F.lit(first).alias("playlist"),
         rows_as_map(bands, "weight_bucket", "track_count").alias("distribution"),
@@ -86,28 +88,30 @@ def _weight_analysis(library: DataFrame, first: str, second: str) -> Column:
     )
 
 
-def _musical_dna(library: DataFrame, features: DataFrame) -> Column:
+def _musical_dna(variants: DataFrame, features: DataFrame) -> Column:
     """Evaluated on the row of ``combined_stats``."""
-    median_popularity = small_domain_median(value_counts(library, "popularity")).scalar()
-    explicit_share = library.agg(percentage(F.count_if("explicit"), F.count("*"), 2)).scalar()
+    popularities = value_counts(variants, "popularity", weight="weight")
+    median_popularity = small_domain_median(popularities).scalar()
+    explicit = total(F.when(F.col("explicit"), F.col("weight")))
+    explicit_share = variants.agg(percentage(explicit, F.sum("weight"), 2)).scalar()
     return F.struct(
         F.struct(
             "*",
             median_popularity.alias("median_popularity"),
             explicit_share.alias("explicit_percentage"),
         ).alias("basic_stats"),
-        rows_as_map(decade_profile(library), "decade", "unique_tracks").alias("decades"),
-        row_as_struct(feature_profile(library, features)).alias("audio_features"),
+        rows_as_map(decade_profile(variants), "decade", "unique_tracks").alias("decades"),
+        row_as_struct(feature_profile(variants, features)).alias("audio_features"),
         rows_as_map(mood_quadrants(features), "mood_quadrant", "percentage").alias("moods"),
     )
 
 
-def _deduplicated_tracks(library: DataFrame, first: str, second: str) -> DataFrame:
+def _deduplicated_tracks(variants: DataFrame) -> DataFrame:
     shown = least_row("name", "artist", "album")
-    return library.groupBy("id").agg(
+    return variants.groupBy("id").agg(
         *(shown[column].alias(column) for column in ("name", "artist", "album")),
-        F.count("*").alias("total_weight"),
-        entries_in(first).alias("playlist1_weight"),
-        (entries_in(second) > 0).alias("in_playlist2"),
-        F.min("added_at").alias("first_added"),
+        F.sum("weight").alias("total_weight"),
+        F.sum("playlist1_count").alias("playlist1_weight"),
+        (F.sum("playlist2_count") > 0).alias("in_playlist2"),
+        F.min("first_added").alias("first_added"),
     )

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from trackloom.concurrency import run_together
 from trackloom.defaults import FIRST_PLAYLIST, SECOND_PLAYLIST
+from trackloom.entries import LISTED_TRACK, in_playlists
 from trackloom.library import catalog
 from trackloom.library.summary import combined_stats, playlist_comparison
-from trackloom.merge.dedup import dedup_provenance
+from trackloom.merge.dedup import provenance_of_variants, track_variants
 from trackloom.merge.preview import dry_run_sections
 from trackloom.operators.nesting import row_as_struct
 from trackloom.overlap.pairs import pair_sizes
+from trackloom.sources.exports import Export
 from trackloom.sources.formats import CSV, JSON_LINES
 from trackloom.sources.readers import read_entries
-from trackloom.sources.tables import OutputFolder, Table
+from trackloom.sources.scratch import materialize
+from trackloom.sources.tables import OutputFolder
 from trackloom.weights.favorites import track_weights
 
 CSV_COLUMNS = {
@@ -59,18 +62,20 @@ def export_analysis_json(
 ) -> JsonExports:
     """Export weights, deduplicated tracks, the playlist comparison and a summary as JSON.
 
-    Each export has one record per line, with nulls written out. A rerun replaces the exports.
+    Each export is a folder of plain files with one record per line and nulls written out. A rerun
+    replaces their contents.
     """
     folder = OutputFolder(spark, output)
     library = read_entries(spark, entries)
+    variants, pair = variants_and_pair(library, first, second)
     summary = spark.range(1, numPartitions=1).select(
-        row_as_struct(combined_stats(library)).alias("basic_stats"),
-        row_as_struct(pair_sizes(library, first, second)).alias("cross_playlist"),
-        row_as_struct(dry_run_sections(library, first, second)).alias("dry_run_report"),
+        row_as_struct(combined_stats(variants)).alias("basic_stats"),
+        row_as_struct(pair_sizes(pair, first, second)).alias("cross_playlist"),
+        row_as_struct(dry_run_sections(pair, first, second)).alias("dry_run_report"),
     )
     exports = {
-        "weight_analysis_p1": track_weights(library, first),
-        "deduplicated_tracks": dedup_provenance(library, first, second),
+        "weight_analysis_p1": track_weights(pair, first),
+        "deduplicated_tracks": provenance_of_variants(variants),
         "playlist_comparison": playlist_comparison(library),
         "summary": summary,
     }
@@ -78,6 +83,18 @@ def export_analysis_json(
     return JsonExports(*run_together(spark, *writes))
 
 
+def variants_and_pair(library: DataFrame, first: str, second: str) -> list[DataFrame]:
+    """The stored ``track_variants`` and entries of two playlists, which spare all further scans."""
+    pair = in_playlists(library, first, second).select(
+        "playlist_source", *LISTED_TRACK, "album", "added_at"
+    )
+    return run_together(
+        library.sparkSession,
+        lambda: materialize(track_variants(library, first, second), "variants"),
+        lambda: materialize(pair, "pair"),
+    )
+
+
 def export_totals(exports: JsonExports) -> DataFrame:
     """Per export: its records, and the entries and tracks they account for, to reconcile with."""
     measures = {
@@ -96,14 +113,14 @@ def export_totals(exports: JsonExports) -> DataFrame:
 
 def export_csv(spark: SparkSession, entries: str, output: str) -> DataFrame:
     """Export all entries as flat UTF-8 CSV files with a header, and load them back."""
-    Table(spark, output, file_format=CSV).replace(read_entries(spark, entries).select(*CSV_COLUMNS))
+    Export(spark, output, CSV).replace(read_entries(spark, entries).select(*CSV_COLUMNS))
     return read_csv_export(spark, output)
 
 
 def read_csv_export(spark: SparkSession, location: str) -> DataFrame:
     """Entries from CSV files as ``export_csv`` writes them. An empty field is null."""
     schema = ", ".join(f"{name} {data_type}" for name, data_type in CSV_COLUMNS.items())
-    return Table(spark, location, schema, CSV).read()
+    return Export(spark, location, CSV).read(schema)
 
 
 def normalize_catalog(spark: SparkSession, entries: str, output: str) -> Catalog:

@@ -8,6 +8,7 @@ each row has the ``outcome`` of the latest update: inserted, replaced or kept.
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackloom.concurrency import run_together
 from trackloom.features import responses
@@ -16,10 +17,11 @@ from trackloom.operators.upsert import upsert
 from trackloom.sources import schemas
 from trackloom.sources.formats import JSON_LINES
 from trackloom.sources.readers import (
+    damaged_lines,
     read_entries,
     read_feature_checkpoints,
     read_features,
-    read_records,
+    read_landed,
 )
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import OutputFolder
@@ -30,11 +32,12 @@ class FeatureSync(NamedTuple):
 
     features: DataFrame
     failed_batches: DataFrame
+    damaged_batches: DataFrame
     coverage: DataFrame
 
 
 class CheckpointUpsert(NamedTuple):
-    """The tables written by ``upsert_feature_checkpoints``."""
+    """The tables written from checkpoint files."""
 
     features: DataFrame
     unreadable_checkpoints: DataFrame
@@ -46,14 +49,18 @@ def sync_audio_features(
     """Store the newest landed answer for each stored track, and report what is still lacking."""
     folder = OutputFolder(spark, output)
     stored_entries = read_entries(spark, entries)
-    landed = read_records(spark, batches, schemas.FEATURE_BATCHES)
-    synced, failed = run_together(
+    landed = read_landed(spark, batches, schemas.FEATURE_BATCHES)
+    sound = landed.where(F.col("damaged_text").isNull())
+    synced, failed, damaged = run_together(
         spark,
         lambda: _update(folder, features, responses.features_for_entries(landed, stored_entries)),
-        lambda: folder.table("failed_batches").replace(responses.failed_batches(landed)),
+        lambda: folder.table("failed_batches").replace(responses.failed_batches(sound)),
+        lambda: folder.table("damaged_batches").replace(damaged_lines(landed)),
     )
-    coverage = feature_coverage(stored_entries, synced)
-    return FeatureSync(synced, failed, folder.export("coverage", JSON_LINES).replace(coverage))
+    coverage = folder.export("coverage", JSON_LINES).replace(
+        feature_coverage(stored_entries, synced)
+    )
+    return FeatureSync(synced, failed, damaged, coverage)
 
 
 def upsert_feature_checkpoints(
@@ -62,7 +69,7 @@ def upsert_feature_checkpoints(
     """Store the features saved in checkpoint files, including those of runs that were stopped."""
     folder = OutputFolder(spark, output)
     saved = read_feature_checkpoints(spark, checkpoints)
-    offers = materialize(responses.checkpoint_offers(saved), "feature-offers")
+    offers = materialize(responses.checkpoint_offers(saved).drop("raw_json"), "feature-offers")
     unreadable = responses.unreadable_checkpoints(offers)
     return CheckpointUpsert(
         *run_together(
@@ -73,6 +80,23 @@ def upsert_feature_checkpoints(
     )
 
 
+def materialize_raw_features(
+    spark: SparkSession, checkpoints: str, output: str
+) -> CheckpointUpsert:
+    """Build a feature table from checkpoint files alone, each row with its answer's whole JSON."""
+    folder = OutputFolder(spark, output)
+    saved = read_feature_checkpoints(spark, checkpoints)
+    offers = materialize(responses.checkpoint_offers(saved), "feature-offers")
+    unreadable = responses.unreadable_checkpoints(offers)
+    return CheckpointUpsert(
+        *run_together(
+            spark,
+            lambda: folder.table("features").replace(responses.raw_features(offers)),
+            lambda: folder.table("unreadable_checkpoints").replace(unreadable),
+        )
+    )
+
+
 def _update(folder: OutputFolder, features: str, updates: DataFrame) -> DataFrame:
     """A table that is updated in place starts out empty. Any other must exist."""
     target = folder.table("features", schemas.FEATURES)

@@ -9,11 +9,11 @@ from trackloom.defaults import PART_SIZE
 from trackloom.features.responses import features_for_entries
 from trackloom.functions.dates import time_stamp
 from trackloom.merge.preview import plan_report
-from trackloom.plans.load import finished_load, load_playlists
-from trackloom.plans.merge import announce, current_plan, deliver
-from trackloom.sources import schemas
+from trackloom.plans.load import load_playlists
+from trackloom.plans.merge import Request, announce, current_plan, deliver
+from trackloom.sources import files, schemas
 from trackloom.sources.formats import JSON_LINES
-from trackloom.sources.readers import read_records
+from trackloom.sources.readers import damaged_lines, read_landed
 from trackloom.sources.tables import OutputFolder
 
 
@@ -34,30 +34,40 @@ def full_merge_run(
     The stages write to ``load``, ``features``, ``dry_run`` and ``merge`` under ``output``. Features
     are stored only if ``feature_batches`` is given, and the merge is written only with
     ``go_ahead``. What has been loaded or delivered is kept, so the same call restarts a stopped
-    run, or carries out the merge once its dry run has been read.
+    run, or carries out the merge once its dry run has been read. If the inputs have changed, they
+    are loaded anew as long as the merge has not begun, and refused once it is finished.
     """
     folder = OutputFolder(spark, output)
+    merge_folder = OutputFolder(spark, folder.path("merge"))
+    inputs = [files.signature(spark, location) for location in (manifest, pages)]
+    stages = folder.note("load/stages")
 
-    entries = finished_load(spark, folder.path("load"))
-    if entries is None:
-        entries = load_playlists(spark, manifest, pages, folder.path("load")).entries
+    done = stages.read()
+    if not done or (done["loaded"] != inputs and not merge_folder.table("plan").exists()):
+        load_playlists(spark, manifest, pages, folder.path("load"))
+        done = {"loaded": inputs, "answered": None}
+        stages.write(**done)
+    entries = folder.table("load/entries", schemas.ENTRIES).read()
 
     features = folder.table("features", schemas.FEATURES)
-    if feature_batches and not features.exists():
-        batches = read_records(spark, feature_batches, schemas.FEATURE_BATCHES)
+    answered = feature_batches and files.signature(spark, feature_batches)
+    if answered and done["answered"] != answered:
+        batches = read_landed(spark, feature_batches, schemas.FEATURE_BATCHES)
         features.replace(features_for_entries(batches, entries))
+        folder.table("damaged_batches").replace(damaged_lines(batches))
+        stages.write(loaded=done["loaded"], answered=answered)
 
-    merge_folder = OutputFolder(spark, folder.path("merge"))
-    plan = current_plan(merge_folder, entries, name, run_date, part_size)
-    report = plan_report(plan).withColumn("generated_at", time_stamp())
+    plan = current_plan(
+        merge_folder, entries, Request(inputs, name, run_date, part_size), save=False
+    )
+    report = plan_report(plan.tracks).withColumn("generated_at", time_stamp())
     folder.export("dry_run", JSON_LINES).replace(report)
 
+    announce(plan)
     if go_ahead:
         deliver(merge_folder, plan)
-    else:
-        announce(plan)
 
     has_features = F.col("track_id").isNotNull().alias("has_features")
-    return plan.join(
+    return plan.tracks.join(
         features.read_or_empty().select("track_id"), F.col("id") == F.col("track_id"), "left"
     ).select("id", "name", "artist", "weight", has_features, "ordinal", "part_no")

@@ -10,6 +10,7 @@ from trackloom.concurrency import run_together
 from trackloom.functions.dates import time_stamp
 from trackloom.ingest.manifest import listed_playlists, skip_unlisted
 from trackloom.ingest.pages import (
+    load_report,
     page_headers,
     page_items,
     playlist_states,
@@ -18,13 +19,12 @@ from trackloom.ingest.pages import (
 )
 from trackloom.ingest.resume import resumed_entries, resumed_states
 from trackloom.ingest.snapshots import snapshot_headers, snapshot_items, snapshot_playlist_id
-from trackloom.library.summary import ingest_summary
-from trackloom.operators.skew import salted_join
+from trackloom.library.summary import load_totals
 from trackloom.sources import schemas
 from trackloom.sources.formats import JSON_LINES
-from trackloom.sources.readers import read_manifest, read_pages, read_snapshots
+from trackloom.sources.readers import read_manifest, read_pages, read_records, read_snapshots
 from trackloom.sources.scratch import materialize
-from trackloom.sources.tables import OutputFolder, Table
+from trackloom.sources.tables import OutputFolder, Table, no_rows
 
 
 class Load(NamedTuple):
@@ -33,6 +33,7 @@ class Load(NamedTuple):
     entries: DataFrame
     playlist_states: DataFrame
     quarantine: DataFrame
+    report: DataFrame
     summary: DataFrame
 
 
@@ -42,6 +43,7 @@ class ResumedLoad(NamedTuple):
     entries: DataFrame
     playlist_states: DataFrame
     unusable_snapshots: DataFrame
+    quarantine: DataFrame
 
 
 def load_playlists(
@@ -50,13 +52,15 @@ def load_playlists(
     pages: str,
     output: str,
     *,
+    playlists: str | None = None,
     fetched_at: datetime | None = None,
 ) -> Load:
     """Load every playlist in the manifest from its landed pages, keeping repeats.
 
     A playlist with a page missing is left out and the others still load; ``playlist_states`` tells
-    which is which. Unreadable pages and invalid items go to ``quarantine``. The entries of an
-    earlier run stay in place until the new ones are completely written.
+    which is which, and ``report`` what each gave, under its name in ``playlists``. Damaged lines,
+    unreadable pages and invalid items go to ``quarantine``. The entries of an earlier run stay in
+    place until the new ones are completely written.
     """
     folder = OutputFolder(spark, output)
     lines = read_manifest(spark, manifest)
@@ -68,20 +72,15 @@ def load_playlists(
     entries, quarantine = run_together(
         spark,
         lambda: folder.table("entries").replace(loaded),
-        lambda: folder.table("quarantine").replace(
-            salted_join(rejects(items), states, ["playlist_id"], "left_semi")
-        ),
+        lambda: folder.table("quarantine").replace(_rejects_of(states, items)),
     )
-    summary = folder.export("summary", JSON_LINES).replace(ingest_summary(entries))
-    return Load(entries, states, quarantine, summary)
-
-
-def finished_load(spark: SparkSession, output: str) -> DataFrame | None:
-    """The entries in ``output`` if ``load_playlists`` has run to its end there."""
-    folder = OutputFolder(spark, output)
-    if not folder.export("summary", JSON_LINES).exists():
-        return None
-    return folder.table("entries", schemas.ENTRIES).read()
+    if playlists:
+        known = read_records(spark, playlists, schemas.PLAYLISTS)
+    else:
+        known = no_rows(spark, schemas.PLAYLISTS)
+    report = folder.table("report").replace(load_report(states, entries, known))
+    summary = folder.export("summary", JSON_LINES).replace(load_totals(report.where("entries > 0")))
+    return Load(entries, states, quarantine, report, summary)
 
 
 def resume_playlist_load(
@@ -114,14 +113,15 @@ def resume_playlist_load(
     )
     loaded = resumed_entries(saved, landed, states).withColumn("fetched_at", time_stamp(fetched_at))
     unusable = headers.where(F.col("state") == "unreadable").join(states, "playlist_id", "semi")
-    entries, unusable = run_together(
+    entries, unusable, quarantine = run_together(
         spark,
         lambda: folder.table("entries").replace(loaded),
         lambda: folder.table("unusable_snapshots").replace(
             unusable.select("playlist_id", "file_name")
         ),
+        lambda: folder.table("quarantine").replace(_rejects_of(states, landed)),
     )
-    return ResumedLoad(entries, states, unusable)
+    return ResumedLoad(entries, states, unusable, quarantine)
 
 
 def quarantine_items(spark: SparkSession, pages: str, output: str) -> DataFrame:
@@ -132,3 +132,10 @@ def quarantine_items(spark: SparkSession, pages: str, output: str) -> DataFrame:
 def _parse_listed_pages(spark: SparkSession, location: str, lines: DataFrame) -> DataFrame:
     pages = skip_unlisted(read_pages(spark, location), lines)
     return materialize(page_items(pages), "page-items")
+
+
+def _rejects_of(states: DataFrame, items: DataFrame) -> DataFrame:
+    """Both sides are stored tables, so adaptive execution splits a playlist with many rejects."""
+    rejected = rejects(items)
+    listed = rejected.join(states, "playlist_id", "left_semi").select(rejected.columns)
+    return listed.union(rejected.where(F.col("playlist_id").isNull()))

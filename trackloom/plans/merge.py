@@ -1,13 +1,15 @@
 """Jobs that merge playlists. None of them changes the entries it reads.
 
-An output folder holds one merge: its ``plan``, the ``batches`` of URIs to send to the service, and
-the ``progress`` notes. Running a job again on the same folder continues that merge.
+An output folder holds one merge: its ``settings`` and ``plan``, the playlists to create as
+``parts``, the ``batches`` of URIs to send to them, and the ``progress`` notes. Running a job again
+on the same folder continues that merge.
 """
 
 import logging
+import math
 from datetime import date, datetime, timezone
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,13 @@ from pyspark.sql import functions as F
 from trackloom.concurrency import run_together
 from trackloom.defaults import FIRST_PLAYLIST, PART_SIZE, SECOND_PLAYLIST
 from trackloom.functions.dates import time_stamp
-from trackloom.merge import dedup, delivery, owners, preview
-from trackloom.merge.parts import default_name, part_sizes, plan_merge
-from trackloom.sources import schemas
+from trackloom.merge import dedup, delivery, owners, parts, preview
+from trackloom.operators.numbering import Numbered, number_ranges
+from trackloom.sources import files, schemas
+from trackloom.sources.exports import Export
 from trackloom.sources.formats import JSON_LINES
 from trackloom.sources.readers import read_entries, read_records
+from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import OutputFolder, Table
 
 log = logging.getLogger(__name__)
@@ -27,9 +31,53 @@ log = logging.getLogger(__name__)
 # Parts that are delivered and noted in one step, and so the most work that a stop can lose.
 PARTS_PER_STEP = 10_000
 
+# A plan is saved as its sorted ranges, from which ordinals, parts and batches follow.
+PLAN = "id STRING, name STRING, artist STRING, weight BIGINT, _range INT, _index BIGINT"
+
+
+class Request(NamedTuple):
+    """What a merge is asked to be. ``inputs`` identifies its data. None leaves a choice open."""
+
+    inputs: list[str] | None
+    name: str | None
+    run_date: date | None
+    part_size: int
+    description: str | None = None
+    public: bool | None = None
+
+    def given(self) -> dict[str, Any]:
+        """The choices that were made, as JSON values."""
+        values = self._replace(run_date=self.run_date and self.run_date.isoformat())._asdict()
+        return {name: value for name, value in values.items() if value is not None}
+
+
+class Plan(NamedTuple):
+    """A merged library and its settings. ``unsaved`` holds its sorted rows until they are saved."""
+
+    library: Numbered
+    settings: dict[str, Any]
+    unsaved: DataFrame | None = None
+
+    @property
+    def tracks(self) -> DataFrame:
+        """One row per track, with its part, batch and URI."""
+        return parts.cut_into_parts(self.library, self.settings["name"], self.settings["part_size"])
+
+    @property
+    def parts(self) -> DataFrame:
+        """One row per playlist to create."""
+        return parts.target_playlists(
+            self.tracks, self.settings["description"], self.settings["public"]
+        )
+
+    @property
+    def part_count(self) -> int:
+        """How many playlists the library takes."""
+        return math.ceil(self.library.total / self.settings["part_size"])
+
 
 class Merge(NamedTuple):
-    """A merge plan, one row per track, and the name and size of each of its parts."""
+    """A merge plan, one row per track, and the playlist that each of its parts becomes."""
 
     plan: DataFrame
     parts: DataFrame
@@ -55,22 +103,28 @@ def merge_library(
     output: str,
     *,
     name: str | None = None,
+    description: str | None = None,
+    public: bool = False,
     run_date: date | None = None,
     go_ahead: bool = False,
     part_size: int = PART_SIZE,
 ) -> Merge:
     """Merge all playlists into one ordered list without duplicates, in parts and batches.
 
-    The size of the merge is stated first. Without ``go_ahead`` nothing is written to ``output``.
-    Unless it is given a ``name``, the library is named after the run date, by default today.
+    The size of the merge is stated before any batch is written, and without ``go_ahead`` nothing is
+    written to ``output``. By default the playlists are private, and named and described after the
+    run date, which is today. A folder whose merge is finished refuses other entries or settings.
     """
     folder = OutputFolder(spark, output)
-    plan = current_plan(folder, read_entries(spark, entries), name, run_date, part_size)
+    stored = read_entries(spark, entries)
+    request = Request(
+        [files.signature(spark, entries)], name, run_date, part_size, description, public
+    )
+    plan = current_plan(folder, stored, request, save=go_ahead)
+    announce(plan)
     if go_ahead:
         deliver(folder, plan)
-    else:
-        announce(plan)
-    return Merge(plan, part_sizes(plan))
+    return Merge(plan.tracks, plan.parts)
 
 
 def resume_merge_delivery(
@@ -86,53 +140,72 @@ def resume_merge_delivery(
     """Write only the batches that the target playlists lack according to their progress notes."""
     folder = OutputFolder(spark, output)
     notes = read_records(spark, progress, schemas.PROGRESS_NOTES)
-    plan = current_plan(folder, read_entries(spark, entries), name, run_date, part_size)
+    stored = read_entries(spark, entries)
+    request = Request([files.signature(spark, entries)], name, run_date, part_size)
+    plan = current_plan(folder, stored, request, save=True)
+    announce(plan)
     return deliver(folder, plan, notes)
 
 
-def current_plan(
-    folder: OutputFolder,
-    entries: DataFrame,
-    name: str | None,
-    run_date: date | None,
-    part_size: int,
-) -> DataFrame:
+def saved_plan(folder: OutputFolder) -> Plan | None:
+    """The plan of the merge in the folder, if one has been saved."""
+    table = folder.table("plan", PLAN)
+    if not table.exists():
+        return None
+    return Plan(number_ranges(table.read()), folder.note("settings").read())
+
+
+def current_plan(folder: OutputFolder, entries: DataFrame, request: Request, *, save: bool) -> Plan:
     """The plan of the merge under way in the folder, or else a new one.
 
     A restart must keep to the saved plan: entries added since would shift every later position.
+    Once that merge is finished, though, its plan must not pass for the answer to another request.
     """
-    saved = folder.table("plan")
-    if saved.exists():
-        log.info("Continuing with the plan saved in %s", saved.location)
-        return saved.read()
-    name = name or default_name(run_date or datetime.now(timezone.utc).date())
-    return plan_merge(entries, name, part_size)
-
-
-def announce(plan: DataFrame) -> int:
-    """Log how many tracks and parts a plan has, and return the number of parts."""
-    tracks, parts = plan.agg(F.count("*"), F.coalesce(F.max("part_no"), F.lit(0))).first()
-    log.info("The merged library has %d tracks in %d part(s)", tracks, parts)
-    return parts
-
-
-def deliver(folder: OutputFolder, plan: DataFrame, notes: DataFrame | None = None) -> Delivery:
+    if plan := saved_plan(folder):
+        differing = [k for k, value in request.given().items() if plan.settings.get(k) != value]
+        if differing and _finished_parts(folder) >= plan.part_count:
+            raise FileExistsError(
+                f"{folder.location} holds a finished merge with other {', '.join(differing)}; "
+                "merge into a new folder, or update this one"
+            )
+        log.log(logging.WARNING if differing else logging.INFO, "Continuing with the saved plan")
+        return plan
+
+    run_date = request.run_date or datetime.now(timezone.utc).date()
+    settings = {
+        "name": parts.default_name(run_date),
+        "description": parts.default_description(run_date),
+        "public": False,
+        **request._replace(run_date=run_date).given(),
+    }
+    library = parts.sorted_library(entries)
+    if save:
+        return Plan(number_ranges(_save(folder, library, settings)), settings)
+    library = materialize(library, "library")
+    return Plan(number_ranges(library), settings, unsaved=library)
+
+
+def announce(plan: Plan) -> None:
+    """Log how many tracks and parts a plan has."""
+    log.info("The merged library has %d tracks in %d part(s)", plan.library.total, plan.part_count)
+
+
+def deliver(folder: OutputFolder, plan: Plan, notes: DataFrame | None = None) -> Delivery:
     """Write the batches that neither the folder nor other ``notes`` account for, part by part."""
-    parts = announce(plan)
-    if not folder.table("plan").exists():
-        plan = folder.table("plan").replace(plan)
+    if plan.unsaved is not None:
+        _save(folder, plan.unsaved, plan.settings)
+    if not folder.table("parts").exists():
+        folder.table("parts").replace(plan.parts)
     batch_table = folder.table("batches", delivery.BATCHES)
     note_table = folder.table("progress", schemas.PROGRESS_NOTES)
     own_notes, earlier_batches = note_table.read_or_empty(), batch_table.read_or_empty()
     all_notes = own_notes if notes is None else own_notes.unionByName(notes)
     progress = delivery.part_progress(all_notes, earlier_batches)
-    # Steps are noted in order, so every part up to the last one noted here is finished.
-    finished_parts = own_notes.agg(F.max("target_no")).first()[0] or 0
 
     written = [earlier_batches.limit(0)]
-    for first_part in range(finished_parts + 1, parts + 1, PARTS_PER_STEP):
+    for first_part in range(_finished_parts(folder) + 1, plan.part_count + 1, PARTS_PER_STEP):
         in_step = F.col("part_no").between(first_part, first_part + PARTS_PER_STEP - 1)
-        step, so_far = plan.where(in_step), progress.where(in_step)
+        step, so_far = plan.tracks.where(in_step), progress.where(in_step)
         pending = delivery.pending_batches(step, so_far)
         written.append(batch_table.append(pending, folder_per="part_no"))
         note_table.append(delivery.closing_notes(step, so_far, time_stamp()))
@@ -144,7 +217,7 @@ def dry_run_report(
 ) -> DataFrame:
     """Save as JSON what merging two playlists would do, and return its numbers."""
     report = preview.dry_run_report(read_entries(spark, entries), first, second)
-    saved = Table(spark, output, file_format=JSON_LINES).replace(
+    saved = Export(spark, output, JSON_LINES).replace(
         report.withColumn("generated_at", time_stamp())
     )
     return preview.flatten_dry_run(saved)
@@ -179,3 +252,14 @@ def merge_per_owner(
             lambda: folder.table("unowned_playlists").replace(unowned),
         )
     )
+
+
+def _save(folder: OutputFolder, library: DataFrame, settings: dict[str, Any]) -> DataFrame:
+    folder.note("settings").write(**settings)
+    return folder.table("plan").replace(library)
+
+
+def _finished_parts(folder: OutputFolder) -> int:
+    """Steps are noted in order, so every part up to the last one noted here is finished."""
+    notes = folder.table("progress", schemas.PROGRESS_NOTES)
+    return (notes.read().agg(F.max("target_no")).first()[0] or 0) if notes.exists() else 0

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.defaults import FIRST_PLAYLIST, QUERY_RUN_DATE, SECOND_PLAYLIST
+from trackloom.features.profile import MAIN_MEASURES
 from trackloom.library.catalog import stack_catalog
 from trackloom.models.estimates import TARGETS
 from trackloom.plans import (
@@ -18,7 +19,9 @@ from trackloom.plans import (
     merge,
     refresh,
     report,
+    shared_library,
     training,
+    update,
 )
 from trackloom.sources.folder import table_path
 from trackloom.sources.scratch import scratch_path
@@ -30,6 +33,12 @@ def load_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_playlists(spark, *locations).entries.drop("fetched_at")
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed playlist under its name, with its state and the entries and tracks it gave."""
+    known, *locations = _locations(spark, data_dir, "playlists", "manifest_lines", "playlist_pages")
+    return load.load_playlists(spark, *locations, playlists=known).report
+
+
 def resume_playlist_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of a stopped load, put together from checkpoint files and pages."""
     inputs = ("manifest_lines", "playlist_snapshots", "playlist_pages")
@@ -40,11 +49,11 @@ def resume_playlist_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unreadable page and unusable item, with the reason."""
     locations = _locations(spark, data_dir, "playlist_pages")
-    return load.quarantine_items(spark, *locations).drop("raw_text")
+    return load.quarantine_items(spark, *locations).drop("raw_text", "file")
 
 
 def append_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries per playlist before and after the raw items are appended to a copy of the table."""
+    """Entries per playlist before and after the raw items are appended to the stored ones."""
     tracks, raw_items, entry_table = _locations(spark, data_dir, "tracks", "raw_playlist_items")
     refresh.import_entries(spark, tracks, entry_table)
     return refresh.append_entries(spark, raw_items, entry_table)
@@ -56,6 +65,11 @@ def reload_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.reload_playlists(spark, *locations).changes
 
 
+def remove_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load of a playlist, with the earlier one that it copies if it was removed."""
+    return refresh.remove_double_loads(spark, *_locations(spark, data_dir, "tracks")).loads
+
+
 def materialize_raw_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table rebuilt from the archive of raw items."""
     locations = _locations(spark, data_dir, "raw_playlist_items")
@@ -74,6 +88,22 @@ def upsert_feature_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.upsert_feature_checkpoints(spark, *locations).features
 
 
+def materialize_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features in the checkpoint files, each with its answer's whole JSON."""
+    locations = _locations(spark, data_dir, "feature_checkpoints")
+    table = features.materialize_raw_features(spark, *locations).features
+    return table.select(
+        "track_id", "raw_json", "raw_keys", *MAIN_MEASURES, "key", "mode", "fetched_at"
+    )
+
+
+def shared_library_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight and sound of each playlist's tracks, from tables that all loaders share."""
+    inputs = ("audio_features", "playlist_pages", "raw_playlist_items", "feature_batches")
+    stored, *locations = _locations(spark, data_dir, *inputs)
+    return shared_library.shared_library_run(spark, *locations, starting_features=stored)
+
+
 def analyze_library(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of the full library report."""
     written = report.analyze_library(spark, *_locations(spark, data_dir, "tracks"))
@@ -105,6 +135,13 @@ def resume_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.withColumn("uris", F.array_join("uris", ","))
 
 
+def update_merged_library(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered library, continued by the tracks that only the raw items have."""
+    locations = _locations(spark, data_dir, "tracks", "raw_playlist_items")
+    options = {"run_date": QUERY_RUN_DATE, "go_ahead": True}
+    return update.update_merged_library(spark, *locations, **options).tracks
+
+
 def merge_per_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's playlists merged into a library of its own."""
     locations = _locations(spark, data_dir, "tracks", "playlists")
@@ -162,6 +199,11 @@ def estimate_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.select("id", "split", *TARGETS)
 
 
+def recommend_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten further tracks for every playlist, and whether each is the one held out from it."""
+    return training.recommend_tracks(spark, *_locations(spark, data_dir, "tracks")).suggestions
+
+
 def _locations(spark: SparkSession, data_dir: str, *tables: str) -> list[str]:
     """The locations of a job's input tables, followed by a new one for its output."""
     return [*(table_path(data_dir, table) for table in tables), scratch_path(spark, "job")]

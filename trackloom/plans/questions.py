@@ -13,12 +13,12 @@ from trackloom.weights.favorites import track_weights
 def run_sql(
     spark: SparkSession, entries: str, query: str, *, features: str | None = None
 ) -> DataFrame:
-    """Run a SQL query over the tables tracks and audio_features."""
+    """Run a SQL query, DESCRIBE or EXPLAIN over the tables tracks and audio_features."""
     return adhoc.run_sql(read_entries(spark, entries), _features_if_any(spark, features), query)
 
 
 def describe_tables(spark: SparkSession, entries: str, *, features: str | None = None) -> DataFrame:
-    """List the columns and types of the tables tracks and audio_features."""
+    """List the columns, types and nulls of the tables tracks and audio_features."""
     return adhoc.describe_tables(read_entries(spark, entries), _features_if_any(spark, features))
 
 

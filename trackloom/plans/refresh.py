@@ -1,5 +1,6 @@
 """Jobs that add to, refresh or rebuild an entry table."""
 
+import logging
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,14 +9,24 @@ from pyspark.sql import functions as F
 
 from trackloom.concurrency import run_together
 from trackloom.functions.dates import time_stamp
+from trackloom.ingest.double_loads import LOAD, find_double_loads
 from trackloom.ingest.items import raw_item_entries, typed_raw_items
-from trackloom.ingest.pages import page_headers, page_items, playlist_states, whole_playlist_entries
-from trackloom.ingest.refresh import append_report, replace_playlists, replacement_report
-from trackloom.sources import schemas
-from trackloom.sources.readers import read_entries, read_pages, read_records
+from trackloom.ingest.pages import (
+    page_headers,
+    page_items,
+    playlist_states,
+    rejects,
+    whole_playlist_entries,
+)
+from trackloom.ingest.refresh import append_report, replacement_report
+from trackloom.operators.skew import salted_join
+from trackloom.sources import files, schemas
+from trackloom.sources.readers import damaged_lines, read_entries, read_landed, read_pages
 from trackloom.sources.scratch import materialize
 from trackloom.sources.tables import OutputFolder, Table
 
+log = logging.getLogger(__name__)
+
 
 class Reload(NamedTuple):
     """The tables written by ``reload_playlists``."""
@@ -23,11 +34,25 @@ class Reload(NamedTuple):
     entries: DataFrame
     changes: DataFrame
     skipped_playlists: DataFrame
+    quarantine: DataFrame
+
+
+class Repair(NamedTuple):
+    """The tables written by ``remove_double_loads``."""
+
+    loads: DataFrame
+    entries: DataFrame
+    removed_entries: DataFrame
 
 
 def import_entries(spark: SparkSession, source: str, entry_table: str) -> DataFrame:
-    """Start an entry table, which other jobs can then change, from plain Parquet files."""
-    return Table(spark, entry_table).replace(read_entries(spark, source))
+    """Start an entry table, which other jobs can then change, from existing Parquet files.
+
+    The files are not copied, so they must stay where they are.
+    """
+    entries = read_entries(spark, source)
+    Table(spark, entry_table).start_from(source)
+    return entries
 
 
 def append_entries(
@@ -35,11 +60,15 @@ def append_entries(
 ) -> DataFrame:
     """Append an entry for every valid raw item, and count the result per playlist.
 
-    Nothing is deduplicated. The table is created if it is missing, unless no item is valid.
+    Nothing is deduplicated. The table is created if it is missing, unless no item is valid. Lines
+    that cannot be read are skipped with a warning.
     """
     table = Table(spark, entry_table, schemas.ENTRIES)
     stored = table.read_or_empty()
-    arrived = raw_item_entries(read_records(spark, raw_items, schemas.RAW_ITEMS))
+    landed = read_landed(spark, raw_items, schemas.RAW_ITEMS)
+    if damaged := damaged_lines(landed).first():
+        log.warning("Skipping damaged lines, such as one in %s", damaged.file)
+    arrived = raw_item_entries(landed)
     if not arrived.isEmpty():
         arrived = table.append(arrived.withColumn("fetched_at", time_stamp(fetched_at)))
     return append_report(stored, arrived)
@@ -55,29 +84,58 @@ def reload_playlists(
 ) -> Reload:
     """Replace the playlists that were fetched again in whole, and keep all others.
 
-    The refreshed table appears in one step, so no playlist is ever seen half replaced. To refresh
-    in place, give ``<output>/entries`` as ``entries``.
+    Only the fresh entries and the ids of their playlists are written, and both take effect in one
+    step, so no playlist is ever seen half replaced. ``<output>/entries`` goes on using the files of
+    ``entries`` for the rest. To refresh in place, give that same location as ``entries``.
     """
     folder = OutputFolder(spark, output)
     stored = read_entries(spark, entries)
     items = materialize(page_items(read_pages(spark, pages)), "page-items")
     states = materialize(playlist_states(page_headers(items)), "playlist-states")
     fresh = whole_playlist_entries(items, states).withColumn("fetched_at", time_stamp(fetched_at))
-    fresh = materialize(fresh, "fresh-entries")
 
     is_whole = F.col("state") == "whole"
     whole = states.where(is_whole).select(F.col("playlist_id").alias("playlist_source"))
-    return Reload(
-        *run_together(
-            spark,
-            lambda: folder.table("entries").replace(replace_playlists(stored, fresh, whole)),
-            lambda: folder.table("changes").replace(replacement_report(stored, fresh, whole)),
-            lambda: folder.table("skipped_playlists").replace(states.where(~is_whole)),
-        )
+    table = _continuing(folder, entries)
+    fresh = table.change(whole, fresh)
+    reports = run_together(
+        spark,
+        lambda: folder.table("changes").replace(replacement_report(stored, fresh, whole)),
+        lambda: folder.table("skipped_playlists").replace(states.where(~is_whole)),
+        lambda: folder.table("quarantine").replace(rejects(items)),
     )
+    return Reload(table.read(), *reports)
+
+
+def remove_double_loads(spark: SparkSession, entries: str, output: str) -> Repair:
+    """Remove every load of a playlist that merely repeats an earlier one, and keep all else.
+
+    The removed rows are set aside first. The repaired table ``<output>/entries`` goes on using the
+    files of ``entries``; to repair in place, give that same location as ``entries``.
+    """
+    folder = OutputFolder(spark, output)
+    stored = read_entries(spark, entries)
+    loads = folder.table("loads").replace(find_double_loads(stored))
+    copies = loads.where(F.col("copy_of").isNotNull()).select(LOAD)
+    removed = salted_join(stored, copies, LOAD, "left_semi").select(stored.columns)
+    removed = folder.table("removed_entries").replace(removed)
+    table = _continuing(folder, entries)
+    table.change(copies, stored.limit(0))
+    return Repair(loads, table.read(), removed)
 
 
 def materialize_raw_items(spark: SparkSession, raw_items: str, output: str) -> DataFrame:
-    """Rebuild the typed table of all archived items, each row with its untouched JSON."""
-    archive = read_records(spark, raw_items, schemas.RAW_ITEMS)
+    """Rebuild the typed table of all archived items, each row with its untouched JSON.
+
+    Nothing is dropped: a line that cannot be read gives a row with only its text, as ``raw_json``.
+    """
+    archive = read_landed(spark, raw_items, schemas.RAW_ITEMS)
+    archive = archive.withColumn("raw_json", F.coalesce("raw_json", "damaged_text"))
     return Table(spark, output).replace(typed_raw_items(archive))
+
+
+def _continuing(folder: OutputFolder, entries: str) -> Table:
+    table = folder.table("entries", schemas.ENTRIES)
+    if files.qualified(folder.spark, entries) != files.qualified(folder.spark, table.location):
+        table.start_from(entries)
+    return table

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.concurrency import run_together
+from trackloom.entries import weigh
 from trackloom.library.artists import artist_counts
 from trackloom.library.releases import release_years
-from trackloom.library.summary import library_stats, source_summary
+from trackloom.library.summary import library_stats, source_counts, source_summary
 from trackloom.overlap.tracks import overlap_degree, shared_tracks, track_reach
 from trackloom.sources.readers import read_entries
 from trackloom.sources.scratch import materialize
@@ -19,6 +20,18 @@ from trackloom.weights.favorites import duplicated_tracks
 
 log = logging.getLogger(__name__)
 
+# All that the sections on the library as a whole need to know of a track.
+_PROFILED = (
+    "id",
+    "artist",
+    "artist_id",
+    "album_id",
+    "release_date",
+    "duration_ms",
+    "popularity",
+    "explicit",
+)
+
 
 class LibraryReport(NamedTuple):
     """The sections written by ``analyze_library``."""
@@ -33,18 +46,26 @@ class LibraryReport(NamedTuple):
 
 
 def analyze_library(spark: SparkSession, entries: str, output: str) -> LibraryReport:
-    """Write the seven sections of the library report in full, and state what a merge would save."""
+    """Write the seven sections of the library report in full, and state what a merge would save.
+
+    The entries are read three times, for three aggregates that all sections are derived from.
+    """
     folder = OutputFolder(spark, output)
     library = read_entries(spark, entries)
-    reach = materialize(track_reach(library), "track-reach")
+    reach, variants, playlists = run_together(
+        spark,
+        lambda: materialize(track_reach(library), "track-reach"),
+        lambda: materialize(weigh(library, *_PROFILED), "variants"),
+        lambda: materialize(source_counts(library), "playlist-counts"),
+    )
     sections = {
-        "source_summary": lambda: source_summary(library),
-        "library_stats": lambda: library_stats(library),
-        "overlap_degree": lambda: overlap_degree(reach, library),
+        "source_summary": lambda: source_summary(variants, playlists),
+        "library_stats": lambda: library_stats(variants),
+        "overlap_degree": lambda: overlap_degree(reach, playlists),
         "shared_tracks": lambda: shared_tracks(reach),
         "duplicated_tracks": lambda: duplicated_tracks(reach),
-        "artist_counts": lambda: artist_counts(library),
-        "release_years": lambda: release_years(library),
+        "artist_counts": lambda: artist_counts(variants),
+        "release_years": lambda: release_years(variants),
     }
 
     def write(name: str) -> DataFrame:

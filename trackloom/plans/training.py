@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.concurrency import run_together
-from trackloom.models import estimates, favorites, moods
+from trackloom.models import estimates, favorites, moods, recommendations
 from trackloom.sources import schemas
 from trackloom.sources.formats import JSON_LINES
 from trackloom.sources.readers import read_entries, read_features, read_records
@@ -36,6 +36,13 @@ class Estimates(NamedTuple):
     errors: DataFrame
 
 
+class Recommendations(NamedTuple):
+    """The tables written by ``recommend_tracks``."""
+
+    suggestions: DataFrame
+    quality: DataFrame
+
+
 def learn_mood_clusters(
     spark: SparkSession, features: str, output: str, *, clusters: int = 8
 ) -> MoodMap:
@@ -92,3 +99,25 @@ def estimate_missing_features(
     )
     errors = estimates.holdout_errors(written, measured)
     return Estimates(written, folder.export("errors", JSON_LINES).replace(errors))
+
+
+def recommend_tracks(
+    spark: SparkSession, entries: str, output: str, *, per_playlist: int = 10
+) -> Recommendations:
+    """Suggest further tracks for every playlist, in a table of their own, and report the hit rate.
+
+    The newest track of each playlist with five or more is held out. Suggesting it is a hit.
+    """
+    folder, placement = OutputFolder(spark, output), recommendations.PLACEMENT
+    placed = materialize(recommendations.placements(read_entries(spark, entries)), "placements")
+    held_out = materialize(recommendations.newest_tracks(placed), "held-out")
+    training = materialize(placed.join(held_out, placement, "left_anti"), "training")
+    judged = (
+        recommendations.suggest(training, per_playlist)
+        .join(held_out.withColumn("is_hit", F.lit(True)), placement, "left")
+        .select("playlist_source", "rank", "id", "is_hit")
+        .fillna(False)
+    )
+    suggestions = folder.table("suggestions").replace(judged)
+    quality = recommendations.hit_rate(suggestions, held_out)
+    return Recommendations(suggestions, folder.export("quality", JSON_LINES).replace(quality))

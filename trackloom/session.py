@@ -2,13 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 _SETTINGS = {
     "spark.ui.enabled": "false",
-    # Streams hold state for every track, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

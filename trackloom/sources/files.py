@@ -1,5 +1,8 @@
 """The few file system calls that jobs need, on whatever storage Spark itself can reach."""
 
+import posixpath
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -52,15 +55,64 @@ def listing_options(spark: SparkSession, location: str) -> dict[str, bool]:
 
     By itself Spark passes over subfolders in silence, unless they are named ``column=value``.
     """
-    file_system, path = _resolve(spark, location)
-    root = file_system.makeQualified(path).toString()
-    below_root = (first_data_file(spark, location) or "").removeprefix(root)
+    below_root = (first_data_file(spark, location) or "").removeprefix(qualified(spark, location))
     return {"recursiveFileLookup": "=" not in below_root}
 
 
-def uri_of(spark: SparkSession, location: str) -> str:
+def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme and full path, which means the same on every machine."""
     file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def signature(spark: SparkSession, location: str) -> str:
+    """Text that changes when files land at the location: where it is, and how much it holds."""
+    if not exists(spark, location):
+        raise FileNotFoundError(f"There is nothing at {location}")
+    file_system, path = _resolve(spark, location)
+    held, status = file_system.getContentSummary(path), file_system.getFileStatus(path)
+    modified = status.getModificationTime() if status.isFile() else 0
+    return f"{qualified(spark, location)} {held.getFileCount()} {held.getLength()} {modified}"
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small file."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that does not exist yet."""
+    file_system, path = _resolve(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def unfinished_name(location: str) -> str:
+    """An unused location beside this one that readers pass over, to write to before a ``move``."""
+    return posixpath.join(posixpath.dirname(location), f"_unfinished-{uuid.uuid4().hex}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, path = _resolve(spark, target)
+    if file_system.exists(path):
+        raise FileExistsError(target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def uri_of(spark: SparkSession, location: str) -> str:
+    """The ``qualified`` location, escaped as a URI."""
+    file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 

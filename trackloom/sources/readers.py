@@ -5,21 +5,31 @@ in the form in which it was saved, as each reader describes. A missing location
 """
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from trackloom.sources import files, schemas
-from trackloom.sources.tables import Table
+from trackloom.sources.exports import Note
+from trackloom.sources.tables import Table, folder_of_file, version_of_file
+
+# A micro-batch takes this much of a backlog, so that a stop loses only a few minutes of work.
+BATCH_BYTES_PER_CORE = 256 << 20
+
+_LENIENT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "damaged_text"}
 
 
 def read_entries(spark: SparkSession, location: str) -> DataFrame:
-    """An entry table."""
+    """An entry table, whichever jobs and streams have written it. Any other table is refused."""
+    _require_columns(spark, location, "id", "playlist_source")
     return Table(spark, location, schemas.ENTRIES).read()
 
 
 def read_features(spark: SparkSession, location: str) -> DataFrame:
-    """A feature table."""
+    """A feature table, whichever jobs and streams have written it. Any other table is refused."""
+    _require_columns(spark, location, "track_id")
     return Table(spark, location, schemas.FEATURES).read()
 
 
@@ -36,28 +46,49 @@ def read_manifest(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """Pages, raw items, feature batches or any other records: JSON, one record per line.
-
-    A field that holds a response, such as a page's ``body``, may be nested JSON or JSON text.
-    """
+    """Records that a job cannot do without: JSON, one per line. A damaged line is an error."""
     if landed_format(spark, location) == "parquet":
         return Table(spark, location, schema).read()
     reader = spark.read.schema(schema).options(**files.listing_options(spark, location))
     return reader.json(location, mode="FAILFAST")
 
 
+def read_landed(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Pages, raw items or feature batches: JSON, one record per line.
+
+    A field that holds a response, such as a page's ``body``, may be nested JSON or JSON text. A
+    line that cannot be read gives a row of nulls with its ``damaged_text`` and ``damaged_file``.
+    """
+    if landed_format(spark, location) == "parquet":
+        return _undamaged(Table(spark, location, schema).read())
+    reader = spark.read.schema(f"{schema}, damaged_text STRING")
+    listing = files.listing_options(spark, location)
+    return _mark_damage(reader.options(**_LENIENT, **listing).json(location))
+
+
+def damaged_lines(landed: DataFrame) -> DataFrame:
+    """The lines that ``read_landed`` could not read: their ``file``, ``reason``, ``raw_text``."""
+    record = F.struct(*landed.drop("damaged_text", "damaged_file").columns)
+    # Spark parses only the fields that a query uses, and a line can be damaged in any of them.
+    is_damaged = F.col("damaged_text").isNotNull() & (F.to_json(record) == "{}")
+    return landed.where(is_damaged).select(
+        F.col("damaged_file").alias("file"),
+        F.lit("damaged_line").alias("reason"),
+        F.col("damaged_text").alias("raw_text"),
+    )
+
+
 def read_pages(spark: SparkSession, location: str) -> DataFrame:
-    """Pages: records as in ``read_records``, or one JSON file per response.
+    """Pages: records as in ``read_landed``, or one JSON file per response.
 
     Such files lie in folders ``playlist_id=<id>/page_offset=<offset>``, under any name, and are
     dated by when they were last modified.
     """
     if not _holds_response_files(spark, location):
-        return read_records(spark, location, schemas.PAGES)
+        return read_landed(spark, location, schemas.PAGES)
     reader = spark.read.schema("body STRING, playlist_id STRING, page_offset BIGINT")
-    return reader.text(location, wholetext=True).withColumns(
-        {"page_id": _file_id(), "fetched_at": _file_time()}
-    )
+    responses = reader.text(location, wholetext=True)
+    return _undamaged(responses.withColumns({"page_id": _file_id(), "fetched_at": _file_time()}))
 
 
 def read_snapshots(spark: SparkSession, location: str) -> DataFrame:
@@ -78,23 +109,61 @@ def read_feature_checkpoints(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def stream_records(
-    spark: SparkSession, location: str, schema: str, files_per_batch: int | None = None
+def stream_landed(
+    spark: SparkSession,
+    location: str,
+    schema: str,
+    file_format: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The records of ``read_records`` as a stream of the files that land at the location."""
-    file_format = landed_format(spark, location)
-    if file_format is None:
-        raise FileNotFoundError(f"Nothing has landed at {location} yet, so its format is unknown")
+    """The rows of ``read_landed`` as a stream of the files that land at the location.
+
+    ``file_format`` is ``json`` or ``parquet``. It is only needed while nothing has landed.
+    """
+    file_format = landed_format(spark, location) or file_format
+    if file_format not in ("json", "parquet"):
+        raise FileNotFoundError(f"Nothing has landed at {location} yet, so name its file format")
     if Table(spark, location).exists() or _holds_response_files(spark, location):
         raise ValueError(f"A stream needs a landing folder of records, and {location} is none")
-    reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(mode="FAILFAST", **files.listing_options(spark, location))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_file(spark, location):
-        # A file stream takes a folder or a pattern, so name the file by a pattern.
-        location = f"{location[:-1]}[{location[-1]}]"
-    return reader.load(location)
+    if file_format == "parquet":
+        return _undamaged(_stream_files(spark, location, schema, files_per_batch))
+    lenient_schema = f"{schema}, damaged_text STRING"
+    return _mark_damage(_stream_files(spark, location, lenient_schema, files_per_batch, "json"))
+
+
+def stream_entries(
+    spark: SparkSession,
+    location: str,
+    followed: Note,
+    file_format: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """The entries that land in a folder, or those of an entry table and all that is appended to it.
+
+    A stream cannot take rows back. It therefore fails, rather than count any twice, once the table
+    is replaced or loses rows. ``followed`` remembers which full write it started from.
+    """
+    table = Table(spark, location)
+    if not table.exists():
+        landed = stream_landed(spark, location, schemas.ENTRIES, file_format, files_per_batch)
+        return landed.where(F.col("id").isNotNull())
+
+    growth = table.growth()
+    rewritten = f"{location} was rewritten; follow it from a new output folder"
+    if followed.read() is None:
+        followed.write(version=growth.base_version)
+    if followed.read()["version"] != growth.base_version:
+        raise ValueError(rewritten)
+    is_later = version_of_file() > growth.base_version
+    is_rewrite = is_later & ~folder_of_file().contains("-added")
+    later = (
+        _stream_reader(spark, schemas.ENTRIES, files_per_batch)
+        .parquet(growth.later_pattern)
+        .where(is_later)
+        .withColumn("id", F.when(is_rewrite, F.raise_error(rewritten)).otherwise(F.col("id")))
+    )
+    base = (_stream_files(spark, path, schemas.ENTRIES, files_per_batch) for path in growth.base)
+    return reduce(DataFrame.unionByName, base, later)
 
 
 def landed_format(spark: SparkSession, location: str) -> str | None:
@@ -107,6 +176,51 @@ def landed_format(spark: SparkSession, location: str) -> str | None:
     return "json" if name else None
 
 
+def _require_columns(spark: SparkSession, location: str, *columns: str) -> None:
+    """Under a declared schema, Spark would read a missing column as nulls without a word."""
+    if files.first_data_file(spark, location):
+        if lacking := set(columns) - set(Table(spark, location).read().columns):
+            raise ValueError(f"The table at {location} lacks {', '.join(sorted(lacking))}")
+
+
+def _mark_damage(records: DataFrame) -> DataFrame:
+    is_sound = F.col("damaged_text").isNull()
+    fields = {name: F.when(is_sound, F.col(name)) for name in records.drop("damaged_text").columns}
+    return records.withColumns(
+        {**fields, "damaged_file": F.when(~is_sound, F.col("_metadata.file_path"))}
+    )
+
+
+def _undamaged(records: DataFrame) -> DataFrame:
+    nothing = F.lit(None).cast("string")
+    return records.withColumns({"damaged_text": nothing, "damaged_file": nothing})
+
+
+def _stream_files(
+    spark: SparkSession,
+    location: str,
+    schema: str,
+    files_per_batch: int | None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    reader = _stream_reader(spark, schema, files_per_batch).format(file_format)
+    reader = reader.options(**_LENIENT, **files.listing_options(spark, location))
+    if files.is_file(spark, location):
+        # A file stream takes a folder or a pattern, so name the file by a pattern.
+        location = f"{location[:-1]}[{location[-1]}]"
+    return reader.load(location)
+
+
+def _stream_reader(
+    spark: SparkSession, schema: str, files_per_batch: int | None
+) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+
+
 def _holds_response_files(spark: SparkSession, location: str) -> bool:
     path = files.first_data_file(spark, location) or ""
     return re.search(r"playlist_id=[^/]*/page_offset=\d+/[^/]*\.json$", path) is not None

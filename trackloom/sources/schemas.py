@@ -24,6 +24,9 @@ ITEM_FIELDS = """
 
 ENTRIES = f"{ITEM_FIELDS}, playlist_source STRING, fetched_at TIMESTAMP_NTZ"
 
+# Entries that were loaded from pages also keep their position, by which a newer page replaces them.
+STORED_ENTRIES = f"{ENTRIES}, position BIGINT"
+
 # What the service measures of a track's sound.
 MEASURES = {
     "danceability": "DOUBLE",
@@ -44,6 +47,9 @@ MEASURE_FIELDS = ", ".join(f"{name} {data_type}" for name, data_type in MEASURES
 
 FEATURES = f"track_id STRING, {MEASURE_FIELDS}, fetched_at TIMESTAMP_NTZ"
 
+# Features that a stream has stored also keep which answer they were, so that no older one wins.
+STORED_FEATURES = f"{FEATURES}, batch_id BIGINT, answer_no INT"
+
 FEATURE_BATCHES = f"""
     batch_id BIGINT, fetched_at TIMESTAMP_NTZ, http_status INT, ids ARRAY<STRING>,
     audio_features ARRAY<STRUCT<id STRING, {MEASURE_FIELDS}>>

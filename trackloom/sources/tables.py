@@ -1,26 +1,42 @@
-"""Output tables that a stopped job never leaves half written.
+"""Parquet tables that a stopped job never leaves half written, shared by batch jobs and streams.
 
-Plain files cannot be replaced atomically, so each write goes to a new numbered folder::
+Plain files cannot be changed atomically, so each write goes to a new numbered folder::
 
-    entries/v00000001-full/     superseded
-    entries/v00000002-full/     the table is this one ...
-    entries/v00000003-added/    ... and this one
-    entries/v00000004-full/     has no _SUCCESS file, so it does not count
+    entries/v00000001-full/        superseded
+    entries/v00000002-full/        the table is these rows ...
+    entries/v00000003-added/       ... and these ...
+    entries/v00000004-retired.id/  ... less those with one of these keys ...
+    entries/v00000004-changed/     ... and these
+    entries/v00000005-full/        has no _SUCCESS file, so it does not count
 
-Nothing is ever overwritten or removed. A job may therefore read the table it is replacing, and
-readers keep the version they opened. A table takes one writer at a time.
+A table may also begin as a link to rows that are stored elsewhere. Nothing is ever overwritten or
+removed, so a job may read the table it is changing, and readers keep the version they opened. A
+table takes one writer at a time.
 """
 
 import posixpath
+import re
+from collections import defaultdict
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trackloom.sources import files
-from trackloom.sources.formats import PARQUET, FileFormat
+from trackloom.sources.exports import Export, Note
+from trackloom.sources.formats import FileFormat
 
-_FULL, _ADDED = "full", "added"
+# Kinds of folders that hold rows.
+_WRITES = _FULL, _LINKED, _ADDED, _CHANGED = "full", "linked", "added", "changed"
+# What a change retires: a folder of keys, or an empty file that stands for its own rows' keys.
+_KEYS = _RETIRED, _UPSERTED = "retired", "upserted"
+_VERSION_NAME = rf"v(\d{{8}})-({'|'.join(_WRITES + _KEYS)})(?:\.(.+))?"
+
+# After how many small writes compaction is considered, and how many make it due in any case.
+WRITES_PER_CHECK = 16
+MAX_WRITES = 1_024
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -28,83 +44,233 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+class Version(NamedTuple):
+    """A numbered folder. ``tag`` is the label of a write, or the columns of retired keys."""
+
+    number: int
+    kind: str
+    tag: str | None
+    folder: str
+
+
+class Growth(NamedTuple):
+    """Where the files of a table lie that has only grown since it was last written in full."""
+
+    base: list[str]
+    later_pattern: str
+    base_version: int
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table at ``location``. A plain file or folder of files can be read too, but not written."""
+    """A table at ``location``. A plain file or folder of files can be read too, but not written.
+
+    A write may carry a ``label``, by which ``has_write`` tells a restarted job that it was done.
+    """
 
     spark: SparkSession
     location: str
     schema: StructType | str | None = None
-    file_format: FileFormat = PARQUET
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self.current_folders())
+        return bool(self._current())
+
+    def has_write(self, label: str) -> bool:
+        """Whether a write with this label was ever completed."""
+        return any(self._is_complete(v) for v in self._versions() if v.tag == label)
 
     def current_folders(self) -> list[str]:
-        """The folders that make up the table: the last full write and all appends since."""
-        folders = []
-        for version in reversed(self._versions()):
-            folder = f"{self.location}/{version}"
-            if files.exists(self.spark, f"{folder}/_SUCCESS"):
-                folders.insert(0, folder)
-                if version.endswith(_FULL):
-                    break
-        return folders
-
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the DataFrame."""
-        folders = self.current_folders()
-        if folders:
-            return self._read_folders(folders, self.schema)
-        if self._versions() or not files.exists(self.spark, self.location):
-            raise FileNotFoundError(f"There is no table at {self.location}")
-        listing = files.listing_options(self.spark, self.location)
-        return self._reader(self.schema).load(self.location, **listing)
+        """The folders of the last full write and of all writes since."""
+        return [version.folder for version in self._current()]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders before the last full write, which new readers no longer need."""
+        first_needed = min((version.number for version in self._current()), default=0)
+        return [version.folder for version in self._versions() if version.number < first_needed]
+
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The rows as of now, or as of a version; later writes do not change the DataFrame."""
+        versions = self._current(up_to)
+        if not versions:
+            if self._versions() or not files.exists(self.spark, self.location):
+                raise FileNotFoundError(f"There is no table at {self.location}")
+            listing = files.listing_options(self.spark, self.location)
+            return self._reader(self.schema).load(self.location, **listing)
+
+        retirements = self._retirements(versions)
+        if len(versions) == 1:
+            return self._read_first(versions[0], self.schema)
+        wanted = self._read_first(versions[0], self.schema).schema
+        keys = {field.name: field for retired in retirements for field in retired.schema[:-1]}
+        schema = StructType([*wanted, *(keys[name] for name in keys if name not in wanted.names)])
+        rows = self._read_first(versions[0], schema).withColumn("_version", F.lit(0))
+        later = self._read_folders(versions[1:], schema).withColumn("_version", version_of_file())
+        rows = rows.unionByName(later)
+        # Stored keys are joined as they are, so Spark can broadcast them or split a hot one.
+        for retired in retirements:
+            same_key = [F.col(name) == F.col(f"_retired.{name}") for name in retired.columns[:-1]]
+            is_earlier = F.col("_version") < F.col("_retired._version")
+            keyed = retired.select(F.struct("*").alias("_retired"))
+            rows = rows.join(keyed, [*same_key, is_earlier], "left_anti")
+        return rows.select(wanted.names)
 
     def read_or_empty(self) -> DataFrame:
         """As ``read``, but a table that has not been written yet has no rows."""
         return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
+    def growth(self, up_to: int | None = None) -> Growth:
+        """What a stream must read to follow the table. Rows that were taken back cannot be."""
+        first, *later = self._current(up_to)
+        if any(version.kind != _ADDED for version in later):
+            raise ValueError(f"Rows of {self.location} were replaced; compact it first")
+        base = [first.folder]
+        if first.kind == _LINKED:
+            source, version = self._link(first)
+            base = source.growth(version).base if version else [source.location]
+        if up_to:
+            base += [version.folder for version in later]
+        kinds = ",".join([_FULL, _ADDED, _CHANGED, _RETIRED])
+        return Growth(base, f"{self.location}/v*-{{{kinds}}}*", first.number)
+
+    def start_from(self, source: str) -> None:
+        """Begin as the rows that are now at ``source``. They are not copied, and must stay."""
+        if not files.exists(self.spark, source):
+            raise FileNotFoundError(f"There is no table at {source}")
+        version = max((v.number for v in Table(self.spark, source)._current()), default=None)
+        folder = self._next(_LINKED).folder
+        Note(self.spark, folder).write(source=files.qualified(self.spark, source), version=version)
+        files.write_text(self.spark, f"{folder}/_SUCCESS", "")
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content, and return them as read back from storage."""
-        return self._write(rows, _FULL)
+        return self._write(rows, self._next(_FULL))
 
-    def append(self, rows: DataFrame, folder_per: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, folder_per: str | None = None, label: str | None = None
+    ) -> DataFrame:
         """Add ``rows``, creating the table if need be, and return them as read back from storage.
 
         With ``folder_per``, the rows of each value of that column get a folder of their own.
         """
-        return self._write(rows, _ADDED, folder_per)
+        return self._write(rows, self._next(_ADDED, label), folder_per)
 
-    def _write(self, rows: DataFrame, kind: str, folder_per: str | None = None) -> DataFrame:
-        folder = f"{self.location}/v{self._next_number():08d}-{kind}"
+    def change(self, retired: DataFrame, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """In one step, drop the stored rows with one of the ``retired`` keys and add ``rows``.
+
+        Only the keys and the new rows are written. Returns those rows as read back from storage.
+        """
+        keys = self._next(_RETIRED, ".".join(retired.columns))
+        if not self.exists() or self._write(retired, keys).isEmpty():
+            return self.append(rows, label=label)
+        return self._write(rows, self._version(keys.number, _CHANGED, label))
+
+    def upsert(self, key: str, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """``change`` the table so that ``rows`` replace the stored ones with the same key."""
+        if not self.exists():
+            return self.append(rows, label=label)
+        keys = self._next(_UPSERTED, key)
+        files.write_text(self.spark, keys.folder, "")
+        return self._write(rows, self._version(keys.number, _CHANGED, label))
+
+    def compact(self) -> DataFrame:
+        """Rewrite the table as one folder, which spares readers the retired rows."""
+        return self.replace(self.read())
+
+    def compact_if_due(self) -> None:
+        """Once small writes add up to the table's size, a rewrite costs at most twice as much."""
+        first, *later = self._current()
+        if not later or len(later) % WRITES_PER_CHECK:
+            return
+        base = self._link(first)[0].location if first.kind == _LINKED else first.folder
+        written = sum(files.size_in_bytes(self.spark, version.folder) for version in later)
+        if len(later) >= MAX_WRITES or written >= files.size_in_bytes(self.spark, base):
+            self.compact()
+
+    def _retirements(self, versions: list[Version]) -> list[DataFrame]:
+        """For each key that changes have used, its retired values with their ``_version``."""
+        changes = {version.number: version for version in versions if version.kind == _CHANGED}
+        by_key = defaultdict(list)
+        for keys in self._versions():
+            if keys.kind in _KEYS and keys.number in changes:
+                by_key[keys.tag].append(keys if keys.kind == _RETIRED else changes[keys.number])
+        return [
+            self._read_folders(folders, None).select(
+                *key.split("."), version_of_file().alias("_version")
+            )
+            for key, folders in by_key.items()
+        ]
+
+    def _read_first(self, version: Version, schema: StructType | str | None) -> DataFrame:
+        if version.kind != _LINKED:
+            return self._read_folders([version], schema)
+        source, source_version = self._link(version)
+        return Table(self.spark, source.location, schema).read(source_version)
+
+    def _write(self, rows: DataFrame, version: Version, folder_per: str | None = None) -> DataFrame:
         writer = rows.write
         if folder_per:
             writer = rows.withColumn("part", rows[folder_per]).write.partitionBy("part")
-        writer = writer.format(self.file_format.name).options(**self.file_format.options)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
-        return self._read_folders([folder], rows.schema)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if version.kind == _ADDED:
+            # A stream does not wait for _SUCCESS, so appended files appear all at once.
+            unfinished = files.unfinished_name(version.folder)
+            writer.parquet(unfinished)
+            files.move(self.spark, unfinished, version.folder)
+        else:
+            writer.parquet(version.folder)
+        return self._read_folders([version], rows.schema)
+
+    def _current(self, up_to: int | None = None) -> list[Version]:
+        current = []
+        for version in reversed(self._versions()):
+            if version.number <= (up_to or version.number) and self._is_complete(version):
+                current.insert(0, version)
+                if version.kind in (_FULL, _LINKED):
+                    break
+        return current
 
-    def _next_number(self) -> int:
+    def _is_complete(self, version: Version) -> bool:
+        return version.kind in _WRITES and files.exists(self.spark, f"{version.folder}/_SUCCESS")
+
+    def _link(self, version: Version) -> tuple["Table", int | None]:
+        link = Note(self.spark, version.folder).read()
+        return Table(self.spark, link["source"]), link["version"]
+
+    def _next(self, kind: str, tag: str | None = None) -> Version:
         versions = self._versions()
-        if versions:
-            return int(versions[-1][1:].partition("-")[0]) + 1
-        if files.first_data_file(self.spark, self.location):
+        if not versions and files.first_data_file(self.spark, self.location):
             raise FileExistsError(f"{self.location} holds plain files; write to another location")
-        return 1
+        return self._version(versions[-1].number + 1 if versions else 1, kind, tag)
 
-    def _versions(self) -> list[str]:
-        return files.child_names(self.spark, self.location, f"v[0-9]*-{{{_FULL},{_ADDED}}}")
+    def _version(self, number: int, kind: str, tag: str | None) -> Version:
+        name = f"v{number:08d}-{kind}" + (f".{tag}" if tag else "")
+        return Version(number, kind, tag, f"{self.location}/{name}")
 
-    def _read_folders(self, folders: list[str], schema: StructType | str | None) -> DataFrame:
+    def _versions(self) -> list[Version]:
+        names = files.child_names(self.spark, self.location, "v[0-9]*")
+        matches = filter(None, (re.fullmatch(_VERSION_NAME, name) for name in names))
+        return [self._version(int(match[1]), match[2], match[3]) for match in matches]
+
+    def _read_folders(self, versions: list[Version], schema: StructType | str | None) -> DataFrame:
+        folders = [version.folder for version in versions]
         return self._reader(schema).option("recursiveFileLookup", True).load(folders)
 
     def _reader(self, schema: StructType | str | None) -> DataFrameReader:
-        reader = self.spark.read.format(self.file_format.name).options(**self.file_format.options)
+        reader = self.spark.read.format("parquet")
         return reader.schema(schema) if schema else reader
 
 
+def folder_of_file() -> Column:
+    """The name of the folder that a scanned row comes from."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+
+
+def version_of_file() -> Column:
+    """The number of the version that a scanned row comes from."""
+    return F.substring(folder_of_file(), 2, 8).try_cast("int")
+
+
 @dataclass(frozen=True)
 class OutputFolder:
     """The folder in which a job keeps its tables, one subfolder each."""
@@ -120,6 +286,10 @@ class OutputFolder:
         """A Parquet table, for other jobs to read."""
         return Table(self.spark, self.path(name), schema)
 
-    def export(self, name: str, file_format: FileFormat) -> Table:
-        """A table in another format, for people and other tools to read."""
-        return Table(self.spark, self.path(name), file_format=file_format)
+    def export(self, name: str, file_format: FileFormat) -> Export:
+        """Plain files in another format, for people and other tools to read."""
+        return Export(self.spark, self.path(name), file_format)
+
+    def note(self, name: str) -> Note:
+        """A few values that a job remembers from one run to the next."""
+        return Note(self.spark, self.path(name))

@@ -1,15 +1,13 @@
 """Keeping the feature table current from a stream of feature responses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackloom.features.responses import FEATURE_COLUMNS, batch_answers, latest_answers
 from trackloom.sources import schemas
-from trackloom.sources.readers import read_features, stream_records
+from trackloom.sources.readers import damaged_lines, stream_landed
 from trackloom.sources.tables import OutputFolder
-from trackloom.streaming.live_table import LiveTable
-from trackloom.streaming.runner import run_stream
-
-_ANSWERS = f"{schemas.FEATURES}, batch_id BIGINT, answer_no INT"
+from trackloom.streaming.runner import append_once, run_stream, upsert_once
 
 
 def stream_feature_upsert(
@@ -18,26 +16,37 @@ def stream_feature_upsert(
     output: str,
     *,
     starting_features: str | None = None,
+    file_format: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Store the responses that have not been stored yet, and return the feature table.
 
-    A track's newest answer wins, whenever it arrives. The first run starts the table from
-    ``starting_features``, whose rows give way to any answer.
+    The table is ``<output>/features``, which any job can read. A track's newest answer wins,
+    whenever it arrives. The first run starts the table from ``starting_features``, whose rows give
+    way to any answer. Lines that cannot be read go to ``damaged_batches``.
     """
-    features = _features(spark, output)
-    if starting_features and not features.table.exists():
-        features.table.replace(read_features(spark, starting_features))
-    landed = stream_records(spark, batches, schemas.FEATURE_BATCHES, files_per_batch)
-    run_stream(batch_answers(landed), features.upsert, output, poll_seconds)
-    return streamed_features(spark, output)
-
-
-def streamed_features(spark: SparkSession, output: str) -> DataFrame:
-    """The feature table that ``stream_feature_upsert`` keeps in ``output``."""
-    return _features(spark, output).read().select(*FEATURE_COLUMNS)
-
-
-def _features(spark: SparkSession, output: str) -> LiveTable:
-    return LiveTable(OutputFolder(spark, output).table("features", _ANSWERS), latest_answers)
+    folder = OutputFolder(spark, output)
+    features = folder.table("features", schemas.STORED_FEATURES)
+    if starting_features and not features.exists():
+        features.start_from(starting_features)
+
+    def store(landed: DataFrame, label: str) -> None:
+        if not damaged_lines(landed).isEmpty():
+            append_once(folder.table("damaged_batches"), damaged_lines(landed), label)
+        answers = latest_answers(batch_answers(landed))
+        upsert_once(
+            features, "track_id", _unless_outdated(answers, features.read_or_empty()), label
+        )
+
+    stream = stream_landed(spark, batches, schemas.FEATURE_BATCHES, file_format, files_per_batch)
+    run_stream(stream, store, folder.path("checkpoints/features"), poll_seconds)
+    return features.read_or_empty().select(*FEATURE_COLUMNS)
+
+
+def _unless_outdated(answers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Reads four narrow columns of the stored rows that came from answers."""
+    stamp = F.struct("fetched_at", "batch_id", "answer_no")
+    stamps = stored.where(F.col("batch_id").isNotNull()).select("track_id", stamp.alias("stored"))
+    is_newer = F.col("stored").isNull() | (stamp > F.col("stored"))
+    return answers.join(stamps, "track_id", "left").where(is_newer).drop("stored")

@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackloom.defaults import PAGE_SIZE
+from trackloom.functions.numbers import floor_div
 from trackloom.ingest.pages import as_entries, current_items, page_items, rejects
-from trackloom.operators.ranking import first_per_key
 from trackloom.sources import schemas
-from trackloom.sources.readers import stream_records
+from trackloom.sources.readers import stream_landed
 from trackloom.sources.tables import OutputFolder
-from trackloom.streaming.live_table import LiveTable
-from trackloom.streaming.runner import run_stream
+from trackloom.streaming.runner import append_once, cached, run_stream
 
-_ITEMS = f"""
-    page_id BIGINT, playlist_id STRING, position BIGINT, fetched_at TIMESTAMP_NTZ,
-    {schemas.ITEM_FIELDS}
-"""
-_REJECTS = """
-    page_id BIGINT, item_index INT, playlist_id STRING, position BIGINT, reason STRING,
-    raw_text STRING
+# The positions that a page has supplied within a block of positions, from start to last.
+_SUPPLIED = """
+    playlist_id STRING, block BIGINT, stamp STRUCT<fetched_at: TIMESTAMP_NTZ, page_id: BIGINT>,
+    start BIGINT, last BIGINT
 """
 
 
@@ -26,41 +23,60 @@ def stream_load_pages(
     pages: str,
     output: str,
     *,
+    file_format: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Load the pages that have not been loaded yet, and return the entry table.
 
-    All playlists count, finished or not. Unreadable pages and invalid items go to a quarantine.
+    The table is ``<output>/entries``, which any job can read or append to. All playlists count,
+    finished or not. Damaged lines, unreadable pages and invalid items go to ``quarantine``.
+
+    ``supplied_positions`` remembers, in about a row per page, what has been loaded. It tells which
+    items come too late, and which stored entries a newer item displaces, even an invalid one.
     """
     folder = OutputFolder(spark, output)
-
-    def load(new_pages: DataFrame) -> None:
-        stored_items = _items(folder).upsert(page_items(new_pages))
-        _quarantine(folder).upsert(rejects(stored_items))
-
-    landed = stream_records(spark, pages, schemas.PAGES, files_per_batch)
-    run_stream(landed, load, output, poll_seconds)
-    return streamed_entries(spark, output)
-
-
-def streamed_entries(spark: SparkSession, output: str) -> DataFrame:
-    """The entry table that ``stream_load_pages`` keeps in ``output``."""
-    return as_entries(_items(OutputFolder(spark, output)).read(), "fetched_at")
-
-
-def streamed_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    """The pages and items that ``stream_load_pages`` has set aside."""
-    return _quarantine(OutputFolder(spark, output)).read()
+    entries = folder.table("entries", schemas.STORED_ENTRIES)
+    supplied = folder.table("supplied_positions", _SUPPLIED)
+    quarantine = folder.table("quarantine")
+
+    def load(new_pages: DataFrame, label: str) -> None:
+        with cached(page_items(new_pages)) as items:
+            append_once(quarantine, rejects(items), label)
+            spans = _spans(items)
+            if not entries.has_write(label):
+                winners = _winners(current_items(items), spans, supplied.read_or_empty())
+                displaced = winners.where(F.col("earlier").isNotNull()).select(
+                    F.col("playlist_id").alias("playlist_source"), "position"
+                )
+                entries.change(displaced, as_entries(winners, "fetched_at"), label)
+            append_once(supplied, spans, label)
+        for table in (entries, supplied, quarantine):
+            table.compact_if_due()
+
+    landed = stream_landed(spark, pages, schemas.PAGES, file_format, files_per_batch)
+    run_stream(landed, load, folder.path("checkpoints/pages"), poll_seconds)
+    return entries.read_or_empty().select(
+        "playlist_source", "position", *schemas.ITEM_COLUMNS, "fetched_at"
+    )
 
 
-def _items(folder: OutputFolder) -> LiveTable:
-    """Invalid items are kept too, since they displace older items that may yet arrive."""
-    return LiveTable(folder.table("items", _ITEMS), current_items)
+def _spans(items: DataFrame) -> DataFrame:
+    block = floor_div(F.col("position"), PAGE_SIZE).alias("block")
+    return (
+        items.where(F.col("position").isNotNull())
+        .groupBy("playlist_id", block, F.struct("fetched_at", "page_id").alias("stamp"))
+        .agg(F.min("position").alias("start"), F.max("position").alias("last"))
+    )
 
 
-def _quarantine(folder: OutputFolder) -> LiveTable:
-    return LiveTable(
-        folder.table("quarantine", _REJECTS),
-        lambda rows: first_per_key(rows, ["page_id", "item_index"], [F.col("reason")]),
+def _winners(items: DataFrame, spans: DataFrame, supplied: DataFrame) -> DataFrame:
+    """The items that are newer than the ``earlier`` page at their position, if there was one."""
+    earlier = (
+        supplied.join(spans, ["playlist_id", "block"], "left_semi")
+        .select("playlist_id", "stamp", F.explode(F.sequence("start", "last")).alias("position"))
+        .groupBy("playlist_id", "position")
+        .agg(F.max("stamp").alias("earlier"))
     )
+    is_newer = F.col("earlier").isNull() | (F.struct("fetched_at", "page_id") > F.col("earlier"))
+    return items.join(earlier, ["playlist_id", "position"], "left").where(is_newer)

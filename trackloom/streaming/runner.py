@@ -1,33 +1,95 @@
 """Running a stream with saved progress."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from trackloom.sources.tables import Table
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
 
 
 def run_stream(
     stream: DataFrame,
-    write: Callable[[DataFrame], object],
-    output: str,
+    write: Callable[[DataFrame, str], object],
+    checkpoint: str,
     poll_seconds: int | None,
     mode: str = "update",
 ) -> None:
-    """Pass each micro-batch to ``write``, which must be safe to repeat for the last one.
+    """Pass each micro-batch to ``write``, with a label that is the same if a restart repeats it.
 
-    Progress and state are saved in ``<output>/checkpoint``, so a restart reads only new files. The
-    stream ends when it has caught up, or with ``poll_seconds`` keeps watching until it is stopped.
+    Progress and state are saved at ``checkpoint``, so a restart reads only new files. The stream
+    ends when it has caught up, or with ``poll_seconds`` keeps watching until it is stopped.
     """
+
+    def write_labelled(batch: DataFrame, batch_no: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(batch, f"{stream_id}-{batch_no}")
+
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, _: write(batch))
+        stream.writeStream.foreachBatch(write_labelled)
         .outputMode(mode)
-        .option("checkpointLocation", f"{output}/checkpoint")
+        .option("checkpointLocation", checkpoint)
     )
     if poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    query = writer.start()
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def upsert_once(table: Table, key: str, rows: DataFrame, label: str) -> None:
+    """Replace or add a micro-batch's rows by key, at a cost proportional to their number."""
+    if table.has_write(label):
+        # Spark saves a micro-batch's state only when all its rows have been read.
+        rows.count()
+    else:
+        table.upsert(key, rows, label)
+    table.compact_if_due()
+
+
+def append_once(table: Table, rows: DataFrame, label: str) -> None:
+    """Add a micro-batch's rows, unless that was done before a stop."""
+    if not table.has_write(label):
+        table.append(rows, label=label)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a micro-batch once for several writes. What an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State for every track outgrows the heap. A query copies the settings as it starts.
+
+    Settings that the session has made itself are left alone.
+    """
+    with _starting:
+        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_ON_DISK[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -4,18 +4,17 @@ The running counts live in Spark's state store, spread by key over the executors
 stream's progress.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.dates import month_of
 from trackloom.merge.dedup import merged_tracks
-from trackloom.operators.ranking import first_per_key
 from trackloom.operators.thinning import thin_repeats
-from trackloom.sources import schemas
-from trackloom.sources.readers import stream_records
+from trackloom.sources.readers import stream_entries
 from trackloom.sources.tables import OutputFolder
-from trackloom.streaming.live_table import LiveTable
-from trackloom.streaming.runner import run_stream
+from trackloom.streaming.runner import run_stream, upsert_once
 
 _WEIGHTS = """
     id STRING, name STRING, artist STRING, weight BIGINT, first_added TIMESTAMP_NTZ,
@@ -31,18 +30,22 @@ def stream_track_weights(
     entries: str,
     output: str,
     *,
+    file_format: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Count the entries that have not been counted yet, and return each track with its weight."""
-    landed = stream_records(spark, entries, schemas.ENTRIES, files_per_batch)
-    run_stream(merged_tracks(landed), _weights(spark, output).upsert, output, poll_seconds)
-    return streamed_weights(spark, output)
-
+    """Count the entries that have not been counted yet, and return each track with its weight.
 
-def streamed_weights(spark: SparkSession, output: str) -> DataFrame:
-    """The table that ``stream_track_weights`` keeps in ``output``."""
-    return _weights(spark, output).read()
+    ``entries`` is a landing folder, or an entry table that other jobs append to. The result is kept
+    as the table ``<output>/weights``.
+    """
+    folder = OutputFolder(spark, output)
+    followed = folder.note("checkpoints/weights-source")
+    landed = stream_entries(spark, entries, followed, file_format, files_per_batch)
+    weights = folder.table("weights", _WEIGHTS)
+    write = partial(upsert_once, weights, "id")
+    run_stream(merged_tracks(landed), write, folder.path("checkpoints/weights"), poll_seconds)
+    return weights.read_or_empty()
 
 
 def stream_monthly_duplication(
@@ -50,6 +53,7 @@ def stream_monthly_duplication(
     entries: str,
     output: str,
     *,
+    file_format: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -58,9 +62,14 @@ def stream_monthly_duplication(
     A *placement* is a track in a playlist. Further entries of it in the same month are repeats.
     The table ``months`` has one row per month, so each micro-batch simply replaces it.
     """
-    landed = stream_records(spark, entries, schemas.ENTRIES, files_per_batch)
-    months = OutputFolder(spark, output).table("months", _MONTHS)
-    run_stream(_monthly_repeats(landed), months.replace, output, poll_seconds, mode="complete")
+    folder = OutputFolder(spark, output)
+    followed = folder.note("checkpoints/months-source")
+    repeats = _monthly_repeats(
+        stream_entries(spark, entries, followed, file_format, files_per_batch)
+    )
+    months = folder.table("months", _MONTHS)
+    checkpoint = folder.path("checkpoints/months")
+    run_stream(repeats, lambda rows, _: months.replace(rows), checkpoint, poll_seconds, "complete")
     return months.read_or_empty()
 
 
@@ -81,9 +90,3 @@ def _monthly_repeats(entries: DataFrame) -> DataFrame:
             (entry_count / placements).alias("duplication_ratio"),
         )
     )
-
-
-def _weights(spark: SparkSession, output: str) -> LiveTable:
-    """Weights only grow, so of a track's written rows the heaviest is the current one."""
-    table = OutputFolder(spark, output).table("weights", _WEIGHTS)
-    return LiveTable(table, lambda rows: first_per_key(rows, ["id"], [F.desc("weight")]))

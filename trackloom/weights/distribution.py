@@ -5,10 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.entries import weigh
+from trackloom.entries import LISTED_TRACK, weigh
 from trackloom.functions.bands import band_label
+from trackloom.merge.dedup import merged_tracks
 from trackloom.operators.histograms import histogram
-from trackloom.operators.quantiles import small_domain_median, value_counts
+from trackloom.operators.quantiles import small_domain_median, small_domain_quantiles, value_counts
+from trackloom.operators.skew import salted_join
+from trackloom.sources.scratch import materialize
 
 # Each band's label and least weight.
 WEIGHT_BANDS = {"1 (unique)": 1, "2-3": 2, "4-6": 4, "7-10": 7, "11-20": 11, "20+": 21}
@@ -29,3 +32,22 @@ def weight_histogram(entries: DataFrame, bins: int = 50) -> DataFrame:
     counts = value_counts(weigh(entries, "playlist_source", "id"), "weight")
     binned = histogram(counts, "value", bins, weight="occurrences")
     return binned.withColumn("median_weight", small_domain_median(counts).scalar())
+
+
+def weight_outliers(entries: DataFrame) -> DataFrame:
+    """The tracks that a playlist repeats far more often than the others that it repeats.
+
+    Their weight is above the ``fence``, 1.5 interquartile ranges over the upper quartile.
+    """
+    playlist = ["playlist_source"]
+    weights = merged_tracks(entries, *playlist).select(*playlist, *LISTED_TRACK, "weight")
+    repeated = materialize(weights.where("weight > 1"), "repeated-tracks")
+    spread = small_domain_quantiles(
+        value_counts(repeated, "weight", playlist), {"q1": 0.25, "q3": 0.75, "top": 1.0}, playlist
+    )
+    fences = spread.select(
+        *playlist,
+        (F.col("q3") + (F.col("q3") - F.col("q1")) * 1.5).alias("fence"),
+        F.col("top").cast("long").alias("max_weight"),
+    )
+    return salted_join(repeated, fences, playlist).where("weight > fence")

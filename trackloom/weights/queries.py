@@ -61,3 +61,8 @@ def duplication_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def weight_vs_first_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether favorites were added early."""
     return timeline.weight_vs_first_added(read_table(spark, data_dir, "tracks"))
+
+
+def weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracks that a playlist repeats far more often than its other favorites."""
+    return distribution.weight_outliers(read_table(spark, data_dir, "tracks"))
