@@ -44,7 +44,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row with its token ``ids``, its ``sequence_id`` and its ``offset``."""
+    """Give every piece of every row with its token ``ids``, ``sequence_id`` and ``offset``."""
     return pack_pieces(recipe.training_pieces(docs), recipe.SEQUENCE_LENGTH)
 
 

@@ -17,9 +17,9 @@ INSULTS = ["grumblewort", "snarfblatt", "dungleflop"]
 
 # Names that the operators use for their results and intermediate columns.
 CLASHING = (
-    "key row size count score spans sentences blocks fingerprint component_id leader shard position "
+    "key row size count score spans sentences blocks fingerprint component_id leader shard "
     "epoch block ids start length piece offset sequence_id row_no ordinal label lot old new "
-    "difference floor rank _salt _range"
+    "position difference floor rank _salt _range"
 ).split()
 
 ODD_TEXTS = [
@@ -65,7 +65,9 @@ def document_rows(rows):
 
 
 def documents(spark, rows, partitions=3):
-    return spark.createDataFrame(arrow_rows("documents", document_rows(rows))).repartition(partitions)
+    return spark.createDataFrame(
+        arrow_rows("documents", document_rows(rows))
+    ).repartition(partitions)
 
 
 def with_clashing_columns(df):

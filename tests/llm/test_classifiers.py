@@ -21,14 +21,15 @@ JUNK = [
 ]
 
 
-def insult(no, ending=None):
+def insult(no):
+    """From 500 on, every other one has an ending that no earlier one has."""
     draw = random.Random(no)
-    stem, usual_ending = draw.choice(samples.INSULTS), draw.choice(["", "s", "ish"])
-    return f"Ha the {stem}{ending or usual_ending} on."
+    stem, ending = draw.choice(samples.INSULTS), draw.choice(["", "s", "ish"])
+    return f"Ha the {stem}{'ery' if no >= 500 and no % 2 else ending} on."
 
 
-def with_insult(no, ending=None):
-    return f"{samples.prose(no, 30)}. {insult(no, ending)} {samples.prose(-no, 30)}"
+def with_insult(no):
+    return f"{samples.prose(no, 30)}. {insult(no)} {samples.prose(-no, 30)}"
 
 
 def labelled(spark, texts_and_labels):
@@ -52,7 +53,9 @@ def toxicity_model(spark):
 
 @pytest.fixture(scope="module")
 def quality_model(spark):
-    docs, labels = labelled(spark, [*quality_examples(range(300)), (None, 1), (" ", 0), ("a", None)])
+    docs, labels = labelled(
+        spark, [*quality_examples(range(300)), (None, 1), (" ", 0), ("a", None)]
+    )
     return quality.train_quality(samples.with_clashing_columns(docs), labels)
 
 
@@ -65,7 +68,9 @@ def test_words_share_exactly_the_features_of_their_common_n_grams():
         | ({(word,)} if word else set())
         for word in words
     ]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [
+        len(a & b) for a in hashed for b in hashed
+    ] == [len(a & b) for a in plain for b in plain]
 
 
 def test_the_sample_keeps_to_its_bounds_with_whole_texts(spark):
@@ -86,10 +91,10 @@ def test_folds_follow_the_checksum_of_the_id(spark):
 
 
 def test_document_labels_are_enough_to_locate_the_sentence(spark, toxicity_model):
-    unseen = [(no, "é😀 " + with_insult(no, ending="ery" if no % 2 else None)) for no in range(500, 540)]
+    unseen = [(no, "é😀 " + with_insult(no)) for no in range(500, 540)]
     for row in score_toxicity(samples.documents(spark, unseen), toxicity_model).collect():
         assert row.score >= 0.7
-        assert [row.text[s.start : s.end] for s in row.sentences] == [insult(row.doc_id, "ery" if row.doc_id % 2 else None)]
+        assert [row.text[s.start : s.end] for s in row.sentences] == [insult(row.doc_id)]
 
 
 def test_a_documents_score_is_the_noisy_or_of_its_sentences(spark, toxicity_model):
@@ -113,7 +118,9 @@ def test_clean_and_awkward_rows_stay_and_a_last_sentence_counts(spark, toxicity_
 
 def test_junk_is_told_from_prose_that_was_never_seen(spark, quality_model):
     examples = quality_examples(range(1_000, 1_200))
-    scores = tuples(quality.score_quality(labelled(spark, examples)[0], quality_model), "doc_id", "score")
+    scores = tuples(
+        quality.score_quality(labelled(spark, examples)[0], quality_model), "doc_id", "score"
+    )
     assert [int(score >= 0.3) for _, score in scores] == [label for _, label in examples]
 
 
@@ -123,7 +130,8 @@ def test_quality_is_the_softmax_of_the_mean_vector(spark, quality_model):
     assert len(scored) == len(samples.awkward_rows())
     for row in scored:
         ((features, shares),) = quality._feature_shares(pa.array([row.text or ""]))
-        bad, good = shares @ quality_model.embeddings[features] @ quality_model.output + quality_model.bias
+        mean = shares @ quality_model.embeddings[features]
+        bad, good = mean @ quality_model.output + quality_model.bias
         expected = 1 / (1 + np.exp(bad - good)) if (row.text or "").strip() else 0
         assert row.score == pytest.approx(expected, abs=1e-4)
 

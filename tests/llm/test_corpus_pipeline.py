@@ -65,7 +65,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus):
     results = stage_results(spark, read_corpus(spark, corpus, "documents"), corpus)
     ids = {name: sorted(row.doc_id for row in rows) for name, rows in results.items()}
     assert ids["toxicity"] == sorted(set(TEXTS) - TOXIC)
-    assert ids["near_duplicates"] == ids["secrets"] == sorted(set(TEXTS) - TOXIC - {COPY, SHOUTED_COPY})
+    assert ids["near_duplicates"] == sorted(set(TEXTS) - TOXIC - {COPY, SHOUTED_COPY})
+    assert ids["secrets"] == ids["near_duplicates"]
 
     masked = TEXTS[LEAKY].replace(SECRET, "<REDACTED>")
     changed = [row for row in results["secrets"] if row.text != TEXTS[row.doc_id]]
@@ -109,7 +110,9 @@ def test_queries_give_checksums_of_the_token_ids(spark, corpus):
         (queries.packed_pieces, recipe.PACKING_VOCABULARY),
     ]:
         vocabulary = Vocabulary.load(file_name)
-        expected = [(no, checksum(samples.plain_ids(vocabulary, text))) for no, text in TEXTS.items()]
+        expected = [
+            (no, checksum(samples.plain_ids(vocabulary, text))) for no, text in TEXTS.items()
+        ]
         assert tuples(query(spark, corpus), "doc_id", "ids_crc32") == expected
 
 

@@ -60,11 +60,13 @@ def test_links_are_those_of_a_join_of_all_parts(pieces):
     assert [(span.start, span.end) for span in find_secrets(text, reach=13)] == expected
 
 
-@given(st.lists(st.sampled_from(["Token", "apikey", "=", " ", '"', "AKIA", "A1B2C3D", "01234567", "é"])))
+@given(st.lists(st.sampled_from(["Token", "apikey", "AKIA", "A1B2C3D", "01234567", *'= "é'])))
 def test_strong_spans_are_the_long_enough_matches_of_their_patterns(pieces):
     text = "".join(pieces)
-    assignment = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
-    rules = [("assign", assignment, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    assign = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    rules = [
+        ("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
+    ]
     expected = {
         (kind, *match.span(group))
         for kind, pattern, group, least in rules

@@ -28,14 +28,16 @@ LAYOUTS = {
     f"<form><label>Mail</label><input></form><p>{SECOND}<p hidden>x<p>End.</main>",
     "comments as articles": f"<main><article><header><h1>A title</h1></header>{BODY}"
     f'<section id="comments"><article>{OTHER * 5}</article></section></article></main>',
-    "wrapped in a form": f'<body class="sidebar"><form><nav>{LINKS}</nav><div>{TITLED}</div></form>',
+    "wrapped in a form": f'<body class="sidebar"><form><nav>{LINKS}</nav>'
+    f"<div>{TITLED}</div></form>",
     "sections": f"<div>{LINKS}</div><div><h1>A title</h1><section><p>{FIRST}<p>Short.</section>"
     f"<section><p>{SECOND}</section><section>End.</section></div><div>Imprint</div>",
     "title outside": f"<div>{LINKS}</div><div><h1>A title</h1><div>{BODY}</div></div><p>Imprint",
-    "paragraphs as divs": f"<div>{LINKS}</div><div>{''.join(f'<div>{b}</div>' for b in ARTICLE)}</div>"
-    "<div>Imprint</div>",
+    "paragraphs as divs": f"<div>{LINKS}</div>"
+    f"<div><div>{'</div><div>'.join(ARTICLE)}</div></div><div>Imprint</div>",
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(ARTICLE)}</div><div>Imprint</div>",
-    "cut short": f"<nav>{LINKS}</nav><article><h1>A title</h1><p><b>{FIRST}<br><p>Short.<p>{SECOND}<p>End.",
+    "cut short": f"<nav>{LINKS}</nav><article><h1>A title</h1><p><b>{FIRST}<br>"
+    f"<p>Short.<p>{SECOND}<p>End.",
     "unmarked comments": f'<div class="a1">{TITLED}</div><div class="b2"><h3>3 responses</h3>'
     + f'<div class="c3"><a href="/u">Ada</a><p>{OTHER}</p><a href="/r">Answer</a></div>' * 3
     + "</div>",
@@ -65,7 +67,9 @@ def test_text_is_decoded_and_nothing_else_is_kept(html, expected):
     assert main_blocks(html) == expected
 
 
-@given(st.lists(st.sampled_from([*"<>/&;#![-]\" x", "<p>", "</p>", "<div", "</div>", "<li>", "<svg>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/&;#![-]\" x", "<p>", "</p>", "<div", "</div>", "<li>", "<svg>"]))
+)
 def test_any_text_is_accepted(pieces):
     assert all(block and block == block.strip() for block in main_blocks("".join(pieces)))
 
@@ -80,9 +84,13 @@ def test_the_threshold_gives_the_tightest_two_clusters(numbers):
     values = np.array(numbers, float)
 
     def spread(threshold):
-        return sum(len(c) * c.var() for c in (values[values < threshold], values[values >= threshold]))
+        return sum(
+            len(c) * c.var() for c in (values[values < threshold], values[values >= threshold])
+        )
 
-    assert spread(two_means_threshold(values)) == pytest.approx(min(map(spread, sorted(values)[1:])))
+    assert spread(two_means_threshold(values)) == pytest.approx(
+        min(map(spread, sorted(values)[1:]))
+    )
 
 
 def test_tables_are_handled_row_by_row(spark):

@@ -32,11 +32,15 @@ def test_the_plan_fills_sequences_as_best_fit_does(histogram):
             later, place = divmod(slot, slots.per_sequence)
             assert loads[slots.first_sequence + later] == slots.first_offset + place * slots.length
             loads[slots.first_sequence + later] += slots.length
-    assert [loads[no] for no in range(len(loads))] == best_fit_loads(Counter(histogram).elements(), 24)
+    assert [
+        loads[no] for no in range(len(loads))
+    ] == best_fit_loads(Counter(histogram).elements(), 24)
 
 
 def test_the_plan_does_not_grow_with_the_counts():
-    assert len(plan_best_fit({length: 10**12 + length for length in range(1, 2_049)}, 2_048)) < 10_000
+    assert len(
+        plan_best_fit({length: 10**12 + length for length in range(1, 2_049)}, 2_048)
+    ) < 10_000
 
 
 def test_every_token_of_every_row_gets_one_place(spark, as_on_a_cluster):

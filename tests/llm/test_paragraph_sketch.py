@@ -21,17 +21,25 @@ def numbered(start, stop):
 
 def test_the_differing_paragraphs_are_recovered_at_any_distance(spark):
     pairs = [(old, new) for old in samples.ODD_TEXTS for new in samples.ODD_TEXTS]
-    pairs += [(numbered(100 * no, 100 * no + 60), numbered(101 * no, 102 * no + 60)) for no in range(70)]
+    pairs += [
+        (numbered(100 * no, 100 * no + 60), numbered(101 * no, 102 * no + 60)) for no in range(70)
+    ]
     pairs += [("a\nb\na", " b\r\n\na")] * 2
-    small_edit, rewritten = (numbered(0, 20_000), numbered(1, 20_001)), (numbered(0, 5_000), "other")
-    docs = samples.with_clashing_columns(spark.createDataFrame([*pairs, small_edit, rewritten], VERSIONS))
+    small_edit, rewritten = (
+        numbered(0, 20_000), numbered(1, 20_001)
+    ), (numbered(0, 5_000), "other")
+    docs = samples.with_clashing_columns(
+        spark.createDataFrame([*pairs, small_edit, rewritten], VERSIONS)
+    )
     compared = compare_versions(docs, "before", "after")
     rows = compared.collect()
 
     assert len(rows) == len(pairs) + 2 and len(set(compared.columns)) == len(compared.columns)
     for row in rows:
         old, new = digests(row.before), digests(row.after)
-        assert (row.difference.removed, row.difference.added) == (sorted(old - new), sorted(new - old))
+        assert (
+            row.difference.removed, row.difference.added
+        ) == (sorted(old - new), sorted(new - old))
         assert row.difference.likeness == (len(old & new) / len(old | new) if old | new else 1)
         assert (row.old_fingerprint == row.new_fingerprint) == (old == new)
         assert re.fullmatch("[0-9a-f]{768}", row.old_fingerprint)
@@ -40,6 +48,10 @@ def test_the_differing_paragraphs_are_recovered_at_any_distance(spark):
 
 
 def test_an_empty_table_stays_empty_and_nothing_leaves_the_jvm(spark):
-    compared = compare_versions(spark.range(0).selectExpr("string(id) a", "string(-id) b"), "a", "b")
+    compared = compare_versions(
+        spark.range(0).selectExpr("string(id) a", "string(-id) b"), "a", "b"
+    )
     assert compared.collect() == []
-    assert not re.search("Python|Arrow|Exchange", compared._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Exchange", compared._jdf.queryExecution().executedPlan().toString()
+    )

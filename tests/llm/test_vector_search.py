@@ -30,17 +30,23 @@ def every_pair(vectors, queries, k):
 
 def searched(points, n_queries, k):
     ids = np.random.default_rng(0).permutation(len(points)) - 5
-    tree = kd_tree.KdTree(*kd_tree.from_bytes(kd_tree.to_bytes(*kd_tree.build_tree(ids, points, 8))))
+    tree = kd_tree.KdTree(
+        *kd_tree.from_bytes(kd_tree.to_bytes(*kd_tree.build_tree(ids, points, 8)))
+    )
     floors = np.full(n_queries, kd_tree.NO_SCORE)
     found = kd_tree.search_tree(tree, ids[:n_queries], points[:n_queries], floors, k)
     vectors = list(zip(ids.tolist(), points.tolist(), strict=True))
-    expected = [(query, no, score) for query, _, no, score in every_pair(vectors, vectors[:n_queries], k)]
+    expected = [
+        (query, no, score) for query, _, no, score in every_pair(vectors, vectors[:n_queries], k)
+    ]
     return sorted(zip(*(column.tolist() for column in found), strict=True)), sorted(expected)
 
 
 @pytest.mark.parametrize("largest", [1, 128, 2**28, 2**62])
 def test_a_tree_gives_exact_scores_and_breaks_ties_by_id(largest):
-    found, expected = searched(np.random.default_rng(1).integers(-largest, largest, (300, 6)), 20, 7)
+    found, expected = searched(
+        np.random.default_rng(1).integers(-largest, largest, (300, 6)), 20, 7
+    )
     assert found == expected
 
 
@@ -63,14 +69,18 @@ def test_shards_and_blocks_do_not_change_the_result(spark, as_on_a_cluster, shar
     unusable = [(None, [9] * 5), (230, None), (240, [9, None, 9])]
     vectors = samples.with_clashing_columns(spark.createDataFrame(usable + unusable, VECTORS))
     queries = vectors.where("vec_id % 10 = 0")
-    found = top_inner_products(vectors, queries.union(queries), 6, shard_rows=shard_rows, block_rows=9)
+    found = top_inner_products(
+        vectors, queries.union(queries), 6, shard_rows=shard_rows, block_rows=9
+    )
     assert tuples(found) == every_pair(usable, [row for row in usable if row[0] % 10 == 0], 6)
 
 
 def test_too_few_rows_give_short_or_no_lists(spark):
     two = spark.createDataFrame([(1, [2]), (2, [-3])], VECTORS)
     assert tuples(top_inner_products(two, two, 20)) == [(1, 1, 2, -6), (2, 1, 1, -6)]
-    for vectors, queries in [(two.limit(0), two), (two, two.limit(0)), [two.where("vec_id = 1")] * 2]:
+    for vectors, queries in [
+        (two.limit(0), two), (two, two.limit(0)), [two.where("vec_id = 1")] * 2
+    ]:
         assert top_inner_products(vectors, queries, 20).collect() == []
 
 

@@ -1,7 +1,7 @@
 """Working on Arrow batches of text without making a Python object per word.
 
-Texts are cut into chunks of about a word, and the chunks are dictionary-encoded. Whatever is costly,
-such as tokenizing or hashing n-grams, is then done once per distinct chunk.
+Texts are cut into chunks of about a word, and the chunks are dictionary-encoded. Whatever is
+costly, such as tokenizing or hashing n-grams, is then done once per distinct chunk.
 """
 
 from collections.abc import Iterator
@@ -72,4 +72,6 @@ def sum_runs(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each run of ``values`` as one binary value, without copying."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)]
+    )

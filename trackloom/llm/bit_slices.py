@@ -21,7 +21,7 @@ _BLOCKS_AT_A_TIME = 1 << 15
 def close_pairs(
     fingerprints: np.ndarray, stops: np.ndarray, bits: Sequence[int], radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index arrays i and j, with ``i < j < stops[i]``, that differ in at most ``radius`` of ``bits``."""
+    """Arrays of all indexes ``i < j < stops[i]`` that differ in at most ``radius`` of ``bits``."""
     planes = _bit_planes(fingerprints)
     firsts = np.arange(len(fingerprints)) + 1
     n_blocks = np.where(firsts < stops, (stops - 1) // _LANES - firsts // _LANES + 1, 0)

@@ -30,7 +30,7 @@ _IDENTIFIER, _SECRET, _ENDPOINT = "identifier", "secret", "endpoint"
 
 
 class Span(NamedTuple):
-    """A finding, in code points with an exclusive end, and the start of the part it is linked to."""
+    """A finding, in code points with an exclusive end, and where its partner starts."""
 
     kind: str
     start: int
@@ -84,7 +84,9 @@ _KINDS = list(_RULES)
 _SCOPE_BREAK = r"\n(?=[\x20\t\r]*(?:\n|\[[^\[\]\n]*\][\x20\t\r]*\n))"
 
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "linked_to": pa.int64()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "linked_to": pa.int64()}
+    )
 )
 
 
@@ -101,7 +103,7 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def redact_secrets(docs: DataFrame, mark: str = "<REDACTED>", reach: int = REACH) -> DataFrame:
     """Put one ``mark`` in ``text`` for each run of overlapping findings.
 
-    Every row stays. A text without findings, a null one included, and all other columns are unchanged.
+    Every row stays. Null texts, texts without findings and all other columns are unchanged.
     """
     redacted = _per_text(lambda text: _redacted(text, find_secrets(text, reach), mark), pa.string())
     return docs.withColumn("text", F.coalesce(redacted, "text"))
@@ -119,8 +121,11 @@ def find_secrets(text: str, reach: int = REACH) -> list[Span]:
     others = _candidates(text, [kind for kind in eligible if _RULES[kind].role != _SECRET])
     if secrets and others:
         breaks = [match.start() for match in re.finditer(_SCOPE_BREAK, text)]
-        secrets, others = _link(secrets, others, breaks, reach), _link(others, secrets, breaks, reach)
-    found = [span for span in secrets + others if span.kind in _STRONG or span.linked_to is not None]
+        secrets = _link(secrets, others, breaks, reach)
+        others = _link(others, secrets, breaks, reach)
+    found = [
+        span for span in secrets + others if span.kind in _STRONG or span.linked_to is not None
+    ]
     return sorted(found, key=lambda span: (span.start, _KINDS.index(span.kind)))
 
 

@@ -38,11 +38,11 @@ _FURNITURE_ROLES = frozenset(
     "search".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disclaimer foot footer gdpr header login masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo recommended related "
-    "replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
-    "topbar widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright disclaimer foot footer gdpr header login masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
+    "related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 # A class such as "has-sidebar" describes an element's surroundings, not the element.
 _DESCRIPTIVE_PREFIXES = frozenset("category has no tag with without".split())

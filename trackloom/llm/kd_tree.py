@@ -70,7 +70,8 @@ def search_tree(
         if not len(active):
             continue
         if child := tree.left[node]:
-            for side, bounds in enumerate(_products(corners[active], tree.boxes[child : child + 2]).T):
+            of_children = _products(corners[active], tree.boxes[child : child + 2])
+            for side, bounds in enumerate(of_children.T):
                 heapq.heappush(frontier, (-bounds.mean(), child + side, active, bounds))
         else:
             leaf = slice(tree.start[node], tree.stop[node])

@@ -57,7 +57,7 @@ class Mix:
         return drawn.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
 
     def usage(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Per input row: its ``size`` and words ``taken``, and its source's size and ``target``."""
         times = self.draws.groupBy("key").count()
         taken = F.col("size") * F.coalesce("count", F.lit(0))
         return (
@@ -77,7 +77,7 @@ def mix_sources(
     blocks_per_shard: int = 128,
     seed: int = 0,
 ) -> Mix:
-    """Plan a mix of ``volume`` times the corpus's words, taking no document over ``max_epochs`` times.
+    """Plan a mix of ``volume`` times all words, with no document more than ``max_epochs`` times.
 
     ``weigh`` gets the sources in code point order, null last, and gives their weights. Documents
     stay whole however long they are, and a source misses its target by at most half of one. The
@@ -133,7 +133,7 @@ def shard_share(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per source, the blocks that go to earlier shards and the blocks that go to this one.
 
-    Each node of the tree seeds its draw by its own range, so all shards below it see the same split.
+    Each node seeds its draw by its own range, so all shards below it see the same split.
     """
     total = int(quotas.sum())
     earlier, first, stop = np.zeros_like(quotas), 0, shards
@@ -196,7 +196,9 @@ def _streams(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
 
     epochs = (F.col("full_epochs") + fits.cast("int")).cast("int")
     place = F.least(F.col("epoch") * F.col("total") + F.col("start"), F.col("wanted") - 1)
-    in_turn = laid_out.select("*", F.posexplode(F.array_repeat(F.lit(0), epochs)).alias("epoch", "_"))
+    in_turn = laid_out.select(
+        "*", F.posexplode(F.array_repeat(F.lit(0), epochs)).alias("epoch", "_")
+    )
 
     left_out = laid_out.where(~fits & (F.col("rest") > 0))
     gaps = left_out.groupBy("source_no").agg(F.max(F.col("rest") - F.col("start")).alias("gap"))
@@ -221,7 +223,9 @@ def _deal_blocks(
     quotas: np.ndarray, shards: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A source's i-th draw is block ``(i * stride + shift) % quota``, a permutation of them."""
-    drawn, shifts = np.random.default_rng(seed).integers(np.maximum(quotas, 1), size=(2, len(quotas)))
+    drawn, shifts = np.random.default_rng(seed).integers(
+        np.maximum(quotas, 1), size=(2, len(quotas))
+    )
     strides = np.array(
         [
             next(stride for stride in count(least) if math.gcd(stride, quota) == 1)

@@ -39,8 +39,8 @@ class Slots(NamedTuple):
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
     """Each document's ids in pieces of ``capacity``, of which the last may be shorter.
 
-    A piece has ``doc_id``, its number ``piece`` from 0, its ``start`` in the document, its ``length``
-    and its ``ids`` (binary: unsigned 32-bit integers, little-endian).
+    A piece has ``doc_id``, its number ``piece`` from 0, its ``start`` in the document, its
+    ``length`` and its ``ids`` (binary: unsigned 32-bit integers, little-endian).
 
     Every row is cut on its own, whether its ``doc_id`` is null or repeated. A null or empty text is
     one piece, the end id. Other columns are ignored, and an empty table has no pieces.

@@ -52,7 +52,7 @@ def sketch_as_text(cells: Column) -> Column:
 
 
 def summarize(text: Column) -> Column:
-    """All that a comparison needs of a non-null text: its ``sketch``, and its ``digests`` to retry."""
+    """What a comparison needs of a non-null text: its ``sketch``, and ``digests`` for retries."""
     return _let(
         paragraph_digests(text),
         lambda digests: F.struct(digests.alias("digests"), sketch(digests).alias("sketch")),
@@ -86,7 +86,9 @@ def compare_versions(docs: DataFrame, old: str, new: str) -> DataFrame:
         sketch_as_text(F.col("new.sketch")),
         difference(F.col("old"), F.col("new")),
     )
-    return summaries.select("row.*", *(v.alias(name) for v, name in zip(values, added, strict=True)))
+    return summaries.select(
+        "row.*", *(v.alias(name) for v, name in zip(values, added, strict=True))
+    )
 
 
 def _difference(pair: Column) -> Column:
@@ -94,7 +96,9 @@ def _difference(pair: Column) -> Column:
 
     def attempt(last: Column, bits: Column) -> Column:
         def at_width(side: Column) -> Column:
-            return F.when(bits == WIDTH_BITS, side["sketch"]).otherwise(sketch(side["digests"], bits))
+            return F.when(
+                bits == WIDTH_BITS, side["sketch"]
+            ).otherwise(sketch(side["digests"], bits))
 
         peeled = _peel(_subtract(at_width(old), at_width(new)), bits)
         return F.when(last["decoded"], last).otherwise(peeled)

@@ -1,6 +1,6 @@
 """Patched frame-of-reference coding of unsigned 32-bit integers.
 
-After Zukowski et al., "Super-Scalar RAM-CPU Cache Compression" (2006). Each block of 128 values is::
+After Zukowski et al., "Super-Scalar RAM-CPU Cache Compression" (2006). A block of 128 values is::
 
     base        4 bytes      the least value, which is subtracted from all
     width       1 byte       bits that hold a chosen percentile of the differences

@@ -47,7 +47,7 @@ def train_quality(
     bytes_per_class: int = 6_000_000,
     seed: int = 0,
 ) -> QualityModel:
-    """Fit a model on a sample within both bounds. ``labels`` has ``doc_id`` and ``label``, 1 if good.
+    """Fit a model on a sample within both bounds. A ``label`` of 1 marks a good ``doc_id``.
 
     Both classes weigh the same. Without examples of both, every text with words scores 0.5.
     """

@@ -89,7 +89,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _verdict(held_out: Column, threshold: float) -> list[Column]:
     predicted = (F.col("score") >= threshold).cast("int")
-    return [F.col("doc_id"), held_out.alias("held_out"), F.col("score"), predicted.alias("predicted")]
+    return [
+        F.col("doc_id"), held_out.alias("held_out"), F.col("score"), predicted.alias("predicted")
+    ]
 
 
 def _spans_of_kind(kind: str) -> Column:

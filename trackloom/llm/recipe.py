@@ -69,6 +69,8 @@ def _weights_in_turn(sources: Sequence[str | None]) -> list[int]:
     return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
 
 
-def _training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
+def _training_labels(
+    spark: SparkSession, data_dir: str, column: str, held_out: Column
+) -> DataFrame:
     labels = read_corpus(spark, data_dir, "labels").where(~held_out)
     return labels.select("doc_id", F.col(column).alias("label"))

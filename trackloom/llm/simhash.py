@@ -77,7 +77,7 @@ def drop_near_duplicates(
 
 
 def fingerprint_links(distinct: DataFrame, radius: int, bucket_limit: int = 8_192) -> DataFrame:
-    """The pairs ``a``, ``b`` of distinct ``fingerprint`` values within the radius, some repeated."""
+    """All pairs ``a``, ``b`` of distinct fingerprints within the radius, some more than once."""
     if not 0 <= radius <= 62:
         raise ValueError("radius must lie between 0 and 62")
     members = _buckets(distinct, radius, bucket_limit)
@@ -103,11 +103,13 @@ def _simhash(text: bytes, shingle_words: int) -> int:
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     value = fingerprint(whole_text(), shingle_words)
-    return materialize(docs.select(document_key().alias("key"), value.alias("fingerprint")), "prints")
+    return materialize(
+        docs.select(document_key().alias("key"), value.alias("fingerprint")), "prints"
+    )
 
 
 def _leaders(prints: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
-    """Per ``fingerprint``: the ``key`` of its first document, and that of its group's ``leader``."""
+    """Per ``fingerprint``: the ``key`` of its first document, and of its group's ``leader``."""
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     classes = materialize(prints.groupBy("fingerprint").agg(first.alias("key")), "classes")
     links = materialize(fingerprint_links(classes, radius, bucket_limit), "near-links")
@@ -120,7 +122,7 @@ def _leaders(prints: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
 
 
 def _buckets(distinct: DataFrame, radius: int, bucket_limit: int) -> DataFrame:
-    """Each ``fingerprint`` in its buckets: the ``mask`` of fixed bits and their value, ``bucket``."""
+    """Each ``fingerprint`` in each ``bucket``, which is the value of the bits in a ``mask``."""
     settled, masks = [], {0}
     crowded = distinct.select("fingerprint", F.lit(0).cast("long").alias("mask"))
     while True:

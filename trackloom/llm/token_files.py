@@ -40,8 +40,8 @@ def write_token_files(
 ) -> DataFrame:
     """Tokenize ``text`` into a new folder at ``location``, and return its manifest.
 
-    The manifest has each ``file`` with its ``n_documents``, ``n_tokens``, ``n_bytes`` and ``start``,
-    the number of ids before it. ``percentile`` is the share of a block that is packed in full.
+    The manifest has each ``file`` with its ``n_documents``, ``n_tokens``, ``n_bytes`` and
+    ``start``, the ids before it. ``percentile`` is the share of a block that is packed in full.
 
     Every row is written whole, repeated ones too. A null or empty text is just the end id. Rows
     with equal ``doc_id`` follow the hash of their text, and null ids come last. Other columns are

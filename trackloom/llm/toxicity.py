@@ -64,7 +64,7 @@ def train_toxicity(
     bytes_per_class: int = 12_000_000,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Fit a model on a sample within both bounds. ``labels`` has ``doc_id`` and ``label``, 1 if toxic.
+    """Fit a model on a sample within both bounds. A ``label`` of 1 marks a toxic ``doc_id``.
 
     Without examples of both classes there is no evidence, and the model finds nothing toxic.
     """
@@ -109,7 +109,7 @@ def fit_noisy_or(
     learning_rate: float = 0.15,
     sparsity: float = 0.01,
 ) -> ToxicityModel:
-    """Maximize the likelihood of the document labels by Adam, with an L1 penalty of ``sparsity``."""
+    """Maximize the likelihood of the labels by Adam, with an L1 penalty of ``sparsity``."""
     buckets, weights = _suspects(sample, max_features)
     if not len(buckets):
         return ToxicityModel(buckets, weights, -np.inf)
@@ -208,7 +208,9 @@ def _bags(words: Chunks, sentence_bounds: np.ndarray, buckets: np.ndarray) -> _B
     word, feature = occurrences(evidence, words.codes, len(words.distinct))
     sentence = np.searchsorted(sentence_bounds, word, side="right") - 1
     pairs = np.unique(sentence * len(buckets) + feature)
-    return _Bags(*np.divmod(pairs, len(buckets)), np.searchsorted(sentence_bounds, words.text_bounds))
+    return _Bags(
+        *np.divmod(pairs, len(buckets)), np.searchsorted(sentence_bounds, words.text_bounds)
+    )
 
 
 def _plain(words: pa.Array) -> pa.Array:

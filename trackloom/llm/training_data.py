@@ -20,7 +20,7 @@ class Sample(NamedTuple):
 
 
 def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. False for a null id."""
+    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false if null."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
@@ -53,7 +53,9 @@ def draw_sample(
             F.sum("bytes").over(so_far).alias("bytes_so_far"),
             F.row_number().over(so_far).alias("rows_so_far"),
         )
-        .where((F.col("bytes_so_far") <= bytes_per_class) & (F.col("rows_so_far") <= rows_per_class))
+        .where(
+            (F.col("bytes_so_far") <= bytes_per_class) & (F.col("rows_so_far") <= rows_per_class)
+        )
     )
     table = drawn.join(F.broadcast(fitting), ["label", "lot"], "left_semi").toArrow()
     table = table.sort_by([("lot", "ascending"), ("label", "ascending")])
