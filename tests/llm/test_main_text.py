@@ -38,6 +38,10 @@ LAYOUTS = {
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join(ARTICLE)}</div><div>Imprint</div>",
     "cut short": f"<nav>{LINKS}</nav><article><h1>A title</h1><p><b>{FIRST}<br>"
     f"<p>Short.<p>{SECOND}<p>End.",
+    "unmarked teaser": f"<div><h1>A title</h1><p>{FIRST}<p>Short.</p>"
+    f'<div>Half price! <a href="/">Buy now</a></div><p>{SECOND}<p>End.</div>',
+    "longer text beside it": f"<main><div>{TITLED}</div><div>{f'<p>{OTHER}' * 4}</div></main>",
+    "loose in the page": f"<body><div>We use cookies.</div>{TITLED}<div>Imprint</div></body>",
     "unmarked comments": f'<div class="a1">{TITLED}</div><div class="b2"><h3>3 responses</h3>'
     + f'<div class="c3"><a href="/u">Ada</a><p>{OTHER}</p><a href="/r">Answer</a></div>' * 3
     + "</div>",
@@ -84,13 +88,10 @@ def test_the_threshold_gives_the_tightest_two_clusters(numbers):
     values = np.array(numbers, float)
 
     def spread(threshold):
-        return sum(
-            len(c) * c.var() for c in (values[values < threshold], values[values >= threshold])
-        )
+        sparse, dense = values[values < threshold], values[values >= threshold]
+        return (sparse**2).sum() + len(dense) * dense.var()
 
-    assert spread(two_means_threshold(values)) == pytest.approx(
-        min(map(spread, sorted(values)[1:]))
-    )
+    assert spread(two_means_threshold(values)) == pytest.approx(min(map(spread, values)))
 
 
 def test_tables_are_handled_row_by_row(spark):

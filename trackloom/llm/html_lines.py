@@ -58,9 +58,10 @@ class Element:
     looks_like_furniture: bool = False
     is_unseen: bool = False
     in_link: bool = False
-    is_landmark: bool = False
+    landmark: str | None = None
     holds_lead: bool = False
     characters: int = 0
+    link_characters: int = 0
     lines: int = 0
 
     @property
@@ -68,12 +69,17 @@ class Element:
         """Whether it is the page as a whole."""
         return self.parent is None or self.tag in ("html", "body")
 
+    @property
+    def is_box(self) -> bool:
+        """Whether it is of a kind that pages are laid out with."""
+        return self.tag in _CONTAINERS
+
     @property
     def is_container(self) -> bool:
         """Whether it groups paragraphs. A nested ``div`` of one line is a paragraph itself."""
-        if self.is_page or self.is_landmark:
+        if self.is_page or self.landmark:
             return True
-        return self.tag in _CONTAINERS and (self.lines > 1 or self.parent.is_page)
+        return self.is_box and (self.lines > 1 or self.parent.is_page)
 
 
 @dataclass(eq=False)
@@ -94,6 +100,7 @@ def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     reader.close()
     for element in reversed(reader.elements[1:]):
         element.parent.characters += element.characters
+        element.parent.link_characters += element.link_characters
         element.parent.lines += element.lines
         element.parent.holds_lead |= element.holds_lead
     return reader.lines, reader.elements
@@ -156,7 +163,7 @@ class _LineReader(HTMLParser):
             looks_like_furniture=is_furniture,
             is_unseen=parent.is_unseen or is_unseen,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            is_landmark=tag in ("article", "main") or role in ("article", "main"),
+            landmark=next((kind for kind in (tag, role) if kind in ("article", "main")), None),
             holds_lead=tag in ("h1", "main") or role == "main",
         )
 
@@ -171,6 +178,7 @@ class _LineReader(HTMLParser):
         if text:
             self.lines.append(Line(text, self._link_characters, self._tags, self._holder))
             self._holder.characters += len(text)
+            self._holder.link_characters += self._link_characters
             self._holder.lines += 1
             self._tags = 0
         self._pieces, self._holder, self._link_characters = [], None, 0

@@ -9,7 +9,7 @@
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,9 @@ from trackloom.llm.html_lines import Element, Line, read_lines
 # The width of the smoothing kernel, in lines.
 SIGMA = 1.0
 
+# How many times its length the text counts that follows the page's title.
+_TITLE_BONUS = 4
+
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 
@@ -54,7 +57,9 @@ def main_blocks(html: str, sigma: float = SIGMA) -> list[str]:
     smoothed = smooth(ratios, sigma)
     threshold = min(two_means_threshold(smoothed), smoothed[prose > 0].max())
     dense = np.where(smoothed >= threshold, prose, 0)
-    region = _region(elements, lines, prose, dense)
+    chosen = _region(elements, lines, prose, dense)
+    region = _with_descendants(elements, chosen)
+    region -= _with_descendants(elements, filter(_is_aside, region - chosen))
     return [line.text for line, n in zip(lines, prose, strict=True) if n and line.element in region]
 
 
@@ -67,13 +72,12 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def two_means_threshold(values: np.ndarray) -> float:
-    """The least value of the upper of the two clusters with the least variance within them."""
-    ordered = np.sort(values)
-    if ordered[0] == ordered[-1]:
-        return ordered[0]
-    below = np.arange(1, len(ordered))
-    shortfall = np.cumsum(ordered - ordered.mean())[:-1]
-    return ordered[1 + np.argmax(shortfall**2 / (below * below[::-1]))]
+    """The least value of the upper of the two tightest clusters, the lower being centered on 0.
+
+    Fixing that center keeps a page that is all text from being split in two.
+    """
+    falling = np.sort(values)[::-1]
+    return falling[np.argmax(np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1))]
 
 
 def _is_furniture(element: Element, page: Element) -> bool:
@@ -82,6 +86,15 @@ def _is_furniture(element: Element, page: Element) -> bool:
     return element.looks_like_furniture and not is_wrapper
 
 
+def _is_aside(element: Element) -> bool:
+    """Whether a box within the region is apart from its text, although smoothing lets it pass.
+
+    That is a teaser, known by its links, or any box beside text that lies loose in the page.
+    """
+    is_linked = 4 * element.link_characters > element.characters and element.tag != "td"
+    return element.is_box and not element.holds_lead and (is_linked or element.parent.is_page)
+
+
 def _prose(line: Line) -> int:
     """The characters that count as text. A line that is nearly all links has none."""
     element = line.element
@@ -94,33 +107,42 @@ def _prose(line: Line) -> int:
 def _region(
     elements: Sequence[Element], lines: Sequence[Line], prose: np.ndarray, dense: np.ndarray
 ) -> set[Element]:
-    """The elements that the main text fills."""
+    """The outermost elements that the main text fills.
+
+    A page that marks its article or main part is taken at its word, even if that is not dense.
+    """
     container_of, landmark_of = {}, {None: None}
     for element in elements:
         container_of[element] = element if element.is_container else container_of[element.parent]
-        landmark_of[element] = element if element.is_landmark else landmark_of[element.parent]
-
-    def totals(owner_of: dict, amounts: np.ndarray) -> Counter:
-        per_owner = Counter()
-        for line, amount in zip(lines, amounts.tolist(), strict=True):
-            if amount and owner_of[line.element]:
-                per_owner[owner_of[line.element]] += amount
-        return per_owner
-
-    # A page that marks its articles is taken at its word, even if they are too short to be dense.
-    if landmarks := totals(landmark_of, dense) or totals(landmark_of, prose):
-        return _with_descendants(elements, {max(landmarks, key=landmarks.get)})
-
-    kinds = Counter()
-    for container, amount in totals(container_of, dense).items():
-        kinds[_kind(container)] += amount
-    best = max(kinds, key=kinds.get)
+        landmark_of[element] = element if element.landmark else landmark_of[element.parent]
+
+    landmark = _fullest(lines, landmark_of, dense) or _fullest(lines, landmark_of, prose)
+    if landmark and landmark.landmark == "article":
+        return {landmark}
+    if landmark:
+        inside = np.array([landmark_of[line.element] is landmark for line in lines])
+        dense = dense * inside if dense[inside].any() else prose * inside
+
+    best = _fullest(lines, {e: _kind(container) for e, container in container_of.items()}, dense)
     chosen = [element for element in elements if _kind(element) == best]
     if chosen[0].is_page:
-        return {element for element in elements if container_of[element].is_page}
+        return {element for element in elements if element.is_page}
     around = container_of[chosen[0].parent]
-    titles = [e for e in elements if e.tag == "h1" and container_of[e] is around]
-    return _with_descendants(elements, {*chosen, *titles})
+    return {*chosen, *(e for e in elements if e.tag == "h1" and container_of[e] is around)}
+
+
+def _fullest(lines: Sequence[Line], owner_of: Mapping, amounts: np.ndarray) -> object | None:
+    """The owner of most text, where that of the first text after a title counts several times."""
+    totals, titled, after_title = Counter(), set(), False
+    for line, amount in zip(lines, amounts.tolist(), strict=True):
+        owner = owner_of[line.element]
+        if amount and owner:
+            totals[owner] += amount
+        if after_title:
+            titled.add(owner)
+        after_title = line.element.tag == "h1"
+    weighted = {owner: n * (_TITLE_BONUS if owner in titled else 1) for owner, n in totals.items()}
+    return max(weighted, key=weighted.get, default=None)
 
 
 def _kind(element: Element) -> object:
@@ -130,7 +152,7 @@ def _kind(element: Element) -> object:
     return element
 
 
-def _with_descendants(elements: Sequence[Element], chosen: set[Element]) -> set[Element]:
+def _with_descendants(elements: Sequence[Element], chosen: Iterable[Element]) -> set[Element]:
     inside = set(chosen)
     for element in elements:
         if element.parent in inside:
