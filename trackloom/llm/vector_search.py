@@ -34,8 +34,8 @@ def top_inner_products(
     queries: DataFrame,
     k: int,
     *,
-    shard_rows: int = 16_384,
-    block_rows: int = 1_024,
+    shard_rows: int = 65_536,
+    block_rows: int = 8_192,
     leaf_size: int = 128,
 ) -> DataFrame:
     """Each query's ``k`` best matches, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
@@ -50,8 +50,10 @@ def top_inner_products(
     """
     if min(k, shard_rows, block_rows, leaf_size) < 1:
         raise ValueError("k and all sizes must be at least 1")
-    n_shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    n_blocks = max(math.ceil(queries.count() / block_rows), 1)
+    # Every tree is sent to every block, so both are large, but never so few as to leave cores idle.
+    at_least = math.isqrt(vectors.sparkSession.sparkContext.defaultParallelism) + 1
+    n_shards = max(math.ceil(vectors.count() / shard_rows), at_least)
+    n_blocks = max(math.ceil(queries.count() / block_rows), at_least)
     trees = materialize(_trees(_usable(vectors), n_shards, leaf_size), "trees")
     asked = first_per_key(_usable(queries), ["vec_id"], [F.col("vector")])
     asked = materialize(asked.withColumn("block", _dealt(n_blocks)), "queries")
@@ -67,12 +69,10 @@ def top_inner_products(
             .mapInArrow(partial(_search, k), "query_id BIGINT, vec_id BIGINT, score BIGINT")
         )
 
-    found = search(asked.withColumn("floor", F.lit(NO_SCORE)), is_home)
-    if n_shards > 1:
-        found = materialize(found, "home-matches")
-        kth_score = F.when(F.count("*") == k, F.min("score"))
-        floors = found.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
-        found = found.union(search(asked.join(floors, "vec_id", "left"), ~is_home))
+    at_home = materialize(search(asked.withColumn("floor", F.lit(NO_SCORE)), is_home), "at-home")
+    kth_score = F.when(F.count("*") == k, F.min("score"))
+    floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
+    found = at_home.union(search(asked.join(floors, "vec_id", "left"), ~is_home))
     ranked = top_k_per_key(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
     return ranked.select("query_id", F.col("ordinal").alias("rank"), "vec_id", "score")
 
