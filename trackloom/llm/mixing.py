@@ -109,7 +109,7 @@ def mix_sources(
         .withColumn("position", F.row_number().over(shuffled) - 1)
         .select("key", "epoch", "block", "shard", "position")
     )
-    return Mix(docs, sizes, sources, materialize(draws, "draws"))
+    return Mix(docs, sizes, sources, draws)
 
 
 def share_out(
