@@ -79,4 +79,5 @@ def _winners(items: DataFrame, spans: DataFrame, supplied: DataFrame) -> DataFra
         .agg(F.max("stamp").alias("earlier"))
     )
     is_newer = F.col("earlier").isNull() | (F.struct("fetched_at", "page_id") > F.col("earlier"))
-    return items.join(earlier, ["playlist_id", "position"], "left").where(is_newer)
+    # Spark would size the positions by the spans that they come from, and broadcast them.
+    return items.join(earlier.hint("merge"), ["playlist_id", "position"], "left").where(is_newer)
