@@ -64,8 +64,10 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
         ("<![oops]>plain text", ["plain text"]),
         ("<article>one</article><article>two</article>", ["one"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
+        ('<h2 id="related-work">a</h2><p class="c1ad9e xAdQ">b<p class="ad2">c', ["a", "b"]),
+        (f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>", ARTICLE[1:]),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_text_is_decoded_and_nothing_else_is_kept(html, expected):
     assert main_blocks(html) == expected

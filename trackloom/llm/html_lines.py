@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # Kinds of HTML elements, by how they affect the flow of text.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt "
     "ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -44,8 +45,11 @@ _FURNITURE_WORDS = frozenset(
     "related replies reply share sharing side sidebar signup social sponsor sponsored subscribe "
     "toolbar topbar widget".split()
 )
+# The id of a heading repeats its text, and the classes of a body describe its whole layout.
+_NEVER_FURNITURE = HEADINGS | {"html", "body"}
 # A class such as "has-sidebar" describes an element's surroundings, not the element.
 _DESCRIPTIVE_PREFIXES = frozenset("category has no tag with without".split())
+_READABLE = r"(?:[A-Za-z][a-z]+(?:[A-Z][a-z]+)*|[A-Z]+)\d{0,2}"
 
 
 @dataclass(eq=False)
@@ -154,7 +158,7 @@ class _LineReader(HTMLParser):
         names = {tag} & _FURNITURE_TAGS | set(_naming_words(attributes)) & _FURNITURE_WORDS
         if self._open_tags["article"]:
             names.discard("header")
-        is_furniture = tag not in ("html", "body") and bool(names or role in _FURNITURE_ROLES)
+        is_furniture = tag not in _NEVER_FURNITURE and bool(names or role in _FURNITURE_ROLES)
         is_unseen = tag in _UNSEEN or _is_hidden(attributes) or (is_furniture and tag in _INLINE)
         return Element(
             tag,
@@ -189,8 +193,10 @@ def _breaks_line(tag: str) -> bool:
 
 
 def _naming_words(attributes: dict[str, str]) -> Iterator[str]:
+    """The words of names such as ``cookieNotice`` or ``ad-2``. Generated names have none."""
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
-        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+        readable = " ".join(p for p in re.split(r"[\W_]", name) if re.fullmatch(_READABLE, p))
+        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", readable)]
         if words and words[0] not in _DESCRIPTIVE_PREFIXES:
             yield from words
 

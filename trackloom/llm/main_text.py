@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.llm.corpus import whole_text
-from trackloom.llm.html_lines import Element, Line, read_lines
+from trackloom.llm.html_lines import HEADINGS, Element, Line, read_lines
 
 # The width of the smoothing kernel, in lines.
 SIGMA = 1.0
@@ -25,8 +25,6 @@ SIGMA = 1.0
 # How many times its length the text counts that follows the page's title.
 _TITLE_BONUS = 4
 
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
-
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
     """Add the ``blocks`` of main text of each page's ``html``, in page order, without a shuffle.
@@ -81,9 +79,13 @@ def two_means_threshold(values: np.ndarray) -> float:
 
 
 def _is_furniture(element: Element, page: Element) -> bool:
-    """Whatever its name, an element with the title and most of the text is a wrapper."""
-    is_wrapper = element.holds_lead and 2 * element.characters > page.characters
-    return element.looks_like_furniture and not is_wrapper
+    """Whatever its name, an element is a wrapper if it has the title and most of the text.
+
+    So is a ``form`` or ``div`` around nearly all lines of a page without a title.
+    """
+    has_article = element.holds_lead and 2 * element.characters > page.characters
+    has_page = element.tag in ("form", "div") and element.lines > max(0.9 * page.lines, 4)
+    return element.looks_like_furniture and not (has_article or (has_page and not page.holds_lead))
 
 
 def _is_aside(element: Element) -> bool:
@@ -98,7 +100,7 @@ def _is_aside(element: Element) -> bool:
 def _prose(line: Line) -> int:
     """The characters that count as text. A line that is nearly all links has none."""
     element = line.element
-    if element.tag in _HEADINGS or (element.parent and element.parent.tag in _HEADINGS):
+    if element.tag in HEADINGS or (element.parent and element.parent.tag in HEADINGS):
         return len(line.text)
     outside_links = len(line.text) - line.link_characters
     return outside_links if 3 * outside_links >= len(line.text) else 0
