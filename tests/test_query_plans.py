@@ -82,7 +82,7 @@ def test_filters_and_column_choices_reach_the_scan(run, name, pushed_filter, col
 @pytest.mark.parametrize("name", ["load_playlists", "reload_playlists", "missing_pages"])
 def test_page_bodies_are_parsed_once(run, name):
     _, plans = run(name)
-    assert plans.count("from_json(StructField(document,StructType(StructField(items") == 1
+    assert plans.count("from_json(StructField(document,ArrayType(StructType(StructField(items") == 1
 
 
 def test_deduplication_drops_losing_rows_before_its_only_shuffle(run):

@@ -6,7 +6,7 @@ import json
 import logging
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.support import (
@@ -61,6 +61,7 @@ CSV_TEXT = st.text(CSV_SYNTAX | st.characters(codec="utf-8"))
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(CSV_TEXT, CSV_TEXT), min_size=40, max_size=60))
+@example([('"\0', '\0"')])
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
     folder = tmp_path_factory.mktemp("csv")
     rows = [entry("p", name + "x", name=name, isrc=isrc) for name, isrc in texts]

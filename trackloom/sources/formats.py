@@ -27,6 +27,7 @@ CSV = FileFormat(
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "emptyValue": "",
