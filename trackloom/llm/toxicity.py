@@ -9,7 +9,6 @@ Weights are never negative, so no amount of polite text excuses an insult. They
 a long clean document does not add up to a toxic one.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -157,24 +156,26 @@ def _suspects(sample: Sample, max_features: int) -> tuple[np.ndarray, np.ndarray
     A feature must be several times as frequent there, and by more than chance would make any of so
     many features. It is counted once per text and distinct word.
     """
-    buckets, counts = np.empty(0, np.int32), np.empty((2, 0))
-    for more_buckets, more_counts in _feature_counts(sample):
-        buckets, codes = np.unique(np.concatenate([buckets, more_buckets]), return_inverse=True)
-        both = np.concatenate([counts, more_counts], axis=1)
-        counts = np.array([np.bincount(codes, row, len(buckets)) for row in both])
+    buckets, counts = _feature_counts(sample)
     clean, toxic = counts
     if not (clean.any() and toxic.any()):
         return buckets[:0], np.empty(0)
-    share = toxic.sum() / counts.sum()
+    share, needed = toxic.sum() / counts.sum(), 0.8 * np.log(len(buckets))
+    # Most features are too rare to be that surprising, even if no clean text had them.
+    possible = -toxic * np.log(share) > needed
+    buckets, counts = buckets[possible], counts[:, possible]
+    clean, toxic = counts
     expected = np.outer([1 - share, share], clean + toxic)
     surprise = (counts * np.log(np.maximum(counts, 1e-9) / expected)).sum(axis=0)
     log_ratio = np.log((toxic / share + 1) / (clean / (1 - share) + 1))
-    marked = np.flatnonzero((log_ratio > np.log(4)) & (surprise > 0.8 * np.log(len(buckets))))
+    marked = np.flatnonzero((log_ratio > np.log(4)) & (surprise > needed))
     chosen = np.sort(marked[np.argsort(-surprise[marked], kind="stable")[:max_features]])
     return buckets[chosen], log_ratio[chosen]
 
 
-def _feature_counts(sample: Sample) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _feature_counts(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+    """All features in ascending order, and their counts in clean and in toxic texts."""
+    buckets, counts = np.empty(0, np.int32), np.empty((2, 0), np.int32)
     for rows in text_slices(sample.texts, _SLICE_BYTES):
         words = split_words(sample.texts[rows])
         plain = _plain(words.distinct).dictionary_encode()
@@ -184,7 +185,14 @@ def _feature_counts(sample: Sample) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         text_no, word = np.divmod(uses, n_words)
         per_word = np.bincount(sample.labels[text_no] * n_words + word, minlength=2 * n_words)
         features = hashed_features(plain.dictionary, _GRAM_SIZES, _BUCKET_BITS)
-        yield features.bucket, per_word.reshape(2, -1)[:, features.word]
+        met, codes = np.unique(features.bucket, return_inverse=True)
+        places = np.searchsorted(buckets, met)
+        is_new = places == np.searchsorted(buckets, met, side="right")
+        buckets = np.insert(buckets, places[is_new], met[is_new])
+        counts = np.insert(counts, places[is_new], 0, axis=1)
+        more = [np.bincount(codes, row[features.word]) for row in per_word.reshape(2, -1)]
+        counts[:, np.searchsorted(buckets, met)] += np.array(more, np.int32)
+    return buckets, counts
 
 
 def _training_bags(texts: pa.Array, buckets: np.ndarray) -> _Bags:
