@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.llm.corpus import whole_text
@@ -44,19 +44,14 @@ def draw_sample(
         .withColumn("bytes", F.octet_length("text"))
     )
     drawn = materialize(first_per_key(texts, ["label", "lot"], [F.col("bytes")]), "sample")
-    so_far = Window.partitionBy("label").orderBy("lot")
-    fitting = (
-        drawn.where(F.col("bytes") <= bytes_per_class)
-        .select(
-            "label",
-            "lot",
-            F.sum("bytes").over(so_far).alias("bytes_so_far"),
-            F.row_number().over(so_far).alias("rows_so_far"),
-        )
-        .where(
-            (F.col("bytes_so_far") <= bytes_per_class) & (F.col("rows_so_far") <= rows_per_class)
-        )
-    )
-    table = drawn.join(F.broadcast(fitting), ["label", "lot"], "left_semi").toArrow()
+
+    def fitting(label: int) -> Column:
+        own = drawn.where((F.col("label") == label) & (F.col("bytes") <= bytes_per_class))
+        first = own.select("lot", "bytes").orderBy("lot").limit(rows_per_class).toArrow()
+        fit = np.searchsorted(np.cumsum(first["bytes"]), bytes_per_class, side="right")
+        last_lot = first["lot"][fit - 1].as_py() if fit else None
+        return (F.col("label") == label) & (F.col("lot") <= last_lot)
+
+    table = drawn.where((fitting(0) | fitting(1)) & (F.col("bytes") <= bytes_per_class)).toArrow()
     table = table.sort_by([("lot", "ascending"), ("label", "ascending")])
     return Sample(table["text"].combine_chunks(), table["label"].to_numpy())
