@@ -18,13 +18,15 @@ from trackloom.llm.token_files import read_token_files, write_token_files
 from trackloom.llm.token_shard import ShardReader
 from trackloom.llm.tokenizing import Encoder, Vocabulary
 
-FRAGMENTS = [*" \n\n\r\t.,'!asZ9éàß中😀\x85\xa0 ́﷐", "'s", "<|endoftext|>", "  "]
+FRAGMENTS = [*" \n\n\r\t.,'!-/&@asZ9É×éàß中😀\x85\xa0 ́﷐", "'s", "<|endoftext|>", "  "]
 
 
 @cache
 def encoder_of(file_name, as_text):
     vocabulary = Vocabulary.load(file_name, special_tokens_as_text=as_text)
-    return vocabulary, Encoder(vocabulary)
+    encoder = Encoder(vocabulary)
+    assert encoder._is_word_local
+    return vocabulary, encoder
 
 
 def encoded(encoder, texts):

@@ -5,6 +5,7 @@ text's ids are then those of its words end to end, and a worker tokenizes each d
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -29,8 +30,11 @@ _ID_LISTS = pa.large_list(pa.uint32())
 # Few enough that their encodings stay in the processor's cache.
 _WORDS_PER_CALL = 256
 
+# Normalizers and pre-tokenizers only respell a word of these letters, one letter at a time.
+_PLAIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+
 # A vocabulary that gives this text other ids word by word is handed whole texts instead.
-_PROBE = "It's 1999 , of the  café!\n\n  In e.g. the\t end.\nSo, it is: ΟΔΟΣ 中文 \xa0 é 's "
+_PROBE = "It's 1999 , of McCoy  café!\n\n  In e.g. the\t end.\nSo, it-is: ÀÉß ΟΔΟΣ 中文 \xa0 é 's "
 
 
 @dataclass(frozen=True)
@@ -84,7 +88,10 @@ class Encoder:
         self._tokenizer.encode_special_tokens = vocabulary.special_tokens_as_text
         self._known_words = pa.array([], pa.large_string())
         self._known_ids = pa.array([], _ID_LISTS)
-        probe = pa.array([_PROBE])
+        letters = re.findall(f"[ {_PLAIN_LETTERS}]", "".join(map(chr, range(256))))
+        self._spelling = {ord(letter): self._respelled(letter) for letter in letters}
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, *(f"a {token} b" for token in added)])
         self._is_word_local = self._by_word(probe) == self._one_by_one(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +111,11 @@ class Encoder:
         found_at = pc.index_in(self._known_words, words)
         known = found_at.drop_null().to_numpy()
         unknown = np.delete(np.arange(len(words)), known)
+        is_plain = pc.match_substring_regex(words.take(unknown), f"^ ?[{_PLAIN_LETTERS}]+$")
+        unknown = unknown[pc.array_sort_indices(is_plain, order="descending").to_numpy()]
         new_words = words.take(unknown)
-        new_ids = self._one_by_one(new_words)
+        plain, other = new_words[: is_plain.true_count], new_words[is_plain.true_count :]
+        new_ids = pa.concat_arrays([self._by_model(plain), self._one_by_one(other)])
         ids = pa.concat_arrays([self._known_ids.filter(found_at.is_valid()), new_ids])
         # Frequent words turn up early, so a full cache is simply left as it is.
         cached = [self._known_words, self._known_ids, new_words, new_ids]
@@ -114,6 +124,21 @@ class Encoder:
             self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
         return ids.take(np.argsort(np.concatenate([known, unknown])))
 
+    def _by_model(self, plain_words: pa.Array) -> pa.Array:
+        """Respelled in bulk and handed to the tokenizer's model, at a third of the usual cost."""
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        respelled = "\n".join(plain_words.to_pylist()).translate(self._spelling)
+        for word in respelled.split("\n")[: len(plain_words)]:
+            ids += [token.id for token in tokenize(word)]
+            bounds.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.array(bounds), np.array(ids, np.uint32))
+
+    def _respelled(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        pieces = [(text, None)] if splitter is None else splitter.pre_tokenize_str(text)
+        return "".join(piece for piece, _ in pieces)
+
     def _one_by_one(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], _ID_LISTS)]
         for first in range(0, len(texts), _WORDS_PER_CALL):
@@ -124,16 +149,16 @@ class Encoder:
 
 
 def _word_boundaries(data: np.ndarray) -> np.ndarray:
-    """Where to cut UTF-8: before white space that follows a word, and before a comma or full stop.
+    """Where to cut UTF-8: between a word and white space, and between a letter and punctuation.
 
     Only visible ASCII and U+00C0 to U+07FF count as ending a word, since no white space is among
-    them. A single line break between two words is cut on both sides.
+    them. An apostrophe stays with its word. A single line break is cut on both sides.
     """
-    inner = data[2:-1]
-    marks = np.flatnonzero((inner == 0x20) | (inner == 0x0A) | (inner == 0x2C) | (inner == 0x2E)) + 2
+    marks = np.flatnonzero(data[2:-1] < ord("0")) + 2
     mark, before, lead, after = data[marks], data[marks - 1], data[marks - 2], data[marks + 1]
     follows_word = ((before > 0x20) & (before < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-    follows_letter = (before >= ord("a")) & (before <= ord("z"))
-    lone_break = (mark == 0x0A) & follows_word & (after > 0x20) & (after < 0x7F)
-    cut_before = np.where(mark <= 0x20, follows_word, follows_letter)
-    return np.concatenate([marks[cut_before], marks[lone_break] + 1])
+    follows_letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
+    ends_word = ((mark == ord(" ")) | (mark == ord("\n"))) & follows_word
+    punctuates = (mark > 0x20) & (mark != ord("'")) & follows_letter
+    lone_break = ends_word & (mark == ord("\n")) & (after > 0x20) & (after < 0x7F)
+    return np.concatenate([marks[ends_word | punctuates], marks[lone_break] + 1])
