@@ -41,6 +41,7 @@ LAYOUTS = {
     "unmarked teaser": f"<div><h1>A title</h1><p>{FIRST}<p>Short.</p>"
     f'<div>Half price! <a href="/">Buy now</a></div><p>{SECOND}<p>End.</div>',
     "longer text beside it": f"<main><div>{TITLED}</div><div>{f'<p>{OTHER}' * 4}</div></main>",
+    "teaser as article": f"<div>{TITLED}</div><article><p>{OTHER[:150]}</p></article>",
     "loose in the page": f"<body><div>We use cookies.</div>{TITLED}<div>Imprint</div></body>",
     "unmarked comments": f'<div class="a1">{TITLED}</div><div class="b2"><h3>3 responses</h3>'
     + f'<div class="c3"><a href="/u">Ada</a><p>{OTHER}</p><a href="/r">Answer</a></div>' * 3

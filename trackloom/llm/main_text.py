@@ -112,6 +112,7 @@ def _region(
     """The outermost elements that the main text fills.
 
     A page that marks its article or main part is taken at its word, even if that is not dense.
+    Only a small one without the title is taken for a teaser.
     """
     container_of, landmark_of = {}, {None: None}
     for element in elements:
@@ -119,6 +120,8 @@ def _region(
         landmark_of[element] = element if element.landmark else landmark_of[element.parent]
 
     landmark = _fullest(lines, landmark_of, dense) or _fullest(lines, landmark_of, prose)
+    if landmark and not landmark.holds_lead and 5 * landmark.characters < prose.sum():
+        landmark = None
     if landmark and landmark.landmark == "article":
         return {landmark}
     if landmark:
