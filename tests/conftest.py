@@ -18,6 +18,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # These three only cut the fixed cost of thousands of tiny jobs.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.shuffle.sort.bypassMergeThreshold": "0",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving time shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

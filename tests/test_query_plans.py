@@ -106,7 +106,12 @@ def executed_plans(spark, folder, name):
 
     spark.range(1).collect()
     last_before = so_far().last().executionId()
-    QUERIES[name](spark, folder).collect()
+    usual_mode = spark.conf.get("spark.sql.ui.explainMode")
+    spark.conf.set("spark.sql.ui.explainMode", "formatted")
+    try:
+        QUERIES[name](spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.ui.explainMode", usual_mode)
     newest_first, plans = so_far().reverseIterator(), []
     while (execution := newest_first.next()).executionId() > last_before:
         plans.append(execution.physicalPlanDescription())
