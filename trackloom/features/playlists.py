@@ -16,7 +16,9 @@ def playlist_musical_dna(
     """Per playlist: mean tempo, energy, danceability and valence, and the leading genre."""
     measures = features.select(F.col("track_id").alias("id"), F.lit(1).alias("found"), *_AVERAGED)
     sound = (
-        salted_join(entries.select("id", "playlist_source"), measures, ["id"], "left")
+        salted_join(
+            entries.select("id", "playlist_source"), measures, ["id"], "left", census=entries
+        )
         .groupBy("playlist_source")
         .agg(
             F.count("*").alias("entries"),

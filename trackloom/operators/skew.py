@@ -6,6 +6,7 @@ lookups in this library are aggregates on the join key, which it leaves alone.
 
 import math
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,10 @@ MIN_ROWS_TO_SALT = 50_000
 # Rows drawn per shuffle partition to tell which keys are hot.
 _DRAWS_PER_PARTITION = 200
 
+# What is known of each census, for as long as a job holds on to that DataFrame.
+_known_rows: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_known_hot_keys: WeakKeyDictionary[DataFrame, dict[tuple, dict[int, int]]] = WeakKeyDictionary()
+
 
 def salted_join(
     facts: DataFrame,
@@ -39,7 +44,11 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     keys = list(keys)
-    hot_keys = _hot_keys(facts if census is None else census, keys)
+    census = facts if census is None else census
+    known = _known_hot_keys.setdefault(census, {})
+    if tuple(keys) not in known:
+        known[tuple(keys)] = _hot_keys(census, keys)
+    hot_keys = known[tuple(keys)]
     if not hot_keys:
         return facts.join(lookup, keys, how)
 
@@ -57,7 +66,9 @@ def _hot_keys(census: DataFrame, keys: list[str]) -> dict[int, int]:
     There can be only about two such keys per shuffle partition. The estimate decides where rows
     are joined, never whether they are.
     """
-    rows = census.count()
+    if census not in _known_rows:
+        _known_rows[census] = census.count()
+    rows = _known_rows[census]
     if rows < MIN_ROWS_TO_SALT:
         return {}
     partitions = shuffle_partitions(census)

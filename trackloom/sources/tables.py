@@ -240,7 +240,9 @@ class Table:
     def _next(self, kind: str, tag: str | None = None) -> Version:
         versions = self._versions()
         if not versions and files.first_data_file(self.spark, self.location):
-            raise FileExistsError(f"{self.location} holds plain files; write to another location")
+            raise FileExistsError(
+                f"{self.location} holds plain files; import them into a new table"
+            )
         return self._version(versions[-1].number + 1 if versions else 1, kind, tag)
 
     def _version(self, number: int, kind: str, tag: str | None) -> Version:
