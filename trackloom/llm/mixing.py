@@ -102,10 +102,11 @@ def mix_sources(
         partial(_deal_blocks, quotas, shards, seed), "source_no BIGINT, block BIGINT, shard BIGINT"
     )
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "epoch", "key"), "key")
+    # Spark would size the dealt blocks by the few shards that they come from, and broadcast them.
     draws = (
         _streams(sizes, sources, seed)
         .withColumn("block", F.expr(f"place div {block_words}"))
-        .join(dealt, ["source_no", "block"])
+        .join(dealt.hint("merge"), ["source_no", "block"])
         .withColumn("position", F.row_number().over(shuffled) - 1)
         .select("key", "epoch", "block", "shard", "position")
     )
