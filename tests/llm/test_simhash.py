@@ -12,6 +12,7 @@ import xxhash
 from tests.llm import samples
 from trackloom.llm.bit_slices import close_pairs
 from trackloom.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
+from trackloom.sources.scratch import materialize
 
 
 def plain_fingerprint(text):
@@ -97,6 +98,13 @@ def test_groups_follow_chains_of_links_and_one_row_of_each_stays(spark, as_on_a_
     assert set(kept) <= set(docs.collect())
 
 
+def test_texts_cross_one_shuffle_to_be_dropped(spark, as_on_a_cluster):
+    docs = materialize(samples.documents(spark, [(1, "a"), (2, "b")]), "documents")
+    plan = drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    # One is that of the texts, and the other that of the keys that stay.
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*key#[^#\n]*\n", plan)) == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     empty = samples.documents(spark, [])
     assert near_duplicate_groups(empty).isEmpty() and drop_near_duplicates(empty).isEmpty()

@@ -36,4 +36,5 @@ def document_key() -> Column:
 
     Unlike ``doc_id`` alone, it matches when the id is null and tells texts that share an id apart.
     """
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # The type is that of a stored key. Otherwise a join would cast it, and shuffle once more.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")

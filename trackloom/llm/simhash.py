@@ -73,7 +73,7 @@ def drop_near_duplicates(
     staying = leaders.where(F.col("key") == F.col("leader")).select("key")
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     single = first_per_key(rows, ["key"], [F.to_json(F.col("row").dropFields("text"))])
-    return single.join(staying, "key", "left_semi").select("row.*")
+    return single.join(staying, "key").select("row.*")
 
 
 def fingerprint_links(distinct: DataFrame, radius: int, bucket_limit: int = 8_192) -> DataFrame:
