@@ -24,7 +24,10 @@ TOKEN_TYPE = np.dtype("<u4")
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 Encode = Callable[[Iterator[pa.RecordBatch]], Iterator[Encoded]]
 
+# The cache grows by a chunk per slice of text, which spares copying it.
 _CACHE_BYTES = 48 << 20
+_CACHE_CHUNKS = 256
+
 _ID_LISTS = pa.large_list(pa.uint32())
 
 # Few enough that their encodings stay in the processor's cache.
@@ -86,8 +89,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = vocabulary.special_tokens_as_text
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], _ID_LISTS)
+        self._known_words = pa.chunked_array([], pa.large_string())
+        self._known_ids = pa.chunked_array([], _ID_LISTS)
         letters = re.findall(f"[ {_PLAIN_LETTERS}]", "".join(map(chr, range(256))))
         self._spelling = {ord(letter): self._respelled(letter) for letter in letters}
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -116,12 +119,13 @@ class Encoder:
         new_words = words.take(unknown)
         plain, other = new_words[: is_plain.true_count], new_words[is_plain.true_count :]
         new_ids = pa.concat_arrays([self._by_model(plain), self._one_by_one(other)])
-        ids = pa.concat_arrays([self._known_ids.filter(found_at.is_valid()), new_ids])
+        ids = pa.concat_arrays([*self._known_ids.filter(found_at.is_valid()).chunks, new_ids])
         # Frequent words turn up early, so a full cache is simply left as it is.
         cached = [self._known_words, self._known_ids, new_words, new_ids]
-        if sum(array.nbytes for array in cached) <= _CACHE_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        has_room = sum(array.nbytes for array in cached) <= _CACHE_BYTES
+        if len(new_words) and has_room and self._known_words.num_chunks < _CACHE_CHUNKS:
+            self._known_words = pa.chunked_array([*self._known_words.chunks, new_words])
+            self._known_ids = pa.chunked_array([*self._known_ids.chunks, new_ids])
         return ids.take(np.argsort(np.concatenate([known, unknown])))
 
     def _by_model(self, plain_words: pa.Array) -> pa.Array:
