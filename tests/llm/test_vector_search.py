@@ -85,7 +85,7 @@ def test_too_few_rows_give_short_or_no_lists(spark):
 
 
 def test_components_are_floored_and_must_all_be_finite(spark):
-    rows = [[0.5, -0.001, 0.0157], [], None, [1.0, None], [math.nan], [-math.inf]]
+    rows = [[0.5, -0.001, 0.0157], [], None, [1.0, None], [math.nan], [-math.inf], [3e38]]
     embeddings = spark.createDataFrame(enumerate(rows), "no INT, embedding ARRAY<FLOAT>")
     quantized = embeddings.orderBy("no").select(quantize(F.col("embedding"), 64)).collect()
-    assert [row[0] for row in quantized] == [[32, -1, 1], [], None, None, None, None]
+    assert [row[0] for row in quantized] == [[32, -1, 1], [], None, None, None, None, [LONG_MAX]]
