@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, count, pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,7 +22,7 @@ from trackloom.operators.prefix_filter import Threshold
 from trackloom.operators.quantiles import exact_quantiles, value_counts
 from trackloom.operators.thinning import thin_repeats
 from trackloom.operators.upsert import upsert
-from trackloom.sources.scratch import materialize
+from trackloom.sources.scratch import RollingTable, materialize
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -164,6 +165,26 @@ def test_components_follow_long_chains_and_hubs(stored, rng):
     assert dict(tuples(found)) == least_reachable(edges)
 
 
+def scratch_tables(spark, purpose):
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob(f"*/{purpose}-*"))
+
+
+def test_components_keep_only_their_last_pass(spark, stored, rng):
+    earlier = scratch_tables(spark, "links")
+    chain = list(pairwise(rng.sample(range(200), 200)))
+    found = connected_components(stored(chain, "a INT, b INT").repartition(8))
+    assert len(scratch_tables(spark, "links") - earlier) == 1
+    assert tuples(found) == [(node, 0) for node in range(200)]
+
+
+def test_a_failed_pass_leaves_the_last_state_readable(spark):
+    table = RollingTable("state")
+    state = table.replace(spark.range(3))
+    with pytest.raises(Exception, match="stopped by the test"):
+        table.replace(state.select(F.raise_error("stopped by the test").cast("long").alias("id")))
+    assert tuples(table.replace(state.select((F.col("id") * 2).alias("id")))) == [(0,), (2,), (4,)]
+
+
 def random_sets(rng):
     """Families of edited copies over common and rare tokens, with twins and a crowded family."""
     fresh = count(1_000)

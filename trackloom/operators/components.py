@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.operators.skew import salted_join
-from trackloom.sources.scratch import materialize
+from trackloom.sources.scratch import RollingTable
 
 
 def connected_components(edges: DataFrame, chunk_rows: int = 1_000_000) -> DataFrame:
@@ -24,11 +24,11 @@ def connected_components(edges: DataFrame, chunk_rows: int = 1_000_000) -> DataF
 
     ``edges`` has two non-null columns of one type. A task holds about ``chunk_rows`` at a time.
     """
-    links = edges.toDF("node", "parent")
+    links, stored = edges.toDF("node", "parent"), RollingTable("links")
     while True:
         links = _collapse(links.select("node", F.array("parent").alias("parents")), chunk_rows)
         gathered = links.groupBy("node").agg(F.collect_set("parent").alias("parents"))
-        links = materialize(_collapse(gathered, chunk_rows), "links")
+        links = stored.replace(_collapse(gathered, chunk_rows))
         if _is_settled(links):
             break
         links = _skip_to_grandparents(links)

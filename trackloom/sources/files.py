@@ -132,6 +132,12 @@ def make_transient_folder(spark: SparkSession, location: str) -> None:
     file_system.deleteOnExit(path)
 
 
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that the caller itself named and wrote in this run."""
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -27,7 +27,27 @@ def materialize(df: DataFrame, purpose: str, compression: str | None = None) ->
     Parquet is used rather than ``checkpoint()`` so that each reader scans only its own columns,
     and joins are planned from the table's real size.
     """
-    path = scratch_path(df.sparkSession, purpose)
+    return _stored(df, scratch_path(df.sparkSession, purpose), compression)
+
+
+class RollingTable:
+    """The state of a loop. Only the latest is kept, so storage does not grow with the passes."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._path: str | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Materialize ``df``, which may read the last state. Afterwards that state is gone."""
+        path = scratch_path(df.sparkSession, self._purpose)
+        state = _stored(df, path)
+        if self._path:
+            files.remove_own_folder(df.sparkSession, self._path)
+        self._path = path
+        return state
+
+
+def _stored(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
