@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import samples
 from tests.support import tuples
-from trackloom.llm import kd_tree
+from trackloom.llm import kd_tree, vector_search
 from trackloom.llm.vector_search import quantize, top_inner_products
 
 VECTORS = "vec_id BIGINT, vector ARRAY<BIGINT>"
@@ -75,6 +75,35 @@ def test_shards_and_blocks_do_not_change_the_result(spark, as_on_a_cluster, shar
     assert tuples(found) == every_pair(usable, [row for row in usable if row[0] % 10 == 0], 6)
 
 
+@pytest.mark.parametrize(
+    ("shards", "n_blocks"), [(range(1), 1), (range(1, 3), 5), (range(8, 61), 70)]
+)
+def test_tiles_pair_every_tree_of_a_wave_with_every_block_once(spark, shards, n_blocks):
+    trees = spark.range(70).selectExpr("id AS shard", "id AS tree")
+    blocks = spark.range(n_blocks).selectExpr("id AS block", "id AS queries")
+    pairs = vector_search._pair_up(trees, shards, blocks, n_blocks)
+    assert tuples(pairs) == [(tree, block) for tree in shards for block in range(n_blocks)]
+
+
+@pytest.mark.parametrize("copies", [0, 3_000])
+def test_the_matches_moved_do_not_grow_with_the_shards(spark, monkeypatch, copies):
+    points = np.random.default_rng(4).integers(1, 999, (6_000, 4)).tolist() + [[999] * 4] * copies
+    rows, k, n_shards, moved = list(enumerate(points)), 5, 64, []
+    keep_best = vector_search.top_k_per_key
+
+    def counting(found, *arguments):
+        moved.append(found.count())
+        return keep_best(found, *arguments)
+
+    monkeypatch.setattr(vector_search, "top_k_per_key", counting)
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = top_inner_products(
+        vectors, vectors.where("vec_id < 40"), k, shard_rows=math.ceil(len(rows) / n_shards)
+    )
+    assert tuples(found) == every_pair(rows, rows[:40], k)
+    assert sum(moved) < 40 * k * n_shards / 2
+
+
 def test_too_few_rows_give_short_or_no_lists(spark):
     two = spark.createDataFrame([(1, [2]), (2, [-3])], VECTORS)
     assert tuples(top_inner_products(two, two, 20)) == [(1, 1, 2, -6), (2, 1, 1, -6)]

@@ -1,8 +1,9 @@
 """Exact top-k search by inner product, on one KD-tree per shard.
 
 Vectors are dealt into shards and queries into blocks, both of bounded size, and a task searches one
-tree for one block. A block first searches its *home* shard. The k-th score found there is passed on
-to all other shards, which then prune from the start and return only what can still make the list.
+tree for one block at a time. The shards are searched in *waves* of growing size. Each query's k-th
+match so far is passed on to the next wave, whose trees then prune from the start and return only
+what can still make the list. The matches that a query moves grow with the waves, not the shards.
 """
 
 import math
@@ -18,8 +19,16 @@ from pyspark.sql import functions as F
 from trackloom.llm.batches import places_within
 from trackloom.llm.kd_tree import NO_SCORE, KdTree, build_tree, from_bytes, search_tree, to_bytes
 from trackloom.operators.ranking import first_per_key, top_k_per_key
-from trackloom.operators.spread import spread_by
-from trackloom.sources.scratch import materialize
+from trackloom.operators.spread import shuffle_partitions, spread_by
+from trackloom.sources.scratch import RollingTable, materialize
+
+# Each wave multiplies the shards searched by this, and finds fewer than so many times k matches.
+_WAVE_GROWTH = 8
+
+# The most trees and blocks that meet under one join key.
+_TILE_SHARDS, _TILE_BLOCKS = 4, 32
+
+_MATCHES = "query_id BIGINT, vec_id BIGINT, score BIGINT"
 
 
 def quantize(embedding: Column, scale: int) -> Column:
@@ -50,31 +59,54 @@ def top_inner_products(
     """
     if min(k, shard_rows, block_rows, leaf_size) < 1:
         raise ValueError("k and all sizes must be at least 1")
-    # Every tree is sent to every block, so both are large, but never so few as to leave cores idle.
-    at_least = math.isqrt(vectors.sparkSession.sparkContext.defaultParallelism) + 1
+    spark = vectors.sparkSession
+    # Every tree meets every block, so both are large, but never so few as to leave cores idle.
+    at_least = math.isqrt(spark.sparkContext.defaultParallelism) + 1
     n_shards = max(math.ceil(vectors.count() / shard_rows), at_least)
     n_blocks = max(math.ceil(queries.count() / block_rows), at_least)
     trees = materialize(_trees(_usable(vectors), n_shards, leaf_size), "trees")
     asked = first_per_key(_usable(queries), ["vec_id"], [F.col("vector")])
     asked = materialize(asked.withColumn("block", _dealt(n_blocks)), "queries")
-    is_home = F.col("shard") == F.col("block") % n_shards
-
-    def search(with_floors: DataFrame, pairing: Column) -> DataFrame:
-        blocks = _blocks(with_floors).withColumn("shard", _each_of(n_shards)).where(pairing)
-        shards = trees.withColumn("block", _each_of(n_blocks)).where(pairing)
-        task = ["shard", "block"]
-        return (
-            spread_by(shards, *task)
-            .join(spread_by(blocks, *task).hint("merge"), task)
-            .mapInArrow(partial(_search, k), "query_id BIGINT, vec_id BIGINT, score BIGINT")
-        )
-
-    at_home = materialize(search(asked.withColumn("floor", F.lit(NO_SCORE)), is_home), "at-home")
-    kth_score = F.when(F.count("*") == k, F.min("score"))
-    floors = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score.alias("floor"))
-    found = at_home.union(search(asked.join(floors, "vec_id", "left"), ~is_home))
-    ranked = top_k_per_key(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
-    return ranked.select("query_id", F.col("ordinal").alias("rank"), "vec_id", "score")
+
+    stored = RollingTable("matches")
+    best = spark.createDataFrame([], f"{_MATCHES}, ordinal INT").limit(0)
+    for shards in _waves(n_shards):
+        pairs = _pair_up(trees, shards, _blocks(asked, best.where(F.col("ordinal") == k)), n_blocks)
+        found = pairs.mapInArrow(partial(_search, k), _MATCHES).union(best.drop("ordinal"))
+        ranked = top_k_per_key(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
+        best = stored.replace(ranked)
+    return best.select("query_id", F.col("ordinal").alias("rank"), "vec_id", "score")
+
+
+def _waves(n_shards: int) -> Iterator[range]:
+    """Shards are dealt at random, so those searched first are a fair sample of the rest."""
+    first, stop = 0, 1
+    while first < n_shards:
+        yield range(first, min(stop, n_shards))
+        first, stop = stop, stop * _WAVE_GROWTH
+
+
+def _pair_up(trees: DataFrame, shards: range, blocks: DataFrame, n_blocks: int) -> DataFrame:
+    """Each ``tree`` of the shards with each block of ``queries``, once.
+
+    The grid of pairs is cut into tiles, and a tree or block crosses the network once per tile
+    rather than once per pair. Tiles shrink where there would be fewer than partitions.
+    """
+    partitions = shuffle_partitions(trees)
+
+    def bands(items: int, most_per_band: int, wanted: int) -> int:
+        return max(math.ceil(items / most_per_band), min(items, wanted))
+
+    rows = bands(len(shards), _TILE_SHARDS, partitions)
+    columns = bands(n_blocks, _TILE_BLOCKS, math.ceil(partitions / rows))
+    tile = ["row", "column"]
+    down = trees.where(F.col("shard").between(shards[0], shards[-1])).select(
+        "tree", (F.col("shard") % rows).alias("row"), _each_of(columns).alias("column")
+    )
+    across = blocks.select(
+        "queries", _each_of(rows).alias("row"), (F.col("block") % columns).alias("column")
+    )
+    return spread_by(down, *tile).join(spread_by(across, *tile).hint("merge"), tile).drop(*tile)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -100,13 +132,18 @@ def _trees(vectors: DataFrame, n_shards: int, leaf_size: int) -> DataFrame:
     return sharded.groupBy("shard").applyInArrow(build, "shard INT, tree BINARY")
 
 
-def _blocks(queries: DataFrame) -> DataFrame:
+def _blocks(queries: DataFrame, kth_matches: DataFrame) -> DataFrame:
+    """Each block's queries in the order of their ids, with the match that each has to beat."""
+
     def bundle(rows: pa.Table) -> pa.Table:
-        floors = rows["floor"].fill_null(NO_SCORE).to_numpy()
-        arrays = to_bytes(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), floors)
+        rows = rows.sort_by("vec_id")
+        floors = (rows[name].fill_null(NO_SCORE).to_numpy() for name in ("floor", "floor_id"))
+        arrays = to_bytes(rows["vec_id"].to_numpy(), _matrix(rows["vector"]), *floors)
         return pa.table({"block": rows["block"][:1], "queries": [arrays]})
 
-    return queries.groupBy("block").applyInArrow(bundle, "block INT, queries BINARY")
+    to_beat = kth_matches.selectExpr("query_id AS vec_id", "score AS floor", "vec_id AS floor_id")
+    grouped = queries.join(to_beat, "vec_id", "left").groupBy("block")
+    return grouped.applyInArrow(bundle, "block INT, queries BINARY")
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -120,6 +157,11 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for tree, block in zip(batch["tree"], batch["queries"], strict=True):
-            matches = search_tree(KdTree(*from_bytes(tree.as_py())), *from_bytes(block.as_py()), k)
-            columns = [pa.array(column, pa.int64()) for column in matches]
+            ids, queries, floors, floor_ids = from_bytes(block.as_py())
+            shard = KdTree(*from_bytes(tree.as_py()))
+            query_id, vec_id, score = search_tree(shard, ids, queries, floors, k)
+            own = np.searchsorted(ids, query_id)
+            # Without the ids, every shard would return its copies of a much repeated vector.
+            is_better = (score > floors[own]) | (vec_id < floor_ids[own])
+            columns = [pa.array(part[is_better], pa.int64()) for part in (query_id, vec_id, score)]
             yield pa.record_batch(columns, names=["query_id", "vec_id", "score"])
