@@ -5,13 +5,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import samples
 from tests.support import tuples
-from trackloom.llm.mixing import mix_sources, shard_share, share_out
+from trackloom.llm.mixing import _deal_blocks, mix_sources, share_out, split_quotas
 from trackloom.llm.recipe import training_mix
 
 
@@ -31,6 +32,13 @@ def reshared(sizes, weights, total, epochs):
         capped |= above
 
 
+def shard_share(quotas, shards, shard, seed):
+    """The earlier blocks of one shard's sources, and its own blocks of every source."""
+    ((_, share),) = split_quotas(quotas, shards, range(shard, shard + 1), seed)
+    blocks = np.bincount(share.sources, share.blocks, len(quotas)).astype(np.int64)
+    return share.earlier, blocks
+
+
 @given(st.lists(st.tuples(st.integers(0, 1_000), st.integers(1, 3)), min_size=1, max_size=8))
 def test_what_a_source_cannot_supply_is_reshared(sources):
     sizes, weights = zip(*sources, strict=True)
@@ -44,12 +52,28 @@ def test_shards_split_the_quotas_exactly_and_evenly(quotas, shards):
     dealt = np.zeros(len(quotas), np.int64)
     for shard in range(shards):
         earlier, share = shard_share(np.array(quotas), shards, shard, seed=1)
-        assert earlier.tolist() == dealt.tolist()
+        assert earlier.tolist() == dealt[share > 0].tolist()
         assert abs(share.sum() - sum(quotas) / shards) < 1
         dealt += share
     assert dealt.tolist() == quotas
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 60), min_size=1, max_size=30), st.integers(1, 13), st.integers(1, 5))
+def test_every_block_is_dealt_once_however_tasks_divide_the_shards(quotas, shards, tasks):
+    def dealt(parts):
+        return [
+            tuple(row.values())
+            for ids in np.array_split(np.arange(shards), parts)
+            for batch in _deal_blocks(np.array(quotas), shards, 1, [pa.record_batch({"id": ids})])
+            for row in batch.to_pylist()
+        ]
+
+    all_blocks = [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
+    assert sorted(row[:2] for row in dealt(tasks)) == all_blocks
+    assert dealt(tasks) == dealt(1)
+
+
 def test_a_shards_share_varies_like_a_draw_without_replacement():
     shares = [shard_share(np.array([300, 700]), 10, 6, seed)[1][0] for seed in range(2_000)]
     assert np.mean(shares) == pytest.approx(30, abs=0.4)

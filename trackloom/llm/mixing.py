@@ -7,7 +7,7 @@
 4. A shard takes its blocks from a permutation of the source's, after those of earlier shards, and
    shuffles their documents.
 
-A shard finds its share by walking down from the root, so no task knows the whole deal. Only one
+A task walks only the branches above its own shards, so none knows the whole deal. Only one
 number per source is collected, and texts do not move until the plan is finished.
 """
 
@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +67,14 @@ class Mix:
         )
 
 
+class Share(NamedTuple):
+    """The ``sources`` that some shards draw on, their ``blocks``, and those of ``earlier`` ones."""
+
+    sources: np.ndarray
+    blocks: np.ndarray
+    earlier: np.ndarray
+
+
 def mix_sources(
     docs: DataFrame,
     weigh: Callable[[Sequence[str | None]], Sequence[float]],
@@ -129,24 +137,30 @@ def share_out(
     return targets
 
 
-def shard_share(
-    quotas: np.ndarray, shards: int, shard: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per source, the blocks that go to earlier shards and the blocks that go to this one.
+def split_quotas(
+    quotas: np.ndarray, shards: int, wanted: range, seed: int
+) -> Iterator[tuple[int, Share]]:
+    """Each of the ``wanted`` shards with its share, in order.
 
-    Each node seeds its draw by its own range, so all shards below it see the same split.
+    Each node seeds its draw by its own range, so all tasks below it see the same split. A node
+    carries only the sources that have blocks in it, which keeps the many low ones cheap.
     """
     total = int(quotas.sum())
-    earlier, first, stop = np.zeros_like(quotas), 0, shards
-    while stop - first > 1:
+
+    def descend(first: int, stop: int, share: Share) -> Iterator[tuple[int, Share]]:
+        if stop <= wanted.start or wanted.stop <= first:
+            return
+        sources, blocks, earlier = (column[share.blocks > 0] for column in share)
+        if stop - first == 1:
+            yield first, Share(sources, blocks, earlier)
+            return
         middle = (first + stop) // 2
         room = total * middle // shards - total * first // shards
-        left = np.random.default_rng([seed, first, stop]).multivariate_hypergeometric(quotas, room)
-        if shard < middle:
-            quotas, stop = left, middle
-        else:
-            earlier, quotas, first = earlier + left, quotas - left, middle
-    return earlier, quotas
+        left = np.random.default_rng([seed, first, stop]).multivariate_hypergeometric(blocks, room)
+        yield from descend(first, middle, Share(sources, left, earlier))
+        yield from descend(middle, stop, Share(sources, blocks - left, earlier + left))
+
+    return descend(0, shards, Share(np.arange(len(quotas)), quotas, np.zeros_like(quotas)))
 
 
 def _key() -> Column:
@@ -224,20 +238,15 @@ def _deal_blocks(
     quotas: np.ndarray, shards: int, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A source's i-th draw is block ``(i * stride + shift) % quota``, a permutation of them."""
-    drawn, shifts = np.random.default_rng(seed).integers(
-        np.maximum(quotas, 1), size=(2, len(quotas))
-    )
-    strides = np.array(
-        [
-            next(stride for stride in count(least) if math.gcd(stride, quota) == 1)
-            for least, quota in zip(drawn.tolist(), quotas.tolist(), strict=True)
-        ]
-    )
-    for batch in batches:
-        for shard in batch["id"].to_pylist():
-            earlier, share = shard_share(quotas, shards, shard, seed)
-            source = np.repeat(np.arange(len(quotas)), share)
-            draw = earlier[source] + places_within(share)
+    periods = np.maximum(quotas, 1)
+    strides, shifts = np.random.default_rng(seed).integers(periods, size=(2, len(quotas)))
+    while (share_a_factor := np.gcd(strides, periods) > 1).any():
+        strides += share_a_factor
+    for batch in filter(len, batches):
+        consecutive = range(batch["id"][0].as_py(), batch["id"][-1].as_py() + 1)
+        for shard, share in split_quotas(quotas, shards, consecutive, seed):
+            source = np.repeat(share.sources, share.blocks)
+            draw = np.repeat(share.earlier, share.blocks) + places_within(share.blocks)
             block = (draw * strides[source] + shifts[source]) % quotas[source]
             yield pa.record_batch(
                 {"source_no": source, "block": block, "shard": np.full(len(block), shard)}
