@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the columns of ``documents``. A stage treats nulls, empty and long texts,
 repeated rows and empty tables as its operator does, and leaves out any further columns.
+
+As a job: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +17,10 @@ from trackloom.llm.corpus import DOCUMENT_COLUMNS, read_documents
 from trackloom.llm.credentials import redact_secrets
 from trackloom.llm.packing import pack_pieces
 from trackloom.llm.simhash import drop_near_duplicates
+from trackloom.llm.stages import run_stages
 from trackloom.llm.toxicity import drop_toxic
-from trackloom.sources.scratch import materialize
+from trackloom.session import session_builder
+from trackloom.sources.scratch import RollingTable
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +64,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to shared storage."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply all stages to the folder's documents, keeping only the latest result in storage."""
+    docs, stored = read_documents(spark, sf_dir), RollingTable("stage")
+    for _, stage in STAGES:
+        docs = stored.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Keep every stage's result in an output folder. The same call continues a stopped run."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with the tables of documents and labels")
+    parser.add_argument("output", help="the folder that gets one table per stage")
+    locations = parser.parse_args(arguments)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    run_stages(spark, STAGES, locations.corpus, locations.output)
+
+
+if __name__ == "__main__":
+    main()

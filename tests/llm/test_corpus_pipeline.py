@@ -9,11 +9,13 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import samples
-from tests.support import tuples
+from tests.support import stop_before_writing, tuples
 from trackloom.llm import queries, recipe
 from trackloom.llm.corpus import DOCUMENT_COLUMNS, read_corpus
+from trackloom.llm.stages import run_stages
 from trackloom.llm.tokenizing import Vocabulary
 from trackloom.sources.scratch import materialize
+from trackloom.sources.tables import Table
 
 SECRET = "0123456789abcdef01"
 TOXIC = set(range(0, 200, 5))
@@ -48,6 +50,11 @@ def corpus(spark, tmp_path_factory):
     return corpus_with(tmp_path_factory.mktemp("corpus"), TOXIC.__contains__)
 
 
+@pytest.fixture(scope="module")
+def packed(spark, corpus):
+    return sorted(corpus_pipeline.run(spark, corpus).collect())
+
+
 def stage_results(spark, docs, corpus):
     results = {}
     for name, stage in corpus_pipeline.STAGES:
@@ -61,7 +68,7 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus):
+def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, packed):
     results = stage_results(spark, read_corpus(spark, corpus, "documents"), corpus)
     ids = {name: sorted(row.doc_id for row in rows) for name, rows in results.items()}
     assert ids["toxicity"] == sorted(set(TEXTS) - TOXIC)
@@ -81,7 +88,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus):
     assert sorted((row.doc_id, samples.unpacked(row.ids)) for row in results["packing"]) == sorted(
         (row.doc_id, samples.plain_ids(vocabulary, row.text)) for row in results["mixing"]
     )
-    assert sorted(corpus_pipeline.run(spark, corpus).collect()) == sorted(results["packing"])
+    assert packed == sorted(results["packing"])
+
+
+def test_a_stopped_job_continues_without_repeating_a_stage(spark, corpus, packed, tmp_path):
+    with stop_before_writing("mixing"):
+        corpus_pipeline.main([corpus, str(tmp_path)])
+    corpus_pipeline.main([corpus, str(tmp_path)])
+    written = [version.parent.name for version in tmp_path.glob("*/v*")]
+    assert sorted(written) == sorted(name for name, _ in corpus_pipeline.STAGES)
+    assert sorted(Table(spark, f"{tmp_path}/packing").read().collect()) == packed
+
+
+def test_a_folder_begun_from_other_inputs_or_stages_is_refused(spark, corpus, tmp_path, output):
+    stages = [("all", lambda spark, docs, corpus: docs)]
+    assert run_stages(spark, stages, corpus, output).count() == len(TEXTS)
+    for changed in [(stages, samples.write_corpus(tmp_path)), (corpus_pipeline.STAGES, corpus)]:
+        with pytest.raises(ValueError, match="other inputs or stages"):
+            run_stages(spark, *changed, output)
 
 
 def test_awkward_rows_pass_through_every_stage(spark, corpus):
