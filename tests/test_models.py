@@ -1,11 +1,12 @@
 """The models against plain NumPy versions, and on tracks they have not seen."""
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_table, entry, run_plain_sql, tuples, write_table
-from trackloom.models import estimates, favorites, moods
+from trackloom.models import estimates, favorites, moods, recommendations
 from trackloom.plans import training
 from trackloom.sources.folder import read_table, table_path
 
@@ -57,6 +58,45 @@ SAME_ALBUM_HITS = f"""
     SELECT count(*) FROM suggested JOIN held_out USING (playlist_source, id)
 """
 
+BEST_OF_ALL_TRACKS = """
+    WITH placed AS (
+        SELECT playlist_source, id, count(*) AS weight FROM tracks GROUP BY ALL
+    ), catalog AS (
+        SELECT id, count(DISTINCT playlist_source) AS playlists,
+            min(album_id) AS album, min(artist_id) AS artist, '' AS library
+        FROM tracks
+        GROUP BY id
+    ), members AS (
+        SELECT *, sum(playlists) OVER (PARTITION BY kind, pool) AS reach
+        FROM (UNPIVOT catalog ON album, artist, library INTO NAME kind VALUE pool)
+    ), tastes AS (
+        SELECT playlist_source, kind, pool, count(*) AS held,
+            sum((1 + ln(weight))::DECIMAL(12, 6)) AS liking
+        FROM placed JOIN members USING (id)
+        GROUP BY ALL
+    ), mates AS (
+        SELECT sum(if(kind = 'album' AND held > 1, held, 0)) AS by_album,
+            greatest(by_album, sum(if(kind = 'artist' AND held > 1, held, 0))) AS explained,
+            sum(if(kind = 'library', held, 0)) AS everything
+        FROM tastes
+    ), ways AS (
+        SELECT unnest(['album', 'artist', 'library']) AS kind,
+            (unnest([by_album, explained - by_album, everything - explained]) + 1)
+                / (everything + 3) AS way
+        FROM mates
+    ), scores AS (
+        SELECT playlist_source, id,
+            sum((playlists * (way * liking / reach))::VARCHAR::DECIMAL(38, 20)) AS score
+        FROM tastes JOIN members USING (kind, pool) JOIN ways USING (kind)
+        ANTI JOIN placed USING (playlist_source, id)
+        GROUP BY ALL
+    )
+    SELECT playlist_source,
+        row_number() OVER (PARTITION BY playlist_source ORDER BY score DESC, id) AS rank, id
+    FROM scores
+    QUALIFY rank <= 10
+"""
+
 
 def paths(data_dir, *names):
     return [table_path(data_dir, name) for name in names]
@@ -225,3 +265,37 @@ def test_suggestions_are_new_tracks_and_keep_up_with_album_mates(spark, data_fol
     assert hits == [is_hit for *_, is_hit in suggestions]
     assert learned.quality.first()[:2] == (len(held_out), sum(hits))
     assert sum(hits) >= 0.8 * run_plain_sql(data_folder, SAME_ALBUM_HITS)[0][0].as_py() - 2
+
+
+def checked_suggestions(spark, folder, playlists):
+    """The tracks suggested for "mine", once all suggestions are held to scoring every track."""
+    rows = [
+        entry(playlist, track, album_id=album, artist_id=artist)
+        for playlist, tracks in playlists.items()
+        for track, album, artist in tracks
+    ]
+    placed = recommendations.placements(spark.read.parquet(write_table(folder, "tracks", rows)))
+    suggested = sorted(tuples(recommendations.suggest(placed)))
+    with duckdb.connect() as database:
+        database.register("tracks", pq.read_table(table_path(str(folder), "tracks")))
+        assert suggested == sorted(database.sql(BEST_OF_ALL_TRACKS).fetchall())
+    return [track for playlist, _, track in suggested if playlist == "mine"]
+
+
+def test_suggestions_draw_on_every_album_and_artist_of_a_playlist(spark, tmp_path):
+    hits, fillers = (
+        [(f"{name}{n}", f"album{n}", f"artist{n}") for n in range(12)] for name in ("hit", "filler")
+    )
+    opener, wanted = (("opener", "last", "last"), ("wanted", "last", "last"))
+    playlists = {"mine": [*hits, opener], "charts": hits, "other": [*hits, *fillers, wanted]}
+    assert checked_suggestions(spark, tmp_path, playlists)[0] == "wanted"
+
+
+def test_a_track_far_down_its_album_and_artist_wins_by_both(spark, tmp_path, as_on_a_cluster):
+    sampler = [(f"guest{n}", "sampler", f"artist{n}" if n else None) for n in range(15)]
+    singles = [(f"single{n}", f"album{n}" if n else None, "star") for n in range(15)]
+    playlists = {
+        "mine": [*sampler[:2], *singles[:2]],
+        "other": [*sampler, *singles, ("wanted", "sampler", "star")],
+    }
+    assert checked_suggestions(spark, tmp_path, playlists)[0] == "wanted"

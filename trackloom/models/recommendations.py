@@ -7,6 +7,10 @@ how often a track has an album mate, or else an artist mate, in its playlist.
 
 Each album, artist and the library is a *pool*. Playlists are never paired with each other or with a
 whole pool: one that holds n of a pool's tracks finds its k best others among the first n + k.
+
+The result is that of scoring every track. A track can only win if it is among the k best others of
+the tracks that share all its pools in the playlist, since those ahead of it there score no less.
+These are one pool, or the *overlap* of an album and an artist, which is read like a pool.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +26,7 @@ from trackloom.sources.scratch import materialize
 
 PLACEMENT = ["playlist_source", "id"]
 
-_ALBUM, _ARTIST, _LIBRARY = "album", "artist", "library"
+_ALBUM, _ARTIST, _LIBRARY, _OVERLAP = "album", "artist", "library", "overlap"
 
 # Places in a pool that one row asks for, so that a huge playlist's requests span many tasks.
 _PLACES_PER_REQUEST = 1_000
@@ -53,13 +57,22 @@ def suggest(placed: DataFrame, k: int = 10) -> DataFrame:
     """For each playlist of stored ``placements``, ``k`` tracks it lacks, by ``rank`` from 1."""
     tracks = materialize(_tracks(placed), "pooled-tracks")
     members = tracks.withColumn("pool", F.explode("pools"))
-    tastes = _tastes(placed, tracks, members)
-    candidates = _candidates(tastes, members, k).join(placed, PLACEMENT, "left_anti")
+    pools = materialize(_pools(members), "pools")
+    tastes = materialize(_tastes(placed, tracks, pools), "tastes")
+    overlaps = materialize(_overlaps(tracks, pools, k), "overlaps")
+    wanted = tastes.where("held < size").select("playlist_source", "pool", "held", "size")
+    if not overlaps.isEmpty():
+        wanted = wanted.unionByName(_wanted_overlaps(wanted, overlaps))
+        overlapping = salted_join(tracks, overlaps.select("pools", "pool"), ["pools"])
+        members = members.unionByName(overlapping)
+    candidates = _candidates(wanted, members, k).join(placed, PLACEMENT, "left_anti")
     shortlist = top_k_per_key(candidates, ["playlist_source", "pool"], [F.col("place")], k)
+    shortlist = materialize(
+        shortlist.select(*PLACEMENT, "playlists", "pools").distinct(), "shortlist"
+    )
+    pulled = shortlist.select(*PLACEMENT, "playlists", F.explode("pools").alias("pool"))
     scores = (
-        shortlist.select(*PLACEMENT, "playlists", F.explode("pools").alias("pool"))
-        .distinct()
-        .join(tastes, ["playlist_source", "pool"])
+        salted_join(pulled, tastes, ["playlist_source", "pool"])
         .groupBy(PLACEMENT)
         .agg(F.sum((F.col("playlists") * F.col("pull")).cast("decimal(38,20)")).alias("score"))
     )
@@ -87,16 +100,17 @@ def _tracks(placed: DataFrame) -> DataFrame:
     )
 
 
-def _tastes(placed: DataFrame, tracks: DataFrame, members: DataFrame) -> DataFrame:
+def _pools(members: DataFrame) -> DataFrame:
+    return members.groupBy("pool").agg(
+        F.count("*").alias("size"), F.sum("playlists").alias("reach")
+    )
+
+
+def _tastes(placed: DataFrame, tracks: DataFrame, pools: DataFrame) -> DataFrame:
     """Per playlist and pool: the tracks ``held`` of its ``size``, and its ``pull`` on the playlist.
 
     The chance of a track is its number of playlists times the summed pull of its pools.
     """
-    pools = members.groupBy("pool").agg(
-        F.count("*").alias("size"),
-        F.sum("playlists").alias("reach"),
-        F.max("playlists").alias("best"),
-    )
     held = (
         salted_join(placed, tracks, ["id"])
         .select("playlist_source", "weight", F.explode("pools").alias("pool"))
@@ -129,15 +143,51 @@ def _ways_of_picking(held: DataFrame) -> dict[str, float]:
     return {kind: (count + 1) / (everything + len(picks)) for kind, count in picks.items()}
 
 
-def _candidates(tastes: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """The first tracks of each playlist's ``k`` most promising pools of each kind."""
-    promise = [F.desc(F.col("pull") * F.col("best")), F.col("pool")]
-    unexhausted = tastes.where("held < size").withColumn("kind", F.col("pool.kind"))
+def _overlaps(tracks: DataFrame, pools: DataFrame, k: int) -> DataFrame:
+    """Each artist's share of an album as a ``pool``, with the ``rarer`` and ``commoner`` of both.
+
+    It is needed only if both have other tracks, and more than ``k`` in all, that could hide it.
+    """
+    shares = (
+        tracks.where(F.size("pools") == 3)
+        .groupBy("pools")
+        .agg(F.count("*").alias("shared"))
+        .withColumn("pool", F.explode(F.slice("pools", 1, 2)))
+    )
+    by_reach = F.struct("reach", "pool")
+    overlap = F.struct(F.lit(_OVERLAP).alias("kind"), F.to_json("pools").alias("name"))
+    return (
+        salted_join(materialize(shares, "shares"), pools, ["pool"])
+        .where(F.col("size") > F.greatest("shared", F.lit(k)))
+        .groupBy("pools", "shared")
+        .agg(F.min(by_reach)["pool"].alias("rarer"), F.max(by_reach)["pool"].alias("commoner"))
+        .where("rarer != commoner")
+        .select("pools", overlap.alias("pool"), F.col("shared").alias("size"), "rarer", "commoner")
+    )
+
+
+def _wanted_overlaps(wanted: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Per playlist, the overlaps of its albums with its artists, and at most how much is ``held``.
+
+    They are found from the rarer side, so a hot compilation is not paired with all its artists.
+    """
+    rarer, commoner = (
+        wanted.select("playlist_source", F.col("pool").alias(side), F.col("held").alias(held))
+        for side, held in [("rarer", "in_rarer"), ("commoner", "in_commoner")]
+    )
+    return (
+        salted_join(rarer, overlaps, ["rarer"])
+        .join(commoner, ["playlist_source", "commoner"])
+        .select("playlist_source", "pool", F.least("in_rarer", "in_commoner").alias("held"), "size")
+    )
+
+
+def _candidates(wanted: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The first ``held`` + ``k`` tracks of every pool that a playlist wants."""
     last = F.least(F.col("held") + k, F.col("size"))
     request_end = F.least(F.col("first") + _PLACES_PER_REQUEST - 1, last)
     requests = (
-        top_k_per_key(unexhausted, ["playlist_source", "kind"], promise, k)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_REQUEST))))
+        wanted.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_REQUEST))))
         .transform(spread_by, "playlist_source", "pool", "first")
         .select(
             "playlist_source", "pool", F.explode(F.sequence("first", request_end)).alias("place")
