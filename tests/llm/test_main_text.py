@@ -54,6 +54,32 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
     assert main_blocks(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize("paragraphs", [1, 30])
+@pytest.mark.parametrize("wrapper", ["{}", "<main>{}</main>", '<div class="post">{}</div>'])
+@pytest.mark.parametrize(
+    "split",
+    [
+        '<div class="intro">{title}{intro}</div><div class="body">{rest}</div>',
+        '{title}<div class="intro">{intro}</div><div class="body">{rest}</div>',
+        '<div class="intro">{title}{intro}</div><div><div class="body">{rest}</div></div>',
+        '{title}{intro}<div class="body">{rest}</div>',
+        "<article>{title}{intro}</article><aside>{intro}</aside><article>{rest}</article>",
+    ],
+)
+def test_an_article_split_over_boxes_is_kept_whole(split, wrapper, paragraphs):
+    rest = f"<p>{SECOND}</p>" * paragraphs + "<p>End.</p>"
+    parts = split.format(title="<h1>A title</h1>", intro=f"<p>{FIRST}</p>", rest=rest)
+    text = wrapper.format(parts)
+    page = f"<body><div>{LINKS}</div>{text}<div>Imprint</div><footer>{OTHER}</footer></body>"
+    assert main_blocks(page) == ["A title", FIRST, *[SECOND] * paragraphs, "End."]
+
+
+def test_prose_outside_the_container_of_a_split_article_is_left_out():
+    parts = f'<div class="intro"><h1>A title</h1>{FIRST}</div><div class="body">{BODY}</div>'
+    page = f'<div>{parts}</div><div class="legal"><p>{OTHER}<p>Imprint</div>'
+    assert main_blocks(page) == ["A title", FIRST, *ARTICLE[1:]]
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
@@ -63,7 +89,7 @@ def test_the_article_is_found_whatever_surrounds_it(layout):
         (f'<div class="ad">{OTHER}</div><article><p>Hi.</p></article>', ["Hi."]),
         (f"<nav>{LINKS}</nav><article></article><footer>{OTHER}</footer>", []),
         ("<![oops]>plain text", ["plain text"]),
-        ("<article>one</article><article>two</article>", ["one"]),
+        ("<article>one</article><article>two</article>", ["one", "two"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
         ('<h2 id="related-work">a</h2><p class="c1ad9e xAdQ">b<p class="ad2">c', ["a", "b"]),
         (f"<form><nav>{LINKS}</nav><div>{BODY}</div></form>", ARTICLE[1:]),

@@ -6,10 +6,12 @@
 3. Two-means clustering finds the threshold between sparse and dense lines.
 4. The dense lines are grown to the *region* that they fill: the element that holds most of them.
    That brings back its headings and short paragraphs, and leaves out stray prose elsewhere.
+5. An article may be split over several boxes, so the other dense boxes of its container join it.
 """
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ SIGMA = 1.0
 # How many times its length the text counts that follows the page's title.
 _TITLE_BONUS = 4
 
+# A box beside the text with fewer characters is a label, such as "All rights reserved".
+_LABEL_CHARACTERS = 60
+
 
 def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
     """Add the ``blocks`` of main text of each page's ``html``, in page order, without a shuffle.
@@ -44,7 +49,7 @@ def extract_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 
 
 def main_blocks(html: str, sigma: float = SIGMA) -> list[str]:
-    """The blocks of one page's main text. Of regions that tie, the first is taken."""
+    """The blocks of one page's main text, from all the boxes that it is split over."""
     lines, elements = read_lines(html)
     furniture = _with_descendants(elements, {e for e in elements if _is_furniture(e, elements[0])})
     prose = np.array([0 if line.element in furniture else _prose(line) for line in lines])
@@ -55,9 +60,22 @@ def main_blocks(html: str, sigma: float = SIGMA) -> list[str]:
     smoothed = smooth(ratios, sigma)
     threshold = min(two_means_threshold(smoothed), smoothed[prose > 0].max())
     dense = np.where(smoothed >= threshold, prose, 0)
-    chosen = _region(elements, lines, prose, dense)
-    region = _with_descendants(elements, chosen)
-    region -= _with_descendants(elements, filter(_is_aside, region - chosen))
+    container_of = {}
+    for element in elements:
+        container_of[element] = element if element.is_container else container_of[element.parent]
+    chosen = _region(elements, lines, container_of, prose, dense)
+    region = _without_asides(elements, chosen)
+    beside = [line for line in compress(lines, dense) if line.element not in region]
+    if beside:
+        common = _common_container(elements, lines, container_of, prose, chosen)
+        links = [line for line in lines if _is_link(line) and line.element not in furniture]
+        parts = _further_parts(beside, links, container_of, chosen, common)
+        parts &= _with_descendants(elements, {common})
+        # Of what surrounds the text, only the loose paragraphs join it, not every box.
+        around = {part for part in parts if part is common or part.is_page}
+        loose = {element for element in elements if container_of[element] in around}
+        region |= _without_asides(elements, parts - around)
+        region |= loose - _with_descendants(elements, filter(_is_aside, loose - around))
     return [line.text for line, n in zip(lines, prose, strict=True) if n and line.element in region]
 
 
@@ -97,6 +115,10 @@ def _is_aside(element: Element) -> bool:
     return element.is_box and not element.holds_lead and (is_linked or element.parent.is_page)
 
 
+def _is_link(line: Line) -> bool:
+    return 3 * line.link_characters > 2 * len(line.text)
+
+
 def _prose(line: Line) -> int:
     """The characters that count as text. A line that is nearly all links has none."""
     element = line.element
@@ -107,16 +129,19 @@ def _prose(line: Line) -> int:
 
 
 def _region(
-    elements: Sequence[Element], lines: Sequence[Line], prose: np.ndarray, dense: np.ndarray
+    elements: Sequence[Element],
+    lines: Sequence[Line],
+    container_of: Mapping,
+    prose: np.ndarray,
+    dense: np.ndarray,
 ) -> set[Element]:
-    """The outermost elements that the main text fills.
+    """The outermost elements that the fullest part of the main text fills.
 
     A page that marks its article or main part is taken at its word, even if that is not dense.
     Only a small one without the title is taken for a teaser.
     """
-    container_of, landmark_of = {}, {None: None}
+    landmark_of = {None: None}
     for element in elements:
-        container_of[element] = element if element.is_container else container_of[element.parent]
         landmark_of[element] = element if element.landmark else landmark_of[element.parent]
 
     landmark = _fullest(lines, landmark_of, dense) or _fullest(lines, landmark_of, prose)
@@ -136,6 +161,64 @@ def _region(
     return {*chosen, *(e for e in elements if e.tag == "h1" and container_of[e] is around)}
 
 
+def _common_container(
+    elements: Sequence[Element],
+    lines: Sequence[Line],
+    container_of: Mapping,
+    prose: np.ndarray,
+    chosen: set[Element],
+) -> Element:
+    """The nearest box around ``chosen`` with more text and the title, or else the main part."""
+    page, held = elements[0], Counter()
+    for line, amount in zip(lines, prose.tolist(), strict=True):
+        held[line.element] += amount
+    for element in reversed(elements):
+        held[element.parent] += held[element]
+    boxes = [element for element in elements if element in chosen and element.is_container]
+    common, own = boxes[0], sum(held[box] for box in boxes)
+    while not common.is_page:
+        has_title = common.holds_lead or not page.holds_lead
+        if common.landmark == "main" or (held[common] > own and has_title):
+            return common
+        common = container_of[common.parent]
+    return page
+
+
+def _further_parts(
+    dense: Sequence[Line],
+    links: Sequence[Line],
+    container_of: Mapping,
+    chosen: set[Element],
+    common: Element,
+) -> set[Element]:
+    """The containers of the ``dense`` lines outside ``chosen`` that carry on its text.
+
+    Comments and teasers do not, and are known by having a line of links for each line of text. Nor
+    does a label, an unnamed box beside a titled one, or what the page marks as apart from the text.
+    """
+    characters, paragraphs = Counter(), Counter()
+    for line in dense:
+        characters[container_of[line.element]] += len(line.text)
+        paragraphs[container_of[line.element]] += not _is_link(line)
+    paragraphs -= Counter(container_of[line.element] for line in links)
+    is_article = any(element.landmark == "article" for element in chosen)
+    has_title = any(element.holds_lead for element in chosen)
+    is_titled_box = any(element.holds_lead and element.is_container for element in chosen)
+    length = max(element.characters for element in chosen)
+
+    def carries_on(box: Element) -> bool:
+        if box.landmark == "article":
+            return is_article or box.holds_lead or 5 * box.characters >= length
+        if box.holds_lead and not has_title and not box.is_page:
+            return True
+        is_unnamed = box.tag in ("div", "td") and not box.classes and box is not common
+        if (is_article and common.is_page) or (is_titled_box and is_unnamed):
+            return False
+        return characters[box] >= _LABEL_CHARACTERS
+
+    return set(filter(carries_on, paragraphs))
+
+
 def _fullest(lines: Sequence[Line], owner_of: Mapping, amounts: np.ndarray) -> object | None:
     """The owner of most text, where that of the first text after a title counts several times."""
     totals, titled, after_title = Counter(), set(), False
@@ -157,6 +240,11 @@ def _kind(element: Element) -> object:
     return element
 
 
+def _without_asides(elements: Sequence[Element], chosen: set[Element]) -> set[Element]:
+    inside = _with_descendants(elements, chosen)
+    return inside - _with_descendants(elements, filter(_is_aside, inside - chosen))
+
+
 def _with_descendants(elements: Sequence[Element], chosen: Iterable[Element]) -> set[Element]:
     inside = set(chosen)
     for element in elements:
