@@ -60,6 +60,19 @@ def test_links_are_those_of_a_join_of_all_parts(pieces):
     assert [(span.start, span.end) for span in find_secrets(text, reach=13)] == expected
 
 
+@pytest.mark.parametrize("length", [600, 100_000])
+def test_parts_are_linked_however_far_apart_in_their_scope(spark, length):
+    # This credentials file is made up for the test.
+    section = "[default]\naws_access_key_id={}\naws_session_token={}\naws_secret_access_key={}\n"
+    token, elsewhere = "z" * length, "[other]\npassword=hunter2"
+    text = section.format(ACCESS, token, SECRET_KEY) + elsewhere
+    assert findings(text) == [("access", ACCESS), ("assign", token), ("password", SECRET_KEY)]
+
+    docs = samples.documents(spark, [(1, text, "web")])
+    assert scan_secrets(docs).first().spans[-1].linked_to == text.index(ACCESS)
+    assert redact_secrets(docs).first().text == section.format(*["<REDACTED>"] * 3) + elsewhere
+
+
 @given(st.lists(st.sampled_from(["Token", "apikey", "AKIA", "A1B2C3D", "01234567", *'= "é'])))
 def test_strong_spans_are_the_long_enough_matches_of_their_patterns(pieces):
     text = "".join(pieces)

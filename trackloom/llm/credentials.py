@@ -6,7 +6,7 @@ short password, are everyday text. These *weak* candidates are reported only nex
 completes them: a secret needs an identifier or an endpoint, and those need a secret.
 
 "Next to" is an interval join: the two parts lie in one scope, which is a paragraph or a section of
-a configuration file, and within reach of each other. Scopes never span documents, so each task
+a configuration file, however far apart they are in it. Scopes never span documents, so each task
 joins its own texts by searching sorted intervals, and nothing is shuffled.
 """
 
@@ -23,9 +23,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from trackloom.llm.corpus import whole_text
 
-# How many code points may lie between two parts of one credential.
-REACH = 200
-
 _IDENTIFIER, _SECRET, _ENDPOINT = "identifier", "secret", "endpoint"
 
 
@@ -90,7 +87,7 @@ _SPANS = pa.list_(
 )
 
 
-def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """Add the ``spans`` that ``find_secrets`` gives for each ``text``.
 
     A null or empty text has none, and a long one is read whole. Rows are scanned on their own, so
@@ -100,7 +97,9 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return docs.withColumn("spans", _per_text(lambda text: find_secrets(text, reach), _SPANS))
 
 
-def redact_secrets(docs: DataFrame, mark: str = "<REDACTED>", reach: int = REACH) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, mark: str = "<REDACTED>", reach: int | None = None
+) -> DataFrame:
     """Put one ``mark`` in ``text`` for each run of overlapping findings.
 
     Every row stays. Null texts, texts without findings and all other columns are unchanged.
@@ -114,8 +113,11 @@ def is_strong(span: Column) -> Column:
     return span["kind"].isin(*_STRONG)
 
 
-def find_secrets(text: str, reach: int = REACH) -> list[Span]:
-    """All strong parts and the linked weak ones, by start and then in the order of the rules."""
+def find_secrets(text: str, reach: int | None = None) -> list[Span]:
+    """All strong parts and the linked weak ones, by start and then in the order of the rules.
+
+    Parts are linked over their whole scope, unless ``reach`` limits the code points between them.
+    """
     secrets = _candidates(text, [kind for kind in _RULES if _RULES[kind].role == _SECRET])
     eligible = _RULES if secrets else _STRONG
     others = _candidates(text, [kind for kind in eligible if _RULES[kind].role != _SECRET])
@@ -143,7 +145,7 @@ def _candidates(text: str, kinds: Iterable[str]) -> list[Span]:
 
 
 def _link(
-    parts: Sequence[Span], partners: Sequence[Span], breaks: Sequence[int], reach: int
+    parts: Sequence[Span], partners: Sequence[Span], breaks: Sequence[int], reach: int | None
 ) -> list[Span]:
     """Join each part to its nearest partner in scope and reach. Only two can be the nearest."""
     starts = [partner.start for partner in partners]
@@ -157,8 +159,8 @@ def _link(
             for partner in [*furthest[max(after - 1, 0) : after], *partners[after : after + 1]]
             if bisect_right(breaks, partner.start) == scope
         ]
-        gap, start = min(gaps, default=(reach + 1, None))
-        linked.append(part._replace(linked_to=start) if gap <= reach else part)
+        gap, start = min(gaps, default=(0, None))
+        linked.append(part._replace(linked_to=start) if reach is None or gap <= reach else part)
     return linked
 
 
