@@ -141,7 +141,7 @@ def test_queries_give_checksums_of_the_token_ids(spark, corpus):
 
 
 def test_queries_spell_out_spans_fingerprints_texts_and_matches(spark, corpus):
-    listed = "assign:6:24,hex:6:24"
+    listed = "assign:0:24,hex:6:24"
     assert tuples(queries.secret_spans(spark, corpus).where(f"doc_id >= {LEAKY}")) == [
         (LEAKY, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed),
         (BLANK, 0, 0, 0, hashlib.sha256().hexdigest(), ""),

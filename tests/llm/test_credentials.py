@@ -1,5 +1,6 @@
 """Strong and linked findings. Every credential here is made up for the test."""
 
+import hashlib
 import re
 
 import pytest
@@ -9,6 +10,8 @@ from hypothesis import strategies as st
 from tests.llm import samples
 from tests.support import tuples
 from trackloom.llm.credentials import find_secrets, redact_secrets, scan_secrets
+from trackloom.llm.queries import secret_spans
+from trackloom.sources.folder import table_path
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 SECRET_KEY = "madeUp/" + "Xy9+" * 8 + "z"
@@ -106,6 +109,17 @@ def test_tables_are_scanned_and_redacted_row_by_row(spark):
     assert changed == [(f"{long} é token=<REDACTED> user=<REDACTED>",)] * 2
 
 
+def test_the_report_lists_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"😀 API_Key' : '{ACCESS}' token=short secret={HEX} user=ada"
+    samples.documents(spark, [(1, text, "web")]).write.parquet(table_path(tmp_path, "documents"))
+    strong = "assign:2:34,access:14:34,assign:48:71,hex:55:71"
+    listed = "assign:2:34,access:14:34,password:42:47,assign:48:71,hex:55:71,user:77:80"
+    assert tuples(secret_spans(spark, str(tmp_path))) == [
+        (1, 2, 1, 1, hashlib.sha256(strong.encode()).hexdigest(), listed)
+    ]
+
+
 def test_an_empty_table_stays_empty(spark):
     empty = samples.documents(spark, [])
     assert scan_secrets(empty).collect() == redact_secrets(empty).collect() == []

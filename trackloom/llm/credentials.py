@@ -36,7 +36,7 @@ class Span(NamedTuple):
 
 
 class _Rule(NamedTuple):
-    """The span is the last group that a pattern matched. Shorter ones are dropped."""
+    """The value is the last group that a pattern matched. Shorter ones are dropped."""
 
     role: str
     pattern: str
@@ -87,14 +87,17 @@ _SPANS = pa.list_(
 )
 
 
-def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, reach: int | None = None, *, whole_matches: bool = False
+) -> DataFrame:
     """Add the ``spans`` that ``find_secrets`` gives for each ``text``.
 
     A null or empty text has none, and a long one is read whole. Rows are scanned on their own, so
     repeated rows and nulls elsewhere change nothing. A column named ``spans`` is replaced. An empty
     table stays empty.
     """
-    return docs.withColumn("spans", _per_text(lambda text: find_secrets(text, reach), _SPANS))
+    spans = _per_text(lambda text: find_secrets(text, reach, whole_matches=whole_matches), _SPANS)
+    return docs.withColumn("spans", spans)
 
 
 def redact_secrets(
@@ -113,14 +116,18 @@ def is_strong(span: Column) -> Column:
     return span["kind"].isin(*_STRONG)
 
 
-def find_secrets(text: str, reach: int | None = None) -> list[Span]:
+def find_secrets(text: str, reach: int | None = None, *, whole_matches: bool = False) -> list[Span]:
     """All strong parts and the linked weak ones, by start and then in the order of the rules.
 
     Parts are linked over their whole scope, unless ``reach`` limits the code points between them.
+    A span covers the value to hide. With ``whole_matches`` a strong one covers all that its pattern
+    matched, so an assignment starts at its keyword.
     """
-    secrets = _candidates(text, [kind for kind in _RULES if _RULES[kind].role == _SECRET])
+    secret_kinds = [kind for kind in _RULES if _RULES[kind].role == _SECRET]
+    secrets = _candidates(text, secret_kinds, whole_matches)
     eligible = _RULES if secrets else _STRONG
-    others = _candidates(text, [kind for kind in eligible if _RULES[kind].role != _SECRET])
+    other_kinds = [kind for kind in eligible if _RULES[kind].role != _SECRET]
+    others = _candidates(text, other_kinds, whole_matches)
     if secrets and others:
         breaks = [match.start() for match in re.finditer(_SCOPE_BREAK, text)]
         secrets = _link(secrets, others, breaks, reach)
@@ -131,8 +138,8 @@ def find_secrets(text: str, reach: int | None = None) -> list[Span]:
     return sorted(found, key=lambda span: (span.start, _KINDS.index(span.kind)))
 
 
-def _candidates(text: str, kinds: Iterable[str]) -> list[Span]:
-    """By start. A weak candidate gives way to an earlier rule that found the very same span."""
+def _candidates(text: str, kinds: Iterable[str], whole_matches: bool) -> list[Span]:
+    """By start. A weak candidate gives way to an earlier rule that found the very same value."""
     spans, seen = [], set()
     for kind in kinds:
         for match in re.finditer(_RULES[kind].pattern, text, re.ASCII):
@@ -140,7 +147,8 @@ def _candidates(text: str, kinds: Iterable[str]) -> list[Span]:
             is_new = kind in _STRONG or (start, end) not in seen
             if end - start >= _RULES[kind].min_length and is_new:
                 seen.add((start, end))
-                spans.append(Span(kind, start, end))
+                is_whole = whole_matches and kind in _STRONG
+                spans.append(Span(kind, match.start() if is_whole else start, end))
     return sorted(spans, key=lambda span: span.start)
 
 

@@ -44,7 +44,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of the strong ones, and the spans of all."""
-    return scan_secrets(read_documents(spark, data_dir)).select(
+    return scan_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(_spans_of_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(_listed(F.filter("spans", is_strong)), 256).alias("base_sha256"),
