@@ -1,5 +1,7 @@
 """The models against plain NumPy versions, and on tracks they have not seen."""
 
+import random
+
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,6 +11,7 @@ from tests.support import assert_same_table, entry, run_plain_sql, tuples, write
 from trackloom.models import estimates, favorites, moods, recommendations
 from trackloom.plans import training
 from trackloom.sources.folder import read_table, table_path
+from trackloom.sources.scratch import materialize
 
 ARTIST_MEAN_ERROR = """
     WITH known AS (
@@ -299,3 +302,46 @@ def test_a_track_far_down_its_album_and_artist_wins_by_both(spark, tmp_path, as_
         "other": [*sampler, *singles, ("wanted", "sampler", "star")],
     }
     assert checked_suggestions(spark, tmp_path, playlists)[0] == "wanted"
+
+
+def test_pools_that_cannot_win_are_not_read(spark, tmp_path, monkeypatch):
+    stored_sizes = []
+
+    def counting(df, *args, **options):
+        stored = materialize(df, *args, **options)
+        stored_sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(recommendations, "materialize", counting)
+    works = [[(f"song{a}-{n}", None, f"artist{a}") for n in range(20)] for a in range(30)]
+    playlists = {
+        f"fan{n}" if n else "mine": works[0][:10] + [songs[n % 20] for songs in works[1:]]
+        for n in range(40)
+    }
+    playlists |= {f"devoted{n}": works[0] for n in range(40)}
+    playlists["complete"] = [song for songs in works for song in songs]
+    suggested = checked_suggestions(spark, tmp_path, playlists)
+    assert suggested == [song for song, *_ in works[0][10:]]
+    assert max(stored_sizes) <= sum(map(len, playlists.values()))
+
+
+def test_suggestions_are_exact_with_hot_tracks_and_drifting_albums(
+    spark, tmp_path, as_on_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(recommendations, "_PLACES_PER_REQUEST", 4)
+    rng = random.Random(0)
+
+    def credits():
+        album, artist = (int(rng.paretovariate(0.5)) for _ in range(2))
+        return f"album{album}" if album % 7 else None, f"artist{artist}" if artist % 5 else None
+
+    catalog = [(f"song{n}", *credits()) for n in range(300)]
+    popularity = [1 / (n + 3) for n in range(len(catalog))]
+    playlists = {
+        f"list{n}": [("hot", *credits()), *rng.choices(catalog, popularity, k=rng.randrange(6))]
+        for n in range(250)
+    }
+    playlists |= {f"cool{n}": rng.sample(catalog, 4) for n in range(20)}
+    playlists["drifted"] = [(song, *credits()) for song, *_ in catalog[:40]]
+    playlists["mine"] = rng.choices(catalog, k=300)
+    assert len(checked_suggestions(spark, tmp_path, playlists)) == 10

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from trackloom.functions.ordering import ascending
 from trackloom.operators import prefix_filter, similarity, skew
+from trackloom.operators.codes import name_coder
 from trackloom.operators.components import connected_components
 from trackloom.operators.gaps import first_gap
 from trackloom.operators.histograms import histogram
@@ -278,3 +279,10 @@ def test_near_copies_are_grouped_without_comparing_all_pairs(members_of, rng, mo
     groups = similarity.similar_groups(members_of(sets), HALF)
     assert Counter(group for _, group in tuples(groups)) == {"s0000": len(sets)}
     assert sum(compared) < 10 * len(sets)
+
+
+def test_codes_tell_names_apart_even_where_hashes_often_clash(spark):
+    names = spark.createDataFrame([(f"name{n}",) for n in range(12)] + [(None,)], "name STRING")
+    codes = dict(tuples(names.select("name", name_coder(names, ["name"], bits=5)("name"))))
+    assert codes.pop(None) is None
+    assert len(set(codes.values())) == 12 and set(codes.values()) <= set(range(32))

@@ -11,26 +11,40 @@ whole pool: one that holds n of a pool's tracks finds its k best others among th
 The result is that of scoring every track. A track can only win if it is among the k best others of
 the tracks that share all its pools in the playlist, since those ahead of it there score no less.
 These are one pool, or the *overlap* of an album and an artist, which is read like a pool.
+A winner is thus found through the first of album, artist and library that pulls it, so a pool's
+tracks are scored without the kinds before it, and a track found twice keeps its greater score.
+
+Each playlist also has a *bar*, a score that k of its candidates are sure to reach. A pool is read
+only as far as its tracks could reach that bar, which for most pools is not at all.
+
+Names would be most of the bytes moved, so playlists, pools and tracks travel as numbers.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.functions.numbers import total
 from trackloom.functions.ordering import greatest_first
+from trackloom.operators.codes import name_coder
 from trackloom.operators.numbering import with_ordinal_per_key
 from trackloom.operators.ranking import top_k_per_key
-from trackloom.operators.skew import salted_join
-from trackloom.operators.spread import spread_by
+from trackloom.operators.skew import salted_join, salts_needed
 from trackloom.sources.scratch import materialize
 
 PLACEMENT = ["playlist_source", "id"]
 
-_ALBUM, _ARTIST, _LIBRARY, _OVERLAP = "album", "artist", "library", "overlap"
+# A pool is one number: the code of its name, followed by two bits for its kind.
+_ALBUM, _ARTIST, _LIBRARY, _OVERLAP = _KINDS = range(4)
+_CODE_BITS = 61
 
 # Places in a pool that one row asks for, so that a huge playlist's requests span many tasks.
 _PLACES_PER_REQUEST = 1_000
 
+# A bar is lowered by these, which is more than rounding can move a score.
+_RELATIVE_SLACK, _ABSOLUTE_SLACK = 1e-9, 1e-19
+
 
 def placements(entries: DataFrame) -> DataFrame:
     """Each track of each playlist with its ``weight``, album, artist and ``first_added``."""
@@ -53,31 +67,31 @@ def newest_tracks(placed: DataFrame, min_tracks: int = 5) -> DataFrame:
     )
 
 
-def suggest(placed: DataFrame, k: int = 10) -> DataFrame:
-    """For each playlist of stored ``placements``, ``k`` tracks it lacks, by ``rank`` from 1."""
-    tracks = materialize(_tracks(placed), "pooled-tracks")
-    members = tracks.withColumn("pool", F.explode("pools"))
-    pools = materialize(_pools(members), "pools")
-    tastes = materialize(_tastes(placed, tracks, pools), "tastes")
-    overlaps = materialize(_overlaps(tracks, pools, k), "overlaps")
-    wanted = tastes.where("held < size").select("playlist_source", "pool", "held", "size")
-    if not overlaps.isEmpty():
-        wanted = wanted.unionByName(_wanted_overlaps(wanted, overlaps))
-        overlapping = salted_join(tracks, overlaps.select("pools", "pool"), ["pools"])
-        members = members.unionByName(overlapping)
-    candidates = _candidates(wanted, members, k).join(placed, PLACEMENT, "left_anti")
-    shortlist = top_k_per_key(candidates, ["playlist_source", "pool"], [F.col("place")], k)
-    shortlist = materialize(
-        shortlist.select(*PLACEMENT, "playlists", "pools").distinct(), "shortlist"
-    )
-    pulled = shortlist.select(*PLACEMENT, "playlists", F.explode("pools").alias("pool"))
-    scores = (
-        salted_join(pulled, tastes, ["playlist_source", "pool"])
-        .groupBy(PLACEMENT)
-        .agg(F.sum((F.col("playlists") * F.col("pull")).cast("decimal(38,20)")).alias("score"))
+def suggest(placed: DataFrame, k: int = 10, *, census: DataFrame | None = None) -> DataFrame:
+    """For each playlist of the ``placements``, ``k`` tracks it lacks, by ``rank`` from 1.
+
+    Names and hot tracks are read from ``census``. It defaults to ``placed``; if those are costly
+    to compute, pass the stored entries that they were grouped from.
+    """
+    census = placed if census is None else census
+    code = name_coder(census, ["playlist_source", "album_id", "artist_id"], _CODE_BITS)
+    coded = _coded(placed, code, salts_needed(census, ["id"]))
+    tracks = coded.where("row_no = track").select("track", "id", "playlists", "album", "artist")
+    holdings = coded.where("id IS NOT NULL")
+
+    pools = materialize(_pools(tracks), "pools")
+    tastes = materialize(_tastes(holdings, pools).where("held < size"), "tastes")
+    scores = _scores(_candidates(tracks, pools, tastes, k), tastes)
+    scores = scores.join(holdings, ["playlist", "track"], "left_anti")
+    best = top_k_per_key(scores, ["playlist"], greatest_first("score", "track"), k)
+    best = materialize(best.drop("score"), "best")
+
+    playlists = census.select("playlist_source").distinct()
+    return (
+        salted_join(best, tracks.select("track", "id"), ["track"])
+        .join(playlists.withColumn("playlist", code("playlist_source")), "playlist")
+        .select("playlist_source", F.col("ordinal").alias("rank"), "id")
     )
-    best = top_k_per_key(scores, ["playlist_source"], greatest_first("score", "id"), k)
-    return best.select("playlist_source", F.col("ordinal").alias("rank"), "id")
 
 
 def hit_rate(suggestions: DataFrame, held_out: DataFrame) -> DataFrame:
@@ -89,50 +103,119 @@ def hit_rate(suggestions: DataFrame, held_out: DataFrame) -> DataFrame:
     )
 
 
-def _tracks(placed: DataFrame) -> DataFrame:
-    names = {_ALBUM: F.min("album_id"), _ARTIST: F.min("artist_id"), _LIBRARY: F.lit("")}
-    pools = F.array(
-        *(F.struct(F.lit(kind).alias("kind"), names[kind].alias("name")) for kind in names)
+def _pool(code: Column, kind: int) -> Column:
+    return code * len(_KINDS) + kind
+
+
+def _kind() -> Column:
+    return (F.col("pool") % len(_KINDS)).cast("int")
+
+
+def _each_pool() -> Column:
+    return F.explode(F.array_compact(F.array("album", "artist", F.lit(_LIBRARY)))).alias("pool")
+
+
+def _coded(placed: DataFrame, code: Callable[[str], Column], salts: Column) -> DataFrame:
+    """The placements in numbers, each with its track's album, artist and count of ``playlists``.
+
+    Rows are numbered in the order of their ids, and a ``track`` is the number of its first row.
+    A hot track is dealt out over ``salts`` tasks, and summed up afterwards.
+    """
+    piece = ["lacks_id", "id", "salt"]
+    numbered = (
+        placed.withColumn("playlist", code("playlist_source"))
+        .select("id", "playlist", "weight", "album_id", "artist_id")
+        .withColumns({"lacks_id": F.isnull("id"), "salt": F.pmod(F.xxhash64("playlist"), salts)})
+        .repartitionByRange(*piece)
+        .sortWithinPartitions(*piece)
+        .withColumns({"row_no": F.monotonically_increasing_id(), "is_hot": salts > 1})
     )
-    return placed.groupBy("id").agg(
-        F.count("*").alias("playlists"),
-        F.filter(pools, lambda pool: pool["name"].isNotNull()).alias("pools"),
+    of_track = {
+        "track": F.min("row_no"),
+        "playlists": F.count("*"),
+        "album_id": F.min("album_id"),
+        "artist_id": F.min("artist_id"),
+    }
+    own = ["id", "row_no", "playlist", "weight"]
+    columns = [
+        *own,
+        "track",
+        "playlists",
+        _pool(code("album_id"), _ALBUM).alias("album"),
+        _pool(code("artist_id"), _ARTIST).alias("artist"),
+    ]
+    pieces = numbered.withColumns(
+        {name: value.over(Window.partitionBy(*piece)) for name, value in of_track.items()}
+    ).select(*columns, F.when(F.col("is_hot"), F.struct("album_id", "artist_id")).alias("hot"))
+    pieces = materialize(pieces, "placements", compression="zstd")
+
+    hot = pieces.where("hot IS NOT NULL").select(*own, "hot.*")
+    whole = hot.groupBy("id").agg(*(value.alias(name) for name, value in of_track.items()))
+    summed = materialize(salted_join(hot.select(own), whole, ["id"]).select(columns), "hot-tracks")
+    return pieces.where("hot IS NULL").drop("hot").unionByName(summed)
+
+
+def _pools(tracks: DataFrame) -> DataFrame:
+    """The ``size``, ``reach`` and ``bands`` of each pool that has a second track to offer.
+
+    A band is the tracks whose numbers of playlists lie between two powers of two. It has the
+    ``least`` and ``most`` of these numbers, and the ``last`` place that it takes in the pool.
+    """
+    bands = (
+        tracks.select("playlists", _each_pool())
+        .groupBy("pool", F.floor(F.log2("playlists")))
+        .agg(
+            F.count("*").alias("size"),
+            F.sum("playlists").alias("reach"),
+            F.min("playlists").alias("least"),
+            F.max("playlists").alias("most"),
+        )
+        .withColumn("last", F.sum("size").over(Window.partitionBy("pool").orderBy(F.desc("most"))))
+    )
+    return (
+        bands.groupBy("pool")
+        .agg(
+            F.sum("size").alias("size"),
+            F.sum("reach").alias("reach"),
+            F.sort_array(F.collect_list(F.struct("last", "least", "most"))).alias("bands"),
+        )
+        .where("size > 1")
     )
 
 
-def _pools(members: DataFrame) -> DataFrame:
-    return members.groupBy("pool").agg(
-        F.count("*").alias("size"), F.sum("playlists").alias("reach")
-    )
+def _least_playlists(place: str) -> Column:
+    """A number of playlists that all tracks of a pool have, down to this place."""
+    return F.array_max(F.filter("bands", lambda band: band["last"] >= F.col(place))["least"])
 
 
-def _tastes(placed: DataFrame, tracks: DataFrame, pools: DataFrame) -> DataFrame:
+def _tastes(holdings: DataFrame, pools: DataFrame) -> DataFrame:
     """Per playlist and pool: the tracks ``held`` of its ``size``, and its ``pull`` on the playlist.
 
     The chance of a track is its number of playlists times the summed pull of its pools.
     """
     held = (
-        salted_join(placed, tracks, ["id"])
-        .select("playlist_source", "weight", F.explode("pools").alias("pool"))
-        .groupBy("playlist_source", "pool")
+        holdings.select("playlist", "weight", _each_pool())
+        .groupBy("playlist", "pool")
         .agg(
             F.count("*").alias("held"),
-            F.sum((1 + F.log("weight")).cast("decimal(12,6)")).alias("liking"),
+            F.sum((1 + F.log("weight")).cast("decimal(8,6)")).alias("liking"),
         )
     )
     held = materialize(held, "held-pools")
     ways = _ways_of_picking(held)
-    way = F.create_map(*(F.lit(item) for pair in ways.items() for item in pair))[F.col("pool.kind")]
-    return salted_join(held, pools, ["pool"]).withColumn(
-        "pull", way * F.col("liking") / F.col("reach")
+    way = F.create_map(*(F.lit(item) for pair in ways.items() for item in pair))[_kind()]
+    return (
+        salted_join(held, pools, ["pool"])
+        .withColumn("pull", way * F.col("liking") / F.col("reach"))
+        .drop("liking")
     )
 
 
-def _ways_of_picking(held: DataFrame) -> dict[str, float]:
+def _ways_of_picking(held: DataFrame) -> dict[int, float]:
     """Each way counts at least once, so that none is ruled out."""
 
-    def tracks_in(kind: str, at_least: int) -> Column:
-        in_pool = (F.col("pool.kind") == kind) & (F.col("held") >= at_least)
+    def tracks_in(kind: int, at_least: int) -> Column:
+        in_pool = (_kind() == kind) & (F.col("held") >= at_least)
         return total(F.when(in_pool, F.col("held")))
 
     by_album, by_artist, everything = held.agg(
@@ -143,59 +226,156 @@ def _ways_of_picking(held: DataFrame) -> dict[str, float]:
     return {kind: (count + 1) / (everything + len(picks)) for kind, count in picks.items()}
 
 
-def _overlaps(tracks: DataFrame, pools: DataFrame, k: int) -> DataFrame:
+def _bars(tastes: DataFrame, k: int) -> DataFrame:
+    """The ``bar`` of each playlist that lacks ``k`` tracks or more.
+
+    The j-th best track that it lacks in a pool is no further down than place ``held`` + j, and
+    pools of one kind have no track in common.
+    """
+    places = F.sequence(F.col("held") + 1, F.least(F.col("held") + k, F.col("size")))
+    sure = tastes.withColumn("place", F.explode(places)).select(
+        "playlist", _kind().alias("kind"), (_least_playlists("place") * F.col("pull")).alias("sure")
+    )
+    return (
+        top_k_per_key(sure, ["playlist", "kind"], [F.desc("sure")], k)
+        .where(F.col("ordinal") == k)
+        .groupBy("playlist")
+        .agg((F.max("sure") * (1 - _RELATIVE_SLACK) - _ABSOLUTE_SLACK).alias("bar"))
+    )
+
+
+def _wanted_pools(tastes: DataFrame, k: int) -> DataFrame:
+    """The pools with tracks that could reach a playlist's bar, and the ``depth`` to read them to.
+
+    No track down to there has fewer playlists than ``least``, and all of them share the ``pulls``.
+    """
+    strongest = tastes.groupBy("playlist").agg(
+        F.max(F.when(_kind() == _ARTIST, F.col("pull")).otherwise(0)).alias("by_artist"),
+        F.max(F.when(_kind() == _LIBRARY, F.col("pull")).otherwise(0)).alias("by_library"),
+    )
+    limits = strongest.join(_bars(tastes, k), "playlist", "left").fillna({"bar": 0})
+    by_artist = F.when(_kind() == _ALBUM, F.col("by_artist")).otherwise(0)
+    by_library = F.when(_kind() != _LIBRARY, F.col("by_library")).otherwise(0)
+    most_pull = F.col("pull") + by_artist + by_library
+    hopeful = F.filter("bands", lambda band: band["most"] * most_pull >= F.col("bar"))
+    return (
+        salted_join(tastes, limits, ["playlist"])
+        .where(F.size(hopeful) > 0)
+        .withColumn("depth", F.least(F.col("held") + k, F.array_max(hopeful["last"])))
+        .withColumn("least", _least_playlists("depth"))
+        .withColumn("pulls", F.struct(F.col("pull").alias("own"), by_library.alias("library")))
+        .select("playlist", "pool", "held", "size", "depth", "least", "pulls")
+    )
+
+
+def _overlaps(on_albums: DataFrame, pools: DataFrame) -> DataFrame:
     """Each artist's share of an album as a ``pool``, with the ``rarer`` and ``commoner`` of both.
 
-    It is needed only if both have other tracks, and more than ``k`` in all, that could hide it.
+    It is needed only if the album has other tracks that could hide it.
     """
     shares = (
-        tracks.where(F.size("pools") == 3)
-        .groupBy("pools")
-        .agg(F.count("*").alias("shared"))
-        .withColumn("pool", F.explode(F.slice("pools", 1, 2)))
+        on_albums.groupBy("album", "artist", "size")
+        .agg(F.count("*").alias("shared"), _pool(F.min("track"), _OVERLAP).alias("overlap"))
+        .where("shared < size")
+        .drop("size")
+        .withColumn("pool", F.explode(F.array("album", "artist")))
     )
     by_reach = F.struct("reach", "pool")
-    overlap = F.struct(F.lit(_OVERLAP).alias("kind"), F.to_json("pools").alias("name"))
     return (
         salted_join(materialize(shares, "shares"), pools, ["pool"])
-        .where(F.col("size") > F.greatest("shared", F.lit(k)))
-        .groupBy("pools", "shared")
+        .groupBy("album", "artist", "overlap", "shared")
         .agg(F.min(by_reach)["pool"].alias("rarer"), F.max(by_reach)["pool"].alias("commoner"))
         .where("rarer != commoner")
-        .select("pools", overlap.alias("pool"), F.col("shared").alias("size"), "rarer", "commoner")
+        .withColumnRenamed("overlap", "pool")
     )
 
 
-def _wanted_overlaps(wanted: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """Per playlist, the overlaps of its albums with its artists, and at most how much is ``held``.
+def _wanted_overlaps(sides: DataFrame, overlaps: DataFrame, k: int) -> DataFrame:
+    """Per playlist, the overlaps of its albums with its artists, and the ``depth`` to read them to.
 
     They are found from the rarer side, so a hot compilation is not paired with all its artists.
     """
     rarer, commoner = (
-        wanted.select("playlist_source", F.col("pool").alias(side), F.col("held").alias(held))
-        for side, held in [("rarer", "in_rarer"), ("commoner", "in_commoner")]
+        sides.select("playlist", F.col("pool").alias(side), F.struct("held", "pulls").alias(taste))
+        for side, taste in [("rarer", "in_rarer"), ("commoner", "in_commoner")]
     )
+    depth = F.least(F.least("in_rarer.held", "in_commoner.held") + k, F.col("shared"))
+    album_pulls = F.coalesce("in_rarer.pulls", "in_commoner.pulls")
     return (
         salted_join(rarer, overlaps, ["rarer"])
-        .join(commoner, ["playlist_source", "commoner"])
-        .select("playlist_source", "pool", F.least("in_rarer", "in_commoner").alias("held"), "size")
+        .join(commoner, ["playlist", "commoner"])
+        .select("playlist", "pool", depth.alias("depth"), album_pulls.alias("pulls"))
     )
 
 
-def _candidates(wanted: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """The first ``held`` + ``k`` tracks of every pool that a playlist wants."""
-    last = F.least(F.col("held") + k, F.col("size"))
-    request_end = F.least(F.col("first") + _PLACES_PER_REQUEST - 1, last)
-    requests = (
-        wanted.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_REQUEST))))
-        .transform(spread_by, "playlist_source", "pool", "first")
-        .select(
-            "playlist_source", "pool", F.explode(F.sequence("first", request_end)).alias("place")
-        )
+def _candidates(tracks: DataFrame, pools: DataFrame, tastes: DataFrame, k: int) -> DataFrame:
+    """The first tracks of every pool that a playlist wants; from an album, with their artist."""
+    wanted = materialize(_wanted_pools(tastes, k), "wanted")
+
+    def asked(kind: int) -> DataFrame:
+        by_pool = wanted.where(_kind() == kind).groupBy("pool")
+        return by_pool.agg(F.min("least").alias("least"), F.min("size").alias("size"))
+
+    def members_of(pool: Column, *columns: str) -> DataFrame:
+        return tracks.select(pool.alias("pool"), "track", "playlists", *columns)
+
+    on_albums = salted_join(members_of(F.col("album"), "artist"), asked(_ALBUM), ["pool"])
+    on_albums = materialize(on_albums, "on-albums")
+    by_artists = salted_join(members_of(F.col("artist")), asked(_ARTIST), ["pool"])
+    in_library = members_of(F.lit(_LIBRARY)).withColumn(
+        "least", asked(_LIBRARY).select("least").scalar()
+    )
+    members = (
+        on_albums.unionByName(by_artists, allowMissingColumns=True)
+        .unionByName(in_library, allowMissingColumns=True)
+        .where("playlists >= least")
+        .drop("least", "size")
+    )
+    depths = wanted.select("playlist", "pool", "depth", "pulls")
+
+    on_long_albums = on_albums.where(F.col("size") > k).withColumnRenamed("pool", "album")
+    overlaps = materialize(_overlaps(on_long_albums, pools), "overlaps")
+    if not overlaps.isEmpty():
+        artists = tastes.where(_kind() == _ARTIST)
+        sides = wanted.where(_kind() == _ALBUM).unionByName(artists, allowMissingColumns=True)
+        depths = depths.unionByName(_wanted_overlaps(sides, overlaps, k))
+        overlapping = salted_join(on_long_albums, overlaps, ["album", "artist"])
+        members = members.unionByName(overlapping.select(members.columns))
+    return _first_members(depths, members)
+
+
+def _first_members(depths: DataFrame, members: DataFrame) -> DataFrame:
+    """Per playlist and pool, the first ``depth`` tracks, asked for in blocks of places."""
+
+    def block_of(place: str) -> Column:
+        return F.floor((F.col(place) - 1) / _PLACES_PER_REQUEST)
+
+    requests = depths.withColumn("block", F.explode(F.sequence(F.lit(0), block_of("depth"))))
+    member = F.struct("ordinal", "track", "playlists", "artist")
+    blocks = (
+        with_ordinal_per_key(members, ["pool"], greatest_first("playlists", "track"))
+        .groupBy("pool", block_of("ordinal").alias("block"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )
-    ranked = with_ordinal_per_key(members, ["pool"], greatest_first("playlists", "id"))
-    return salted_join(
-        materialize(requests, "requests"),
-        ranked.withColumnRenamed("ordinal", "place"),
-        ["pool", "place"],
+    rest = F.col("depth") - F.col("block") * _PLACES_PER_REQUEST
+    return salted_join(materialize(requests, "requests"), blocks, ["pool", "block"]).select(
+        "playlist", "pulls", F.inline(F.slice("members", 1, F.least(rest, F.size("members"))))
+    )
+
+
+def _scores(candidates: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Each candidate once, with its ``score``. Those from an album gain their artist's pull."""
+
+    def chance(pull: str) -> Column:
+        return (F.col("playlists") * F.coalesce(pull, F.lit(0))).cast("decimal(36,20)")
+
+    score = (chance("pulls.own") + chance("pulls.library")).alias("score")
+    found = candidates.select("playlist", "track", "playlists", "artist", score)
+    found = materialize(found, "candidates", compression="zstd")
+    artists = tastes.where(_kind() == _ARTIST).withColumnRenamed("pool", "artist")
+    return (
+        salted_join(found.where("artist IS NOT NULL"), artists, ["playlist", "artist"], "left")
+        .unionByName(found.where("artist IS NULL"), allowMissingColumns=True)
+        .groupBy("playlist", "track")
+        .agg(F.max(F.col("score") + chance("pull")).alias("score"))
     )

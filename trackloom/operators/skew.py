@@ -60,6 +60,12 @@ def salted_join(
     return salted_facts.join(copied_lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def salts_needed(census: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks the rows of a key should be dealt: 1 unless it is hot in ``census``."""
+    hot_keys = _hot_keys(census, list(keys))
+    return _salt_count(F.xxhash64(*keys), hot_keys) if hot_keys else F.lit(1)
+
+
 def _hot_keys(census: DataFrame, keys: list[str]) -> dict[int, int]:
     """The salts needed by each key that would fill half a partition, by key hash, hottest first.
 

@@ -109,11 +109,12 @@ def recommend_tracks(
     The newest track of each playlist with five or more is held out. Suggesting it is a hit.
     """
     folder, placement = OutputFolder(spark, output), recommendations.PLACEMENT
-    placed = materialize(recommendations.placements(read_entries(spark, entries)), "placements")
+    stored = read_entries(spark, entries)
+    placed = recommendations.placements(stored)
     held_out = materialize(recommendations.newest_tracks(placed), "held-out")
-    training = materialize(placed.join(held_out, placement, "left_anti"), "training")
+    training = placed.join(held_out, placement, "left_anti")
     judged = (
-        recommendations.suggest(training, per_playlist)
+        recommendations.suggest(training, per_playlist, census=stored)
         .join(held_out.withColumn("is_hit", F.lit(True)), placement, "left")
         .select("playlist_source", "rank", "id", "is_hit")
         .fillna(False)
